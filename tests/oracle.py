@@ -26,6 +26,12 @@ def _norm(v):
         return None
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
+    import datetime as _dt
+
+    if isinstance(v, _dt.date) and not isinstance(v, _dt.datetime):
+        return _dt.datetime(v.year, v.month, v.day)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
@@ -47,8 +53,20 @@ def rows(df: pd.DataFrame) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in df.itertuples(index=False, name=None)]
 
 
+def _k(x):
+    if x is None:
+        return (0, "")
+    if isinstance(x, bool):
+        return (1, str(x))
+    if isinstance(x, (int, float)):
+        return (2, "%.6e" % x)
+    if isinstance(x, tuple):
+        return (3, str(tuple(_k(y) for y in x)))
+    return (4, str(x))
+
+
 def _key(r):
-    return tuple((x is None, str(type(x)), x if not isinstance(x, float) else round(x, 6)) for x in r)
+    return tuple(_k(x) for x in r)
 
 
 def close(a, b, rel=1e-6, abs_=1e-6) -> bool:
