@@ -65,4 +65,4 @@ def format_fields(sep: str, *parts: Column) -> Column:
 
 def fixed_decimals(c, digits: int = 4) -> Column:
     """A double as plain decimal text with exactly ``digits`` places, rounded half up."""
-    return F.format_string(f"%.{digits}f", F.round(_col(c).cast("decimal(38,18)"), digits))
+    return F.round(_col(c).cast("decimal(38,10)"), digits).cast(f"decimal(38,{digits})").cast("string")
