@@ -180,10 +180,10 @@ def invoice_total_check(invoices: DataFrame) -> DataFrame:
 
 
 def item_quantity(c="line_items") -> Column:
-    """Sum of item_qty over an item array (nulls skipped, 0 when none)."""
-    return F.aggregate(
-        F.coalesce(F.col(c), F.array()), F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(x["item_qty"].cast("bigint"), F.lit(0).cast("bigint"))
-    )
+    """Sum of item_qty over an item array (nulls skipped, 0 when none). Reading the field
+    array ``line_items.item_qty`` lets the scan prune the other item fields."""
+    qty = F.coalesce(F.col(f"{c}.item_qty"), F.array().cast("array<int>"))
+    return F.aggregate(qty, F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(x.cast("bigint"), F.lit(0).cast("bigint")))
 
 
 def store_daily_revenue(invoices: DataFrame) -> DataFrame:
@@ -205,13 +205,18 @@ def store_daily_revenue(invoices: DataFrame) -> DataFrame:
 
 def item_sales_by_state(invoices: DataFrame) -> DataFrame:
     """Quantity, value and line count per (delivery state, item) over home deliveries, each
-    invoice number counted once."""
+    invoice number counted once. Only the three item fields used are read from the scan."""
+    items = F.arrays_zip(
+        F.col("line_items.item_code").alias("item_code"),
+        F.col("line_items.item_qty").alias("item_qty"),
+        F.col("line_items.total_value").alias("total_value"),
+    )
     slim = invoices.select(
         "invoice_number", "offset", "partition", "delivery_type",
-        F.col("delivery_address.state").alias("state"), "line_items",
+        F.col("delivery_address.state").alias("state"), items.alias("items"),
     )
-    first = first_per_invoice(slim, ["delivery_type", "state", "line_items"]).where(is_home_delivery())
-    lines = first.select("state", F.explode("line_items").alias("item"))
+    first = first_per_invoice(slim, ["delivery_type", "state", "items"]).where(is_home_delivery())
+    lines = first.select("state", F.explode("items").alias("item"))
     return lines.groupBy("state", F.col("item.item_code").alias("item_code")).agg(
         F.sum(F.col("item.item_qty").cast("bigint")).alias("quantity"),
         F.sum("item.total_value").alias("value"),
