@@ -1,0 +1,74 @@
+"""General relational steps used by the warehouse jobs: filters, joins, counts, sorts and
+bag unions."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def conform_columns(df: DataFrame, renames: dict[str, str], order: Sequence[str] | None = None) -> DataFrame:
+    """Rename to warehouse-safe names and order the columns like the target."""
+    out = df.withColumnsRenamed(renames)
+    return out.select(*order) if order else out
+
+
+def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
+    """Equality and range filters; on file sources they become scan filters."""
+    return df.where(predicate)
+
+
+def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
+    """Drop rows with any missing value (in ``subset`` when given)."""
+    return df.dropna(how="any", subset=list(subset) if subset else None)
+
+
+def inner_join(a: DataFrame, b: DataFrame, on: str | Sequence[str], using: bool = True) -> DataFrame:
+    """Equi-join: USING keeps one key column, otherwise both sides' keys are kept."""
+    keys = [on] if isinstance(on, str) else list(on)
+    if using:
+        return a.join(b, keys, "inner")
+    cond = None
+    for k in keys:
+        c = a[k] == b[k]
+        cond = c if cond is None else cond & c
+    return a.join(b, cond, "inner")
+
+
+def count_by(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Row count overall or per group (partial counts before the shuffle)."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+
+
+def distinct_values(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The distinct value combinations and their number."""
+    d = df.select(*cols).distinct()
+    return d, d.agg(F.count(F.lit(1)).alias("distinct_count"))
+
+
+def sort_rows(df: DataFrame, keys: Sequence[str], ascending: Sequence[bool] | None = None) -> DataFrame:
+    """Global sort (range-partitioned) on one or more columns in either direction."""
+    asc = list(ascending) if ascending else [True] * len(keys)
+    return df.orderBy(*[F.col(k).asc() if a else F.col(k).desc() for k, a in zip(keys, asc)])
+
+
+def first_rows(df: DataFrame, n: int, order: Sequence[Column | str]) -> DataFrame:
+    """The first n rows in a stated order, so results repeat (a distributed top-n)."""
+    return df.orderBy(*order).limit(n)
+
+
+def merge_feeds(feeds: dict[str, DataFrame], tag: str = "origin") -> DataFrame:
+    """Bag union of several feeds, each row tagged with the name of its feed; columns are
+    matched by name and missing ones are null."""
+    out = None
+    for name, df in feeds.items():
+        tagged = df.withColumn(tag, F.lit(name))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    return out
+
+
+def format_rows(df: DataFrame, template: str, cols: Sequence[str], name: str = "line") -> DataFrame:
+    """Render each row as text with a printf-style template."""
+    return df.withColumn(name, F.format_string(template, *[F.col(c) for c in cols]))
