@@ -123,3 +123,18 @@ def query_department_state(spark: SparkSession, work_dir: str, department: str |
     if department is not None:
         out = out.where(F.col("department") == department)
     return cl.finish_signed_stats(out)
+
+
+def throttle_updates_stream(spark: SparkSession, path: str, work: str, every: str = "5 minutes", once: bool = False):
+    """Newest update per employee per processing interval: a latest-per-key aggregate in
+    update mode whose changed keys are emitted once per trigger interval, one clock for all
+    keys. Returns the running query (``once`` drains the available input and stops)."""
+    s = change_stream(spark, path)
+    latest = s.groupBy("emp_id").agg(F.max_by(F.struct("value", "offset", "partition"), F.struct("offset", "partition")).alias("latest"))
+    writer = (
+        latest.writeStream.foreachBatch(runner.changelog_sink(f"{work}/updates"))
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .outputMode("update")
+    )
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=every)
+    return writer.start()

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keelson.functions.time import millis_to_ts
 from keelson.operators import invoices as inv
@@ -58,3 +60,41 @@ def final_store_window_counts(
     counts = counts.select("store_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "invoice_count")
     runner.run(counts, runner.folder_sink(f"{work}/windows"), f"{work}/checkpoint", "append")
     return runner.read_appended(spark, f"{work}/windows")
+
+
+LOYALTY_OUTPUT = (
+    "partition int, offset long, invoice_number string, customer_card_no string, total_amount double, "
+    "earned_loyalty_points double, total_loyalty_points double"
+)
+
+
+def _card_totals(factor: float):
+    def step(key, chunks, state):
+        """Per card: add the batch's points in (created_time, invoice, partition, offset)
+        order to the running total kept in state; a null card gets no total."""
+        pdf = pd.concat(list(chunks), ignore_index=True)
+        pdf = pdf.sort_values(["created_time", "invoice_number", "partition", "offset"], na_position="first", kind="mergesort")
+        pdf["earned_loyalty_points"] = pdf["total_amount"] * factor
+        if key[0] is None:
+            pdf["total_loyalty_points"] = None
+        else:
+            start = state.get[0] if state.exists else 0.0
+            running = pdf["earned_loyalty_points"].fillna(0.0).cumsum() + start
+            pdf["total_loyalty_points"] = running
+            state.update((float(running.iloc[-1]),))
+        yield pdf[["partition", "offset", "invoice_number", "customer_card_no", "total_amount", "earned_loyalty_points", "total_loyalty_points"]]
+
+    return step
+
+
+def loyalty_totals_stream(spark: SparkSession, invoices_path: str, work_dir: str | None = None, factor: float = inv.LOYALTY_FACTOR) -> DataFrame:
+    """Prime-customer notifications with each card's running points total kept as streaming
+    state, so totals continue across restarts."""
+    work = work_dir or scratch_path(spark, "loyalty-totals")
+    s = invoice_stream(spark, invoices_path).dropDuplicatesWithinWatermark(["partition", "offset"])
+    notes = s.where(inv.is_prime()).select("partition", "offset", "invoice_number", "customer_card_no", "total_amount", "created_time")
+    totals = notes.groupBy("customer_card_no").applyInPandasWithState(
+        _card_totals(factor), LOYALTY_OUTPUT, "total double", "append", GroupStateTimeout.NoTimeout
+    )
+    runner.run(totals, runner.folder_sink(f"{work}/totals"), f"{work}/checkpoint", "append")
+    return runner.read_appended(spark, f"{work}/totals")
