@@ -112,7 +112,7 @@ def loyalty_totals(invoices: DataFrame, factor: float = LOYALTY_FACTOR, bucket_m
         "created_time",
         (F.col("total_amount") * F.lit(factor)).alias("earned_loyalty_points"),
     )
-    order = [F.col("created_time").asc_nulls_first(), "invoice_number", "partition", "offset"]
+    order = ["created_time", "invoice_number", "partition", "offset"]
     bucket = F.coalesce(F.floor(F.col("created_time") / F.lit(bucket_ms)), F.lit(-(2**62)))
     out = running_total(notes, ["customer_card_no"], order, bucket, "earned_loyalty_points", "total_loyalty_points")
     return out.select(

@@ -65,13 +65,13 @@ def fill_forward(
 def running_total(
     df: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column],
+    order: Sequence[str],
     bucket: Column,
     value: str,
     out: str,
 ) -> DataFrame:
-    """Running sum of ``value`` per key in ``order`` (rows up to and including the current
-    one; nulls add nothing). ``bucket`` must be monotone in the ordering. Rows whose key is
+    """Running sum of ``value`` per key in ascending ``order`` (nulls first; rows up to and
+    including the current one; null values add nothing). ``bucket`` must be monotone in the ordering. Rows whose key is
     null get a null total and never join a window."""
     b = "_rt_bucket"
     data = df.withColumn(b, bucket)
