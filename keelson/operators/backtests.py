@@ -343,7 +343,12 @@ def mark_to_market(settled: DataFrame, runs: DataFrame, bars: DataFrame) -> Data
     cash = cash.select("run_id", "date", F.coalesce("_cash", "cash").alias("cash"))
     pos_events = filled.groupBy("run_id", "ticker", "date").agg(F.max_by("position_after", "seq").alias("position"))
     held = pos_events.groupBy("run_id", "ticker").agg(F.min("date").alias("since"))
-    held_days = held.join(days.select("run_id", "date"), "run_id").where(F.col("date") >= F.col("since")).drop("since")
+    ends = run_ranges(runs).select("run_id", "range_end")
+    held_days = (
+        held.join(ends, "run_id")
+        .where(F.col("since") <= F.col("range_end"))
+        .select("run_id", "ticker", F.explode(F.sequence("since", "range_end")).alias("date"))
+    )
     pos = held_days.join(pos_events, ["run_id", "ticker", "date"], "left")
     pos = fill_forward(pos, ["run_id", "ticker"], ["date"], F.year("date"), "position", "_pos")
     priced = ind.asof_price(pos.select("run_id", "ticker", "date", "_pos"), bars)

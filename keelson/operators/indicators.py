@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.operators.records import fill_forward
+from keelson.operators.records import consecutive_pairs, fill_forward
 
 TRADING_DAYS_PER_YEAR = 250
 
@@ -270,10 +270,7 @@ def pair_correlation(bars: DataFrame, n: int = 20) -> DataFrame:
     name order, over their common dates. Null while the frame is short, when a return is
     undefined, or when either return series is constant within the frame."""
     b = series(bars).select("ticker", "date", "close")
-    names = b.select("ticker").distinct()
-    pairs = names.select(
-        F.col("ticker").alias("ticker_a"), F.lead("ticker").over(Window.orderBy("ticker")).alias("ticker_b")
-    ).where(F.col("ticker_b").isNotNull())
+    pairs = consecutive_pairs(b, "ticker", "ticker_a", "ticker_b")
     a = b.select(F.col("ticker").alias("ticker_a"), "date", F.col("close").alias("pa"))
     c = b.select(F.col("ticker").alias("ticker_b"), "date", F.col("close").alias("pb"))
     common = pairs.join(a, "ticker_a").join(c, ["ticker_b", "date"])

@@ -119,3 +119,12 @@ def test_pair_correlation_brute_force(spark, odd):
             vb = sum((y - mb) ** 2 for y in rb)
             assert abs(got[key] - cov / math.sqrt(va * vb)) < 1e-9
     assert count == len(got)
+
+
+def test_consecutive_pairs_across_partitions(spark):
+    from keelson.operators.records import consecutive_pairs
+
+    names = [f"T{i:04d}" for i in range(0, 500, 3)]
+    df = spark.createDataFrame([(n,) for n in names] + [(names[5],), (None,)], "ticker string").repartition(7)
+    got = sorted((r.a, r.b) for r in consecutive_pairs(df, "ticker", "a", "b").collect())
+    assert got == list(zip(names, names[1:]))
