@@ -58,3 +58,14 @@ def files_to_records(spark: SparkSession, path: str, key: str = "file") -> DataF
     trimmed = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     lines = whole.select("file_name", F.posexplode(trimmed).alias("line_no", "value"))
     return lines.select("file_name", F.col("line_no").cast("int").alias("key"), "value")
+
+
+def frame_ingest(spark: SparkSession, data, schema: str | None = None) -> DataFrame:
+    """Turn a pandas frame or a list of rows into a typed table (Arrow transfer for pandas).
+    With a schema, columns are matched by name and cast to it; doubles and timestamps keep
+    their precision. Meant for small reference tables that are joined with large ones."""
+    df = spark.createDataFrame(data)
+    if schema is None:
+        return df
+    target = spark.createDataFrame([], schema).schema
+    return df.to(target)

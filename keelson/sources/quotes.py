@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from keelson.schemas import QUOTE_COLUMNS, QUOTE_HEADER, QUOTES
+from keelson.sources.files import files_to_records
 
 log = logging.getLogger(__name__)
 
@@ -138,3 +139,12 @@ def scan_or_empty(spark: SparkSession, path: str, schema: str = QUOTES) -> DataF
         if e.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema)
         raise
+
+
+def quotes_scan(spark: SparkSession, paths: str) -> DataFrame:
+    """Read end-of-day quote CSV files directly into typed, well-formed quote rows (file
+    name and 0-based line number kept). Each file is split into lines by one task."""
+    lines = files_to_records(spark, paths, "line").select(
+        "file_name", F.col("key").alias("line_no"), F.col("value").alias("line")
+    )
+    return quote_rows(parse_quote_lines(lines))

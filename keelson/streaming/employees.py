@@ -138,3 +138,15 @@ def throttle_updates_stream(spark: SparkSession, path: str, work: str, every: st
     )
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=every)
     return writer.start()
+
+
+def people_per_age_stream(spark: SparkSession, path: str, work_dir: str | None = None) -> DataFrame:
+    """Current employees per age, kept from the signed change stream: an employee whose age
+    changes moves from the old count to the new one."""
+    work = work_dir or scratch_path(spark, "people-per-age")
+    signed_change_stream(spark, path, work)
+    signed = spark.readStream.schema(SIGNED_SCHEMA + f", {runner.BATCH_COL} long").parquet(f"{work}/signed")
+    counts = signed.where(F.col("age").isNotNull()).groupBy("age").agg(F.sum("sign").cast("bigint").alias("people"))
+    runner.run(counts, runner.changelog_sink(f"{work}/ages"), f"{work}/ages-checkpoint", "update")
+    state = runner.read_changelog_state(spark, f"{work}/ages", "age")
+    return state.where(F.col("people") > 0)

@@ -98,3 +98,15 @@ def loyalty_totals_stream(spark: SparkSession, invoices_path: str, work_dir: str
     )
     runner.run(totals, runner.folder_sink(f"{work}/totals"), f"{work}/checkpoint", "append")
     return runner.read_appended(spark, f"{work}/totals")
+
+
+def event_time_stream(invoices: DataFrame) -> DataFrame:
+    """Streaming event time: created_time when positive, else the record's arrival
+    timestamp (a stream has no earlier record of the partition to fall back on)."""
+    valid = F.col("created_time") > 0
+    return invoices.withColumns(
+        {
+            "event_time": F.when(valid, millis_to_ts("created_time")).otherwise(F.col("arrival_time")),
+            "used_fallback": ~F.coalesce(valid, F.lit(False)),
+        }
+    )
