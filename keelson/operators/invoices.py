@@ -47,15 +47,20 @@ def first_per_invoice(invoices: DataFrame, cols) -> DataFrame:
     return invoices.groupBy("invoice_number").agg(pick).select("invoice_number", "_r.*")
 
 
-def shipments(invoices: DataFrame) -> DataFrame:
-    """Whole, unmasked home-delivery invoices for the shipping service."""
-    return one_per_record(invoices).where(is_home_delivery()).select(*INVOICE_COLUMNS)
+def _records(invoices: DataFrame, dedupe: bool) -> DataFrame:
+    return one_per_record(invoices) if dedupe else invoices
 
 
-def loyalty_notifications(invoices: DataFrame, factor: float = LOYALTY_FACTOR) -> DataFrame:
+def shipments(invoices: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Whole, unmasked home-delivery invoices for the shipping service. ``dedupe=False``
+    when the input already holds one row per record."""
+    return _records(invoices, dedupe).where(is_home_delivery()).select(*INVOICE_COLUMNS)
+
+
+def loyalty_notifications(invoices: DataFrame, factor: float = LOYALTY_FACTOR, dedupe: bool = True) -> DataFrame:
     """Loyalty points per prime-customer invoice record, unrounded."""
     return (
-        one_per_record(invoices)
+        _records(invoices, dedupe)
         .where(is_prime())
         .select(
             "partition",
@@ -68,14 +73,14 @@ def loyalty_notifications(invoices: DataFrame, factor: float = LOYALTY_FACTOR) -
     )
 
 
-def mask_invoices(invoices: DataFrame) -> DataFrame:
+def mask_invoices(invoices: DataFrame, dedupe: bool = True) -> DataFrame:
     """Card number always removed; address line and contact removed on home deliveries."""
     addr = F.col("delivery_address")
     masked_addr = addr.withField("address_line", F.lit(None).cast("string")).withField(
         "contact_number", F.lit(None).cast("string")
     )
     return (
-        one_per_record(invoices)
+        _records(invoices, dedupe)
         .withColumn("customer_card_no", F.lit(None).cast("string"))
         .withColumn("delivery_address", F.when(is_home_delivery() & addr.isNotNull(), masked_addr).otherwise(addr))
         .select(*INVOICE_COLUMNS)
@@ -86,10 +91,10 @@ FLAT_HEADER = ["invoice_number", "created_time", "store_id", "pos_id", "customer
 FLAT_ITEM = ["item_code", "item_description", "item_price", "item_qty", "total_value"]
 
 
-def flatten_invoices(invoices: DataFrame, with_position: bool = True) -> DataFrame:
+def flatten_invoices(invoices: DataFrame, with_position: bool = True, dedupe: bool = True) -> DataFrame:
     """One row per line item with header fields; delivery city, state and pin code only on
     home deliveries. A null or empty item list gives no rows."""
-    recs = one_per_record(invoices)
+    recs = _records(invoices, dedupe)
     home = is_home_delivery()
     geo = [F.when(home, F.col(f"delivery_address.{f}")).alias(n) for f, n in (("city", "city"), ("state", "state"), ("pin_code", "pin_code"))]
     exploded = recs.select(

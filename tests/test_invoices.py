@@ -105,3 +105,21 @@ def test_approximate_reports_within_bounds(spark, sf001):
 def test_final_window_counts_run(spark, sf001):
     rows = jobs.final_store_window_counts(spark, sf001).collect()
     assert rows and all(r.invoice_count > 0 for r in rows)
+
+
+def test_fanout_side_outputs_and_restart(spark, odd, tmp_dir):
+    from keelson.streaming import invoices as inv_stream
+
+    full = spark.read.parquet(f"{odd}/pos_invoices.parquet")
+    src = f"{tmp_dir}/src"
+    full.where(F.col("offset") % 2 == 0).write.parquet(f"{src}/b=1")
+    work = f"{tmp_dir}/fan"
+    inv_stream.invoice_fanout(spark, src, work)
+    full.where(F.col("offset") % 2 == 1).write.parquet(f"{src}/b=2")
+    analytics = inv_stream.invoice_fanout(spark, src, work)
+    assert_same(analytics, duck(odd, jobs.INVOICE_FANOUT_SQL))
+    ship = spark.read.parquet(f"{work}/out/shipments").drop("batch_id")
+    assert_same(ship, duck(odd, jobs.SHIPMENTS_SQL))
+    loyal = spark.read.parquet(f"{work}/out/loyalty").drop("batch_id")
+    assert_same(loyal, duck(odd, jobs.LOYALTY_NOTIFICATIONS_SQL))
+    assert "customer_card_no" not in analytics.columns
