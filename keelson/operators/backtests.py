@@ -151,7 +151,9 @@ def run_positions(runs: DataFrame, bars: DataFrame) -> DataFrame:
 
 def evaluate_strategies(runs: DataFrame, bars: DataFrame) -> DataFrame:
     """Equity curves for every run, evaluated per run in parallel."""
-    return run_positions(runs, bars).groupBy("run_id").applyInPandas(_equity_curve, CURVE_SCHEMA)
+    days = run_positions(runs, bars)
+    spread = days.repartition(days.sparkSession.sparkContext.defaultParallelism, "run_id")
+    return spread.groupBy("run_id").applyInPandas(_equity_curve, CURVE_SCHEMA)
 
 
 def signal_long_short(runs: DataFrame, bars: DataFrame) -> DataFrame:
@@ -239,6 +241,11 @@ SETTLED_SCHEMA = (
     "run_id long, date date, seq int, side string, ticker string, status string, "
     "trade_side string, trade_qty double, price double, cash_after double, position_after double"
 )
+SETTLED_COLUMNS = [c.split(" ")[0] for c in SETTLED_SCHEMA.split(", ")]
+
+
+def _num(x) -> float | None:
+    return None if x is None or (isinstance(x, float) and math.isnan(x)) else float(x)
 
 
 def _settle_account(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -253,51 +260,50 @@ def _settle_account(pdf: pd.DataFrame) -> pd.DataFrame:
     borrow, short, reset = bool(first["allow_borrow"]), bool(first["allow_short"]), bool(first["reset_negative"])
     pos: dict[str, float] = {}
     last_price: dict[str, float] = {}
-    out = []
-    for o in pdf.itertuples(index=False):
-        t, price = o.ticker, o.price
-        side = (o.side or "").lower()
-        rec = {"run_id": o.run_id, "date": o.date, "seq": o.seq, "side": o.side, "ticker": t, "status": "filled",
-               "trade_side": None, "trade_qty": None, "price": None if pd.isna(price) else float(price)}
-        if pd.isna(price):
-            rec["status"] = "no_bar"
+    cols = {c: [] for c in SETTLED_COLUMNS}
+    rows = zip(
+        pdf["run_id"].tolist(), pdf["date"].tolist(), pdf["seq"].tolist(), pdf["side"].tolist(), pdf["ticker"].tolist(),
+        pdf["qty"].tolist(), pdf["value"].tolist(), pdf["percent"].tolist(), pdf["price"].tolist(),
+    )
+    for run_id, date, seq, side_raw, t, qty, value, percent, price in rows:
+        qty, value, percent, price = _num(qty), _num(value), _num(percent), _num(price)
+        side = (side_raw or "").lower()
+        status, trade = "filled", None
+        if price is None:
+            status = "no_bar"
         else:
-            price = float(price)
             last_price[t] = price
             worth = cash + sum(q * last_price.get(k, 0.0) for k, q in pos.items())
             if reset and worth < 0:
                 cash, pos = 0.0, {}
-            sizes = [x for x in (o.qty, o.value, o.percent) if not pd.isna(x)]
+            sizes = [x for x in (qty, value, percent) if x is not None]
             hold = pos.get(t, 0.0)
-            trade = None
             if len(sizes) > 1:
-                rec["status"] = "ambiguous_size"
+                status = "ambiguous_size"
             elif side == "buy":
-                if not pd.isna(o.qty):
-                    q = float(o.qty)
-                elif not pd.isna(o.value):
-                    q = float(o.value) / price if price else math.nan
+                if qty is not None:
+                    q = qty
+                elif value is not None:
+                    q = value / price if price else math.nan
                 else:
-                    share = 1.0 if pd.isna(o.percent) else float(o.percent)
-                    q = cash * share / price if price else math.nan
+                    q = cash * (1.0 if percent is None else percent) / price if price else math.nan
                 if math.isnan(q) or q <= 0:
-                    rec["status"] = "empty"
+                    status = "empty"
                 elif q * price > cash + abs(cash) * CASH_TOLERANCE and not borrow:
-                    rec["status"] = "overdraw"
+                    status = "overdraw"
                 else:
                     trade = ("buy", q)
             elif side == "sell":
-                if not pd.isna(o.percent) or not sizes:
-                    share = 1.0 if pd.isna(o.percent) else float(o.percent)
-                    q = hold * share if hold > 0 else 0.0
-                elif not pd.isna(o.qty):
-                    q = float(o.qty)
+                if percent is not None or not sizes:
+                    q = hold * (1.0 if percent is None else percent) if hold > 0 else 0.0
+                elif qty is not None:
+                    q = qty
                 else:
-                    q = float(o.value) / price if price else math.nan
+                    q = value / price if price else math.nan
                 if math.isnan(q) or q <= 0:
-                    rec["status"] = "empty"
+                    status = "empty"
                 elif q > hold + abs(hold) * CASH_TOLERANCE and not short:
-                    rec["status"] = "oversell"
+                    status = "oversell"
                 else:
                     trade = ("sell", q)
             elif side == "flat":
@@ -306,19 +312,19 @@ def _settle_account(pdf: pd.DataFrame) -> pd.DataFrame:
                 elif hold < 0:
                     trade = ("buy", -hold)
                 else:
-                    rec["status"] = "empty"
+                    status = "empty"
             else:
-                rec["status"] = "unknown_side"
+                status = "unknown_side"
             if trade:
-                s, q = trade
-                signed = q if s == "buy" else -q
+                signed = trade[1] if trade[0] == "buy" else -trade[1]
                 cash -= signed * price
                 pos[t] = hold + signed
-                rec["trade_side"], rec["trade_qty"] = s, q
-        rec["cash_after"] = cash
-        rec["position_after"] = pos.get(t, 0.0)
-        out.append(rec)
-    return pd.DataFrame(out, columns=[c.split(" ")[0] for c in SETTLED_SCHEMA.split(", ")])
+        for c, v in zip(
+            SETTLED_COLUMNS,
+            (run_id, date, seq, side_raw, t, status, trade[0] if trade else None, trade[1] if trade else None, price, cash, pos.get(t, 0.0)),
+        ):
+            cols[c].append(v)
+    return pd.DataFrame(cols)
 
 
 def settle_orders(orders: DataFrame, bars: DataFrame, runs: DataFrame) -> DataFrame:
@@ -329,7 +335,10 @@ def settle_orders(orders: DataFrame, bars: DataFrame, runs: DataFrame) -> DataFr
     priced = orders.join(closes, ["ticker", "date"], "left").join(
         runs.select("run_id", "cash", "allow_borrow", "allow_short", "reset_negative"), "run_id"
     )
-    return priced.groupBy("run_id").applyInPandas(_settle_account, SETTLED_SCHEMA)
+    # Accounts are independent: spread them over every core rather than letting a small
+    # shuffle collapse the Python step into one task.
+    spread = priced.repartition(priced.sparkSession.sparkContext.defaultParallelism, "run_id")
+    return spread.groupBy("run_id").applyInPandas(_settle_account, SETTLED_SCHEMA)
 
 
 def mark_to_market(settled: DataFrame, runs: DataFrame, bars: DataFrame) -> DataFrame:
