@@ -146,3 +146,17 @@ def user_sessions(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS, bucket_ms: in
         millis_to_ts("e").alias("session_end"),
         F.col("clicks").cast("bigint"),
     )
+
+
+def campaigner_click_through(events: DataFrame) -> DataFrame:
+    """Impressions, clicks and click-through rate per campaigner name normalized by outer
+    white space and case, so one advertiser written several ways is reported once."""
+    recs = one_per_record(events, AD_IDENTITY).where(F.col("topic").isin(IMPRESSIONS, CLICKS))
+    name = F.lower(F.regexp_replace("campaigner", r"^\s+|\s+$", ""))
+    recs = recs.where(F.col("campaigner").isNotNull()).withColumn("campaigner_key", name)
+    counts = recs.groupBy("campaigner_key").agg(
+        F.count_if(F.col("topic") == IMPRESSIONS).alias("impressions"),
+        F.count_if(F.col("topic") == CLICKS).alias("clicks"),
+        F.count_distinct("campaigner").alias("spellings"),
+    )
+    return counts.withColumn("click_through", F.try_divide(F.col("clicks"), F.col("impressions")))

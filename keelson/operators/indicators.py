@@ -291,3 +291,27 @@ def pair_correlation(bars: DataFrame, n: int = 20) -> DataFrame:
     )
     ok = (F.col("_k") >= n) & (cnt == n - 1) & varying
     return common.select("ticker_a", "ticker_b", "date", F.when(ok, corr).alias("corr"))
+
+
+def bar_quality(bars: DataFrame) -> DataFrame:
+    """Per ticker: landed rows, distinct bars, exact copies, bars with any missing vendor
+    field, the longest run of consecutive bars with an unchanged close, and the first and
+    last bar dates. Runs are found with a gaps-and-islands window over the distinct bars."""
+    landed = bars.groupBy("ticker").agg(F.count(F.lit(1)).alias("rows"))
+    b = series(bars)
+    missing = F.col("open").isNull() | F.col("high").isNull() | F.col("low").isNull() | F.col("adj_close").isNull() | F.col("volume").isNull()
+    changed = F.coalesce(F.col("close") != F.lag("close").over(by_ticker()), F.lit(True)).cast("int")
+    b = b.withColumn("_missing", missing).withColumn("_run", F.sum(changed).over(by_ticker().rowsBetween(Window.unboundedPreceding, 0)))
+    runs = b.groupBy("ticker", "_run").agg(F.count(F.lit(1)).alias("_len"))
+    longest = runs.groupBy("ticker").agg(F.max("_len").alias("longest_flat_run"))
+    per = b.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("bars"),
+        F.count_if("_missing").alias("incomplete_bars"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+    )
+    out = per.join(landed, "ticker").join(longest, "ticker")
+    return out.select(
+        "ticker", "rows", "bars", (F.col("rows") - F.col("bars")).alias("copies"), "incomplete_bars",
+        "longest_flat_run", "first_date", "last_date",
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.text import equals_ignore_case, java_string_hash, like_flag, scrub
-from keelson.functions.time import millis_to_iso_utc, millis_to_ts, millis_to_utc_date
+from keelson.functions.time import millis_to_iso_utc, millis_to_ts, millis_to_utc_date, ts_to_utc_date
 from keelson.operators.records import fill_forward, one_per_record, running_total
 
 HOME_DELIVERY = "HOME-DELIVERY"
@@ -361,3 +361,26 @@ def store_window_counts(invoices: DataFrame, minutes: int = 5) -> DataFrame:
         millis_to_ts(F.col("_start") + F.lit(size)).alias("window_end"),
         "invoice_count",
     )
+
+
+def invoice_feed_health(invoices: DataFrame) -> DataFrame:
+    """Per store and UTC arrival day: rows landed, distinct records, exact copies,
+    redeliveries (records beyond the first per invoice number that day), records with a
+    missing or non-positive created_time, and the largest arrival delay in seconds."""
+    day = ts_to_utc_date("arrival_time")
+    rows = invoices.select("store_id", day.alias("day"), "partition", "offset", "invoice_number", "created_time", "arrival_time")
+    per_record = rows.groupBy("store_id", "day", "partition", "offset").agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.first("invoice_number").alias("invoice_number"),
+        F.first("created_time").alias("created_time"),
+        F.first("arrival_time").alias("arrival_time"),
+    )
+    delay = F.when(F.col("created_time") > 0, (F.unix_micros("arrival_time") - F.col("created_time") * 1000) / 1e6)
+    return per_record.groupBy("store_id", "day").agg(
+        F.sum("_copies").alias("rows"),
+        F.count(F.lit(1)).alias("records"),
+        (F.sum("_copies") - F.count(F.lit(1))).alias("copies"),
+        (F.count(F.lit(1)) - F.count_distinct("invoice_number")).alias("redeliveries"),
+        F.count_if(~F.coalesce(F.col("created_time") > 0, F.lit(False))).alias("bad_created_time"),
+        F.max(delay).alias("max_delay_seconds"),
+    )

@@ -106,3 +106,20 @@ SELECT user_id, make_timestamp(min(created_time) * 1000) AS session_start,
        make_timestamp(max(created_time) * 1000) AS session_end, count(*) AS clicks
 FROM s GROUP BY user_id, sid
 """
+
+
+def campaigner_click_through(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click-through per campaigner with names normalized by case and outer blanks."""
+    return ads.campaigner_click_through(read_table(spark, tables_dir, "ad_events"))
+
+
+CAMPAIGNER_CLICK_THROUGH_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", campaigner FROM ad_events
+           WHERE topic IN ('ad_impressions', 'ad_clicks') AND campaigner IS NOT NULL)
+SELECT lower(regexp_replace(campaigner, '^\\s+|\\s+$', '', 'g')) AS campaigner_key,
+       count(*) FILTER (WHERE topic = 'ad_impressions') AS impressions,
+       count(*) FILTER (WHERE topic = 'ad_clicks') AS clicks,
+       count(DISTINCT campaigner) AS spellings,
+       count(*) FILTER (WHERE topic = 'ad_clicks') / nullif(count(*) FILTER (WHERE topic = 'ad_impressions'), 0) AS click_through
+FROM r GROUP BY 1
+"""

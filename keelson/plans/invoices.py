@@ -309,3 +309,21 @@ SELECT invoice_number, created_time, store_id, pos_id, customer_type, payment_me
        pin_code, item_code, item_description, item_price, item_qty, total_value
 FROM ({FLATTEN_INVOICES_SQL})
 """
+
+
+def invoice_feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copies, redeliveries, bad event times and arrival delay per store and arrival day."""
+    return inv.invoice_feed_health(_invoices(spark, tables_dir))
+
+
+INVOICE_FEED_HEALTH_SQL = """
+WITH r AS (SELECT store_id, CAST(arrival_time AS DATE) AS day, "partition", "offset", count(*) AS copies,
+                  any_value(invoice_number) AS invoice_number, any_value(created_time) AS created_time,
+                  any_value(arrival_time) AS arrival_time
+           FROM pos_invoices GROUP BY ALL)
+SELECT store_id, day, sum(copies) AS rows, count(*) AS records, sum(copies) - count(*) AS copies,
+       count(*) - count(DISTINCT invoice_number) AS redeliveries,
+       count(*) FILTER (WHERE NOT coalesce(created_time > 0, false)) AS bad_created_time,
+       max(CASE WHEN created_time > 0 THEN (epoch_us(arrival_time) - created_time * 1000) / 1e6 END) AS max_delay_seconds
+FROM r GROUP BY store_id, day
+"""

@@ -272,3 +272,22 @@ def orders_on_trading_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 ORDERS_ON_TRADING_DAYS_SQL = """
 SELECT * FROM trade_orders o WHERE EXISTS (SELECT 1 FROM daily_bars b WHERE b.ticker = o.ticker AND b.date = o.date)
 """
+
+
+def bar_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-ticker data quality of the vendor bars."""
+    return ind.bar_quality(read_table(spark, tables_dir, "daily_bars"))
+
+
+BAR_QUALITY_SQL = f"""
+WITH b AS ({BARS_SQL}),
+c AS (SELECT *, CASE WHEN close = lag(close) OVER {W} THEN 0 ELSE 1 END AS changed FROM b),
+f AS (SELECT *, sum(changed) OVER (PARTITION BY ticker ORDER BY date ROWS UNBOUNDED PRECEDING) AS run FROM c),
+l AS (SELECT ticker, max(n) AS longest_flat_run FROM (SELECT ticker, run, count(*) AS n FROM f GROUP BY ALL) GROUP BY ticker),
+p AS (SELECT ticker, count(*) AS bars,
+             count(*) FILTER (WHERE open IS NULL OR high IS NULL OR low IS NULL OR adj_close IS NULL OR volume IS NULL)
+               AS incomplete_bars, min(date) AS first_date, max(date) AS last_date FROM b GROUP BY ticker),
+r AS (SELECT ticker, count(*) AS rows FROM daily_bars GROUP BY ticker)
+SELECT p.ticker, r.rows, p.bars, r.rows - p.bars AS copies, p.incomplete_bars, l.longest_flat_run, p.first_date, p.last_date
+FROM p JOIN r USING (ticker) JOIN l USING (ticker)
+"""
