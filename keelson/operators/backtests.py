@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.text import fixed_decimals, format_fields
 from keelson.operators import indicators as ind
-from keelson.operators.records import fill_forward
+from keelson.operators.records import fill_forward, global_index
 
 FAST, SLOW, TREND = 10, 25, 200
 STAKE_MARGIN = 0.1
@@ -367,3 +367,39 @@ def mark_to_market(settled: DataFrame, runs: DataFrame, bars: DataFrame) -> Data
         "run_id", "date", "cash", F.coalesce("holdings", F.lit(0.0)).alias("holdings"),
         (F.col("cash") + F.coalesce("holdings", F.lit(0.0))).alias("value"),
     )
+
+
+def draw_runs(
+    bars: DataFrame,
+    n: int,
+    seed: int,
+    strategy: str,
+    min_days: int = 30,
+    max_days: int = 720,
+    cash: float = 1_000_000.0,
+) -> DataFrame:
+    """Reproducible random back-test runs: each run draws a ticker and a date range from a
+    seeded hash of its number (no driver-side random state). Start dates fall inside the
+    ticker's bar history; a drawn range longer than the remaining history is cut at its
+    last bar, and reversed ranges cannot occur."""
+    spark = bars.sparkSession
+    spans = ind.series(bars).groupBy("ticker").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    indexed = global_index(spans, "ticker", "t_idx").join(spans, "ticker")
+    count = indexed.agg(F.count(F.lit(1)).alias("tickers"))
+    ids = spark.range(n).withColumnRenamed("id", "run_id")
+    # ``count`` is one row by construction, so broadcasting it is always safe; it is
+    # attached through a constant key (a hash join, not a nested-loop join).
+    draws = ids.withColumn("_one", F.lit(1)).join(F.broadcast(count.withColumn("_one", F.lit(1))), "_one")
+    h1 = F.xxhash64(F.lit(seed), F.col("run_id"), F.lit(1))
+    h2 = F.xxhash64(F.lit(seed), F.col("run_id"), F.lit(2))
+    h3 = F.xxhash64(F.lit(seed), F.col("run_id"), F.lit(3))
+    draws = draws.select("run_id", (F.pmod(h1, F.col("tickers")) + 1).alias("t_idx"), h2.alias("_h2"), h3.alias("_h3"))
+    runs = draws.join(indexed, "t_idx")
+    span_days = F.datediff("last", "first")
+    start = F.date_add("first", F.pmod(F.col("_h2"), span_days + 1).cast("int"))
+    length = F.lit(min_days) + F.pmod(F.col("_h3"), F.lit(max_days - min_days + 1))
+    end = F.least(F.col("last"), F.date_add(start, length.cast("int")))
+    return runs.select(
+        "run_id", F.lit(strategy).alias("strategy"), "ticker", start.alias("start_date"), end.alias("end_date"),
+        F.lit(cash).alias("cash"), F.lit(False).alias("allow_borrow"), F.lit(True).alias("allow_short"), F.lit(True).alias("reset_negative"),
+    )

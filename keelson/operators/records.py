@@ -90,12 +90,11 @@ def running_total(
     return keyed.select(*cols).unionByName(unkeyed.select(*cols))
 
 
-def consecutive_pairs(values: DataFrame, col: str, first: str, second: str) -> DataFrame:
-    """Each distinct value paired with the next larger one, without a single-task window.
-
-    The distinct values are range-partitioned and sorted; each row's global position is its
-    rank inside its sort partition plus the sizes of all earlier partitions (a summary with
-    one row per partition), and positions i and i + 1 are joined."""
+def global_index(values: DataFrame, col: str, name: str = "idx") -> DataFrame:
+    """Distinct non-null values with their 1-based position in ascending order, computed
+    without a single-task window: the values are range-partitioned and sorted, and each
+    row's position is its rank inside its sort partition plus the sizes of all earlier
+    partitions (a summary with one row per partition)."""
     ordered = values.select(col).where(F.col(col).isNotNull()).distinct().orderBy(col)
     tagged = ordered.withColumn("_pid", F.spark_partition_id())
     ranked = tagged.withColumn("_r", F.row_number().over(Window.partitionBy("_pid").orderBy(col)))
@@ -103,6 +102,11 @@ def consecutive_pairs(values: DataFrame, col: str, first: str, second: str) -> D
     offsets = sizes.select(
         "_pid", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off")
     )
-    indexed = ranked.join(offsets, "_pid").select(F.col(col), (F.col("_off") + F.col("_r")).alias("_i"))
+    return ranked.join(offsets, "_pid").select(F.col(col), (F.col("_off") + F.col("_r")).alias(name))
+
+
+def consecutive_pairs(values: DataFrame, col: str, first: str, second: str) -> DataFrame:
+    """Each distinct value paired with the next larger one (positions i and i + 1)."""
+    indexed = global_index(values, col, "_i")
     nxt = indexed.select(F.col(col).alias(second), (F.col("_i") - 1).alias("_i"))
     return indexed.withColumnRenamed(col, first).join(nxt, "_i").select(first, second)

@@ -129,3 +129,16 @@ def test_mark_to_market_values_every_day(spark, odd):
     counts = {r.run_id: r["count"] for r in out.groupBy("run_id").count().collect()}
     assert counts == dict(zip(runs["run_id"], runs["n"]))
     assert out.where(F.col("value").isNull()).count() == 0
+
+
+def test_drawn_runs_are_reproducible_and_valid(spark, odd):
+    bars = spark.read.parquet(f"{odd}/daily_bars.parquet")
+    a = bt.draw_runs(bars, 50, seed=7, strategy="crossover").orderBy("run_id").collect()
+    b = bt.draw_runs(bars, 50, seed=7, strategy="crossover").orderBy("run_id").collect()
+    assert a == b and len(a) == 50
+    spans = {r.ticker: (r.lo, r.hi) for r in bars.groupBy("ticker").agg(F.min("date").alias("lo"), F.max("date").alias("hi")).collect()}
+    for r in a:
+        lo, hi = spans[r.ticker]
+        assert lo <= r.start_date <= r.end_date <= hi
+    curves = bt.evaluate_strategies(bt.draw_runs(bars, 10, seed=3, strategy="buy_and_hold"), bars)
+    assert curves.select("run_id").distinct().count() == 10
