@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from keelson.operators import reports
 from keelson.runtime import read_table
 from keelson.sources.catalog import sql_over_views
@@ -88,5 +87,3 @@ def segment_order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         "customer": read_table(spark, tables_dir, "customer"),
     }
     return sql_over_views(spark, views, SEGMENT_ORDER_TOTALS_SQL)
-
-
