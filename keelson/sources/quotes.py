@@ -77,12 +77,16 @@ def load_quote_files(spark: SparkSession, lines: DataFrame, table_path: str, qua
     row count before and after. Returns the loaded rows."""
     parsed = parse_quote_lines(lines)
     before = row_count(spark, table_path)
-    good = quote_rows(parsed)
-    good.write.mode("append").parquet(table_path)
-    malformed_lines(parsed).write.mode("append").parquet(quarantine_path)
+    # Both outputs come from one parse; keep it only while the two appends run.
+    parsed.persist()
+    try:
+        quote_rows(parsed).write.mode("append").parquet(table_path)
+        malformed_lines(parsed).write.mode("append").parquet(quarantine_path)
+    finally:
+        parsed.unpersist()
     after = row_count(spark, table_path)
     log.info("quotes table %s: %d rows before, %d after", table_path, before, after)
-    return good
+    return quote_rows(parse_quote_lines(lines))
 
 
 def text_table_ddl(name: str, location: str) -> str:
