@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.runtime import checkpoint_root
+
 
 def one_per_record(df: DataFrame, identity: Sequence[str] = ("partition", "offset")) -> DataFrame:
     """Keep one row per record identity; rows equal in the identity are copies of one
@@ -96,7 +98,11 @@ def global_index(values: DataFrame, col: str, name: str = "idx") -> DataFrame:
     row's position is its rank inside its sort partition plus the sizes of all earlier
     partitions (a summary with one row per partition)."""
     ordered = values.select(col).where(F.col(col).isNotNull()).distinct().orderBy(col)
-    tagged = ordered.withColumn("_pid", F.spark_partition_id())
+    # Positions depend on which sort partition a value lands in; the range bounds come
+    # from sampling, so the tagged rows are checkpointed once and every branch (and any
+    # retried task) reads the same assignment.
+    checkpoint_root(values.sparkSession)
+    tagged = ordered.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     ranked = tagged.withColumn("_r", F.row_number().over(Window.partitionBy("_pid").orderBy(col)))
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
