@@ -321,7 +321,11 @@ def _settle_account(pdf: pd.DataFrame) -> pd.DataFrame:
                 pos[t] = hold + signed
         for c, v in zip(
             SETTLED_COLUMNS,
-            (run_id, date, seq, side_raw, t, status, trade[0] if trade else None, trade[1] if trade else None, price, cash, pos.get(t, 0.0)),
+            (
+                run_id, date, seq, side_raw, t, status,
+                trade[0] if trade else None, trade[1] if trade else None,
+                price, cash, pos.get(t, 0.0),
+            ),
         ):
             cols[c].append(v)
     return pd.DataFrame(cols)
@@ -401,5 +405,8 @@ def draw_runs(
     end = F.least(F.col("last"), F.date_add(start, length.cast("int")))
     return runs.select(
         "run_id", F.lit(strategy).alias("strategy"), "ticker", start.alias("start_date"), end.alias("end_date"),
-        F.lit(cash).alias("cash"), F.lit(False).alias("allow_borrow"), F.lit(True).alias("allow_short"), F.lit(True).alias("reset_negative"),
+        F.lit(cash).alias("cash"),
+        F.lit(False).alias("allow_borrow"),
+        F.lit(True).alias("allow_short"),
+        F.lit(True).alias("reset_negative"),
     )

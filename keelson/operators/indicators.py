@@ -251,7 +251,13 @@ def asof_price(probes: DataFrame, bars: DataFrame) -> DataFrame:
         "ticker", "date", F.lit(0).alias("_kind"), F.struct(F.col("date").alias("bar_date"), F.col("close").alias("price")).alias("_bar")
     )
     probe_cols = [c for c in probes.columns if c not in ("ticker", "date")]
-    p = probes.select("ticker", "date", F.lit(1).alias("_kind"), F.lit(None).cast("struct<bar_date:date,price:double>").alias("_bar"), F.struct(*probe_cols).alias("_probe"))
+    p = probes.select(
+        "ticker",
+        "date",
+        F.lit(1).alias("_kind"),
+        F.lit(None).cast("struct<bar_date:date,price:double>").alias("_bar"),
+        F.struct(*probe_cols).alias("_probe"),
+    )
     b = b.withColumn("_probe", F.lit(None).cast(p.schema["_probe"].dataType))
     both = b.unionByName(p)
     filled = fill_forward(both, ["ticker"], ["date", "_kind"], F.year("date"), "_bar", "_asof")
@@ -299,9 +305,12 @@ def bar_quality(bars: DataFrame) -> DataFrame:
     last bar dates. Runs are found with a gaps-and-islands window over the distinct bars."""
     landed = bars.groupBy("ticker").agg(F.count(F.lit(1)).alias("rows"))
     b = series(bars)
-    missing = F.col("open").isNull() | F.col("high").isNull() | F.col("low").isNull() | F.col("adj_close").isNull() | F.col("volume").isNull()
+    missing = F.lit(False)
+    for c in ("open", "high", "low", "adj_close", "volume"):
+        missing = missing | F.col(c).isNull()
     changed = F.coalesce(F.col("close") != F.lag("close").over(by_ticker()), F.lit(True)).cast("int")
-    b = b.withColumn("_missing", missing).withColumn("_run", F.sum(changed).over(by_ticker().rowsBetween(Window.unboundedPreceding, 0)))
+    run_id = F.sum(changed).over(by_ticker().rowsBetween(Window.unboundedPreceding, 0))
+    b = b.withColumn("_missing", missing).withColumn("_run", run_id)
     runs = b.groupBy("ticker", "_run").agg(F.count(F.lit(1)).alias("_len"))
     longest = runs.groupBy("ticker").agg(F.max("_len").alias("longest_flat_run"))
     per = b.groupBy("ticker").agg(

@@ -96,7 +96,7 @@ def flatten_invoices(invoices: DataFrame, with_position: bool = True, dedupe: bo
     home deliveries. A null or empty item list gives no rows."""
     recs = _records(invoices, dedupe)
     home = is_home_delivery()
-    geo = [F.when(home, F.col(f"delivery_address.{f}")).alias(n) for f, n in (("city", "city"), ("state", "state"), ("pin_code", "pin_code"))]
+    geo = [F.when(home, F.col(f"delivery_address.{f}")).alias(f) for f in ("city", "state", "pin_code")]
     exploded = recs.select(
         "partition", "offset", *FLAT_HEADER, *geo, F.posexplode("line_items").alias("item_index", "item")
     )
@@ -169,7 +169,10 @@ def invoice_checks(invoices: DataFrame, tolerance: float = AMOUNT_TOLERANCE) ->
         .withColumn("lines_total", lines_total)
         .withColumn(
             "total_ok",
-            F.coalesce(F.col("total_amount").isNotNull() & (F.abs(F.col("total_amount") - F.col("lines_total")) <= tolerance), F.lit(False)),
+            F.coalesce(
+                F.col("total_amount").isNotNull() & (F.abs(F.col("total_amount") - F.col("lines_total")) <= tolerance),
+                F.lit(False),
+            ),
         )
         .withColumn("count_ok", F.coalesce(F.col("number_of_items") == F.size(items), F.lit(False)))
         .withColumn("lines_ok", F.forall(items, line_ok))
@@ -324,7 +327,8 @@ def largest_invoices(invoices: DataFrame, k: int = 100) -> DataFrame:
 
 
 def delivery_like_flag(invoices: DataFrame, pattern: str = "HOME%") -> DataFrame:
-    return one_per_record(invoices).select("partition", "offset", "delivery_type", like_flag("delivery_type", pattern).alias("home_flag"))
+    flag = like_flag("delivery_type", pattern).alias("home_flag")
+    return one_per_record(invoices).select("partition", "offset", "delivery_type", flag)
 
 
 SCRUB_COLUMNS = ["invoice_number", "store_id", "item_code", "item_description"]

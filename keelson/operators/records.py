@@ -73,8 +73,8 @@ def running_total(
     out: str,
 ) -> DataFrame:
     """Running sum of ``value`` per key in ascending ``order`` (nulls first; rows up to and
-    including the current one; null values add nothing). ``bucket`` must be monotone in the ordering. Rows whose key is
-    null get a null total and never join a window."""
+    including the current one; null values add nothing). ``bucket`` must be monotone in the
+    ordering. Rows whose key is null get a null total and never join a window."""
     b = "_rt_bucket"
     data = df.withColumn(b, bucket)
     has_key = F.lit(True)

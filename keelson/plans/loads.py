@@ -162,7 +162,14 @@ def equity_csv_append(spark: SparkSession, tables_dir: str, fields=("run_id", "d
     return bs.read_csv_with_header(spark, path, "run_id bigint, date date, equity double")
 
 
-def market_slice(spark: SparkSession, tables_dir: str, tickers=None, start="2017-01-01", end="2017-12-31", columns=("ticker", "date", "close", "volume")) -> DataFrame:
+def market_slice(
+    spark: SparkSession,
+    tables_dir: str,
+    tickers=None,
+    start="2017-01-01",
+    end="2017-12-31",
+    columns=("ticker", "date", "close", "volume"),
+) -> DataFrame:
     """Vendor bars by ticker list, inclusive date range and columns; by default the five
     alphabetically first tickers (found by a distributed top-5, not on the driver)."""
     bars = _bars(spark, tables_dir)

@@ -48,9 +48,8 @@ def key_parity_partition(key: Column, n: int = 2) -> Column:
     """Output partition from an integer key taken modulo n; a null or non-integer key is an
     error, raised inside the query."""
     as_long = key.try_cast("bigint")
-    return F.when(as_long.isNull(), F.raise_error(F.concat(F.lit("key is not an integer: "), F.coalesce(key, F.lit("null"))))).otherwise(
-        F.pmod(as_long, F.lit(n))
-    ).cast("int")
+    error = F.raise_error(F.concat(F.lit("key is not an integer: "), F.coalesce(key, F.lit("null"))))
+    return F.when(as_long.isNull(), error).otherwise(F.pmod(as_long, F.lit(n))).cast("int")
 
 
 def key_hash_partition(key: Column, n: int) -> Column:

@@ -83,12 +83,14 @@ def _card_totals(factor: float):
             running = pdf["earned_loyalty_points"].fillna(0.0).cumsum() + start
             pdf["total_loyalty_points"] = running
             state.update((float(running.iloc[-1]),))
-        yield pdf[["partition", "offset", "invoice_number", "customer_card_no", "total_amount", "earned_loyalty_points", "total_loyalty_points"]]
+        yield pdf[[c.split(" ")[0] for c in LOYALTY_OUTPUT.split(", ")]]
 
     return step
 
 
-def loyalty_totals_stream(spark: SparkSession, invoices_path: str, work_dir: str | None = None, factor: float = inv.LOYALTY_FACTOR) -> DataFrame:
+def loyalty_totals_stream(
+    spark: SparkSession, invoices_path: str, work_dir: str | None = None, factor: float = inv.LOYALTY_FACTOR
+) -> DataFrame:
     """Prime-customer notifications with each card's running points total kept as streaming
     state, so totals continue across restarts."""
     work = work_dir or scratch_path(spark, "loyalty-totals")

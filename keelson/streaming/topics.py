@@ -48,7 +48,8 @@ def payment_status_stream(
     are dropped from state once no partner can still arrive within the delay."""
     work = work_dir or scratch_path(spark, "payment-status")
     s = runner.file_stream(spark, path, TOPIC_RECORDS)
-    decoded = tp.payment_event_time(tp.decode_payments(s, dedupe=False)).where(F.col("key").isNotNull() & F.col("created_time").isNotNull())
+    decoded = tp.payment_event_time(tp.decode_payments(s, dedupe=False))
+    decoded = decoded.where(F.col("key").isNotNull() & F.col("created_time").isNotNull())
     req = decoded.where(F.col("topic") == "payment_requests").select(
         F.col("key").alias("req_key"),
         F.col("event_time").alias("req_time"),
