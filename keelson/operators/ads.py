@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from keelson.functions.text import normalize_label
 from keelson.functions.time import millis_to_ts
 from keelson.operators.records import one_per_record
+from keelson.runtime import checkpoint_root
 
 AD_IDENTITY = ("topic", "partition", "offset")
 IMPRESSIONS = "ad_impressions"
@@ -121,6 +122,10 @@ def user_sessions(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS, bucket_ms: in
     local = data.groupBy("user_id", "bucket", "local").agg(
         F.min("t").alias("start"), F.max("t").alias("end"), F.count(F.lit(1)).alias("clicks")
     )
+    # Local sessions feed both the bucket summary and the final stitch; materialize them
+    # once in the checkpoint folder instead of re-reading and re-sorting every click.
+    checkpoint_root(clicks.sparkSession)
+    local = local.checkpoint(eager=True)
     buckets = local.groupBy("user_id", "bucket").agg(
         F.min("start").alias("first_t"), F.max("end").alias("last_t"), F.max("local").alias("n_local")
     )
