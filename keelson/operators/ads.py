@@ -24,8 +24,7 @@ SESSION_GAP_MS = 5 * 60 * 1000
 def campaign_counts(events: DataFrame) -> DataFrame:
     """Per campaigner, impression and click counts from one tagged pass (a single shuffle by
     campaigner with partial counts, so a dominant campaigner costs no more than others)."""
-    recs = one_per_record(events, AD_IDENTITY)
-    tagged = recs.where(F.col("topic").isin(IMPRESSIONS, CLICKS) & F.col("campaigner").isNotNull())
+    tagged = one_per_record(events, AD_IDENTITY, F.col("topic").isin(IMPRESSIONS, CLICKS) & F.col("campaigner").isNotNull())
     return tagged.groupBy("campaigner").agg(
         F.count_if(F.col("topic") == IMPRESSIONS).alias("ad_impressions"),
         F.count_if(F.col("topic") == CLICKS).alias("ad_clicks"),
@@ -50,7 +49,7 @@ def campaign_performance_from_counts(counts: DataFrame) -> DataFrame:
 def inventory_click_lookup(events: DataFrame, inventory: DataFrame) -> DataFrame:
     """Inventory clicks enriched with the news type of their slot; unknown or null ids drop.
     The inventory is a dimension; the join strategy is left to the planner's size checks."""
-    clicks = one_per_record(events, AD_IDENTITY).where(F.col("topic") == INVENTORY_CLICKS)
+    clicks = one_per_record(events, AD_IDENTITY, F.col("topic") == INVENTORY_CLICKS)
     dim = inventory.select("inventory_id", "news_type")
     return clicks.join(dim, "inventory_id", "inner").select(
         "partition", "offset", "inventory_id", "news_type", "created_time"
@@ -113,7 +112,7 @@ def user_sessions(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS, bucket_ms: in
     task: first inside each (user, hour bucket), then the bucket boundaries are stitched
     from a per-bucket summary whose size is the number of buckets, not clicks.
     """
-    recs = one_per_record(clicks).where(F.col("created_time").isNotNull())
+    recs = one_per_record(clicks, where=F.col("created_time").isNotNull())
     t = F.col("created_time")
     data = recs.select("user_id", t.alias("t"), F.floor(t / F.lit(bucket_ms)).alias("bucket"))
     w = Window.partitionBy("user_id", "bucket").orderBy("t")
@@ -156,9 +155,9 @@ def user_sessions(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS, bucket_ms: in
 def campaigner_click_through(events: DataFrame) -> DataFrame:
     """Impressions, clicks and click-through rate per campaigner name normalized by outer
     white space and case, so one advertiser written several ways is reported once."""
-    recs = one_per_record(events, AD_IDENTITY).where(F.col("topic").isin(IMPRESSIONS, CLICKS))
+    kept = F.col("topic").isin(IMPRESSIONS, CLICKS) & F.col("campaigner").isNotNull()
     name = F.lower(F.regexp_replace("campaigner", r"^\s+|\s+$", ""))
-    recs = recs.where(F.col("campaigner").isNotNull()).withColumn("campaigner_key", name)
+    recs = one_per_record(events, AD_IDENTITY, kept).withColumn("campaigner_key", name)
     counts = recs.groupBy("campaigner_key").agg(
         F.count_if(F.col("topic") == IMPRESSIONS).alias("impressions"),
         F.count_if(F.col("topic") == CLICKS).alias("clicks"),

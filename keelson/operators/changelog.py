@@ -58,7 +58,7 @@ def group_stats(rows: DataFrame, group: str = "department", value: str = "salary
 
 def stream_group_stats(changes: DataFrame) -> DataFrame:
     """Department stats over every change record: an update counts again."""
-    recs = one_per_record(changes).where(F.col("value").isNotNull())
+    recs = one_per_record(changes, where=F.col("value").isNotNull())
     return group_stats(recs.select(F.col("value.department").alias("department"), F.col("value.salary").alias("salary")))
 
 

@@ -47,21 +47,22 @@ def first_per_invoice(invoices: DataFrame, cols) -> DataFrame:
     return invoices.groupBy("invoice_number").agg(pick).select("invoice_number", "_r.*")
 
 
-def _records(invoices: DataFrame, dedupe: bool) -> DataFrame:
-    return one_per_record(invoices) if dedupe else invoices
+def _records(invoices: DataFrame, dedupe: bool, where: Column | None = None) -> DataFrame:
+    if dedupe:
+        return one_per_record(invoices, where=where)
+    return invoices if where is None else invoices.where(where)
 
 
 def shipments(invoices: DataFrame, dedupe: bool = True) -> DataFrame:
     """Whole, unmasked home-delivery invoices for the shipping service. ``dedupe=False``
     when the input already holds one row per record."""
-    return _records(invoices, dedupe).where(is_home_delivery()).select(*INVOICE_COLUMNS)
+    return _records(invoices, dedupe, is_home_delivery()).select(*INVOICE_COLUMNS)
 
 
 def loyalty_notifications(invoices: DataFrame, factor: float = LOYALTY_FACTOR, dedupe: bool = True) -> DataFrame:
     """Loyalty points per prime-customer invoice record, unrounded."""
     return (
-        _records(invoices, dedupe)
-        .where(is_prime())
+        _records(invoices, dedupe, is_prime())
         .select(
             "partition",
             "offset",
@@ -94,7 +95,7 @@ FLAT_ITEM = ["item_code", "item_description", "item_price", "item_qty", "total_v
 def flatten_invoices(invoices: DataFrame, with_position: bool = True, dedupe: bool = True) -> DataFrame:
     """One row per line item with header fields; delivery city, state and pin code only on
     home deliveries. A null or empty item list gives no rows."""
-    recs = _records(invoices, dedupe)
+    recs = _records(invoices, dedupe, F.size("line_items") > 0)
     home = is_home_delivery()
     geo = [F.when(home, F.col(f"delivery_address.{f}")).alias(f) for f in ("city", "state", "pin_code")]
     exploded = recs.select(
@@ -108,7 +109,7 @@ def loyalty_totals(invoices: DataFrame, factor: float = LOYALTY_FACTOR, bucket_m
     """Loyalty notifications with each card's running points total, ordered by
     (created_time nulls first, invoice_number, partition, offset). The running sum is split
     by day buckets so a very active card never needs one task for its whole history."""
-    notes = one_per_record(invoices).where(is_prime()).select(
+    notes = one_per_record(invoices, where=is_prime()).select(
         "partition",
         "offset",
         "invoice_number",
@@ -251,7 +252,7 @@ def approx_distinct_cards_per_store(invoices: DataFrame, rsd: float = 0.01) -> D
 
 def approx_invoice_total_quantiles(invoices: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median and 90th percentile invoice total per store from mergeable quantile sketches."""
-    recs = one_per_record(invoices).where(F.col("total_amount").isNotNull())
+    recs = one_per_record(invoices, where=F.col("total_amount").isNotNull())
     q = F.percentile_approx("total_amount", [0.5, 0.9], accuracy)
     return recs.groupBy("store_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "store_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")
@@ -321,7 +322,7 @@ def invoice_times_utc(invoices: DataFrame) -> DataFrame:
 def largest_invoices(invoices: DataFrame, k: int = 100) -> DataFrame:
     """Top-k records by total, repeatable order; planned as a distributed top-k."""
     order = [F.col("total_amount").desc(), F.col("invoice_number").asc(), F.col("partition").asc(), F.col("offset").asc()]
-    top = one_per_record(invoices).where(F.col("total_amount").isNotNull()).orderBy(*order).limit(k)
+    top = one_per_record(invoices, where=F.col("total_amount").isNotNull()).orderBy(*order).limit(k)
     top = top.select("partition", "offset", "invoice_number", "store_id", "total_amount")
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 
@@ -355,7 +356,7 @@ def encode_notifications(notes: DataFrame) -> DataFrame:
 def store_window_counts(invoices: DataFrame, minutes: int = 5) -> DataFrame:
     """Records per store in epoch-aligned tumbling windows of event time (positive
     created_time only)."""
-    recs = one_per_record(invoices).where(F.col("created_time") > 0)
+    recs = one_per_record(invoices, where=F.col("created_time") > 0)
     size = minutes * 60_000
     start = F.floor(F.col("created_time") / F.lit(size)) * F.lit(size)
     counts = recs.groupBy("store_id", start.alias("_start")).agg(F.count(F.lit(1)).alias("invoice_count"))

@@ -10,7 +10,7 @@ from keelson.operators.records import one_per_record
 
 
 def priced_ticks(ticks: DataFrame) -> DataFrame:
-    return one_per_record(ticks).where(F.col("last_traded_price").isNotNull())
+    return one_per_record(ticks, where=F.col("last_traded_price").isNotNull())
 
 
 def tick_average(ticks: DataFrame, n: int = 10, every_seconds: int = 10) -> DataFrame:
