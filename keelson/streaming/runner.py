@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 BATCH_COL = "batch_id"
 
@@ -41,6 +42,36 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by=None) -> N
     writer.parquet(batch_folder(root, batch_id))
 
 
+class FolderSink:
+    """``foreachBatch`` sink writing each micro-batch into ``<root>/batch_id=<n>``."""
+
+    def __init__(self, root: str, partition_by=None):
+        self.root = root
+        self.partition_by = partition_by
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, self.root, batch_id, self.partition_by)
+
+
+def changelog_sink(root: str) -> FolderSink:
+    """Sink for update-mode aggregates: each batch's changed keys go to their own folder."""
+    return FolderSink(root)
+
+
+def folder_sink(root: str, partition_by=None) -> FolderSink:
+    return FolderSink(root, partition_by)
+
+
+def _exists(spark: SparkSession, root: str) -> bool:
+    try:
+        spark.read.parquet(root).schema
+        return True
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
 def run(
     stream: DataFrame,
     on_batch: Callable[[DataFrame, int], None],
@@ -51,7 +82,8 @@ def run(
 ):
     """Start ``stream`` with a ``foreachBatch`` sink and, by default, drain all available
     input (``availableNow``) before returning. Restarting with the same checkpoint resumes
-    after the last committed batch."""
+    after the last committed batch. A folder sink that received no rows gets an empty
+    batch with the stream's schema, so readers always find it."""
     writer = (
         stream.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint)
@@ -63,25 +95,12 @@ def run(
     q = writer.start()
     if until_done:
         q.awaitTermination()
+        spark = stream.sparkSession
+        if isinstance(on_batch, FolderSink) and not _exists(spark, on_batch.root):
+            on_batch(spark.createDataFrame([], stream.schema), -1)
     return q
 
 
-def changelog_sink(root: str) -> Callable[[DataFrame, int], None]:
-    """Sink for update-mode aggregates: each batch's changed keys go to their own folder."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, root, batch_id)
-
-    return sink
-
-
-def folder_sink(root: str, partition_by=None) -> Callable[[DataFrame, int], None]:
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, root, batch_id, partition_by)
-
-    return sink
-
-
 def read_changelog_state(spark: SparkSession, root: str, key, schema: StructType | None = None) -> DataFrame:
     """Final state of a keyed changelog: the newest batch's row per key."""
     df = spark.read.schema(schema).parquet(root) if schema else spark.read.parquet(root)

@@ -62,3 +62,12 @@ def test_landing_resumes_without_duplicates(spark, odd, tmp_dir):
     full.where(F.col("offset") % 2 == 1).write.parquet(f"{src}/b=2")
     got = tps.land_topic_records(spark, src, out_dir=out)
     assert_same(got, duck(odd, jobs.LAND_TOPIC_RECORDS_SQL))
+
+
+def test_no_matching_records_gives_empty_result(spark, odd, tmp_dir):
+    from keelson.streaming import runner
+
+    s = runner.file_stream(spark, f"{odd}/topic_records.parquet", tps.TOPIC_RECORDS).where("topic = 'no_such_topic'")
+    runner.run(s, runner.folder_sink(f"{tmp_dir}/out"), f"{tmp_dir}/cp")
+    out = runner.read_appended(spark, f"{tmp_dir}/out")
+    assert out.count() == 0 and out.columns == tps.LANDED_COLUMNS
