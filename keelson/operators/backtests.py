@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.text import fixed_decimals, format_fields
 from keelson.operators import indicators as ind
-from keelson.operators.records import fill_forward, global_index
+from keelson.operators.records import global_index
 
 FAST, SLOW, TREND = 10, 25, 200
 STAKE_MARGIN = 0.1
@@ -345,27 +345,66 @@ def settle_orders(orders: DataFrame, bars: DataFrame, runs: DataFrame) -> DataFr
     return spread.groupBy("run_id").applyInPandas(_settle_account, SETTLED_SCHEMA)
 
 
+def spread_over_days(steps: DataFrame, keys: list[str], last_day, first_day=None) -> DataFrame:
+    """Lay a step function out per calendar day: each step row (keys, date, values...)
+    holds from its date up to the day before its key's next step, the key's last step up
+    to ``last_day``. ``first_day`` clips the front. The window per key only sees one row
+    per step date, so its size is bounded by the key's calendar span, not by the data."""
+    nxt = F.lead("date").over(Window.partitionBy(*keys).orderBy("date"))
+    until = F.coalesce(F.date_sub(nxt, 1), last_day)
+    start = F.col("date") if first_day is None else F.greatest(F.col("date"), first_day)
+    values = [c for c in steps.columns if c not in (*keys, "date")]
+    spans = steps.select(*keys, *values, start.alias("_from"), until.alias("_until"))
+    spans = spans.where(F.col("_from") <= F.col("_until"))
+    return spans.select(*keys, *[c for c in values if not c.startswith("_")], F.explode(F.sequence("_from", "_until")).alias("date"))
+
+
+def daily_closes(bars: DataFrame, last_day: DataFrame) -> DataFrame:
+    """Each ticker's latest close on every calendar day from its first bar up to the
+    ticker's ``last_day`` (a frame of ticker and last_day); at most one row per ticker and
+    day, so it grows with the bar calendar, not with how many accounts hold the ticker."""
+    closes = ind.series(bars).select("ticker", "date", F.col("close").alias("price"))
+    closes = closes.join(last_day, "ticker")
+    return spread_over_days(closes, ["ticker"], F.greatest(F.col("last_day"), F.col("date"))).drop("last_day")
+
+
 def mark_to_market(settled: DataFrame, runs: DataFrame, bars: DataFrame) -> DataFrame:
     """Each account valued on every calendar day of its range: the cash after its latest
-    fill plus every holding at its ticker's latest close on or before that day."""
+    fill in the range (the starting cash before the first) plus every holding at its
+    ticker's latest close on or before that day (zero before the ticker's first bar).
+
+    Cash and positions change only on fill days, so they are kept as steps and laid out
+    per day without a running scan; prices come from a per-ticker daily close calendar
+    joined on (ticker, date)."""
     filled = settled.where(F.col("status") == "filled")
-    days = run_ranges(runs).select("run_id", "cash", F.explode(F.sequence("range_start", "range_end")).alias("date"))
-    cash_events = filled.groupBy("run_id", "date").agg(F.max_by("cash_after", "seq").alias("cash_after"))
-    cash = days.join(cash_events, ["run_id", "date"], "left")
-    cash = fill_forward(cash, ["run_id"], ["date"], F.year("date"), "cash_after", "_cash")
-    cash = cash.select("run_id", "date", F.coalesce("_cash", "cash").alias("cash"))
-    pos_events = filled.groupBy("run_id", "ticker", "date").agg(F.max_by("position_after", "seq").alias("position"))
-    held = pos_events.groupBy("run_id", "ticker").agg(F.min("date").alias("since"))
-    ends = run_ranges(runs).select("run_id", "range_end")
-    held_days = (
-        held.join(ends, "run_id")
-        .where(F.col("since") <= F.col("range_end"))
-        .select("run_id", "ticker", F.explode(F.sequence("since", "range_end")).alias("date"))
+    ranges = run_ranges(runs).select("run_id", "cash", "range_start", "range_end")
+    cash_steps = (
+        filled.groupBy("run_id", "date")
+        .agg(F.max_by("cash_after", "seq").alias("cash"), F.lit(1).alias("_kind"))
+        .join(ranges.drop("cash"), "run_id")
+        .where(F.col("date").between(F.col("range_start"), F.col("range_end")))
+        .drop("range_start")
+    )
+    opening = ranges.select("run_id", F.col("range_start").alias("date"), "cash", F.lit(0).alias("_kind"), "range_end")
+    steps = opening.unionByName(cash_steps)
+    # The opening balance gives way to a fill on the first day.
+    same_day = F.lead("date").over(Window.partitionBy("run_id").orderBy("date", "_kind")) == F.col("date")
+    steps = steps.withColumn("_replaced", F.coalesce(same_day, F.lit(False)))
+    steps = steps.where(~F.col("_replaced")).drop("_kind", "_replaced")
+    cash = spread_over_days(steps.withColumnRenamed("range_end", "_end"), ["run_id"], F.col("_end"))
+
+    pos_steps = (
+        filled.groupBy("run_id", "ticker", "date")
+        .agg(F.max_by("position_after", "seq").alias("position"))
+        .join(ranges.select("run_id", F.col("range_start").alias("_start"), F.col("range_end").alias("_end")), "run_id")
+        .where(F.col("date") <= F.col("_end"))
+    )
+    held = spread_over_days(pos_steps, ["run_id", "ticker"], F.col("_end"), F.col("_start"))
+    last_day = pos_steps.groupBy("ticker").agg(F.max("_end").alias("last_day"))
+    priced = held.join(daily_closes(bars, last_day), ["ticker", "date"], "left")
+    holdings = priced.groupBy("run_id", "date").agg(
+        F.sum(F.col("position") * F.coalesce("price", F.lit(0.0))).alias("holdings")
     )
-    pos = held_days.join(pos_events, ["run_id", "ticker", "date"], "left")
-    pos = fill_forward(pos, ["run_id", "ticker"], ["date"], F.year("date"), "position", "_pos")
-    priced = ind.asof_price(pos.select("run_id", "ticker", "date", "_pos"), bars)
-    holdings = priced.groupBy("run_id", "date").agg(F.sum(F.col("_pos") * F.coalesce("price", F.lit(0.0))).alias("holdings"))
     out = cash.join(holdings, ["run_id", "date"], "left")
     return out.select(
         "run_id", "date", "cash", F.coalesce("holdings", F.lit(0.0)).alias("holdings"),

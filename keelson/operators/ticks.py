@@ -1,11 +1,12 @@
-"""Trade tick operators: interval averages of the latest prices and daily price quantiles."""
+"""Trade tick operators: interval averages of the latest prices, daily price quantiles and
+price bars rolled up from ticks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.functions.time import millis_to_utc_date, ts_floor
+from keelson.functions.time import millis_to_ts, millis_to_utc_date, ts_floor
 from keelson.operators.records import one_per_record
 
 
@@ -47,3 +48,23 @@ def approx_tick_price_quantiles(ticks: DataFrame, accuracy: int = 10_000) -> Dat
     return t.groupBy("symbol", "day").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "symbol", "day", "n", F.col("_q")[0].alias("p05"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p95")
     )
+
+
+def tick_bars(ticks: DataFrame, every_seconds: int = 60) -> DataFrame:
+    """Open, high, low and close per symbol and epoch-aligned bucket of trade time.
+
+    Open and close are the prices of the bucket's first and last tick in (tick_time,
+    partition, offset) order, so ticks arriving late or out of order land in the bar they
+    were traded in. Everything is one aggregate keyed by (symbol, bucket): partial
+    aggregation runs before the shuffle, and a busy symbol is spread over its buckets.
+    """
+    t = priced_ticks(ticks)
+    order = F.struct("tick_time", "partition", "offset")
+    price = F.col("last_traded_price")
+    return t.groupBy("symbol", ts_floor(millis_to_ts("tick_time"), every_seconds).alias("bar_start")).agg(
+        F.count(F.lit(1)).alias("ticks"),
+        F.min_by(price, order).alias("open"),
+        F.max(price).alias("high"),
+        F.min(price).alias("low"),
+        F.max_by(price, order).alias("close"),
+    )

@@ -28,3 +28,19 @@ SELECT symbol, interval_start, CAST(floor(m + 0.5) AS BIGINT) AS avg_price FROM
 def approx_tick_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate daily 5th/50th/95th percentile trade price per symbol."""
     return tk.approx_tick_price_quantiles(read_table(spark, tables_dir, "ticks"))
+
+
+def tick_minute_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-minute open/high/low/close bars per symbol, built from trade ticks by trade time."""
+    return tk.tick_bars(read_table(spark, tables_dir, "ticks"), every_seconds=60)
+
+
+TICK_MINUTE_BARS_SQL = """
+WITH t AS (SELECT DISTINCT ON ("partition", "offset") * FROM ticks WHERE last_traded_price IS NOT NULL)
+SELECT symbol, time_bucket(INTERVAL 1 MINUTE, make_timestamp(tick_time * 1000)) AS bar_start,
+       count(*) AS ticks,
+       arg_min(last_traded_price, (tick_time, "partition", "offset")) AS open,
+       max(last_traded_price) AS high, min(last_traded_price) AS low,
+       arg_max(last_traded_price, (tick_time, "partition", "offset")) AS close
+FROM t GROUP BY ALL
+"""

@@ -1,12 +1,13 @@
 import pytest
 
-from keelson.plans import ads, invoices, markets
+from keelson.plans import ads, invoices, markets, ticks
 from tests.oracle import assert_same, duck
 
 CASES = [
     (ads, "campaigner_click_through", ads.CAMPAIGNER_CLICK_THROUGH_SQL),
     (invoices, "invoice_feed_health", invoices.INVOICE_FEED_HEALTH_SQL),
     (markets, "bar_quality", markets.BAR_QUALITY_SQL),
+    (ticks, "tick_minute_bars", ticks.TICK_MINUTE_BARS_SQL),
 ]
 
 

@@ -131,6 +131,48 @@ def test_mark_to_market_values_every_day(spark, odd):
     assert out.where(F.col("value").isNull()).count() == 0
 
 
+def _valuation_by_day(settled, runs, bars):
+    """Day-by-day valuation written as plain loops: cash after the latest fill in the
+    run's range, plus each holding at the ticker's latest close on or before the day."""
+    import bisect
+    import datetime as dt
+
+    closes = {}
+    for r in bars.drop_duplicates(["ticker", "date"]).sort_values("date").itertuples():
+        closes.setdefault(r.ticker, ([], []))
+        closes[r.ticker][0].append(r.date)
+        closes[r.ticker][1].append(r.close)
+    fills = settled[settled.status == "filled"].sort_values(["date", "seq"])
+    out = {}
+    for run in runs.itertuples():
+        lo, hi = sorted((run.start_date, run.end_date))
+        mine = fills[fills.run_id == run.run_id]
+        day = lo
+        while day <= hi:
+            seen = mine[mine.date <= day]
+            in_range = seen[seen.date >= lo]
+            cash = in_range.cash_after.iloc[-1] if len(in_range) else run.cash
+            holdings = 0.0
+            for ticker, rows in seen.groupby("ticker"):
+                dates, prices = closes.get(ticker, ([], []))
+                i = bisect.bisect_right(dates, day) - 1
+                holdings += rows.position_after.iloc[-1] * (prices[i] if i >= 0 else 0.0)
+            out[(run.run_id, day)] = cash + holdings
+            day += dt.timedelta(days=1)
+    return out
+
+
+def test_mark_to_market_matches_day_by_day_valuation(spark, odd):
+    runs = spark.read.parquet(f"{odd}/backtest_runs.parquet")
+    bars = spark.read.parquet(f"{odd}/daily_bars.parquet")
+    orders = spark.read.parquet(f"{odd}/trade_orders.parquet")
+    settled = bt.settle_orders(orders, bars, runs)
+    got = {(r.run_id, r.date): r.value for r in bt.mark_to_market(settled, runs, bars).collect()}
+    want = _valuation_by_day(settled.toPandas(), runs.toPandas(), bars.select("ticker", "date", "close").toPandas())
+    assert got.keys() == want.keys()
+    assert all(math.isclose(got[k], want[k], rel_tol=1e-9, abs_tol=1e-6) for k in want)
+
+
 def test_drawn_runs_are_reproducible_and_valid(spark, odd):
     bars = spark.read.parquet(f"{odd}/daily_bars.parquet")
     a = bt.draw_runs(bars, 50, seed=7, strategy="crossover").orderBy("run_id").collect()
