@@ -33,15 +33,22 @@ def filter_current(current: DataFrame, contains: str, key: str = "emp_id") -> Da
     return current.where(F.col(key).contains(contains))
 
 
-def signed_changes(changes: DataFrame, key: str = "emp_id", offset_stride: int = 1 << 20) -> DataFrame:
-    """The table's change stream: per record, a -1 row with the key's previous state (if
-    any) and a +1 row with the new value (if not a delete). The previous state is found by
-    a bucketed backward scan, so a key updated very often is not one task."""
+def with_previous_state(changes: DataFrame, key: str = "emp_id", offset_stride: int = 1 << 20) -> DataFrame:
+    """One row per record (key, offset, partition, value) with ``_prev.v``: the key's state
+    just before the record (null when none or deleted). The backward scan is bucketed by
+    offset, so a key updated very often is spread over many tasks."""
     recs = one_per_record(changes).select(key, "offset", "partition", "value")
     recs = recs.withColumn("_wrapped", F.struct(F.col("value").alias("v")))
-    prev = fill_forward(
+    return fill_forward(
         recs, [key], list(ARRIVAL), F.floor(F.col("offset") / F.lit(offset_stride)), "_wrapped", "_prev", include_current=False
     )
+
+
+def signed_changes(changes: DataFrame, key: str = "emp_id", offset_stride: int = 1 << 20) -> DataFrame:
+    """The table's change stream: per record, a -1 row with the key's previous state (if
+    any) and a +1 row with the new value (if not a delete). The previous state is found by
+    a bucketed backward scan, so a key updated very often is not one task."""
+    prev = with_previous_state(changes, key, offset_stride)
     old = prev.where(F.col("_prev.v").isNotNull()).select(key, "offset", F.lit(-1).alias("sign"), F.col("_prev.v").alias("s"))
     new = prev.where(F.col("value").isNotNull()).select(key, "offset", F.lit(1).alias("sign"), F.col("value").alias("s"))
     return old.unionByName(new).select(key, "offset", "sign", *[F.col(f"s.{f}").alias(f) for f in VALUE_FIELDS])
@@ -93,3 +100,24 @@ def throttled_updates(changes: DataFrame, every_seconds: int = 300, key: str = "
         key, "interval_start", "offset", "partition", (F.col("value").isNull()).alias("deleted"),
         *[F.col(f"value.{f}").alias(f) for f in VALUE_FIELDS],
     )
+
+
+def department_flows(changes: DataFrame, key: str = "emp_id") -> DataFrame:
+    """Per department, how many records moved an employee into it (from another
+    department, from none, or as a new hire) and out of it (to another department or by a
+    delete). Records that keep the department move nobody. Each move adds one arrival and
+    one departure row, summed in a single partially aggregated group-by."""
+    prev = with_previous_state(changes, key)
+    src, dst = F.col("_prev.v.department"), F.col("value.department")
+    moved = prev.where(~src.eqNullSafe(dst)).select(
+        F.explode(
+            F.array(
+                F.struct(dst.alias("department"), F.lit(1).alias("a"), F.lit(0).alias("d")),
+                F.struct(src.alias("department"), F.lit(0).alias("a"), F.lit(1).alias("d")),
+            )
+        ).alias("m")
+    )
+    flows = moved.where(F.col("m.department").isNotNull()).groupBy(F.col("m.department").alias("department"))
+    return flows.agg(F.sum("m.a").cast("bigint").alias("arrivals"), F.sum("m.d").cast("bigint").alias("departures")).withColumn(
+        "net_change", F.col("arrivals") - F.col("departures")
+    )

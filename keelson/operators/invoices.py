@@ -389,3 +389,16 @@ def invoice_feed_health(invoices: DataFrame) -> DataFrame:
         F.count_if(~F.coalesce(F.col("created_time") > 0, F.lit(False))).alias("bad_created_time"),
         F.max(delay).alias("max_delay_seconds"),
     )
+
+
+def store_channel_mix(invoices: DataFrame) -> DataFrame:
+    """Per store, delivery type and payment method: invoices, revenue and the share of the
+    store's revenue, each invoice number counted once (its first delivery). The share's
+    window runs over the already aggregated rows, a handful per store."""
+    cols = ["store_id", "delivery_type", "payment_method", "total_amount"]
+    first = first_per_invoice(invoices.select("invoice_number", "offset", "partition", *cols[:3], "total_amount"), cols)
+    mix = first.groupBy("store_id", "delivery_type", "payment_method").agg(
+        F.count(F.lit(1)).alias("invoices"), F.sum("total_amount").alias("revenue")
+    )
+    store_revenue = F.sum("revenue").over(Window.partitionBy("store_id"))
+    return mix.withColumn("revenue_share", F.try_divide(F.col("revenue"), F.nullif(store_revenue, F.lit(0.0))))

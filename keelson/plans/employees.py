@@ -106,3 +106,19 @@ QUERY_DEPARTMENT_STATE_SQL = DEPARTMENT_STATS_TABLE_SQL
 def throttle_employee_updates(spark: SparkSession, tables_dir: str, every_seconds: int = 300) -> DataFrame:
     """The newest update per employee in each five-minute interval of arrival."""
     return cl.throttled_updates(_changes(spark, tables_dir), every_seconds)
+
+
+def department_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees moved into and out of each department by the changelog's records."""
+    return cl.department_flows(_changes(spark, tables_dir))
+
+
+DEPARTMENT_FLOWS_SQL = f"""
+WITH p AS (SELECT value, lag(value) OVER (PARTITION BY emp_id ORDER BY "offset", "partition") AS prev FROM ({RECORDS_SQL})),
+m AS (SELECT prev.department AS src, value.department AS dst FROM p WHERE prev.department IS DISTINCT FROM value.department),
+f AS (SELECT dst AS department, 1 AS a, 0 AS d FROM m WHERE dst IS NOT NULL
+      UNION ALL SELECT src, 0, 1 FROM m WHERE src IS NOT NULL)
+SELECT department, CAST(sum(a) AS BIGINT) AS arrivals, CAST(sum(d) AS BIGINT) AS departures,
+       CAST(sum(a) - sum(d) AS BIGINT) AS net_change
+FROM f GROUP BY department
+"""

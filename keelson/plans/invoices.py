@@ -327,3 +327,15 @@ SELECT store_id, day, sum(copies) AS rows, count(*) AS records, sum(copies) - co
        max(CASE WHEN created_time > 0 THEN (epoch_us(arrival_time) - created_time * 1000) / 1e6 END) AS max_delay_seconds
 FROM r GROUP BY store_id, day
 """
+
+
+def store_channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices, revenue and revenue share per store by delivery type and payment method."""
+    return inv.store_channel_mix(_invoices(spark, tables_dir))
+
+
+STORE_CHANNEL_MIX_SQL = f"""
+WITH m AS (SELECT store_id, delivery_type, payment_method, count(*) AS invoices, sum(total_amount) AS revenue
+           FROM ({FIRST_PER_INVOICE_SQL}) GROUP BY ALL)
+SELECT *, revenue / nullif(sum(revenue) OVER (PARTITION BY store_id), 0) AS revenue_share FROM m
+"""

@@ -1,6 +1,6 @@
 import pytest
 
-from keelson.plans import ads, invoices, markets, ticks
+from keelson.plans import ads, employees, invoices, markets, ticks
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -8,6 +8,8 @@ CASES = [
     (invoices, "invoice_feed_health", invoices.INVOICE_FEED_HEALTH_SQL),
     (markets, "bar_quality", markets.BAR_QUALITY_SQL),
     (ticks, "tick_minute_bars", ticks.TICK_MINUTE_BARS_SQL),
+    (employees, "department_flows", employees.DEPARTMENT_FLOWS_SQL),
+    (invoices, "store_channel_mix", invoices.STORE_CHANNEL_MIX_SQL),
 ]
 
 
