@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,39 +53,53 @@ def department_stats_stream(spark: SparkSession, path: str, work_dir: str | None
     return state.withColumn("avg_salary", F.col("total_salary") / F.col("employee_count"))
 
 
+def _field(value, name):
+    return value[name] if isinstance(value, dict) else getattr(value, name)
+
+
 def _signed_rows(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per employee: walk new records in arrival order and emit (-1, old) and (+1, new)
     rows. Records at or before the remembered position (copies, stale arrivals) change
-    nothing."""
-    pdf = pd.concat(list(chunks), ignore_index=True).sort_values(["offset", "partition"], kind="mergesort")
+    nothing. Works on NumPy columns; one output frame per employee and batch."""
+    frames = list(chunks)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    offsets = pdf["offset"].to_numpy()
+    parts = pdf["partition"].to_numpy()
+    values = pdf["value"].to_numpy()
     if state.exists:
         pos_off, pos_part, live, *fields = state.get
         pos = (pos_off, pos_part)
         cur = tuple(fields) if live else None
     else:
         pos, cur = None, None
-    out = []
-    emp = key[0]
-    for r in pdf.itertuples(index=False):
-        here = (int(r.offset), int(r.partition))
+    cols = {c: [] for c in ("offset", "sign", *cl.VALUE_FIELDS)}
+
+    def emit(offset, sign, fields):
+        cols["offset"].append(offset)
+        cols["sign"].append(sign)
+        for name, v in zip(cl.VALUE_FIELDS, fields):
+            cols[name].append(v)
+
+    for i in np.lexsort((parts, offsets)):
+        here = (int(offsets[i]), int(parts[i]))
         if pos is not None and here <= pos:
             continue
-        value = r.value
+        value = values[i]
         new = None
         if value is not None and not (isinstance(value, float) and pd.isna(value)):
-            new = tuple(value[f] if isinstance(value, dict) else getattr(value, f) for f in cl.VALUE_FIELDS)
+            new = tuple(_field(value, f) for f in cl.VALUE_FIELDS)
         if cur is not None:
-            out.append((emp, here[0], -1, *cur))
+            emit(here[0], -1, cur)
         if new is not None:
-            out.append((emp, here[0], 1, *new))
+            emit(here[0], 1, new)
         pos, cur = here, new
     if pos is not None:
         state.update((pos[0], pos[1], cur is not None, *(cur or (None,) * len(cl.VALUE_FIELDS))))
-    cols = ["emp_id", "offset", "sign", *cl.VALUE_FIELDS]
-    frame = pd.DataFrame(out, columns=cols)
-    for c in ("salary", "age"):
-        frame[c] = frame[c].astype("Int32")
-    yield frame
+    if cols["offset"]:
+        frame = pd.DataFrame({"emp_id": key[0], **cols})
+        for c in ("salary", "age"):
+            frame[c] = pd.array(cols[c], dtype="Int32")
+        yield frame
 
 
 def signed_change_stream(spark: SparkSession, path: str, work: str, files_per_trigger=None):

@@ -72,3 +72,11 @@ def test_stream_restart_gives_same_state(spark, odd, tmp_dir):
 def test_throttle_keeps_newest_per_interval(spark, odd):
     out = jobs.throttle_employee_updates(spark, odd)
     assert out.groupBy("emp_id", "interval_start").count().where(F.col("count") > 1).count() == 0
+
+
+def test_streaming_signed_rows_match_sql(spark, odd, tmp_dir):
+    from keelson.streaming import runner
+
+    work = f"{tmp_dir}/signed-stream"
+    es.signed_change_stream(spark, f"{odd}/employee_changes.parquet", work)
+    assert_same(runner.read_appended(spark, f"{work}/signed"), duck(odd, jobs.EMPLOYEE_SIGNED_CHANGES_SQL))
