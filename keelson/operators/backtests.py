@@ -364,8 +364,9 @@ def daily_closes(bars: DataFrame, last_day: DataFrame) -> DataFrame:
     ticker's ``last_day`` (a frame of ticker and last_day); at most one row per ticker and
     day, so it grows with the bar calendar, not with how many accounts hold the ticker."""
     closes = ind.series(bars).select("ticker", "date", F.col("close").alias("price"))
-    closes = closes.join(last_day, "ticker")
-    return spread_over_days(closes, ["ticker"], F.greatest(F.col("last_day"), F.col("date"))).drop("last_day")
+    # Bars after a ticker's last needed day are never read.
+    closes = closes.join(last_day, "ticker").where(F.col("date") <= F.col("last_day"))
+    return spread_over_days(closes, ["ticker"], F.col("last_day")).drop("last_day")
 
 
 def mark_to_market(settled: DataFrame, runs: DataFrame, bars: DataFrame) -> DataFrame:
