@@ -17,3 +17,34 @@ CASES = [
 def test_added_jobs_match_sql(spark, sf001, odd, mod, name, sql):
     for d in (sf001, odd):
         assert_same(getattr(mod, name)(spark, d), duck(d, sql))
+
+
+def test_tick_bars_use_trade_time_and_ignore_copies(spark):
+    import datetime as dt
+
+    from keelson.operators.ticks import tick_bars
+    from keelson.schemas import TICKS
+
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    late = t0 + dt.timedelta(hours=1)
+    rows = [
+        ("X", 60_000, 10.0, 0, 1, t0),
+        ("X", 90_000, 12.0, 0, 3, t0),
+        ("X", 70_000, 8.0, 1, 2, t0),
+        ("X", 70_000, 8.0, 1, 2, late),
+        ("X", 80_000, None, 0, 4, t0),
+        ("X", 119_999, 11.0, 1, 5, t0),
+        ("X", 120_000, 9.0, 0, 6, t0),
+        ("X", 30_000, 7.0, 0, 7, late),
+        ("Y", 60_000, 100.0, 2, 1, t0),
+        ("Y", 60_000, 101.0, 2, 0, t0),
+    ]
+    bars = tick_bars(spark.createDataFrame(rows, TICKS)).collect()
+    got = {(r.symbol, r.bar_start.replace(tzinfo=None)): (r.ticks, r.open, r.high, r.low, r.close) for r in bars}
+    minute = [dt.datetime(1970, 1, 1, 0, m) for m in range(3)]
+    assert got == {
+        ("X", minute[0]): (1, 7.0, 7.0, 7.0, 7.0),
+        ("X", minute[1]): (4, 10.0, 12.0, 8.0, 11.0),
+        ("X", minute[2]): (1, 9.0, 9.0, 9.0, 9.0),
+        ("Y", minute[1]): (2, 101.0, 101.0, 100.0, 100.0),
+    }
