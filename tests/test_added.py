@@ -48,3 +48,29 @@ def test_tick_bars_use_trade_time_and_ignore_copies(spark):
         ("X", minute[2]): (1, 9.0, 9.0, 9.0, 9.0),
         ("Y", minute[1]): (2, 101.0, 101.0, 100.0, 100.0),
     }
+
+
+def test_channel_mix_counts_each_invoice_once(spark):
+    from keelson.operators.invoices import store_channel_mix
+
+    schema = (
+        "invoice_number string, partition int, offset long, store_id string, delivery_type string, "
+        "payment_method string, total_amount double"
+    )
+    rows = [
+        ("I1", 0, 1, "S1", "TAKEAWAY", "CARD", 100.0),
+        ("I1", 0, 9, "S1", "TAKEAWAY", "CARD", 100.0),
+        ("I2", 0, 2, "S1", None, "CASH", 50.0),
+        ("I3", 1, 3, "S1", "HOME-DELIVERY", "CARD", 50.0),
+        ("I4", 0, 4, "S2", "TAKEAWAY", "CARD", None),
+        ("I5", 0, 5, "S3", "TAKEAWAY", "CASH", 0.0),
+    ]
+    out = store_channel_mix(spark.createDataFrame(rows, schema)).collect()
+    got = {(r.store_id, r.delivery_type, r.payment_method): (r.invoices, r.revenue, r.revenue_share) for r in out}
+    assert got == {
+        ("S1", "TAKEAWAY", "CARD"): (1, 100.0, 0.5),
+        ("S1", None, "CASH"): (1, 50.0, 0.25),
+        ("S1", "HOME-DELIVERY", "CARD"): (1, 50.0, 0.25),
+        ("S2", "TAKEAWAY", "CARD"): (1, None, None),
+        ("S3", "TAKEAWAY", "CASH"): (1, 0.0, None),
+    }
