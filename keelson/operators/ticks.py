@@ -55,8 +55,10 @@ def tick_bars(ticks: DataFrame, every_seconds: int = 60) -> DataFrame:
 
     Open and close are the prices of the bucket's first and last tick in (tick_time,
     partition, offset) order, so ticks arriving late or out of order land in the bar they
-    were traded in. Everything is one aggregate keyed by (symbol, bucket): partial
-    aggregation runs before the shuffle, and a busy symbol is spread over its buckets.
+    were traded in. Copies are removed first (a shuffle on the record identity, which
+    spreads evenly whatever the symbol skew); the bars are then one aggregate keyed by
+    (symbol, bucket) with partial aggregation before its shuffle, so a busy symbol is
+    spread over its buckets.
     """
     t = priced_ticks(ticks)
     order = F.struct("tick_time", "partition", "offset")
