@@ -25,7 +25,7 @@ class ToxicWords:
     gap: float = 0.1
     scale: float = 1.0
     rate: float = 0.1
-    level: float = 0.05
+    level: float = 0.02
 
 
 def passages(text: list[bytes], model: ToxicWords) -> list[tuple[int, int, float]]:
@@ -66,7 +66,7 @@ def _place(words: str, k: Column) -> Column:
     return F.xxhash64(F.try_element_at(words, F.when(k > 0, k)), F.try_element_at(words, k + 1), F.try_element_at(words, k + 2))
 
 
-def fit_toxic_words(labelled: DataFrame, prior_share: float = 0.1, z: float = 3.5, gap: float = 0.1) -> ToxicWords:
+def fit_toxic_words(labelled: DataFrame, prior_share: float = 0.1, z: float = 3.0, gap: float = 0.1) -> ToxicWords:
     """Learn word scores from a bounded set of rows with ``text`` and ``toxic`` (0 or 1).
 
     Log-odds get a Dirichlet prior proportional to each word's overall frequency and worth
