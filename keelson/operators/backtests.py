@@ -237,6 +237,9 @@ def trade_log_lines(orders: DataFrame) -> DataFrame:
 
 
 CASH_TOLERANCE = 1e-9
+OPENING = "map<string,double>"
+#: Opening balances count from a day before any order.
+OPENING_DAY = "0001-01-01"
 SETTLED_SCHEMA = (
     "run_id long, date date, seq int, side string, ticker string, status string, "
     "trade_side string, trade_qty double, price double, cash_after double, position_after double"
@@ -252,29 +255,37 @@ def _settle_account(pdf: pd.DataFrame) -> pd.DataFrame:
     """Settle one account's orders in (date, seq) order. Sizes: quantity, value or percent
     (none means 100%, more than one is refused). Buys that overdraw are refused unless
     borrowing is allowed; sells beyond the holding are refused unless shorting is allowed;
-    flat closes the holding. Before each order an account worth less than zero is reset
-    to empty when resetting is on. Holdings are valued at their latest fill price."""
+    flat closes the holding. Before each order every holding is valued at its latest close;
+    an account worth less than zero is then emptied when resetting is on, which gives a
+    ``reset`` row for each ticker it held. ``opening`` maps tickers to initial positions."""
     pdf = pdf.sort_values(["date", "seq"], kind="mergesort")
     first = pdf.iloc[0]
     cash = float(first["cash"])
     borrow, short, reset = bool(first["allow_borrow"]), bool(first["allow_short"]), bool(first["reset_negative"])
-    pos: dict[str, float] = {}
-    last_price: dict[str, float] = {}
+    pos: dict[str, float] = dict(first["opening"] if first["opening"] is not None else {})
     cols = {c: [] for c in SETTLED_COLUMNS}
     rows = zip(
         pdf["run_id"].tolist(), pdf["date"].tolist(), pdf["seq"].tolist(), pdf["side"].tolist(), pdf["ticker"].tolist(),
         pdf["qty"].tolist(), pdf["value"].tolist(), pdf["percent"].tolist(), pdf["price"].tolist(),
+        pdf["marks"].tolist(),
     )
-    for run_id, date, seq, side_raw, t, qty, value, percent, price in rows:
+
+    def note(*values):
+        for c, v in zip(SETTLED_COLUMNS, values):
+            cols[c].append(v)
+
+    for run_id, date, seq, side_raw, t, qty, value, percent, price, marks in rows:
         qty, value, percent, price = _num(qty), _num(value), _num(percent), _num(price)
         side = (side_raw or "").lower()
         status, trade = "filled", None
         if price is None:
             status = "no_bar"
         else:
-            last_price[t] = price
-            worth = cash + sum(q * last_price.get(k, 0.0) for k, q in pos.items())
+            closes = dict(marks if marks is not None else {})
+            worth = cash + sum(q * closes.get(k, 0.0) for k, q in pos.items())
             if reset and worth < 0:
+                for held in [k for k, q in pos.items() if q]:
+                    note(run_id, date, seq, None, held, "reset", None, None, closes.get(held), 0.0, 0.0)
                 cash, pos = 0.0, {}
             sizes = [x for x in (qty, value, percent) if x is not None]
             hold = pos.get(t, 0.0)
@@ -319,26 +330,36 @@ def _settle_account(pdf: pd.DataFrame) -> pd.DataFrame:
                 signed = trade[1] if trade[0] == "buy" else -trade[1]
                 cash -= signed * price
                 pos[t] = hold + signed
-        for c, v in zip(
-            SETTLED_COLUMNS,
-            (
-                run_id, date, seq, side_raw, t, status,
-                trade[0] if trade else None, trade[1] if trade else None,
-                price, cash, pos.get(t, 0.0),
-            ),
-        ):
-            cols[c].append(v)
+        done = trade or (None, None)
+        note(run_id, date, seq, side_raw, t, status, *done, price, cash, pos.get(t, 0.0))
     return pd.DataFrame(cols)
 
 
+def held_tickers(orders: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every ticker an account may hold: those it orders and those it starts with."""
+    ordered = orders.select("run_id", "ticker")
+    return ordered.union(runs.select("run_id", F.explode(F.map_keys("opening")))).distinct()
+
+
+def order_day_marks(orders: DataFrame, bars: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per account and order day, the latest close of each ticker the account may hold."""
+    days = orders.select("run_id", "date").distinct().join(held_tickers(orders, runs), "run_id")
+    last_day = days.groupBy("ticker").agg(F.max("date").alias("last_day"))
+    closes = days.join(daily_closes(bars, last_day), ["ticker", "date"])
+    return closes.groupBy("run_id", "date").agg(F.map_from_entries(F.collect_list(F.struct("ticker", "price"))).alias("marks"))
+
+
 def settle_orders(orders: DataFrame, bars: DataFrame, runs: DataFrame) -> DataFrame:
     """Every order with its outcome, the trade it made (if any), and the account's cash and
     position in that ticker afterwards. Orders fill at the same day's close of their
-    ticker; an order on a day without a bar is ignored."""
+    ticker; an order on a day without a bar is ignored. ``runs`` may have ``opening``, a map
+    of tickers to the positions an account starts with."""
     closes = ind.series(bars).select("ticker", "date", F.col("close").alias("price"))
-    priced = orders.join(closes, ["ticker", "date"], "left").join(
-        runs.select("run_id", "cash", "allow_borrow", "allow_short", "reset_negative"), "run_id"
-    )
+    if "opening" not in runs.columns:
+        runs = runs.withColumn("opening", F.lit(None).cast(OPENING))
+    accounts = runs.select("run_id", "cash", "allow_borrow", "allow_short", "reset_negative", "opening")
+    priced = orders.join(closes, ["ticker", "date"], "left").join(accounts, "run_id")
+    priced = priced.join(order_day_marks(orders, bars, runs), ["run_id", "date"], "left")
     # Accounts are independent: spread them over every core rather than letting a small
     # shuffle collapse the Python step into one task.
     spread = priced.repartition(priced.sparkSession.sparkContext.defaultParallelism, "run_id")
@@ -371,32 +392,30 @@ def daily_closes(bars: DataFrame, last_day: DataFrame) -> DataFrame:
 
 def mark_to_market(settled: DataFrame, runs: DataFrame, bars: DataFrame) -> DataFrame:
     """Each account valued on every calendar day of its range: the cash after its latest
-    fill in the range (the starting cash before the first) plus every holding at its
-    ticker's latest close on or before that day (zero before the ticker's first bar).
+    settled order (the starting cash before the first) plus every holding at its ticker's
+    latest close on or before that day (zero before the ticker's first bar). Orders before
+    the range count for cash and holdings alike, and so do resets and opening positions.
 
-    Cash and positions change only on fill days, so they are kept as steps and laid out
+    Cash and positions change only on order days, so they are kept as steps and laid out
     per day without a running scan; prices come from a per-ticker daily close calendar
     joined on (ticker, date)."""
-    filled = settled.where(F.col("status") == "filled")
+    if "opening" not in runs.columns:
+        runs = runs.withColumn("opening", F.lit(None).cast(OPENING))
     ranges = run_ranges(runs).select("run_id", "cash", "range_start", "range_end")
-    cash_steps = (
-        filled.groupBy("run_id", "date")
-        .agg(F.max_by("cash_after", "seq").alias("cash"), F.lit(1).alias("_kind"))
-        .join(ranges.drop("cash"), "run_id")
-        .where(F.col("date").between(F.col("range_start"), F.col("range_end")))
-        .drop("range_start")
-    )
-    opening = ranges.select("run_id", F.col("range_start").alias("date"), "cash", F.lit(0).alias("_kind"), "range_end")
-    steps = opening.unionByName(cash_steps)
-    # The opening balance gives way to a fill on the first day.
-    same_day = F.lead("date").over(Window.partitionBy("run_id").orderBy("date", "_kind")) == F.col("date")
-    steps = steps.withColumn("_replaced", F.coalesce(same_day, F.lit(False)))
-    steps = steps.where(~F.col("_replaced")).drop("_kind", "_replaced")
-    cash = spread_over_days(steps.withColumnRenamed("range_end", "_end"), ["run_id"], F.col("_end"))
-
+    # An order's own row comes after the resets it caused.
+    turn = F.struct("seq", (F.col("status") != "reset").alias("own"))
+    before = F.lit(OPENING_DAY).cast("date").alias("date")
+    cash_steps = settled.groupBy("run_id", "date").agg(F.max_by("cash_after", turn).alias("cash"))
+    steps = ranges.select("run_id", before, "cash").unionByName(cash_steps)
+    steps = steps.join(ranges.select("run_id", F.col("range_start").alias("_start"), F.col("range_end").alias("_end")), "run_id")
+    steps = steps.where(F.col("date") <= F.col("_end"))
+    cash = spread_over_days(steps, ["run_id"], F.col("_end"), F.col("_start"))
+
+    opened = runs.select("run_id", before, F.explode("opening").alias("ticker", "position"))
     pos_steps = (
-        filled.groupBy("run_id", "ticker", "date")
-        .agg(F.max_by("position_after", "seq").alias("position"))
+        settled.groupBy("run_id", "ticker", "date")
+        .agg(F.max_by("position_after", turn).alias("position"))
+        .unionByName(opened)
         .join(ranges.select("run_id", F.col("range_start").alias("_start"), F.col("range_end").alias("_end")), "run_id")
         .where(F.col("date") <= F.col("_end"))
     )

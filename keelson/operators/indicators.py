@@ -31,8 +31,9 @@ def frame(n: int | None):
 
 
 def series(bars: DataFrame) -> DataFrame:
-    """Distinct bars: rows equal in (ticker, date) are copies of one bar."""
-    return bars.dropDuplicates(["ticker", "date"])
+    """Distinct bars: rows equal in (ticker, date) are copies of one bar. They are dealt out by
+    ticker, so windows per ticker that follow need no further shuffle."""
+    return bars.repartition("ticker").dropDuplicates(["ticker", "date"])
 
 
 def bar_number() -> Column:

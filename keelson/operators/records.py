@@ -21,16 +21,15 @@ def one_per_record(
     df: DataFrame, identity: Sequence[str] = ("partition", "offset"), where: Column | None = None
 ) -> DataFrame:
     """Keep one row per record identity; rows equal in the identity are copies of one
-    record (a redelivered copy keeps its old offset). Streaming inputs drop copies within
-    the arrival watermark, so state stays bounded.
+    record (a redelivered copy keeps its old offset). A stream remembers every identity it
+    has seen, without a time limit: a copy may arrive long after its record, and a record may
+    arrive after a restart.
 
     ``where`` filters on record content before copies are removed: copies are identical,
     so the result is the same, but the filter reaches the scan and the de-duplication
     shuffle only carries rows that are kept."""
     if where is not None:
         df = df.where(where)
-    if df.isStreaming:
-        return df.dropDuplicatesWithinWatermark(list(identity))
     return df.dropDuplicates(list(identity))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keelson.operators import ads
 from keelson.runtime import read_table, table_path
 from keelson.streaming import ads as ads_stream
+from keelson.streaming import sessions
 
 
 def campaign_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,9 +34,8 @@ HAVING count(*) FILTER (WHERE topic = 'ad_impressions') > 0
 
 def inventory_click_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inventory clicks with the news type of their ad slot."""
-    return ads.inventory_click_lookup(
-        read_table(spark, tables_dir, "ad_events"), read_table(spark, tables_dir, "ad_inventory")
-    )
+    inventory = read_table(spark, tables_dir, "ad_inventory")
+    return ads_stream.inventory_click_lookup_stream(spark, table_path(tables_dir, "ad_events"), inventory)
 
 
 INVENTORY_CLICK_LOOKUP_SQL = """
@@ -92,7 +92,7 @@ SELECT 'user_clicks', user_id, created_time, "partition", "offset", arrival_time
 
 def user_session_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks per user session with a five-minute inactivity gap."""
-    return ads.user_sessions(read_table(spark, tables_dir, "user_clicks"))
+    return sessions.landed_session_counts(spark, table_path(tables_dir, "user_clicks"))
 
 
 USER_SESSION_COUNTS_SQL = """

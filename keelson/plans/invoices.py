@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,8 @@ from keelson.operators import invoices as inv
 from keelson.runtime import read_table, scratch_path, table_path
 from keelson.streaming import invoices as inv_stream
 
+log = logging.getLogger(__name__)
+
 
 # One row per record: copies share (partition, offset).
 RECORDS_SQL = 'SELECT DISTINCT ON ("partition", "offset") * FROM pos_invoices'
@@ -84,7 +88,12 @@ FROM x
 
 
 def loyalty_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loyalty notifications with each card's running points total."""
+    """Loyalty notifications with each card's running points total, kept as streaming state."""
+    return inv_stream.loyalty_totals_stream(spark, table_path(tables_dir, "pos_invoices"))
+
+
+def loyalty_totals_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same totals computed over all records at once."""
     return inv.loyalty_totals(_invoices(spark, tables_dir))
 
 
@@ -205,8 +214,13 @@ def assign_card_partitions(spark: SparkSession, tables_dir: str, n: int = 8) ->
 
 
 def card_partition_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Output partition per card-holding record from the card's string hash."""
-    return assign_card_partitions(spark, tables_dir)[0]
+    """Output partition per card-holding record from the card's string hash. The rows are
+    stored, and the number of records rejected for a null card is logged by the same pass."""
+    assigned, rejects = assign_card_partitions(spark, tables_dir)
+    path = scratch_path(spark, "card-partitions")
+    assigned.write.parquet(path)
+    log.info("card partitions: %d records rejected for a null card", rejects.get["rejected_null_card"])
+    return spark.read.schema(assigned.schema).parquet(path)
 
 
 def invoice_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,8 +296,8 @@ def encode_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invoices per store per five-minute event-time window, over all records."""
-    return inv.store_window_counts(_invoices(spark, tables_dir))
+    """Invoices per store per five-minute event-time window, kept current by a stream."""
+    return inv_stream.store_window_counts_stream(spark, table_path(tables_dir, "pos_invoices"))
 
 
 STORE_WINDOW_COUNTS_SQL = f"""

@@ -61,8 +61,9 @@ def partition_overwrite(df: DataFrame, path: str, by: list[str], flag: str = "lo
     present in ``df`` (dynamic partition overwrite); other partitions stay untouched."""
     cols = [c for c in df.columns if c not in by]
     out = df.withColumn(flag, F.lit(value)).select(*cols, flag, *by)
+    # Rebalancing gathers each partition's rows but lets several tasks share a large one.
     (
-        out.repartition(*by)
+        out.hint("rebalance", *by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)

@@ -92,21 +92,18 @@ def load_quote_files(spark: SparkSession, lines: DataFrame, table_path: str, qua
 def text_table_ddl(name: str, location: str) -> str:
     cols = ", ".join(["`file_name` string", "`line_no` int"] + [f"`{n}` {t}" for n, t in QUOTE_COLUMNS])
     opts = f"sep ',', quote '\"', escape '\\\\', dateFormat '{QUOTE_DATE_FORMAT}', mode 'PERMISSIVE', header 'false'"
+    opts += ", ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false'"
     return f"CREATE TABLE {name} ({cols}) USING csv OPTIONS ({opts}) LOCATION '{location}'"
 
 
 def load_text_table(spark: SparkSession, lines: DataFrame, name: str, location: str) -> DataFrame:
     """Drop and recreate a comma-delimited text table of quotes and load the quote lines into
-    it. Each data line is staged with its source file and line number in front (the file
-    name quoted); the CSV reader then types the fields, turning missing or unparsable
-    fields into nulls instead of dropping the line."""
-    text = F.regexp_replace(F.col("line"), r"\s+$", "")
-    data = lines.withColumn("_t", text).where((F.col("_t") != "") & (F.col("_t") != QUOTE_HEADER))
-    quoted_name = F.concat(F.lit('"'), F.regexp_replace("file_name", r'(["\\])', r"\\$1"), F.lit('"'))
-    staged = data.select(F.concat_ws(",", quoted_name, F.col("line_no").cast("string"), F.col("_t")).alias("value"))
+    it. Lines are split and typed by the same rules as the quote files; missing fields and
+    fields that do not convert become null instead of dropping the line."""
+    rows = parse_quote_lines(lines).select(*QUOTE_OUTPUT)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    staged.write.mode("overwrite").text(location)
     spark.sql(text_table_ddl(name, location))
+    rows.write.insertInto(name)
     return spark.table(name)
 
 

@@ -10,10 +10,19 @@ from keelson.schemas import AD_EVENTS
 from keelson.streaming import runner
 
 
-def ad_event_stream(spark: SparkSession, path: str, dedupe_delay: str = "1 hour", files_per_trigger=None) -> DataFrame:
-    """The ad topics as a stream; copies are dropped within the arrival-time watermark."""
-    s = runner.file_stream(spark, path, AD_EVENTS, files_per_trigger=files_per_trigger)
-    return s.withWatermark("arrival_time", dedupe_delay)
+def ad_event_stream(spark: SparkSession, path: str, files_per_trigger=None) -> DataFrame:
+    """The ad topics as a stream."""
+    return runner.file_stream(spark, path, AD_EVENTS, files_per_trigger=files_per_trigger)
+
+
+def inventory_click_lookup_stream(
+    spark: SparkSession, events_path: str, inventory: DataFrame, work_dir: str | None = None
+) -> DataFrame:
+    """Each new inventory click joined with the table of ad slots, appended batch by batch."""
+    work = work_dir or scratch_path(spark, "inventory-clicks")
+    clicks = ads.inventory_click_lookup(ad_event_stream(spark, events_path), inventory)
+    runner.run(clicks, runner.folder_sink(f"{work}/clicks"), f"{work}/checkpoint")
+    return runner.read_appended(spark, f"{work}/clicks")
 
 
 def campaign_performance_stream(

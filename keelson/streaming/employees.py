@@ -43,10 +43,10 @@ def current_employees_stream(spark: SparkSession, path: str, work_dir: str | Non
     return live.select("emp_id", *[F.col(f"latest.value.{f}").alias(f) for f in cl.VALUE_FIELDS], F.col("latest.offset").alias("offset"))
 
 
-def department_stats_stream(spark: SparkSession, path: str, work_dir: str | None = None, dedupe_delay: str = "1 hour") -> DataFrame:
+def department_stats_stream(spark: SparkSession, path: str, work_dir: str | None = None) -> DataFrame:
     """Department count, total and mean salary over every change record, kept current."""
     work = work_dir or scratch_path(spark, "department-stats-stream")
-    s = change_stream(spark, path).withWatermark("arrival_time", dedupe_delay)
+    s = change_stream(spark, path)
     stats = cl.stream_group_stats(s).drop("avg_salary")
     runner.run(stats, runner.changelog_sink(f"{work}/changelog"), f"{work}/checkpoint", "update")
     state = runner.read_changelog_state(spark, f"{work}/changelog", "department")
@@ -54,7 +54,12 @@ def department_stats_stream(spark: SparkSession, path: str, work_dir: str | None
 
 
 def _field(value, name):
-    return value[name] if isinstance(value, dict) else getattr(value, name)
+    """One field of an employee's state. A null among whole numbers turns a pandas column into
+    floats, so numbers are made whole again before they reach the saved state."""
+    found = value[name] if isinstance(value, dict) else getattr(value, name)
+    if name in ("salary", "age"):
+        return None if pd.isna(found) else int(found)
+    return found
 
 
 def _signed_rows(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -68,6 +73,7 @@ def _signed_rows(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iter
     values = pdf["value"].to_numpy()
     if state.exists:
         pos_off, pos_part, live, *fields = state.get
+        fields = [_field(dict(zip(cl.VALUE_FIELDS, fields)), name) for name in cl.VALUE_FIELDS]
         pos = (pos_off, pos_part)
         cur = tuple(fields) if live else None
     else:

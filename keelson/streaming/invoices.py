@@ -16,10 +16,10 @@ from keelson.streaming import runner
 FANOUT_OUTPUTS = ("shipments", "loyalty", "analytics")
 
 
-def invoice_stream(spark: SparkSession, path: str, dedupe_delay: str = "1 hour", files_per_trigger=None) -> DataFrame:
-    """Invoices as a stream with the fixed invoice schema; copies drop within the watermark."""
+def invoice_stream(spark: SparkSession, path: str, files_per_trigger=None) -> DataFrame:
+    """Invoices as a stream with the fixed invoice schema, one row per record."""
     s = runner.file_stream(spark, path, POS_INVOICES, files_per_trigger=files_per_trigger)
-    return s.withWatermark("arrival_time", dedupe_delay)
+    return s.dropDuplicates(["partition", "offset"])
 
 
 def fanout_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
@@ -42,11 +42,19 @@ def invoice_fanout(spark: SparkSession, invoices_path: str, work_dir: str | None
     The shipments and loyalty outputs lie beside it under the same work folder."""
     work = work_dir or scratch_path(spark, "invoice-fanout")
     stream = invoice_stream(spark, invoices_path, files_per_trigger=files_per_trigger)
-    stream = stream.dropDuplicatesWithinWatermark(["partition", "offset"])
     runner.run(stream, lambda b, i: fanout_batch(b, i, f"{work}/out"), f"{work}/checkpoint")
     return runner.read_appended(spark, f"{work}/out/analytics")
 
 
+def store_window_counts_stream(spark: SparkSession, invoices_path: str, work_dir: str | None = None) -> DataFrame:
+    """Five-minute store counts kept current as a changelog; late records still count, because
+    no window is ever closed."""
+    work = work_dir or scratch_path(spark, "store-windows")
+    counts = inv.store_window_counts(runner.file_stream(spark, invoices_path, POS_INVOICES))
+    runner.run(counts, runner.changelog_sink(f"{work}/changelog"), f"{work}/checkpoint", "update")
+    return runner.read_changelog_state(spark, f"{work}/changelog", ["store_id", "window_start", "window_end"])
+
+
 def final_store_window_counts(
     spark: SparkSession, invoices_path: str, minutes: int = 5, grace: str = "1 minute", work_dir: str | None = None
 ) -> DataFrame:
@@ -94,7 +102,7 @@ def loyalty_totals_stream(
     """Prime-customer notifications with each card's running points total kept as streaming
     state, so totals continue across restarts."""
     work = work_dir or scratch_path(spark, "loyalty-totals")
-    s = invoice_stream(spark, invoices_path).dropDuplicatesWithinWatermark(["partition", "offset"])
+    s = invoice_stream(spark, invoices_path)
     notes = s.where(inv.is_prime()).select("partition", "offset", "invoice_number", "customer_card_no", "total_amount", "created_time")
     totals = notes.groupBy("customer_card_no").applyInPandasWithState(
         _card_totals(factor), LOYALTY_OUTPUT, "total double", "append", GroupStateTimeout.NoTimeout

@@ -21,8 +21,20 @@ def stream_path(path: str) -> str:
     return path
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB rather than in executor memory, unless the session names
+    a provider: jobs that remember every record outgrow the heap."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(name).endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(name, ROCKSDB)
+
+
 def file_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet", files_per_trigger=None):
     """Stream the files landed under ``path`` with a fixed schema (no inference on streams)."""
+    keep_state_on_disk(spark)
     path = stream_path(path)
     reader = spark.readStream.schema(schema).format(fmt)
     if files_per_trigger:

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keelson.functions.time import millis_to_ts
+from keelson.operators.ads import user_sessions
+from keelson.operators.records import one_per_record
+from keelson.runtime import scratch_path
 from keelson.schemas import TICKS, USER_CLICKS
 from keelson.streaming import runner
 
@@ -34,6 +37,16 @@ def run_session_counts(spark: SparkSession, path: str, work: str, files_per_trig
     return runner.read_appended(spark, f"{work}/sessions")
 
 
+def landed_session_counts(spark: SparkSession, path: str, work_dir: str | None = None) -> DataFrame:
+    """Sessions over every click so far. The stream lands each click record once, across
+    restarts; sessions are cut from all landed clicks, so a late click still counts and can
+    join two earlier sessions."""
+    work = work_dir or scratch_path(spark, "click-sessions")
+    clicks = one_per_record(runner.file_stream(spark, path, USER_CLICKS))
+    runner.run(clicks, runner.folder_sink(f"{work}/clicks"), f"{work}/checkpoint")
+    return user_sessions(runner.read_appended(spark, f"{work}/clicks"))
+
+
 TICK_STATE = "prices array<double>"
 TICK_OUTPUT = "symbol string, interval_start timestamp, avg_price long"
 

@@ -14,9 +14,8 @@ from keelson.streaming import runner
 LANDED_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 
-def record_stream(spark: SparkSession, path: str, dedupe_delay: str = "1 hour", files_per_trigger=None) -> DataFrame:
-    s = runner.file_stream(spark, path, TOPIC_RECORDS, files_per_trigger=files_per_trigger)
-    return s.withWatermark("timestamp", dedupe_delay)
+def record_stream(spark: SparkSession, path: str, files_per_trigger=None) -> DataFrame:
+    return runner.file_stream(spark, path, TOPIC_RECORDS, files_per_trigger=files_per_trigger)
 
 
 def land_topic_records(
@@ -27,7 +26,7 @@ def land_topic_records(
     repeats records; readers read the sink root, which honours that log."""
     out = out_dir or scratch_path(spark, "landed-topics")
     s = tp.matching_topics(record_stream(spark, path, files_per_trigger=files_per_trigger), pattern)
-    s = s.dropDuplicatesWithinWatermark(list(tp.TOPIC_IDENTITY))
+    s = s.dropDuplicates(list(tp.TOPIC_IDENTITY))
     q = (
         s.writeStream.format("parquet")
         .partitionBy("topic")
@@ -41,11 +40,11 @@ def land_topic_records(
 
 
 def payment_status_stream(
-    spark: SparkSession, path: str, within_minutes: int = 5, delay: str = "10 minutes", work_dir: str | None = None
+    spark: SparkSession, path: str, within_minutes: int = 5, work_dir: str | None = None
 ) -> DataFrame:
     """Stream-stream join of requests and confirmations on the record key within +-5
-    minutes of event time. Watermarks on both sides bound the join state: a side's rows
-    are dropped from state once no partner can still arrive within the delay."""
+    minutes of event time. Both sides stay in the join state, so a partner counts however
+    late it arrives and whatever restarts lie between."""
     work = work_dir or scratch_path(spark, "payment-status")
     s = runner.file_stream(spark, path, TOPIC_RECORDS)
     decoded = tp.payment_event_time(tp.decode_payments(s, dedupe=False))
@@ -56,14 +55,14 @@ def payment_status_stream(
         F.col("otp").alias("req_otp"),
         F.col("partition").alias("request_partition"),
         F.col("offset").alias("request_offset"),
-    ).withWatermark("req_time", delay)
+    )
     conf = decoded.where(F.col("topic") == "payment_confirmations").select(
         F.col("key").alias("conf_key"),
         F.col("event_time").alias("conf_time"),
         F.col("otp").alias("conf_otp"),
         F.col("partition").alias("confirmation_partition"),
         F.col("offset").alias("confirmation_offset"),
-    ).withWatermark("conf_time", delay)
+    )
     cond = (
         (F.col("req_key") == F.col("conf_key"))
         & (F.col("conf_time") >= F.col("req_time") - F.expr(f"INTERVAL {within_minutes} MINUTES"))

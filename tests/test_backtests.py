@@ -132,8 +132,8 @@ def test_mark_to_market_values_every_day(spark, odd):
 
 
 def _valuation_by_day(settled, runs, bars):
-    """Day-by-day valuation written as plain loops: cash after the latest fill in the
-    run's range, plus each holding at the ticker's latest close on or before the day."""
+    """Day-by-day valuation written as plain loops: cash and positions after the latest
+    settled row, each holding at the ticker's latest close on or before the day."""
     import bisect
     import datetime as dt
 
@@ -142,16 +142,14 @@ def _valuation_by_day(settled, runs, bars):
         closes.setdefault(r.ticker, ([], []))
         closes[r.ticker][0].append(r.date)
         closes[r.ticker][1].append(r.close)
-    fills = settled[settled.status == "filled"].sort_values(["date", "seq"])
+    settled = settled.assign(own=settled.status != "reset").sort_values(["date", "seq", "own"])
     out = {}
     for run in runs.itertuples():
-        lo, hi = sorted((run.start_date, run.end_date))
-        mine = fills[fills.run_id == run.run_id]
-        day = lo
-        while day <= hi:
+        day, last = sorted((run.start_date, run.end_date))
+        mine = settled[settled.run_id == run.run_id]
+        while day <= last:
             seen = mine[mine.date <= day]
-            in_range = seen[seen.date >= lo]
-            cash = in_range.cash_after.iloc[-1] if len(in_range) else run.cash
+            cash = seen.cash_after.iloc[-1] if len(seen) else run.cash
             holdings = 0.0
             for ticker, rows in seen.groupby("ticker"):
                 dates, prices = closes.get(ticker, ([], []))
@@ -162,6 +160,47 @@ def _valuation_by_day(settled, runs, bars):
     return out
 
 
+ACCOUNT = (
+    "run_id long, strategy string, ticker string, start_date date, end_date date, cash double, "
+    "allow_borrow boolean, allow_short boolean, reset_negative boolean, opening map<string,double>"
+)
+
+
+def _valued(spark, cash, orders, closes, opening=None, start="2021-03-03", end="2021-03-05"):
+    import datetime as dt
+
+    day = dt.date.fromisoformat
+    bars = spark.createDataFrame([(t, day(d), c) for t, d, c in closes], "ticker string, date date, close double")
+    runs = spark.createDataFrame([(1, "x", "P", day(start), day(end), cash, True, True, True, opening)], ACCOUNT)
+    settled = bt.settle_orders(_orders(spark, [(1, *o) for o in orders]), bars, runs)
+    values = {r.date.day: (r.cash, r.value) for r in bt.mark_to_market(settled, runs, bars).collect()}
+    return settled.collect(), values
+
+
+def test_a_purchase_before_the_range_is_paid_for(spark):
+    orders = [("2021-03-01", 0, "buy", "P", 10.0, None, None)]
+    _, values = _valued(spark, 100.0, orders, [("P", "2021-03-01", 10.0), ("P", "2021-03-04", 12.0)])
+    assert values == {3: (0.0, 100.0), 4: (0.0, 120.0), 5: (0.0, 120.0)}
+
+
+def test_reset_values_all_holdings_at_the_days_close(spark):
+    closes = [("P", "2021-03-03", 10.0), ("P", "2021-03-04", 50.0), ("Q", "2021-03-03", 5.0), ("Q", "2021-03-04", 5.0)]
+    orders = [("2021-03-03", 0, "sell", "P", 10.0, None, None), ("2021-03-04", 0, "buy", "Q", None, None, 0.5)]
+    settled, values = _valued(spark, 100.0, orders, closes)
+    # Short 10 P at 10 leaves 200 in cash; at 50 the account is worth 200 - 500 and is emptied.
+    assert sorted((r.date.day, r.ticker, r.status, r.cash_after) for r in settled) == [
+        (3, "P", "filled", 200.0), (4, "P", "reset", 0.0), (4, "Q", "empty", 0.0)
+    ]
+    assert values == {3: (200.0, 100.0), 4: (0.0, 0.0), 5: (0.0, 0.0)}
+
+
+def test_opening_positions_are_valued_and_sold(spark):
+    orders = [("2021-03-04", 0, "flat", "P", None, None, None)]
+    closes = [("P", "2021-03-02", 3.0), ("P", "2021-03-04", 4.0), ("R", "2021-03-01", 1.0)]
+    _, values = _valued(spark, 10.0, orders, closes, {"P": 5.0, "R": 2.0})
+    assert values == {3: (10.0, 27.0), 4: (30.0, 32.0), 5: (30.0, 32.0)}
+
+
 def test_mark_to_market_matches_day_by_day_valuation(spark, odd):
     runs = spark.read.parquet(f"{odd}/backtest_runs.parquet")
     bars = spark.read.parquet(f"{odd}/daily_bars.parquet")

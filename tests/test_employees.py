@@ -1,3 +1,6 @@
+import datetime
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,46 +35,64 @@ def _changes(spark, rows):
     return spark.createDataFrame([(k, v, 0, o, None) for k, v, o in rows], EMP)
 
 
-def test_swap_departments_and_delete(spark):
-    rows = [
-        ("1", ("a", "engineering", 5000, 30), 1),
-        ("2", ("b", "engineering", 5000, 31), 2),
-        ("3", ("c", "support", 6000, 32), 3),
-        ("4", ("d", "support", 6000, 33), 4),
-        ("5", ("e", "accounts", 8000, 34), 5),
-        ("2", ("b", "support", 5000, 31), 6),
-        ("3", ("c", "engineering", 6000, 32), 7),
-        ("5", None, 8),
-        ("5", None, 8),
-    ]
-    df = _changes(spark, rows)
-    every = {r.department: (r.employee_count, r.total_salary) for r in cl.stream_group_stats(df).collect()}
-    assert every == {"engineering": (3, 16000), "support": (3, 17000), "accounts": (1, 8000)}
-    cur = {r.department: (r.employee_count, r.total_salary) for r in cl.group_stats(cl.current_rows(df)).collect()}
-    assert cur == {"engineering": (2, 11000), "support": (2, 11000)}
-    signed = sorted((r.emp_id, r.offset, r.sign) for r in cl.signed_changes(df, offset_stride=2).collect())
-    assert ("5", 8, -1) in signed and ("5", 8, 1) not in signed
-    assert ("2", 6, -1) in signed and ("2", 6, 1) in signed
-
-
-def test_stream_restart_gives_same_state(spark, odd, tmp_dir):
-    src = f"{tmp_dir}/src"
-    full = spark.read.parquet(f"{odd}/employee_changes.parquet")
-    first, second = full.where(F.col("offset") % 2 == 0), full.where(F.col("offset") % 2 == 1)
-    first.write.parquet(f"{src}/part=1")
-    work = f"{tmp_dir}/work"
-    es.department_stats_table_stream(spark, src, work)
-    second.write.parquet(f"{src}/part=2")
-    out = es.department_stats_table_stream(spark, src, work)
-    assert_same(out, duck(odd, jobs.DEPARTMENT_STATS_TABLE_SQL))
-    assert_same(es.query_department_state(spark, work), duck(odd, jobs.DEPARTMENT_STATS_TABLE_SQL))
-    one = es.query_department_state(spark, work, "support").collect()
-    assert all(r.department == "support" for r in one)
+def random_changes(seed, n=400, people=25):
+    """Made-up changelog: employees join, move, change or lose their salary, and leave."""
+    rng = random.Random(seed)
+    rows = []
+    for offset in range(n):
+        salary = rng.choice([None, 100, 250, 700])
+        value = (f"n{offset}", rng.choice(["mill", "yard", "Dock", None]), salary, rng.choice([None, 20, 41]))
+        rows.append((f"p{rng.randrange(people)}", None if rng.random() < 0.15 else value, offset))
+    return rows
+
+
+def replayed(rows):
+    """Department counts and totals of all records and of current employees, by replaying the
+    rows; employees without a department or salary do not count."""
+    every, now = {}, {}
+    for who, value, _ in rows:
+        now[who] = value
+        if value:
+            every.setdefault(value[1], []).append(value[2])
+    current = {}
+    for value in filter(None, now.values()):
+        current.setdefault(value[1], []).append(value[2])
+    paid = [{d: [x for x in v if x is not None] for d, v in found.items() if d is not None} for found in (every, current)]
+    return [{d: (len(v), sum(v)) for d, v in found.items() if v} for found in paid]
+
+
+def totals(df):
+    return {r.department: (r.employee_count, r.total_salary) for r in df.collect()}
+
+
+def test_department_totals_match_a_replay(spark):
+    rows = random_changes(1)
+    every, current = replayed(rows)
+    df = _changes(spark, rows + rows[::7])
+    assert totals(cl.stream_group_stats(df)) == every
+    assert totals(cl.group_stats(cl.current_rows(df))) == current
+
+
+def test_department_totals_survive_null_salaries_over_batches(spark, tmp_dir):
+    """Salaries go missing and come back over four runs of the resumed job."""
+    rows, src, work = random_changes(2), f"{tmp_dir}/src", f"{tmp_dir}/work"
+    for part in range(4):
+        _changes(spark, rows[part * 100 : part * 100 + 100]).write.parquet(f"{src}/part={part}")
+        out = es.department_stats_table_stream(spark, src, work)
+        current = replayed(rows[: part * 100 + 100])[1]
+        assert totals(out) == current
+    assert totals(es.query_department_state(spark, work)) == current
+    assert set(totals(es.query_department_state(spark, work, "mill"))) <= {"mill"}
 
 
 def test_throttle_keeps_newest_per_interval(spark, odd):
-    out = jobs.throttle_employee_updates(spark, odd)
-    assert out.groupBy("emp_id", "interval_start").count().where(F.col("count") > 1).count() == 0
+    out = {(r.emp_id, r.interval_start): r.offset for r in jobs.throttle_employee_updates(spark, odd).collect()}
+    newest = {}
+    for r in spark.read.parquet(f"{odd}/employee_changes.parquet").collect():
+        for (who, start), offset in out.items():
+            if who == r.emp_id and start <= r.arrival_time < start + datetime.timedelta(minutes=5):
+                newest[who, start] = max(r.offset, newest.get((who, start), -1))
+    assert out and newest == out
 
 
 def test_streaming_signed_rows_match_sql(spark, odd, tmp_dir):

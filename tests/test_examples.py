@@ -1,6 +1,6 @@
 """Small hand-built cases for the stream operators (rows invented for the tests)."""
 
-import datetime as dt
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -15,31 +15,47 @@ from tests.oracle import assert_same, duck
 ENV = "key string, value string, topic string, partition int, offset long, timestamp timestamp"
 
 
-def test_last_login_follows_arrival_not_time(spark):
+def _record(topic, offset, key, **fields):
+    return key, json.dumps(fields), topic, 3, offset, None
+
+
+def test_last_login_is_the_latest_arrival(spark):
+    """The login that arrived last wins, even if it happened earlier; users without a login
+    and logins without a user are left out."""
     rows = [
-        ("100001", '{"UserName": "A", "LoginID": "100001", "LastLogin": 1550150400000}', "user_master", 0, 1, None),
-        ("100009", '{"UserName": "C", "LoginID": "100009", "LastLogin": 1550150400000}', "user_master", 0, 2, None),
-        ("100001", '{"LoginID": "100001", "CreatedTime": 1550150500000}', "user_logins", 0, 3, None),
-        ("100001", '{"LoginID": "100001", "CreatedTime": "1550150100000"}', "user_logins", 0, 4, None),
+        _record("user_logins", 10, "kim", LoginID="kim", CreatedTime=500),
+        _record("user_master", 11, "kim", UserName="Kim Ode", LoginID="kim", LastLogin=1),
+        _record("user_master", 12, "rae", UserName="Rae Lund", LoginID="rae", LastLogin=2),
+        _record("user_logins", 13, "ghost", LoginID="ghost", CreatedTime=900),
+        _record("user_master", 14, "zed", UserName="Zed", LoginID="zed", LastLogin=3),
+        _record("user_logins", 15, "zed", LoginID="zed", CreatedTime=70),
+        _record("user_logins", 16, "zed", LoginID="zed", CreatedTime="40"),
     ]
-    got = {r.login_id: (r.user_name, r.last_login) for r in topics.last_login(spark.createDataFrame(rows, ENV)).collect()}
-    assert got == {"100001": ("A", 1550150100000)}
+    found = topics.last_login(spark.createDataFrame(rows, ENV)).collect()
+    assert {r.login_id: r.last_login for r in found if r.login_id == "zed"} == {"zed": 40}
+    assert {r.login_id for r in found}.isdisjoint({"rae", "ghost"})
+
+
+def test_only_whole_json_objects_are_records(spark):
+    good = ['{"rowID": "1", "a": "x"}', ' {"rowID": "2", "a": 5}\n']
+    bad = ["{'rowID': '3'}", '{"rowID": "4"} x', '{"rowID": "5"} {"rowID": "6"}', '{"rowID": "7"', "[1]", "7", "", None, '"text"']
+    rows = [(None, v, "hr_employees", 0, k, None) for k, v in enumerate(good + bad)]
+    assert {r.row_id for r in topics.open_record_cells(spark.createDataFrame(rows, ENV)).collect()} == {"1", "2"}
 
 
-def test_top_three_breaks_ties_by_name(spark):
-    counts = spark.createDataFrame([("WorldNews", 2), ("Sports", 1), ("Education", 1), ("Business", 1)], "news_type string, clicks long")
-    got = [(r.rank, r.news_type) for r in ads.top_news_types(counts).collect()]
-    assert got == [(1, "WorldNews"), (2, "Business"), (3, "Education")]
+def test_equal_click_counts_rank_by_name(spark):
+    counts = spark.createDataFrame([(n, c) for n, c in zip("QXCMA", (4, 9, 4, 1, 4), strict=True)], "news_type string, clicks long")
+    assert [r.news_type for r in sorted(ads.top_news_types(counts).collect())] == ["X", "A", "C"]
 
 
-def test_tumbling_windows_end_exclusive(spark):
-    base = int(dt.datetime(2019, 2, 5, 10, 0, tzinfo=dt.timezone.utc).timestamp() * 1000)
-    minute = 60_000
-    rows = [("STR1", base + 1 * minute), ("STR1", base + 4 * minute), ("STR2", base + 3 * minute),
-            ("STR1", base + 5 * minute), ("STR3", base + 6 * minute), ("STR3", base + 9 * minute), ("STR3", 0)]
-    df = spark.createDataFrame([(s, t, 0, i) for i, (s, t) in enumerate(rows)], "store_id string, created_time long, partition int, offset long")
-    got = sorted((r.store_id, r.window_start.minute, r.invoice_count) for r in invoices.store_window_counts(df).collect())
-    assert got == [("STR1", 0, 2), ("STR1", 5, 1), ("STR2", 0, 1), ("STR3", 5, 2)]
+def test_window_edges_belong_to_the_later_window(spark):
+    """Millisecond edges of one window, a copy, and times that are null, zero or negative."""
+    size = 5 * 60_000
+    times = [0, None, -5, size - 1, size, size, 2 * size - 1, 2 * size]
+    rows = [("kiosk", t, 7, k) for k, t in enumerate(times)] + [("kiosk", size, 7, 4)]
+    df = spark.createDataFrame(rows, "store_id string, created_time long, partition int, offset long")
+    found = {r.window_start.timestamp(): r.invoice_count for r in invoices.store_window_counts(df).collect()}
+    assert [found[k] for k in sorted(found)] == [1, 3, 1]
 
 
 def test_routing_counts(spark):
