@@ -128,10 +128,6 @@ def bars_orc_export(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 BARS_ORC_EXPORT_SQL = "SELECT * FROM daily_bars"
 
-# Declared column types of the database bars table.
-JDBC_BAR_TYPES = "ticker VARCHAR(64), date DATE, snapshot_date DATE"
-
-
 def jdbc_bars_copy(
     spark: SparkSession,
     tables_dir: str,
@@ -141,12 +137,17 @@ def jdbc_bars_copy(
     partitions: int = 8,
     lower: str = "2015-01-01",
     upper: str = "2020-01-01",
+    ticker_chars: int = 1024,
 ) -> DataFrame:
     """Append the bars to a database table, then read them back in parallel date ranges.
-    Without a URL an embedded in-memory database private to this process is used."""
+    Without a URL a local-mode session uses an embedded in-memory database private to this
+    process; on a cluster every executor would open its own, so there a URL is required."""
+    if not url and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("name the database: executors of a cluster share no embedded one")
+    types = f"ticker VARCHAR({ticker_chars}), date DATE, snapshot_date DATE"
     url = url or f"jdbc:derby:memory:keelson_{uuid.uuid4().hex[:8]};create=true"
     table = "BARS"
-    jdbc.jdbc_write(_bars(spark, tables_dir), url, table, "append", JDBC_BAR_TYPES, user, password)
+    jdbc.jdbc_write(_bars(spark, tables_dir), url, table, "append", types, user, password)
     back = jdbc.jdbc_parallel_scan(spark, url, table, "date", lower, upper, partitions, user, password)
     return back.select(*BAR_COLUMNS)
 

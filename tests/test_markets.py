@@ -128,3 +128,9 @@ def test_consecutive_pairs_across_partitions(spark):
     df = spark.createDataFrame([(n,) for n in names] + [(names[5],), (None,)], "ticker string").repartition(7)
     got = sorted((r.a, r.b) for r in consecutive_pairs(df, "ticker", "a", "b").collect())
     assert got == list(zip(names, names[1:]))
+
+
+@pytest.mark.parametrize("job", ["moving_average", "indicator_panel"])
+def test_price_jobs_shuffle_once(spark, odd, job):
+    plan = getattr(jobs, job)(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") + plan.count("Exchange rangepartitioning") == 1
