@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.text import normalize_label
 from keelson.functions.time import millis_to_ts
-from keelson.operators.records import one_per_record
+from keelson.operators.records import fill_forward, one_per_record
 from keelson.runtime import checkpoint_root
 
 AD_IDENTITY = ("topic", "partition", "offset")
@@ -164,3 +164,34 @@ def campaigner_click_through(events: DataFrame) -> DataFrame:
         F.count_distinct("campaigner").alias("spellings"),
     )
     return counts.withColumn("click_through", F.try_divide(F.col("clicks"), F.col("impressions")))
+
+
+def click_attribution(events: DataFrame, bucket_ms: int = 86_400_000) -> DataFrame:
+    """Each ad click with the latest impression of its key that is not newer than the click.
+
+    ``status`` is ``unmatched`` without such an impression, ``first`` for the earliest click of
+    an impression and ``repeat`` for every other. Impressions and clicks of a key are scanned
+    together in time order, cut into days, so a key with very many events is spread out."""
+    kept = one_per_record(events, AD_IDENTITY, F.col("topic").isin(IMPRESSIONS, CLICKS))
+    shown = (F.col("topic") == IMPRESSIONS) & F.col("event_key").isNotNull() & F.col("created_time").isNotNull()
+    impression = F.struct("partition", "offset", "campaigner", "created_time")
+    both = kept.select(
+        "event_key", "created_time", (F.col("topic") == CLICKS).alias("is_click"), "offset", "partition", "campaigner",
+        F.when(shown, impression).alias("shown"),
+    )
+    order = ["created_time", "is_click", "offset", "partition"]
+    seen = fill_forward(both, ["event_key"], order, F.floor(F.col("created_time") / F.lit(bucket_ms)), "shown", "impression")
+    clicks = seen.where("is_click").select(
+        "partition", "offset", "event_key", "campaigner", "created_time", "impression",
+        F.col("impression.partition").alias("_p"), F.col("impression.offset").alias("_o"),
+    )
+    place = F.struct("created_time", "offset", "partition")
+    first = clicks.where(F.col("_o").isNotNull()).groupBy("_p", "_o").agg(F.min(place).alias("_first"))
+    status = (
+        F.when(F.col("_first").isNull(), "unmatched").when(place == F.col("_first"), "first").otherwise("repeat")
+    )
+    return clicks.join(first, ["_p", "_o"], "left").select(
+        "partition", "offset", "event_key", "campaigner", status.alias("status"),
+        F.col("impression.campaigner").alias("impression_campaigner"),
+        (F.col("created_time") - F.col("impression.created_time")).alias("delay_ms"),
+    )

@@ -121,3 +121,29 @@ def department_flows(changes: DataFrame, key: str = "emp_id") -> DataFrame:
     return flows.agg(F.sum("m.a").cast("bigint").alias("arrivals"), F.sum("m.d").cast("bigint").alias("departures")).withColumn(
         "net_change", F.col("arrivals") - F.col("departures")
     )
+
+
+def state_history(changes: DataFrame, key: str = "emp_id", offset_stride: int = 1 << 20) -> DataFrame:
+    """Every state a key has had and the arrival times between which it held.
+
+    Neighbouring records with equal values are one period; a delete ends a period without
+    starting a listed one. Both scans, back to the previous value and ahead to the next
+    period, are bucketed by offset, so a key updated very often is spread over many tasks."""
+    recs = one_per_record(changes).select(key, "offset", "partition", "arrival_time", "value")
+    stride = F.lit(offset_stride)
+    before = fill_forward(
+        recs.withColumn("_state", F.struct(F.col("value").alias("v"))), [key], list(ARRIVAL),
+        F.floor(F.col("offset") / stride), "_state", "_before", include_current=False,
+    )
+    starts = before.where(~F.col("value").eqNullSafe(F.col("_before.v"))).drop("_state", "_before")
+    # Seen backwards, the next period is the previous row.
+    turned = starts.withColumns({"_o": -F.col("offset"), "_p": -F.col("partition")})
+    ended = fill_forward(
+        turned.withColumn("_start", F.struct("arrival_time")), [key], ["_o", "_p"],
+        F.floor(F.col("_o") / stride), "_start", "_next", include_current=False,
+    )
+    return ended.where(F.col("value").isNotNull()).select(
+        key, "partition", "offset", *[F.col(f"value.{f}").alias(f) for f in VALUE_FIELDS],
+        F.col("arrival_time").alias("valid_from"), F.col("_next.arrival_time").alias("valid_to"),
+        F.col("_next").isNull().alias("is_current"),
+    )

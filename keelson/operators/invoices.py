@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.text import equals_ignore_case, java_string_hash, like_flag, scrub
-from keelson.functions.time import millis_to_iso_utc, millis_to_ts, millis_to_utc_date, ts_to_utc_date
+from keelson.functions.time import MS_PER_DAY, millis_to_iso_utc, millis_to_ts, millis_to_utc_date, ts_to_utc_date
 from keelson.operators.records import fill_forward, one_per_record, running_total
 
 HOME_DELIVERY = "HOME-DELIVERY"
@@ -105,26 +105,43 @@ def flatten_invoices(invoices: DataFrame, with_position: bool = True, dedupe: bo
     return exploded.select(*cols, *FLAT_HEADER, "city", "state", "pin_code", *[F.col(f"item.{f}").alias(f) for f in FLAT_ITEM])
 
 
-def loyalty_totals(invoices: DataFrame, factor: float = LOYALTY_FACTOR, bucket_ms: int = 86_400_000) -> DataFrame:
-    """Loyalty notifications with each card's running points total, ordered by
-    (created_time nulls first, invoice_number, partition, offset). The running sum is split
-    by day buckets so a very active card never needs one task for its whole history."""
-    notes = one_per_record(invoices, where=is_prime()).select(
-        "partition",
-        "offset",
-        "invoice_number",
-        "customer_card_no",
-        "total_amount",
-        "created_time",
+CREATED = ("created_time", "invoice_number", "partition", "offset")
+ARRIVED = ("arrival_time", "partition", "offset")
+TOTAL_COLUMNS = [
+    "partition", "offset", "invoice_number", "customer_card_no", "total_amount", "earned_loyalty_points",
+    "total_loyalty_points",
+]
+
+
+def card_points(invoices: DataFrame, order=CREATED, factor: float = LOYALTY_FACTOR, dedupe: bool = True) -> DataFrame:
+    """Prime invoices with the points they earn, and the day (``bucket``) of the first column of
+    ``order``; rows without that time come before all days."""
+    time = F.col("created_time") if order[0] == "created_time" else F.unix_millis(order[0])
+    return _records(invoices, dedupe, is_prime()).select(
+        "partition", "offset", "invoice_number", "customer_card_no", "total_amount", "created_time", "arrival_time",
         (F.col("total_amount") * F.lit(factor)).alias("earned_loyalty_points"),
+        F.coalesce(F.floor(time / F.lit(MS_PER_DAY)), F.lit(-(2**62))).alias("bucket"),
     )
-    order = ["created_time", "invoice_number", "partition", "offset"]
-    bucket = F.coalesce(F.floor(F.col("created_time") / F.lit(bucket_ms)), F.lit(-(2**62)))
-    out = running_total(notes, ["customer_card_no"], order, bucket, "earned_loyalty_points", "total_loyalty_points")
-    return out.select(
-        "partition", "offset", "invoice_number", "customer_card_no", "total_amount",
-        "earned_loyalty_points", "total_loyalty_points",
+
+
+def card_day_points(points: DataFrame) -> DataFrame:
+    """Points of every card and day."""
+    earned = F.sum(F.coalesce("earned_loyalty_points", F.lit(0.0)))
+    return points.groupBy("customer_card_no", "bucket").agg(earned.alias("total"))
+
+
+def loyalty_totals(
+    invoices: DataFrame, factor: float = LOYALTY_FACTOR, order=CREATED, points: DataFrame | None = None, days: DataFrame | None = None
+) -> DataFrame:
+    """Loyalty notifications with each card's running points total in ``order``, nulls first. The
+    running sum is split by day, so a very active card never needs one task for its whole
+    history. ``points`` and ``days`` are earlier results of :func:`card_points` and
+    :func:`card_day_points`."""
+    points = card_points(invoices, order, factor) if points is None else points
+    out = running_total(
+        points, ["customer_card_no"], list(order), F.col("bucket"), "earned_loyalty_points", "total_loyalty_points", days
     )
+    return out.select(*TOTAL_COLUMNS)
 
 
 def assemble_invoices(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -402,3 +419,22 @@ def store_channel_mix(invoices: DataFrame) -> DataFrame:
     )
     store_revenue = F.sum("revenue").over(Window.partitionBy("store_id"))
     return mix.withColumn("revenue_share", F.try_divide(F.col("revenue"), F.nullif(store_revenue, F.lit(0.0))))
+
+
+def items_bought_together(invoices: DataFrame) -> DataFrame:
+    """Every pair of items found on one invoice, how many baskets hold both and each, and the
+    lift over chance. Each invoice number gives one basket of distinct item codes; pairs are
+    built inside a basket and counted before they are shuffled."""
+    codes = F.filter(F.transform("line_items", lambda x: x["item_code"]), lambda code: code.isNotNull())
+    slim = invoices.select("invoice_number", "offset", "partition", F.array_sort(F.array_distinct(codes)).alias("items"))
+    baskets = first_per_invoice(slim, ["items"]).where(F.size("items") > 0).select("items")
+    each = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    placed = baskets.select("items", F.posexplode("items").alias("at", "item_a"))
+    later = F.slice("items", F.col("at") + 2, F.size("items"))
+    pairs = placed.select("item_a", F.explode(later).alias("item_b")).groupBy("item_a", "item_b")
+    pairs = pairs.agg(F.count(F.lit(1)).alias("baskets"))
+    total = baskets.agg(F.count(F.lit(1))).scalar()
+    counted = pairs.join(each.select(F.col("item").alias("item_a"), F.col("n").alias("baskets_a")), "item_a")
+    counted = counted.join(each.select(F.col("item").alias("item_b"), F.col("n").alias("baskets_b")), "item_b")
+    lift = F.col("baskets") * total / (F.col("baskets_a") * F.col("baskets_b"))
+    return counted.select("item_a", "item_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift"))

@@ -78,10 +78,12 @@ def running_total(
     bucket: Column,
     value: str,
     out: str,
+    sums: DataFrame | None = None,
 ) -> DataFrame:
     """Running sum of ``value`` per key in ascending ``order`` (nulls first; rows up to and
     including the current one; null values add nothing). ``bucket`` must be monotone in the
-    ordering. Rows whose key is null get a null total and never join a window."""
+    ordering. Rows whose key is null get a null total and never join a window. A caller that
+    keeps the sum of every key and bucket passes them as ``sums`` (keys, ``bucket``, ``total``)."""
     b = "_rt_bucket"
     data = df.withColumn(b, bucket)
     has_key = F.lit(True)
@@ -90,7 +92,10 @@ def running_total(
     keyed = data.where(has_key)
     inner = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     keyed = keyed.withColumn("_rt_in", F.sum(F.coalesce(F.col(value), F.lit(0.0))).over(inner))
-    summary = keyed.groupBy(*keys, b).agg(F.sum(F.coalesce(F.col(value), F.lit(0.0))).alias("_rt_sum"))
+    if sums is None:
+        summary = keyed.groupBy(*keys, b).agg(F.sum(F.coalesce(F.col(value), F.lit(0.0))).alias("_rt_sum"))
+    else:
+        summary = sums.select(*keys, F.col("bucket").alias(b), F.col("total").alias("_rt_sum"))
     before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*keys, b, F.coalesce(F.sum("_rt_sum").over(before), F.lit(0.0)).alias("_rt_carry"))
     keyed = keyed.join(carry, [*keys, b], "inner").withColumn(out, F.col("_rt_in") + F.col("_rt_carry"))

@@ -123,3 +123,26 @@ SELECT lower(regexp_replace(campaigner, '^\\s+|\\s+$', '', 'g')) AS campaigner_k
        count(*) FILTER (WHERE topic = 'ad_clicks') / nullif(count(*) FILTER (WHERE topic = 'ad_impressions'), 0) AS click_through
 FROM r GROUP BY 1
 """
+
+
+def click_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ad click with the impression it came from; repeated and unmatched clicks marked."""
+    return ads.click_attribution(read_table(spark, tables_dir, "ad_events"))
+
+
+CLICK_ATTRIBUTION_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM ad_events),
+m AS (SELECT c."partition", c."offset", c.event_key, c.campaigner, c.created_time,
+             i.campaigner AS impression_campaigner, i.created_time AS shown, i."partition" AS ip, i."offset" AS io,
+             row_number() OVER (PARTITION BY c."partition", c."offset"
+                                ORDER BY i.created_time DESC, i."offset" DESC, i."partition" DESC) AS newest
+      FROM r c LEFT JOIN r i ON i.topic = 'ad_impressions' AND i.event_key = c.event_key
+                            AND i.created_time <= c.created_time
+      WHERE c.topic = 'ad_clicks')
+SELECT "partition", "offset", event_key, campaigner,
+       CASE WHEN io IS NULL THEN 'unmatched'
+            WHEN row_number() OVER (PARTITION BY ip, io ORDER BY created_time, "offset", "partition") = 1 THEN 'first'
+            ELSE 'repeat' END AS status,
+       impression_campaigner, created_time - shown AS delay_ms
+FROM m WHERE newest = 1
+"""

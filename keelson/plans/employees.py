@@ -122,3 +122,19 @@ SELECT department, CAST(sum(a) AS BIGINT) AS arrivals, CAST(sum(d) AS BIGINT) AS
        CAST(sum(a) - sum(d) AS BIGINT) AS net_change
 FROM f GROUP BY department
 """
+
+
+def employee_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each state an employee has had, and from when to when it held."""
+    return cl.state_history(_changes(spark, tables_dir))
+
+
+EMPLOYEE_HISTORY_SQL = f"""
+WITH p AS (SELECT *, lag("offset") OVER w IS NULL AS is_first, lag(value) OVER w AS old FROM ({RECORDS_SQL})
+           WINDOW w AS (PARTITION BY emp_id ORDER BY "offset", "partition")),
+s AS (SELECT *, lead(arrival_time) OVER (PARTITION BY emp_id ORDER BY "offset", "partition") AS valid_to
+      FROM p WHERE is_first OR value IS DISTINCT FROM old)
+SELECT emp_id, "partition", "offset", value.name AS name, value.department AS department, value.salary AS salary,
+       value.age AS age, arrival_time AS valid_from, valid_to, valid_to IS NULL AS is_current
+FROM s WHERE value IS NOT NULL
+"""

@@ -353,3 +353,21 @@ WITH m AS (SELECT store_id, delivery_type, payment_method, count(*) AS invoices,
            FROM ({FIRST_PER_INVOICE_SQL}) GROUP BY ALL)
 SELECT *, revenue / nullif(sum(revenue) OVER (PARTITION BY store_id), 0) AS revenue_share FROM m
 """
+
+
+def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each pair of items is bought on one invoice, and how far that exceeds chance."""
+    return inv.items_bought_together(_invoices(spark, tables_dir))
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = f"""
+WITH b AS (SELECT DISTINCT invoice_number, item.item_code AS item
+           FROM (SELECT invoice_number, unnest(line_items) AS item FROM ({FIRST_PER_INVOICE_SQL}))
+           WHERE item.item_code IS NOT NULL),
+n AS (SELECT item, count(*) AS n FROM b GROUP BY item),
+p AS (SELECT x.item AS item_a, y.item AS item_b, count(*) AS baskets
+      FROM b x JOIN b y ON x.invoice_number = y.invoice_number AND x.item < y.item GROUP BY ALL)
+SELECT item_a, item_b, baskets, a.n AS baskets_a, c.n AS baskets_b,
+       baskets * (SELECT count(DISTINCT invoice_number) FROM b) / (a.n * c.n)::DOUBLE AS lift
+FROM p JOIN n a ON a.item = item_a JOIN n c ON c.item = item_b
+"""

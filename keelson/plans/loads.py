@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators import backtests as bt
+from keelson.operators.records import one_per_record
 from keelson.runtime import read_table, scratch_path
 from keelson.schemas import QUOTE_COLUMNS, QUOTE_HEADER
 from keelson.sources import bars as bs
 from keelson.sources import jdbc
 from keelson.sources import quotes as qs
+from keelson.sources.avro import record_schema
+from keelson.sources.files import table_append
 
 BAR_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "adj_close", "volume", "snapshot_date"]
 
@@ -128,6 +131,15 @@ def bars_orc_export(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 BARS_ORC_EXPORT_SQL = "SELECT * FROM daily_bars"
 
+
+def private_database(spark: SparkSession) -> str:
+    """URL of a new in-memory database that only this process sees. Executors of a cluster would
+    each open their own, so there the caller has to name a database."""
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("name the database: executors of a cluster share no embedded one")
+    return f"jdbc:derby:memory:keelson_{uuid.uuid4().hex[:8]};create=true"
+
+
 def jdbc_bars_copy(
     spark: SparkSession,
     tables_dir: str,
@@ -142,10 +154,8 @@ def jdbc_bars_copy(
     """Append the bars to a database table, then read them back in parallel date ranges.
     Without a URL a local-mode session uses an embedded in-memory database private to this
     process; on a cluster every executor would open its own, so there a URL is required."""
-    if not url and not spark.sparkContext.master.startswith("local"):
-        raise ValueError("name the database: executors of a cluster share no embedded one")
     types = f"ticker VARCHAR({ticker_chars}), date DATE, snapshot_date DATE"
-    url = url or f"jdbc:derby:memory:keelson_{uuid.uuid4().hex[:8]};create=true"
+    url = url or private_database(spark)
     table = "BARS"
     jdbc.jdbc_write(_bars(spark, tables_dir), url, table, "append", types, user, password)
     back = jdbc.jdbc_parallel_scan(spark, url, table, "date", lower, upper, partitions, user, password)
@@ -226,3 +236,85 @@ b AS (SELECT CASE WHEN day < 16436 THEN 0 WHEN day >= 18262 THEN 21
                   ELSE 1 + CAST(floor(20 * (day - 16436) / (18262 - 16436)) AS BIGINT) END AS bucket FROM d)
 SELECT CAST(bucket AS BIGINT) AS bucket, count(*) AS rows FROM b GROUP BY bucket
 """
+
+
+def _invoice_records(spark, tables_dir):
+    return one_per_record(read_table(spark, tables_dir, "pos_invoices"))
+
+
+def invoice_avro_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole invoices archived as Avro under their nested record schema, read back by it."""
+    path = out_dir or f"{scratch_path(spark, 'invoice-archive')}/invoices"
+    invoices = _invoice_records(spark, tables_dir)
+    schema = record_schema(invoices.schema, "Invoice")
+    qs.write_avro(invoices, path, schema)
+    return qs.read_avro(spark, path, schema)
+
+
+INVOICE_AVRO_ARCHIVE_SQL = 'SELECT DISTINCT ON ("partition", "offset") * FROM pos_invoices'
+
+
+def invoice_history_append(
+    spark: SparkSession, tables_dir: str, cutoff: str = "2026-03-16T00:00:00+00:00", table: str | None = None
+) -> DataFrame:
+    """Append the invoices that arrived from ``cutoff`` on to the history table and count its
+    rows per store before and after. The table is managed by the catalog; without a name the
+    job creates a new one from the invoices that arrived earlier."""
+    invoices = _invoice_records(spark, tables_dir)
+    arrived = F.col("arrival_time") >= F.lit(dt.datetime.fromisoformat(cutoff))
+    if table is None:
+        table = f"invoice_history_{uuid.uuid4().hex[:8]}"
+        table_append(spark, invoices.where(~arrived), table)
+    before = stored_counts(spark, table, "rows_before")
+    table_append(spark, invoices.where(arrived), table)
+    after = spark.table(table).groupBy("store_id").agg(F.count(F.lit(1)).alias("rows_after"))
+    added = invoices.where(arrived).groupBy("store_id").agg(F.count(F.lit(1)).alias("rows_appended"))
+    counts = after.join(before, "store_id", "left").join(added, "store_id", "left")
+    return counts.select(
+        "store_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows_before", "rows_appended")], "rows_after"
+    )
+
+
+def stored_counts(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """Rows of a table per store, written down so that later appends do not change them."""
+    path = scratch_path(spark, "table-counts")
+    counts = spark.table(table).groupBy("store_id").agg(F.count(F.lit(1)).alias(name))
+    counts.write.parquet(path)
+    return spark.read.schema(counts.schema).parquet(path)
+
+
+INVOICE_HISTORY_APPEND_SQL = f"""
+SELECT store_id, count(*) FILTER (WHERE arrival_time < TIMESTAMPTZ '2026-03-16 00:00:00+00') AS rows_before,
+       count(*) FILTER (WHERE arrival_time >= TIMESTAMPTZ '2026-03-16 00:00:00+00') AS rows_appended, count(*) AS rows_after
+FROM ({INVOICE_AVRO_ARCHIVE_SQL}) GROUP BY store_id
+"""
+
+INVOICE_HEADER = [
+    "partition", "offset", "invoice_number", "created_time", "store_id", "customer_type", "payment_method",
+    "delivery_type", "number_of_items", "total_amount",
+]
+#: Values that get their own slice of the invoice headers; all others share one.
+INVOICE_SLICES = {"payment_method": ["CARD", "CASH"], "delivery_type": ["TAKEAWAY", "HOME-DELIVERY"]}
+
+
+def jdbc_invoice_slices(
+    spark: SparkSession,
+    tables_dir: str,
+    url: str | None = None,
+    user: str | None = None,
+    password: str | None = None,
+) -> DataFrame:
+    """Append the invoice headers to a database table, then read them back in parallel, one
+    slice per combination of payment method and delivery type. The URL is chosen as in
+    :func:`jdbc_bars_copy`."""
+    url = url or private_database(spark)
+    table = "INVOICE_HEADERS"
+    headers = _invoice_records(spark, tables_dir).select(*INVOICE_HEADER)
+    jdbc.jdbc_write(headers, url, table, "append", user=user, password=password)
+    slices = jdbc.disjoint_conditions(INVOICE_SLICES)
+    return jdbc.jdbc_predicate_scan(spark, url, table, slices, user, password).select(*INVOICE_HEADER)
+
+
+JDBC_INVOICE_SLICES_SQL = f"""
+SELECT {", ".join(f'"{c}"' for c in INVOICE_HEADER)} FROM ({INVOICE_AVRO_ARCHIVE_SQL})
+"""

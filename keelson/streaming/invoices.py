@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keelson.functions.time import millis_to_ts
 from keelson.operators import invoices as inv
@@ -71,44 +69,35 @@ def final_store_window_counts(
     return runner.read_appended(spark, f"{work}/windows")
 
 
-LOYALTY_OUTPUT = (
-    "partition int, offset long, invoice_number string, customer_card_no string, total_amount double, "
-    "earned_loyalty_points double, total_loyalty_points double"
-)
+class CardPointsSink(runner.FolderSink):
+    """Lands each batch's notifications under ``root`` and the points they add to every card and
+    day under ``days``: the state from which all running totals follow."""
 
+    def __init__(self, root: str, days: str):
+        super().__init__(root)
+        self.days = days
 
-def _card_totals(factor: float):
-    def step(key, chunks, state):
-        """Per card: add the batch's points in (created_time, invoice, partition, offset)
-        order to the running total kept in state; a null card gets no total."""
-        pdf = pd.concat(list(chunks), ignore_index=True)
-        pdf = pdf.sort_values(["created_time", "invoice_number", "partition", "offset"], na_position="first", kind="mergesort")
-        pdf["earned_loyalty_points"] = pdf["total_amount"] * factor
-        if key[0] is None:
-            pdf["total_loyalty_points"] = None
-        else:
-            start = state.get[0] if state.exists else 0.0
-            running = pdf["earned_loyalty_points"].fillna(0.0).cumsum() + start
-            pdf["total_loyalty_points"] = running
-            state.update((float(running.iloc[-1]),))
-        yield pdf[[c.split(" ")[0] for c in LOYALTY_OUTPUT.split(", ")]]
-
-    return step
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            super().__call__(batch, batch_id)
+            runner.write_batch(inv.card_day_points(batch), self.days, batch_id)
+        finally:
+            batch.unpersist()
 
 
 def loyalty_totals_stream(
-    spark: SparkSession, invoices_path: str, work_dir: str | None = None, factor: float = inv.LOYALTY_FACTOR
+    spark: SparkSession, invoices_path: str, work_dir: str | None = None, order=inv.CREATED, factor: float = inv.LOYALTY_FACTOR
 ) -> DataFrame:
-    """Prime-customer notifications with each card's running points total kept as streaming
-    state, so totals continue across restarts."""
+    """Prime-customer notifications with each card's running points total in ``order``.
+
+    The stream keeps the points of every card and day across restarts. An invoice that comes
+    late adds to its own day, so every total is the same however the stream was cut."""
     work = work_dir or scratch_path(spark, "loyalty-totals")
-    s = invoice_stream(spark, invoices_path)
-    notes = s.where(inv.is_prime()).select("partition", "offset", "invoice_number", "customer_card_no", "total_amount", "created_time")
-    totals = notes.groupBy("customer_card_no").applyInPandasWithState(
-        _card_totals(factor), LOYALTY_OUTPUT, "total double", "append", GroupStateTimeout.NoTimeout
-    )
-    runner.run(totals, runner.folder_sink(f"{work}/totals"), f"{work}/checkpoint", "append")
-    return runner.read_appended(spark, f"{work}/totals")
+    points = inv.card_points(invoice_stream(spark, invoices_path), order, factor, dedupe=False)
+    runner.run(points, CardPointsSink(f"{work}/points", f"{work}/card-days"), f"{work}/checkpoint")
+    days = runner.read_appended(spark, f"{work}/card-days").groupBy("customer_card_no", "bucket").agg(F.sum("total").alias("total"))
+    return inv.loyalty_totals(None, order=order, points=runner.read_appended(spark, f"{work}/points"), days=days)
 
 
 def event_time_stream(invoices: DataFrame) -> DataFrame:
