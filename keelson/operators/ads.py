@@ -105,8 +105,11 @@ def merged_click_feed(events: DataFrame, clicks: DataFrame) -> DataFrame:
     return ads.unionByName(web)
 
 
-def user_sessions(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS, bucket_ms: int = 3_600_000) -> DataFrame:
-    """Clicks per user session; clicks at most ``gap_ms`` apart share a session.
+def user_sessions(
+    clicks: DataFrame, gap_ms: int = SESSION_GAP_MS, bucket_ms: int = 3_600_000, late_after_ms: int | None = None
+) -> DataFrame:
+    """Clicks per user session; clicks at most ``gap_ms`` apart share a session. With
+    ``late_after_ms``, ``late_clicks`` counts those that arrived more than that after their time.
 
     Sessions are found in two levels so that a hot user (a crawler) never lands in one
     task: first inside each (user, hour bucket), then the bucket boundaries are stitched
@@ -114,12 +117,16 @@ def user_sessions(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS, bucket_ms: in
     """
     recs = one_per_record(clicks, where=F.col("created_time").isNotNull())
     t = F.col("created_time")
-    data = recs.select("user_id", t.alias("t"), F.floor(t / F.lit(bucket_ms)).alias("bucket"))
+    late = F.lit(False)
+    if late_after_ms is not None:
+        late = F.unix_micros("arrival_time") > (t + late_after_ms) * 1000
+    data = recs.select("user_id", t.alias("t"), F.floor(t / F.lit(bucket_ms)).alias("bucket"), late.alias("late"))
     w = Window.partitionBy("user_id", "bucket").orderBy("t")
     data = data.withColumn("_new", F.coalesce((F.col("t") - F.lag("t").over(w)) > gap_ms, F.lit(True)).cast("int"))
     data = data.withColumn("local", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     local = data.groupBy("user_id", "bucket", "local").agg(
-        F.min("t").alias("start"), F.max("t").alias("end"), F.count(F.lit(1)).alias("clicks")
+        F.min("t").alias("start"), F.max("t").alias("end"), F.count(F.lit(1)).alias("clicks"),
+        F.count_if("late").alias("late_clicks"),
     )
     # Local sessions feed both the bucket summary and the final stitch; materialize them
     # once in the checkpoint folder instead of re-reading and re-sorting every click.
@@ -142,14 +149,13 @@ def user_sessions(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS, bucket_ms: in
         "session", F.col("_before") + F.col("local") - F.col("_merged")
     )
     out = sessions.groupBy("user_id", "session").agg(
-        F.min("start").alias("s"), F.max("end").alias("e"), F.sum("clicks").alias("clicks")
+        F.min("start").alias("s"), F.max("end").alias("e"), F.sum("clicks").alias("clicks"),
+        F.sum("late_clicks").alias("late_clicks"),
     )
-    return out.select(
-        "user_id",
-        millis_to_ts("s").alias("session_start"),
-        millis_to_ts("e").alias("session_end"),
-        F.col("clicks").cast("bigint"),
+    out = out.select(
+        "user_id", millis_to_ts("s").alias("session_start"), millis_to_ts("e").alias("session_end"), "clicks", "late_clicks"
     )
+    return out.drop("late_clicks") if late_after_ms is None else out
 
 
 def campaigner_click_through(events: DataFrame) -> DataFrame:

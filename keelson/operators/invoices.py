@@ -130,20 +130,21 @@ def card_day_points(points: DataFrame) -> DataFrame:
     return points.groupBy("customer_card_no", "bucket").agg(earned.alias("total"))
 
 
-def loyalty_totals(
-    invoices: DataFrame, factor: float = LOYALTY_FACTOR, order=CREATED, points: DataFrame | None = None, days: DataFrame | None = None
-) -> DataFrame:
-    """Loyalty notifications with each card's running points total in ``order``, nulls first. The
-    running sum is split by day, so a very active card never needs one task for its whole
-    history. ``points`` and ``days`` are earlier results of :func:`card_points` and
-    :func:`card_day_points`."""
-    points = card_points(invoices, order, factor) if points is None else points
+def card_totals(points: DataFrame, order=CREATED, days: DataFrame | None = None) -> DataFrame:
+    """Notifications with each card's running total, from :func:`card_points` in the same
+    ``order``. The sum is split by day, so a very active card never needs one task for its whole
+    history; ``days`` are the points of every card and day, if the caller keeps them."""
     out = running_total(
         points, ["customer_card_no"], list(order), F.col("bucket"), "earned_loyalty_points", "total_loyalty_points", days
     )
     return out.select(*TOTAL_COLUMNS)
 
 
+def loyalty_totals(invoices: DataFrame, factor: float = LOYALTY_FACTOR, order=CREATED) -> DataFrame:
+    """Loyalty notifications with each card's running points total in ``order``, nulls first."""
+    return card_totals(card_points(invoices, order, factor), order)
+
+
 def assemble_invoices(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Invoice totals and taxes from headers and their item lines. ``lines`` carries the
     header identity (partition, offset) plus item_price and item_qty; the lines are summed

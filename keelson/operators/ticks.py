@@ -3,7 +3,7 @@ price bars rolled up from ticks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.time import millis_to_ts, millis_to_utc_date, ts_floor
@@ -14,15 +14,9 @@ def priced_ticks(ticks: DataFrame) -> DataFrame:
     return one_per_record(ticks, where=F.col("last_traded_price").isNotNull())
 
 
-def tick_average(ticks: DataFrame, n: int = 10, every_seconds: int = 10) -> DataFrame:
-    """Per symbol and arrival interval with ticks, floor(mean + 0.5) of the symbol's last n
-    prices up to its last tick in the interval; the buffer carries across intervals.
-
-    Two levels keep a busy symbol spread out: each (symbol, interval) keeps only its own
-    last n ticks, then a window over the symbol's intervals joins the last n intervals'
-    lists, which always hold the last n ticks because every listed interval has one.
-    """
-    t = priced_ticks(ticks).select(
+def newest_ticks(priced: DataFrame, n: int = 10, every_seconds: int = 10) -> DataFrame:
+    """The last n ticks (``ticks``, in arrival order) of each symbol and arrival interval."""
+    t = priced.select(
         "symbol",
         ts_floor("arrival_time", every_seconds).alias("interval_start"),
         F.struct("arrival_time", "partition", "offset").alias("_order"),
@@ -30,15 +24,44 @@ def tick_average(ticks: DataFrame, n: int = 10, every_seconds: int = 10) -> Data
     )
     newest = Window.partitionBy("symbol", "interval_start").orderBy(F.col("_order").desc())
     t = t.withColumn("_k", F.row_number().over(newest)).where(F.col("_k") <= n)
-    per_interval = t.groupBy("symbol", "interval_start").agg(
-        F.array_sort(F.collect_list(F.struct("_order", "price"))).alias("_ticks")
+    return t.groupBy("symbol", "interval_start").agg(
+        F.array_sort(F.collect_list(F.struct("_order", "price"))).alias("ticks")
     )
+
+
+def _last(ticks: Column, n: int) -> Column:
+    return F.slice(ticks, F.greatest(F.size(ticks) - n + 1, F.lit(1)), n)
+
+
+def merge_newest_ticks(parts: DataFrame, n: int = 10) -> DataFrame:
+    """One list per symbol and interval from several results of :func:`newest_ticks`."""
+    ticks = F.array_sort(F.flatten(F.collect_list("ticks")))
+    return parts.groupBy("symbol", "interval_start").agg(_last(ticks, n).alias("ticks"))
+
+
+def recent_mean(newest: DataFrame, n: int = 10) -> DataFrame:
+    """``mean`` of a symbol's last n prices at the end of each interval in which it traded. The
+    lists of the last n intervals always hold the last n ticks, because each has one."""
     w = Window.partitionBy("symbol").orderBy("interval_start").rowsBetween(-(n - 1), 0)
-    recent = F.flatten(F.collect_list("_ticks").over(w))
-    last_n = F.slice(recent, F.greatest(F.size(recent) - n + 1, F.lit(1)), n)
-    prices = F.transform(last_n, lambda x: x["price"])
+    prices = F.transform(_last(F.flatten(F.collect_list("ticks").over(w)), n), lambda x: x["price"])
     mean = F.aggregate(prices, F.lit(0.0), lambda a, p: a + p) / F.size(prices)
-    return per_interval.select("symbol", "interval_start", F.floor(mean + 0.5).cast("bigint").alias("avg_price"))
+    return newest.select("symbol", "interval_start", mean.alias("mean"))
+
+
+def tick_average(ticks: DataFrame, n: int = 10, every_seconds: int = 10) -> DataFrame:
+    """Per symbol and arrival interval with ticks, floor(mean + 0.5) of the symbol's last n
+    prices up to its last tick in the interval; the buffer carries across intervals. Each
+    interval is first reduced to its own last n ticks, which keeps a busy symbol spread out."""
+    means = recent_mean(newest_ticks(priced_ticks(ticks), n, every_seconds), n)
+    return means.select("symbol", "interval_start", F.floor(F.col("mean") + 0.5).cast("bigint").alias("avg_price"))
+
+
+def trigger_averages(newest: DataFrame, n: int = 10, every_seconds: int = 10) -> DataFrame:
+    """The averages stamped with the end of their interval. Means are rounded to six decimals
+    first, so that the order of summing cannot decide a half."""
+    ends = F.timestamp_micros(F.unix_micros("interval_start") + every_seconds * 1_000_000)
+    rounded = F.floor(F.round("mean", 6) + 0.5).cast("bigint")
+    return recent_mean(newest, n).select("symbol", ends.alias("trigger_time"), rounded.alias("avg_price"))
 
 
 def approx_tick_price_quantiles(ticks: DataFrame, accuracy: int = 10_000) -> DataFrame:

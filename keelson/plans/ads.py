@@ -146,3 +146,22 @@ SELECT "partition", "offset", event_key, campaigner,
        impression_campaigner, created_time - shown AS delay_ms
 FROM m WHERE newest = 1
 """
+
+
+def user_session_counts_stream(spark: SparkSession, tables_dir: str, late_after_ms: int = 60_000) -> DataFrame:
+    """User sessions kept current as clicks stream in, with the clicks that came over a minute late."""
+    return sessions.landed_session_counts(spark, table_path(tables_dir, "user_clicks"), late_after_ms=late_after_ms)
+
+
+USER_SESSION_COUNTS_STREAM_SQL = """
+WITH c AS (SELECT DISTINCT "partition", "offset", user_id, created_time,
+                  epoch_us(arrival_time) > (created_time + 60000) * 1000 AS late
+           FROM user_clicks WHERE created_time IS NOT NULL),
+f AS (SELECT *, CASE WHEN created_time - lag(created_time) OVER w <= 300000 THEN 0 ELSE 1 END AS starts
+      FROM c WINDOW w AS (PARTITION BY user_id ORDER BY created_time, "partition", "offset")),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY created_time, "partition", "offset") AS session FROM f)
+SELECT user_id, make_timestamp(min(created_time) * 1000) AS session_start,
+       make_timestamp(max(created_time) * 1000) AS session_end, count(*) AS clicks,
+       count(*) FILTER (WHERE late) AS late_clicks
+FROM s GROUP BY user_id, session
+"""

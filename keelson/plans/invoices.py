@@ -371,3 +371,19 @@ SELECT item_a, item_b, baskets, a.n AS baskets_a, c.n AS baskets_b,
        baskets * (SELECT count(DISTINCT invoice_number) FROM b) / (a.n * c.n)::DOUBLE AS lift
 FROM p JOIN n a ON a.item = item_a JOIN n c ON c.item = item_b
 """
+
+
+def loyalty_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loyalty notifications with each card's running points total in the order of arrival."""
+    return inv_stream.loyalty_totals_stream(spark, table_path(tables_dir, "pos_invoices"), order=inv.ARRIVED)
+
+
+LOYALTY_TOTALS_STREAM_SQL = f"""
+SELECT "partition", "offset", invoice_number, customer_card_no, total_amount,
+       total_amount * 0.02 AS earned_loyalty_points,
+       CASE WHEN customer_card_no IS NOT NULL THEN
+         sum(coalesce(total_amount * 0.02, 0.0)) OVER (
+           PARTITION BY customer_card_no ORDER BY arrival_time, "partition", "offset"
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS total_loyalty_points
+FROM ({RECORDS_SQL}) WHERE upper(customer_type) = 'PRIME'
+"""

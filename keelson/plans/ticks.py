@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.operators import ticks as tk
-from keelson.runtime import read_table
+from keelson.runtime import read_table, table_path
+from keelson.streaming import sessions
 
 
 def tick_average(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,3 +45,20 @@ SELECT symbol, time_bucket(INTERVAL 1 MINUTE, make_timestamp(tick_time * 1000))
        arg_max(last_traded_price, (tick_time, "partition", "offset")) AS close
 FROM t GROUP BY ALL
 """
+
+
+def tick_average_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ten seconds of replayed arrivals, the rounded mean of each traded symbol's last prices."""
+    return sessions.tick_average_stream(spark, table_path(tables_dir, "ticks"))
+
+
+TICK_AVERAGE_STREAM_SQL = """
+WITH t AS (SELECT DISTINCT ON ("partition", "offset") * FROM ticks WHERE last_traded_price IS NOT NULL),
+m AS (SELECT symbol, time_bucket(INTERVAL 10 SECOND, arrival_time) + INTERVAL 10 SECOND AS trigger_time,
+             avg(last_traded_price) OVER (PARTITION BY symbol ORDER BY arrival_time, "partition", "offset"
+                                          ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS m,
+             row_number() OVER (PARTITION BY symbol, time_bucket(INTERVAL 10 SECOND, arrival_time)
+                                ORDER BY arrival_time DESC, "partition" DESC, "offset" DESC) AS rk
+      FROM t)
+SELECT symbol, trigger_time, CAST(floor(round(m, 6) + 0.5) AS BIGINT) AS avg_price FROM m WHERE rk = 1
+"""

@@ -97,7 +97,7 @@ def loyalty_totals_stream(
     points = inv.card_points(invoice_stream(spark, invoices_path), order, factor, dedupe=False)
     runner.run(points, CardPointsSink(f"{work}/points", f"{work}/card-days"), f"{work}/checkpoint")
     days = runner.read_appended(spark, f"{work}/card-days").groupBy("customer_card_no", "bucket").agg(F.sum("total").alias("total"))
-    return inv.loyalty_totals(None, order=order, points=runner.read_appended(spark, f"{work}/points"), days=days)
+    return inv.card_totals(runner.read_appended(spark, f"{work}/points"), order, days)
 
 
 def event_time_stream(invoices: DataFrame) -> DataFrame:

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keelson.functions.time import millis_to_ts
+from keelson.operators import ticks as tk
 from keelson.operators.ads import user_sessions
 from keelson.operators.records import one_per_record
 from keelson.runtime import scratch_path
@@ -37,54 +33,38 @@ def run_session_counts(spark: SparkSession, path: str, work: str, files_per_trig
     return runner.read_appended(spark, f"{work}/sessions")
 
 
-def landed_session_counts(spark: SparkSession, path: str, work_dir: str | None = None) -> DataFrame:
+def landed_session_counts(
+    spark: SparkSession, path: str, work_dir: str | None = None, late_after_ms: int | None = None
+) -> DataFrame:
     """Sessions over every click so far. The stream lands each click record once, across
     restarts; sessions are cut from all landed clicks, so a late click still counts and can
-    join two earlier sessions."""
+    join two earlier sessions. ``late_after_ms`` adds how many clicks arrived that late."""
     work = work_dir or scratch_path(spark, "click-sessions")
     clicks = one_per_record(runner.file_stream(spark, path, USER_CLICKS))
     runner.run(clicks, runner.folder_sink(f"{work}/clicks"), f"{work}/checkpoint")
-    return user_sessions(runner.read_appended(spark, f"{work}/clicks"))
-
-
-TICK_STATE = "prices array<double>"
-TICK_OUTPUT = "symbol string, interval_start timestamp, avg_price long"
-
-
-def _tick_buffer(n: int, every_seconds: int):
-    def step(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Per symbol: replay the batch's ticks in arrival order through a buffer of the
-        last n prices kept in state; emit the rounded mean at each interval's last tick."""
-        pdf = pd.concat(list(chunks), ignore_index=True)
-        pdf = pdf.sort_values(["arrival_time", "partition", "offset"], kind="mergesort")
-        buf = list(state.get[0]) if state.exists else []
-        out = []
-        step_ns = every_seconds * 1_000_000_000
-        buckets = pdf["arrival_time"].astype("int64") // step_ns
-        last_of_bucket = buckets.ne(buckets.shift(-1))
-        for price, bucket, is_last in zip(pdf["last_traded_price"], buckets, last_of_bucket):
-            buf = (buf + [float(price)])[-n:]
-            if is_last:
-                mean = sum(buf) / len(buf)
-                out.append((key[0], pd.Timestamp(int(bucket) * step_ns, tz="UTC"), math.floor(mean + 0.5)))
-        state.update((buf,))
-        yield pd.DataFrame(out, columns=["symbol", "interval_start", "avg_price"])
-
-    return step
-
-
-def tick_average_stream(ticks: DataFrame, n: int = 10, every_seconds: int = 10) -> DataFrame:
-    """Rounded mean of each symbol's last n prices at the end of every arrival interval,
-    with the price buffer kept as per-symbol streaming state across batches."""
-    priced = ticks.where(F.col("last_traded_price").isNotNull()).withWatermark("arrival_time", "1 hour")
-    priced = priced.dropDuplicatesWithinWatermark(["partition", "offset"])
-    cols = priced.select("symbol", "arrival_time", "partition", "offset", "last_traded_price")
-    return cols.groupBy("symbol").applyInPandasWithState(
-        _tick_buffer(n, every_seconds), TICK_OUTPUT, TICK_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def run_tick_average(spark: SparkSession, path: str, work: str, files_per_trigger=None) -> DataFrame:
-    s = runner.file_stream(spark, path, TICKS, files_per_trigger=files_per_trigger)
-    runner.run(tick_average_stream(s), runner.folder_sink(f"{work}/ticks"), f"{work}/checkpoint", "append")
-    return runner.read_appended(spark, f"{work}/ticks")
+    return user_sessions(runner.read_appended(spark, f"{work}/clicks"), late_after_ms=late_after_ms)
+
+
+class NewestTicksSink(runner.FolderSink):
+    """Keeps, of each batch, the last n ticks of every symbol and interval."""
+
+    def __init__(self, root: str, n: int, every_seconds: int):
+        super().__init__(root)
+        self.n, self.every_seconds = n, every_seconds
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        super().__call__(tk.newest_ticks(batch, self.n, self.every_seconds), batch_id)
+
+
+def tick_average_stream(
+    spark: SparkSession, path: str, work_dir: str | None = None, n: int = 10, every_seconds: int = 10
+) -> DataFrame:
+    """Rounded mean of each symbol's last n prices at every trigger before which it traded.
+
+    The replay clock is the arrival time. The stream keeps each symbol's last n prices per
+    interval across restarts, so neither the cut into batches nor their order matters."""
+    work = work_dir or scratch_path(spark, "tick-averages")
+    priced = tk.priced_ticks(runner.file_stream(spark, path, TICKS))
+    runner.run(priced, NewestTicksSink(f"{work}/ticks", n, every_seconds), f"{work}/checkpoint")
+    newest = tk.merge_newest_ticks(runner.read_appended(spark, f"{work}/ticks"), n)
+    return tk.trigger_averages(newest, n, every_seconds)

@@ -15,7 +15,8 @@ def test_stream_loyalty_equals_batch_in_one_pass(spark, odd, tmp_dir):
 
 
 def test_stream_ticks_equal_batch(spark, sf001, tmp_dir):
-    got = sessions.run_tick_average(spark, f"{sf001}/ticks.parquet", f"{tmp_dir}/t")
+    got = sessions.tick_average_stream(spark, f"{sf001}/ticks.parquet", f"{tmp_dir}/t")
+    got = got.select("symbol", (F.col("trigger_time") - F.expr("INTERVAL 10 SECONDS")).alias("interval_start"), "avg_price")
     want = tk.tick_average(spark.read.parquet(f"{sf001}/ticks.parquet")).toPandas()
     assert_same(got, want)
 
