@@ -3,16 +3,14 @@
 Signals are window columns over the bar series (computed on the whole history, so a run
 sees indicator values from before its start). Runs are joined to their trading days by
 expanding each run into its calendar range and equi-joining on (ticker, date): the work is
-bounded by the output, never by runs x bars of a ticker. Path-dependent equity and order
-settlement run per run in ``applyInPandas``: a run is one account, bounded by its date
-range, and many runs are settled in parallel.
+bounded by the output, never by runs x bars of a ticker. Order settlement depends on every
+earlier order of its account, so it runs per account in ``applyInPandas``, many in parallel.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -98,41 +96,6 @@ def buy_and_hold(runs: DataFrame, bars: DataFrame) -> DataFrame:
     return days.select("run_id", "date", (F.col("cash") * F.try_divide(F.col("close"), first_close)).alias("equity"))
 
 
-def _equity_curve(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sequential equity of one run. Proportional strategies compound pos x return;
-    long-short stakes (equity - margin) each day and stops once equity is at most 1."""
-    pdf = pdf.sort_values("date", kind="mergesort")
-    close = pdf["close"].to_numpy(dtype=float)
-    pos = pdf["position"].to_numpy(dtype=float)
-    strategy = pdf["strategy"].iloc[0]
-    eq = np.empty(len(pdf))
-    e = float(pdf["cash"].iloc[0])
-    for i in range(len(pdf)):
-        if i > 0:
-            prev = close[i - 1]
-            r = close[i] / prev - 1 if prev != 0 else math.nan
-            if strategy == "long_short":
-                if e > STOP_EQUITY and not math.isnan(r):
-                    e = e + pos[i - 1] * (e - STAKE_MARGIN) * r
-            elif not math.isnan(r):
-                e = e * (1 + pos[i - 1] * r)
-            if e < 0:
-                e = 0.0
-        eq[i] = e
-    return pd.DataFrame(
-        {
-            "run_id": pdf["run_id"].to_numpy(),
-            "strategy": strategy,
-            "date": pdf["date"].to_numpy(),
-            "position": pdf["position"].astype("int32").to_numpy(),
-            "equity": eq,
-        }
-    )
-
-
-CURVE_SCHEMA = "run_id long, strategy string, date date, position int, equity double"
-
-
 def run_positions(runs: DataFrame, bars: DataFrame) -> DataFrame:
     """Each run's trading days with the close and the position its strategy holds."""
     sig = signals(bars)
@@ -150,10 +113,26 @@ def run_positions(runs: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def evaluate_strategies(runs: DataFrame, bars: DataFrame) -> DataFrame:
-    """Equity curves for every run, evaluated per run in parallel."""
+    """Equity curve of every run, as running products over its trading days.
+
+    A strategy's stake grows by one plus position times return each day. Long-short runs keep
+    a small margin out of the stake. The first day at which equity is at most the strategy's
+    stopping level (zero, or one for long-short) fixes it for all later days; negative equity
+    becomes zero."""
     days = run_positions(runs, bars)
-    spread = days.repartition(days.sparkSession.sparkContext.defaultParallelism, "run_id")
-    return spread.groupBy("run_id").applyInPandas(_equity_curve, CURVE_SCHEMA)
+    w = Window.partitionBy("run_id").orderBy("date")
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+    before = F.lag("position").over(w)
+    growth = 1 + before * (F.try_divide(F.col("close"), F.lag("close").over(w)) - 1)
+    days = days.withColumns({"growth": F.coalesce(growth, F.lit(1.0)), "opens": before.isNull()})
+    split = F.col("strategy") == "long_short"
+    margin, stop = F.when(split, STAKE_MARGIN).otherwise(0.0), F.when(split, STOP_EQUITY).otherwise(0.0)
+    days = days.withColumn("grown", margin + (F.col("cash") - margin) * F.product("growth").over(so_far))
+    stopped = F.min(F.when(F.col("grown") <= stop, F.struct("date", "grown"))).over(so_far)
+    equity = F.greatest(F.coalesce(stopped["grown"], F.col("grown")), F.lit(0.0))
+    return days.select(
+        "run_id", "strategy", "date", "position", F.when(F.col("opens"), F.col("cash")).otherwise(equity).alias("equity")
+    )
 
 
 def signal_long_short(runs: DataFrame, bars: DataFrame) -> DataFrame:
@@ -161,6 +140,31 @@ def signal_long_short(runs: DataFrame, bars: DataFrame) -> DataFrame:
     return curves.select("run_id", "date", "position", "equity")
 
 
+def curve_returns(curves: DataFrame, *keys: str) -> DataFrame:
+    """Last equity over first equity minus one for each run with at least two trading days."""
+    ends = curves.groupBy("run_id", *keys).agg(
+        F.count(F.lit(1)).alias("days"), F.min_by("equity", "date").alias("first"), F.max_by("equity", "date").alias("last")
+    )
+    ends = ends.where(F.col("days") >= 2).select("run_id", *keys, (F.try_divide("last", "first") - 1).alias("ret"))
+    return ends.where(F.col("ret").isNotNull())
+
+
+def strategy_scorecard(runs: DataFrame, bars: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Per strategy, how its runs did against buying and holding the same ticker over the same
+    dates. Every run weighs the same; excess returns within ``tolerance`` of zero are zero."""
+    own = curve_returns(evaluate_strategies(runs, bars), "strategy")
+    held = curve_returns(buy_and_hold(runs, bars)).withColumnRenamed("ret", "held")
+    excess = F.col("ret") - F.col("held")
+    both = own.join(held, "run_id").withColumn("excess", F.when(F.abs(excess) > tolerance, excess).otherwise(0.0))
+    return both.groupBy("strategy").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.avg("ret").alias("mean_return"),
+        F.min("ret").alias("worst_return"),
+        F.avg("excess").alias("mean_excess"),
+        F.avg((F.col("excess") > 0).cast("int")).alias("beat_share"),
+    )
+
+
 def calendar_curve(curves: DataFrame) -> DataFrame:
     """Equity carried forward to every calendar day between a run's first and last
     trading day; runs with a null equity value are marked incomplete."""
@@ -366,6 +370,62 @@ def settle_orders(orders: DataFrame, bars: DataFrame, runs: DataFrame) -> DataFr
     return spread.groupBy("run_id").applyInPandas(_settle_account, SETTLED_SCHEMA)
 
 
+#: Place of a settled row in its account's history: an order's own row follows its resets.
+TURN = ("date", "seq", "own")
+
+
+def year_statements(settled: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Statements of the accounts that ordered in one load of settled orders, and the cash and
+    holdings with which every account goes on (``run_id``, ``cash``, ``opening``)."""
+    settled = settled.withColumn("own", F.col("status") != "reset")
+    turn, filled = F.struct(*TURN), F.count_if(F.col("status") == "filled").alias("trades")
+    cash = settled.groupBy("run_id").agg(F.max_by("cash_after", turn).alias("closing"), filled)
+    cash = accounts.select("run_id", F.col("cash").alias("opening")).join(cash, "run_id", "left")
+    traded = settled.groupBy("run_id", "ticker").agg(F.max_by("position_after", turn).alias("closing"), filled)
+    held = accounts.select("run_id", F.explode("opening").alias("ticker", "opening"))
+    assets = held.join(traded, ["run_id", "ticker"], "full").select(
+        "run_id", "ticker", F.coalesce("opening", F.lit(0.0)).alias("opening"),
+        F.coalesce("closing", "opening").alias("closing"), F.coalesce("trades", F.lit(0)).alias("trades"),
+    )
+    active = cash.where(F.col("closing").isNotNull())
+    listed = assets.where((F.col("opening") != 0) | (F.col("trades") > 0)).join(active.select("run_id"), "run_id", "left_semi")
+    rows = active.select("run_id", F.lit("cash").alias("asset"), "opening", "closing", "trades").union(
+        listed.select("run_id", "ticker", "opening", "closing", "trades")
+    )
+    kept = assets.where(F.col("closing") != 0).groupBy("run_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("ticker", "closing"))).alias("opening")
+    )
+    balances = cash.select("run_id", F.coalesce("closing", "opening").alias("cash")).join(kept, "run_id", "left")
+    return rows, balances
+
+
+def account_statements(orders: DataFrame, bars: DataFrame, runs: DataFrame, folder: str) -> DataFrame:
+    """Opening and closing cash and holdings of every account and year in which it ordered.
+
+    Orders are loaded one calendar year at a time. Each load starts from the balances saved by
+    the one before, in ``folder``, and reads no older orders; settled orders and statements are
+    saved there too."""
+    spark = orders.sparkSession
+    rules = runs.select("run_id", "allow_borrow", "allow_short", "reset_negative")
+    opening = F.col("opening") if "opening" in runs.columns else F.lit(None)
+    balances = runs.select("run_id", "cash", opening.cast(OPENING).alias("opening"))
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    year = F.year("date")
+    columns = "run_id long, asset string, opening double, closing double, trades long"
+    saved(spark.createDataFrame([], columns), "statements/year=0")
+    for (number,) in sorted(orders.select(year).where(year.isNotNull()).distinct().collect()):
+        settled = saved(settle_orders(orders.where(year == number), bars, balances.join(rules, "run_id")), f"settled/year={number}")
+        rows, after = year_statements(settled, balances)
+        saved(rows, f"statements/year={number}")
+        balances = saved(after, f"balances/year={number}")
+    back = spark.read.schema(f"{columns}, year int").parquet(f"{folder}/statements")
+    return back.select("run_id", "year", "asset", "opening", "closing", "trades")
+
+
 def spread_over_days(steps: DataFrame, keys: list[str], last_day, first_day=None) -> DataFrame:
     """Lay a step function out per calendar day: each step row (keys, date, values...)
     holds from its date up to the day before its key's next step, the key's last step up
