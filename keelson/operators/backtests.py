@@ -349,7 +349,7 @@ def order_day_marks(orders: DataFrame, bars: DataFrame, runs: DataFrame) -> Data
     """Per account and order day, the latest close of each ticker the account may hold."""
     days = orders.select("run_id", "date").distinct().join(held_tickers(orders, runs), "run_id")
     last_day = days.groupBy("ticker").agg(F.max("date").alias("last_day"))
-    closes = days.join(daily_closes(bars, last_day), ["ticker", "date"])
+    closes = days.join(ind.daily_closes(bars, last_day), ["ticker", "date"])
     return closes.groupBy("run_id", "date").agg(F.map_from_entries(F.collect_list(F.struct("ticker", "price"))).alias("marks"))
 
 
@@ -426,30 +426,6 @@ def account_statements(orders: DataFrame, bars: DataFrame, runs: DataFrame, fold
     return back.select("run_id", "year", "asset", "opening", "closing", "trades")
 
 
-def spread_over_days(steps: DataFrame, keys: list[str], last_day, first_day=None) -> DataFrame:
-    """Lay a step function out per calendar day: each step row (keys, date, values...)
-    holds from its date up to the day before its key's next step, the key's last step up
-    to ``last_day``. ``first_day`` clips the front. The window per key only sees one row
-    per step date, so its size is bounded by the key's calendar span, not by the data."""
-    nxt = F.lead("date").over(Window.partitionBy(*keys).orderBy("date"))
-    until = F.coalesce(F.date_sub(nxt, 1), last_day)
-    start = F.col("date") if first_day is None else F.greatest(F.col("date"), first_day)
-    values = [c for c in steps.columns if c not in (*keys, "date")]
-    spans = steps.select(*keys, *values, start.alias("_from"), until.alias("_until"))
-    spans = spans.where(F.col("_from") <= F.col("_until"))
-    return spans.select(*keys, *[c for c in values if not c.startswith("_")], F.explode(F.sequence("_from", "_until")).alias("date"))
-
-
-def daily_closes(bars: DataFrame, last_day: DataFrame) -> DataFrame:
-    """Each ticker's latest close on every calendar day from its first bar up to the
-    ticker's ``last_day`` (a frame of ticker and last_day); at most one row per ticker and
-    day, so it grows with the bar calendar, not with how many accounts hold the ticker."""
-    closes = ind.series(bars).select("ticker", "date", F.col("close").alias("price"))
-    # Bars after a ticker's last needed day are never read.
-    closes = closes.join(last_day, "ticker").where(F.col("date") <= F.col("last_day"))
-    return spread_over_days(closes, ["ticker"], F.col("last_day")).drop("last_day")
-
-
 def mark_to_market(settled: DataFrame, runs: DataFrame, bars: DataFrame) -> DataFrame:
     """Each account valued on every calendar day of its range: the cash after its latest
     settled order (the starting cash before the first) plus every holding at its ticker's
@@ -469,7 +445,7 @@ def mark_to_market(settled: DataFrame, runs: DataFrame, bars: DataFrame) -> Data
     steps = ranges.select("run_id", before, "cash").unionByName(cash_steps)
     steps = steps.join(ranges.select("run_id", F.col("range_start").alias("_start"), F.col("range_end").alias("_end")), "run_id")
     steps = steps.where(F.col("date") <= F.col("_end"))
-    cash = spread_over_days(steps, ["run_id"], F.col("_end"), F.col("_start"))
+    cash = ind.spread_over_days(steps, ["run_id"], F.col("_end"), F.col("_start"))
 
     opened = runs.select("run_id", before, F.explode("opening").alias("ticker", "position"))
     pos_steps = (
@@ -479,9 +455,9 @@ def mark_to_market(settled: DataFrame, runs: DataFrame, bars: DataFrame) -> Data
         .join(ranges.select("run_id", F.col("range_start").alias("_start"), F.col("range_end").alias("_end")), "run_id")
         .where(F.col("date") <= F.col("_end"))
     )
-    held = spread_over_days(pos_steps, ["run_id", "ticker"], F.col("_end"), F.col("_start"))
+    held = ind.spread_over_days(pos_steps, ["run_id", "ticker"], F.col("_end"), F.col("_start"))
     last_day = pos_steps.groupBy("ticker").agg(F.max("_end").alias("last_day"))
-    priced = held.join(daily_closes(bars, last_day), ["ticker", "date"], "left")
+    priced = held.join(ind.daily_closes(bars, last_day), ["ticker", "date"], "left")
     holdings = priced.groupBy("run_id", "date").agg(
         F.sum(F.col("position") * F.coalesce("price", F.lit(0.0))).alias("holdings")
     )

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.operators.records import consecutive_pairs, fill_forward
+from keelson.operators.records import consecutive_pairs
 
 TRADING_DAYS_PER_YEAR = 250
 
@@ -243,28 +243,36 @@ def yearly_change(bars: DataFrame, years: int = 4) -> DataFrame:
     return out.where(F.col("_recent") <= years).drop("_recent")
 
 
+def spread_over_days(steps: DataFrame, keys: list[str], last_day, first_day=None) -> DataFrame:
+    """Lay a step function out per calendar day: each step row (keys, date, values...)
+    holds from its date up to the day before its key's next step, the key's last step up
+    to ``last_day``. ``first_day`` clips the front. The window per key only sees one row
+    per step date, so its size is bounded by the key's calendar span, not by the data."""
+    nxt = F.lead("date").over(Window.partitionBy(*keys).orderBy("date"))
+    until = F.coalesce(F.date_sub(nxt, 1), last_day)
+    start = F.col("date") if first_day is None else F.greatest(F.col("date"), first_day)
+    values = [c for c in steps.columns if c not in (*keys, "date")]
+    spans = steps.select(*keys, *values, start.alias("_from"), until.alias("_until"))
+    spans = spans.where(F.col("_from") <= F.col("_until"))
+    return spans.select(*keys, *[c for c in values if not c.startswith("_")], F.explode(F.sequence("_from", "_until")).alias("date"))
+
+
+def daily_closes(bars: DataFrame, last_day: DataFrame) -> DataFrame:
+    """Each ticker's latest close (``price``, ``bar_date``) on every calendar day from its first
+    bar up to the ticker's ``last_day`` (a frame of ticker and last_day); at most one row per
+    ticker and day, so it grows with the bar calendar, not with how many accounts hold it."""
+    closes = series(bars).select("ticker", "date", F.col("close").alias("price"), F.col("date").alias("bar_date"))
+    # Bars after a ticker's last needed day are never read.
+    closes = closes.join(last_day, "ticker").where(F.col("date") <= F.col("last_day"))
+    return spread_over_days(closes, ["ticker"], F.col("last_day")).drop("last_day")
+
+
 def asof_price(probes: DataFrame, bars: DataFrame) -> DataFrame:
     """For each probe row (ticker, date, ...), the latest bar on or before its date, never a
-    later one. Probes and bars are unioned and scanned per (ticker, year) with a carried
-    per-year summary, so neither a long history nor many probes of one ticker gather in one
-    task. Adds bar_date and price (null when no earlier bar exists)."""
-    b = series(bars).select(
-        "ticker", "date", F.lit(0).alias("_kind"), F.struct(F.col("date").alias("bar_date"), F.col("close").alias("price")).alias("_bar")
-    )
-    probe_cols = [c for c in probes.columns if c not in ("ticker", "date")]
-    p = probes.select(
-        "ticker",
-        "date",
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast("struct<bar_date:date,price:double>").alias("_bar"),
-        F.struct(*probe_cols).alias("_probe"),
-    )
-    b = b.withColumn("_probe", F.lit(None).cast(p.schema["_probe"].dataType))
-    both = b.unionByName(p)
-    filled = fill_forward(both, ["ticker"], ["date", "_kind"], F.year("date"), "_bar", "_asof")
-    return filled.where(F.col("_kind") == 1).select(
-        "_probe.*", "ticker", "date", F.col("_asof.bar_date").alias("bar_date"), F.col("_asof.price").alias("price")
-    )
+    later one. Adds bar_date and price (null when no earlier bar exists). Probes meet the daily
+    close calendar on ticker and date, so many probes of one ticker are spread over its days."""
+    last_day = probes.groupBy("ticker").agg(F.max("date").alias("last_day"))
+    return probes.join(daily_closes(bars, last_day), ["ticker", "date"], "left")
 
 
 def on_trading_days(df: DataFrame, bars: DataFrame) -> DataFrame:
