@@ -1,8 +1,8 @@
 """URL filtering by rules and by path templates learned from the rules' verdicts.
 
 Explicit rules decide the URLs they cover. For the others, each host's paths are generalised
-into templates: a path position with many different segments becomes a wildcard. Templates
-form a tree, from all URLs through a path shape and a host to a host's own branches, and every
+into templates: where a branch goes on with many different segments, these become a wildcard.
+Templates form a tree, from all URLs through a path shape and a host to a host's own branches, and every
 node counts the URLs that a rule has allowed or blocked. Everything here is built from SQL
 functions.
 """
@@ -53,14 +53,24 @@ def longest_rule(host: Column, path: Column, rules=None) -> tuple[Column, Column
     return text, verdict
 
 
-def variable_positions(urls: DataFrame, depth: int, min_kinds: int = 10, min_share: float = 0.1) -> DataFrame:
-    """Per host, the path positions whose segments vary: at least ``min_kinds`` different ones,
-    and at least ``min_share`` different ones per URL."""
-    each = urls.select("host", F.posexplode(F.slice("segments", 1, depth)).alias("at", "segment"))
-    kinds = each.groupBy("host", "at", "segment").agg(F.count("*").alias("n"))
-    spread = kinds.groupBy("host", "at").agg(F.count("*").alias("kinds"), F.sum("n").alias("n"))
-    varied = spread.where((F.col("kinds") >= min_kinds) & (F.col("kinds") >= min_share * F.col("n")))
-    return varied.groupBy("host").agg(F.collect_set("at").alias("varied"))
+def with_branches(urls: DataFrame, depth: int, min_kinds: int = 10, min_share: float = 0.1) -> DataFrame:
+    """``urls`` (with ``host`` and ``segments``) and ``branch_path``: the first ``depth`` segments,
+    with ``*`` where a branch of the host varies.
+
+    The tree is built from the top. A branch varies if its URLs go on with at least
+    ``min_kinds`` different segments, and with at least ``min_share`` different ones per URL."""
+    tree = urls.withColumn("branch_path", F.lit(""))
+    for level in range(depth):
+        segment = F.get("segments", F.lit(level))
+        kinds = tree.where(segment.isNotNull()).groupBy("host", "branch_path", segment.alias("segment"))
+        spread = kinds.agg(F.count("*").alias("n")).groupBy("host", "branch_path")
+        spread = spread.agg(F.count("*").alias("kinds"), F.sum("n").alias("n"))
+        varied = spread.where((F.col("kinds") >= min_kinds) & (F.col("kinds") >= min_share * F.col("n")))
+        varied = stored(varied.select("host", "branch_path", F.lit("*").alias("any")), "variable-branches")
+        longer = F.concat("branch_path", F.lit("/"), F.coalesce("any", segment))
+        tree = tree.join(varied, ["host", "branch_path"], "left")
+        tree = tree.withColumn("branch_path", F.coalesce(F.when(segment.isNotNull(), longer), "branch_path")).drop("any")
+    return tree
 
 
 def blocked_share(nodes: Column, prior_weight: float = 10.0, z: float = 1.96) -> Column:
@@ -91,15 +101,15 @@ def judge_urls(pages: DataFrame, rules=None, depth: int = 3, max_blocked: float
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
     urls = urls.withColumns({"rule": rule, "ruled": verdict, "segments": segments})
-    varied = stored(variable_positions(urls, depth), "variable-segments")
-    general = F.transform(
-        F.slice("segments", 1, depth),
-        lambda s, k: F.when(F.array_contains(F.coalesce("varied", F.array().cast("array<int>")), k), "*").otherwise(s),
+    first = F.coalesce(F.get(F.split("branch_path", "/"), F.lit(1)), F.lit(""))
+    shape = F.concat(
+        F.when(F.col("branch_path") == "", "/").otherwise(F.col("branch_path")),
+        F.when(F.size("segments") > depth, "/**").otherwise(""),
+    )
+    urls = with_branches(urls, depth).select(
+        "page_id", "host", "path", "rule", "ruled", first.alias("branch"), shape.alias("template")
     )
-    shape = F.concat(F.lit("/"), F.array_join(general, "/"), F.when(F.size("segments") > depth, "/**").otherwise(""))
-    urls = stored(
-        urls.join(varied, "host", "left").withColumns({"template": shape, "branch": F.coalesce(F.get(general, F.lit(0)), F.lit(""))})
-        .select("page_id", "host", "path", "rule", "ruled", "branch", "template"), "url-templates")
+    urls = stored(urls, "url-templates")
     blocked = F.sum((F.col("ruled") == "block").cast("bigint"))
     leaves = stored(
         urls.groupBy("host", "branch", "template").agg(

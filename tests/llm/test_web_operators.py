@@ -76,3 +76,13 @@ def test_templates_learn_from_ruled_urls(spark):
     assert {r.template for r in out} == {"/offers/*", "/guides/*"}
     assert all(r.verdict == ["block", "allow"][r.page_id % 2] for r in out)
     assert urls.judge_urls(build(spark, rows).limit(0)).count() == 0
+
+
+def test_only_varying_branches_get_a_wildcard(spark):
+    rows = [(k, f"http://shop.example/users/u{k:03}/profile", None) for k in range(60)]
+    rows += [(100 + k, f"http://shop.example/docs/{['start', 'help'][k % 2]}/{k}/a/b", None) for k in range(60)]
+    rows += [(200, "http://shop.example", None)]
+    found = {r.page_id: r.template for r in urls.judge_urls(build(spark, rows)).collect()}
+    assert {found[k] for k in range(60)} == {"/users/*/profile"}
+    assert {found[100 + k] for k in range(60)} == {"/docs/start/*/**", "/docs/help/*/**"}
+    assert found[200] == "/"
