@@ -1,16 +1,15 @@
 """Main text of web pages, without the templates of their sites.
 
-A site repeats its menus, notices and footers on page after page. Each page is parsed into a
-tree, its container elements are hashed with everything below them, and Spark counts for each
-host in how many different pages a hash occurs. Containers that recur across many pages are
-template and are deleted. What is left is reduced to the article by the meaning of its tags
-and class names.
+A site repeats its menus, notices and footers on page after page. Each page is parsed once into
+a tree and reduced to its text by the meaning of tags and class names; its container elements
+are hashed with everything below them. Spark counts for each host around how many different
+texts a hash occurs. Containers that recur around many texts are template and are cut out.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -49,6 +48,11 @@ FURNITURE = frozenset(
     "subscription toolbar widget".split()
 )
 MAIN = frozenset({"article", "main"})
+#: Elements that are never deleted as template.
+LASTING = PROSE | INLINE | VOID | MAIN | {"#page", "html", "head", "body"}
+#: A line of this many words, or one that ends like a sentence, is running text; dates and bylines are not.
+LINE_WORDS = 8
+SENTENCE_END = re.compile(r"[.!?…。！？؟।][\"'”’»)]*$")
 #: Words in class names and ids of articles that are not the page's own.
 MINOR = frozenset("comment comments promo promoted related replies reply sponsored teaser".split())
 
@@ -124,20 +128,6 @@ class PageTree(HTMLParser):
         self.stack[-1].children.append(data)
 
 
-def elements(root: Element, skip=lambda element, inside: False) -> Iterator[tuple[Element | str | None, bool]]:
-    """Elements and texts in page order with whether they lie in an article; None after each
-    element that ends a block. Elements for which ``skip`` holds are left out whole."""
-    todo: list[tuple[Element | str | None, bool]] = [(root, False)]
-    while todo:
-        node, inside = todo.pop()
-        yield node, inside
-        if isinstance(node, Element):
-            within = inside or node.tag in MAIN
-            if node.tag not in INLINE and node.tag != "br":
-                todo.append((None, inside))
-            todo += [(c, within) for c in reversed(node.children) if isinstance(c, str) or not skip(c, within)]
-
-
 def furniture(element: Element, inside: bool) -> bool:
     """Whether an element is no part of an article by its tag, class, id or role."""
     if element.tag in NO_TEXT or element.hidden or (element.tag == "header" and not inside):
@@ -147,84 +137,162 @@ def furniture(element: Element, inside: bool) -> bool:
     return element.tag not in ("html", "body", "main") and bool(element.marks & FURNITURE)
 
 
-def block_text(root: Element, templates: frozenset[int] = frozenset()) -> str:
+@dataclass
+class Outline:
+    """Text of a page without its furniture, and where its parts lie.
+
+    A line break in ``text`` ends a block. ``tops`` holds (rank, start, stop) of articles and
+    main parts; the lowest rank is the page's article. ``containers`` holds (digest, around,
+    start, stop) of the elements that may be template.
+    """
+
+    text: str
+    tops: list[tuple[int, int, int]]
+    containers: list[tuple[int, int, int, int]]
+
+
+def outline(root: Element) -> Outline:
+    """Reduce a page to its text in one walk.
+
+    A container that holds most of the page's words outside links is the article itself and is
+    not listed. ``around`` identifies the running text outside a container, so pages that
+    differ only in scripts, dates, links or furniture look alike.
+    """
+    parts: list[str] = []
+    line: list[str] = []
+    tops, held = [], []
+    # Length of the text, words, and the summed hashes of running text and of every line so far.
+    size = n_words = running = every = 0
+    todo: list[tuple] = [(root, "", False, None)]
+    while todo:
+        node, within, linked, begun = todo.pop()
+        if isinstance(node, str):
+            parts.append(node.replace("\n", " "))
+            size += len(node)
+            if not linked:
+                line.append(node)
+            continue
+        if node.tag in INLINE or node.tag == "br":
+            if node.tag == "br":
+                parts.append(" ")
+                line.append(" ")
+                size += 1
+        else:
+            if line:
+                if found := "".join(line).split():
+                    plain = " ".join(found)
+                    hashed = xxhash.xxh64_intdigest(plain.encode("utf-8", "replace"))
+                    n_words += len(found)
+                    every += hashed
+                    running += hashed if len(found) >= LINE_WORDS or SENTENCE_END.search(plain) else 0
+                line = []
+            if begun is not None:
+                parts.append("\n")
+                size += 1
+                if node.tag in MAIN:
+                    if within != "article" and (node.tag == "article" or not within):
+                        tops.append((2 if node.tag == "main" else 1 if within else 0, begun[0], size))
+                elif node.tag not in LASTING and size - begun[0] > 1:
+                    held.append((node.digest, *begun, size, n_words, running, every))
+                continue
+            todo.append((node, within, linked, (size, n_words, running, every)))
+        inner = within if within == "article" or node.tag not in MAIN else node.tag
+        linked = linked or node.tag == "a"
+        todo += [(c, inner, linked, None) for c in reversed(node.children) if isinstance(c, str) or not furniture(c, bool(inner))]
+    containers = []
+    for digest, start, words_before, running_before, every_before, stop, words_after, running_after, every_after in held:
+        if 2 * (words_after - words_before) <= n_words:
+            around = running - running_after + running_before if running else every - every_after + every_before
+            containers.append((digest, (around & (1 << 64) - 1) - (1 << 63), start, stop))
+    return Outline("".join(parts), tops, containers)
+
+
+def article_text(page: Outline, templates: Collection[int] = ()) -> str:
     """Text of the article: one line per block, white space inside a block as one space.
 
     If the page marks an article (or else a main part), only that counts.
     """
+    cuts: list[tuple[int, int]] = []
+    for start, stop in sorted((a, b) for digest, _, a, b in page.containers if digest in templates):
+        if not cuts or start >= cuts[-1][1]:
+            cuts.append((start, stop))
+        elif stop > cuts[-1][1]:
+            cuts[-1] = cuts[-1][0], stop
+    tops = sorted(t for t in page.tops if not any(a <= t[1] and t[2] <= b for a, b in cuts))
+    lines: list[str] = []
+    for _, start, end in [t for t in tops if t[0] == tops[0][0]] or [(0, 0, len(page.text))]:
+        kept = []
+        for a, b in cuts:
+            if start <= a and b <= end:
+                kept.append(page.text[start:a])
+                start = b
+        kept.append(page.text[start:end])
+        lines += [" ".join(line.split()) for line in "".join(kept).split("\n")]
+    return "\n".join(filter(None, lines))
+
+
+def block_text(root: Element) -> str:
+    """Text of a single page's article, without knowing its site."""
+    return article_text(outline(root))
+
+
+TOPS = pa.list_(pa.struct([("rank", pa.int64()), ("start", pa.int64()), ("stop", pa.int64())]))
+CONTAINERS = pa.list_(pa.struct([(name, pa.int64()) for name in ("digest", "around", "start", "stop")]))
+OUTLINE = (
+    "text string, tops array<struct<rank:bigint,start:bigint,stop:bigint>>, "
+    "containers array<struct<digest:bigint,around:bigint,start:bigint,stop:bigint>>"
+)
 
-    def skip(element: Element, inside: bool) -> bool:
-        return element.digest in templates and element.tag not in PROSE | INLINE | MAIN or furniture(element, inside)
 
-    found = [node for node, inside in elements(root, skip) if isinstance(node, Element) and not inside]
-    tops = [e for e in found if e.tag == "article"] or [e for e in found if e.tag == "main"]
-    mains = [e for e in tops if e.tag == "main"]
-    inner = [n for m in mains for n, _ in elements(m, skip) if isinstance(n, Element) and n.tag == "article"]
-    lines: list[str] = []
-    for top in inner or tops or [root]:
-        block: list[str] = []
-        for node, _ in elements(top, skip):
-            if isinstance(node, str):
-                block.append(node)
-            elif node is not None and (node.tag in INLINE or node.tag == "br"):
-                block += [" "] if node.tag == "br" else []
-            elif line := " ".join("".join(block).split()):
-                lines.append(line)
-                block = []
-    return "\n".join(lines)
-
-
-def _parsed(html: bytes | None) -> Element:
-    return PageTree((html or b"").decode()).root
-
-
-def _containers(html: pa.Array) -> pa.Array:
-    """Hash of each page's article (or else of the page), and of its container elements."""
-    rows = []
-    for page in byte_values(html):
-        root = _parsed(page)
-        held = [n for n, _ in elements(root) if isinstance(n, Element)]
-        kept = {n.digest for n in held if n.tag not in PROSE | INLINE | VOID | MAIN | {"#page", "html", "head", "body"}}
-        main = next((n.digest for n in held if n.tag in MAIN), root.digest)
-        rows.append({"body": main, "containers": sorted(kept)})
-    return pa.array(rows, pa.struct([("body", pa.int64()), ("containers", pa.list_(pa.int64()))]))
-
-
-def _article(html: pa.Array, templates: pa.Array) -> pa.Array:
-    known: dict[tuple, frozenset[int]] = {}
+def _outlines(html: pa.Array) -> pa.Array:
+    found = [outline(PageTree((page or b"").decode()).root) for page in byte_values(html)]
+    columns = [
+        pa.array([o.text for o in found], pa.string()),
+        pa.array([o.tops for o in found], TOPS),
+        pa.array([o.containers for o in found], CONTAINERS),
+    ]
+    return pa.StructArray.from_arrays(columns, ["text", "tops", "containers"])
+
+
+def _articles(text: pa.Array, tops: pa.Array, containers: pa.Array, templates: pa.Array) -> pa.Array:
     texts = []
-    for page, hashes in zip(byte_values(html), templates, strict=True):
-        key = tuple(hashes.as_py() or ())
-        texts.append(block_text(_parsed(page), known.setdefault(key, frozenset(key))))
+    for page, marked, held, known in zip(text, tops, containers, templates, strict=True):
+        parts = [[tuple(x.values()) for x in part.as_py()] for part in (marked, held)]
+        texts.append(article_text(Outline(page.as_py(), *parts), frozenset(known.as_py() or ())))
     return pa.array(texts, pa.string())
 
 
-def site_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.01) -> DataFrame:
-    """``host`` and ``templates``: hashes of containers that recur on at least ``min_pages``
-    different pages of the host and on ``min_share`` of them.
+def page_outlines(pages: DataFrame) -> DataFrame:
+    """``page_id``, ``url``, ``host`` and the :class:`Outline` of every page, numbered by ``row``."""
+    found = F.arrow_udf(_outlines, OUTLINE)("html").alias("_outline")
+    rows = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), found)
+    rows = rows.select(F.monotonically_increasing_id().alias("row"), "page_id", "url", "host", "_outline.*")
+    return stored(rows, "page-outlines")
 
-    Pages with the same article count once, so copies of a page do not turn it into template.
-    The share bounds the list: a host has at most ``1 / min_share`` times as many templates as
-    a page has containers.
-    """
-    containers = F.arrow_udf(_containers, "struct<body:bigint,containers:array<bigint>>")
-    each = pages.select(url_host(F.col("url")).alias("host"), containers("html").alias("found"))
-    each = stored(each.select("host", "found.*"), "page-containers")
-    sizes = each.select("host", "body").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    spread = each.select("host", "body", F.explode("containers").alias("digest")).distinct()
-    counts = spread.groupBy("host", "digest").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-    wide = counts.join(sizes, "host").where(F.col("n") >= min_share * F.col("pages"))
-    return wide.groupBy("host").agg(F.sort_array(F.collect_list("digest")).alias("templates"))
 
+def site_templates(outlines: DataFrame, min_pages: int = 5, min_share: float = 0.01) -> DataFrame:
+    """``host`` and ``digest`` of containers that recur around at least ``min_pages`` different
+    texts of the host and on ``min_share`` of its different pages.
+
+    Copies of an article have the same text around each of their parts and count once.
+    """
+    each = outlines.select("host", F.explode("containers").alias("held")).select("host", "held.digest", "held.around")
+    counts = each.distinct().groupBy("host", "digest").agg(F.count("*").alias("n"))
+    sizes = outlines.select("host", F.xxhash64("text")).distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    wide = counts.where(F.col("n") >= min_pages).join(sizes, "host").where(F.col("n") >= min_share * F.col("pages"))
+    return wide.select("host", "digest")
 
 def main_text(pages: DataFrame, **options) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` (code points) of every page.
 
-    Null and empty pages have an empty text; pages without a host form a site of their own;
-    repeated rows each get their text.
+    Each page is joined with those of its own containers that are template. Null and empty
+    pages have an empty text; pages without a host form a site of their own; repeated rows
+    each get their text.
     """
-    templates = stored(site_templates(pages, **options), "site-templates")
-    rows = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
-    text = F.arrow_udf(_article, "string")("html", "templates").alias("text")
-    found = rows.join(templates, "host", "left").select("page_id", "url", text)
+    outlines = page_outlines(pages)
+    templates = stored(site_templates(outlines, **options), "site-templates")
+    held = outlines.select("row", "host", F.explode("containers.digest").alias("digest"))
+    own = held.join(templates, ["host", "digest"], "left_semi").groupBy("row").agg(F.collect_set("digest").alias("templates"))
+    text = F.arrow_udf(_articles, "string")("text", "tops", "containers", "templates").alias("text")
+    found = outlines.join(own, "row", "left").select("page_id", "url", text)
     return found.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -48,6 +48,26 @@ def test_recurring_containers_are_deleted_and_quotes_stay(spark):
     assert pages.main_text(df.limit(0)).count() == 0
 
 
+def test_copied_articles_stay_whole_in_other_surroundings(spark):
+    menu = "<div><a href='/'>Start</a> <span>All about stones</span></div>"
+    whole = f"<div><p>{prose(1, 40)}</p><p>{prose(2, 30)}</p></div>"
+    parts = "".join(f"<section><p>{prose(k, 30)}</p></section>" for k in (3, 4, 5))
+    rows = []
+    for k in range(8):
+        around = f"<script>var page = {k}</script><p>{k + 1} May 2020</p>", f"<div><a href='/{k}'>Related: {prose(k, 12)}</a></div>"
+        rows += [page(k, menu + around[0] + whole), page(10 + k, menu + around[0] + parts)]
+        rows += [page(20 + k, menu + whole + around[1]), page(30 + k, f"{menu}<p>{prose(50 + k, 30)}</p>")]
+        # Lists that show the whole article among others.
+        rows.append(page(40 + k, f"{menu}<div><p>{prose(60 + k, 90)}</p></div>{whole}"))
+    texts = {r.page_id: r.text for r in pages.main_text(build(spark, rows)).collect()}
+    for k in range(8):
+        date = f"{k + 1} May 2020\n"
+        assert texts[k] == f"{date}{prose(1, 40)}\n{prose(2, 30)}"
+        assert texts[10 + k] == date + "\n".join(prose(n, 30) for n in (3, 4, 5))
+        assert texts[20 + k].startswith(f"{prose(1, 40)}\n{prose(2, 30)}")
+        assert texts[30 + k] == prose(50 + k, 30)
+
+
 def test_hosts_paths_and_longest_rule(spark):
     cases = [
         ("HTTP://WWW.Example.COM/en/1?q#f", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
