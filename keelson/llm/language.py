@@ -29,16 +29,17 @@ def plain_letters(text: str) -> bytes:
 
 
 def sample_per_language(labelled: DataFrame, per_language: int) -> DataFrame:
-    """At most ``per_language`` texts of each language, chosen by a hash of the text.
+    """At most ``per_language`` different texts of each language, chosen by a hash of the text.
 
-    A first, hashed cut by each language's count leaves few rows for the exact ranking, so
-    one very common language does not meet in a task.
+    Copies count once everywhere. A first, hashed cut by each language's number of different
+    texts leaves few for the exact ranking, so one very common language does not meet in a task.
     """
-    rows = labelled.select(F.xxhash64("text").alias("order"), "lang", "text")
-    counts = stored(labelled.groupBy("lang").agg(F.count("*").alias("n")), "language-counts")
+    rows = labelled.select("lang", F.xxhash64("text").alias("order"), "text")
+    kinds = rows.select("lang", "order").distinct().groupBy("lang").agg(F.count("*").alias("n"))
     share = F.pmod(F.col("order"), F.lit(1 << 20)) / float(1 << 20)
-    near = rows.join(counts, "lang").where(share * F.col("n") <= 3.0 * per_language).drop("n")
-    ranked = near.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order", "text")))
+    near = rows.join(stored(kinds, "language-counts"), "lang").where(share * F.col("n") <= 3.0 * per_language)
+    near = near.groupBy("lang", "order").agg(F.min("text").alias("text"))
+    ranked = near.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order")))
     return ranked.where(F.col("rank") <= per_language).select("lang", "order", "text")
 
 

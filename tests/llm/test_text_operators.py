@@ -105,6 +105,14 @@ def test_language_of_held_out_documents(documents):
     assert {r.lang_pred for r in language.identify_languages(df.drop("lang").selectExpr("*", "string(null) lang")).collect()} == {"und"}
 
 
+def test_copies_do_not_fill_the_sample(documents):
+    rows = [(k, f"velta mukko {k % 20}", "aa") for k in range(10_000)] + [(k, "zorin", "bb") for k in range(500)]
+    rows += [(k, f"praden tirsk {k}", "bb") for k in range(150)]
+    found = language.sample_per_language(documents(rows).select("text", "lang"), 100).collect()
+    assert len({r.text for r in found}) == len(found)
+    assert [sum(r.lang == lang for r in found) for lang in ("aa", "bb")] == [20, 100]
+
+
 def brute_best(scores, gap_cost):
     return max((sum(scores[a:b]) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)), default=0)
 
