@@ -1,6 +1,6 @@
 """Main text of web pages, without the templates of their sites.
 
-A site repeats its menus, notices and footers on page after page. Each page is parsed once into
+A site repeats its menus, notices and footers on page after page. Each page is parsed into
 a tree and reduced to its text by the meaning of tags and class names; its container elements
 are hashed with everything below them. Spark counts for each host around how many different
 texts a hash occurs. Containers that recur around many texts are template and are cut out.
@@ -236,63 +236,52 @@ def block_text(root: Element) -> str:
     return article_text(outline(root))
 
 
-TOPS = pa.list_(pa.struct([("rank", pa.int64()), ("start", pa.int64()), ("stop", pa.int64())]))
-CONTAINERS = pa.list_(pa.struct([(name, pa.int64()) for name in ("digest", "around", "start", "stop")]))
-OUTLINE = (
-    "text string, tops array<struct<rank:bigint,start:bigint,stop:bigint>>, "
-    "containers array<struct<digest:bigint,around:bigint,start:bigint,stop:bigint>>"
-)
+CONTAINERS = pa.list_(pa.struct([("digest", pa.int64()), ("around", pa.int64())]))
 
 
-def _outlines(html: pa.Array) -> pa.Array:
-    found = [outline(PageTree((page or b"").decode()).root) for page in byte_values(html)]
-    columns = [
-        pa.array([o.text for o in found], pa.string()),
-        pa.array([o.tops for o in found], TOPS),
-        pa.array([o.containers for o in found], CONTAINERS),
-    ]
-    return pa.StructArray.from_arrays(columns, ["text", "tops", "containers"])
+def _outline(html: bytes | None) -> Outline:
+    return outline(PageTree((html or b"").decode()).root)
 
 
-def _articles(text: pa.Array, tops: pa.Array, containers: pa.Array, templates: pa.Array) -> pa.Array:
-    texts = []
-    for page, marked, held, known in zip(text, tops, containers, templates, strict=True):
-        parts = [[tuple(x.values()) for x in part.as_py()] for part in (marked, held)]
-        texts.append(article_text(Outline(page.as_py(), *parts), frozenset(known.as_py() or ())))
-    return pa.array(texts, pa.string())
+def _containers(html: pa.Array) -> pa.Array:
+    """Hash of each page's containers and of the running text around them."""
+    return pa.array([sorted({c[:2] for c in _outline(page).containers}) for page in byte_values(html)], CONTAINERS)
 
 
-def page_outlines(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url``, ``host`` and the :class:`Outline` of every page, numbered by ``row``."""
-    found = F.arrow_udf(_outlines, OUTLINE)("html").alias("_outline")
-    rows = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), found)
-    rows = rows.select(F.monotonically_increasing_id().alias("row"), "page_id", "url", "host", "_outline.*")
-    return stored(rows, "page-outlines")
+def _article(html: pa.Array, templates: pa.Array) -> pa.Array:
+    found = zip(byte_values(html), templates, strict=True)
+    return pa.array([article_text(_outline(page), frozenset(own.as_py() or ())) for page, own in found], pa.string())
 
 
-def site_templates(outlines: DataFrame, min_pages: int = 5, min_share: float = 0.01) -> DataFrame:
+def site_templates(containers: DataFrame, min_pages: int = 5) -> DataFrame:
     """``host`` and ``digest`` of containers that recur around at least ``min_pages`` different
-    texts of the host and on ``min_share`` of its different pages.
+    texts of the host, however large the host is.
 
     Copies of an article have the same text around each of their parts and count once.
     """
-    each = outlines.select("host", F.explode("containers").alias("held")).select("host", "held.digest", "held.around")
-    counts = each.distinct().groupBy("host", "digest").agg(F.count("*").alias("n"))
-    sizes = outlines.select("host", F.xxhash64("text")).distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    wide = counts.where(F.col("n") >= min_pages).join(sizes, "host").where(F.col("n") >= min_share * F.col("pages"))
-    return wide.select("host", "digest")
+    counts = containers.select("host", "digest", "around").distinct().groupBy("host", "digest").agg(F.count("*").alias("n"))
+    return counts.where(F.col("n") >= min_pages).select("host", "digest")
+
+
+def page_templates(pages: DataFrame, **options) -> DataFrame:
+    """``host``, ``page`` (hash of the content) and ``templates``: those of a page's own
+    containers that are template. Pages without any are left out."""
+    found = F.arrow_udf(_containers, "array<struct<digest:bigint,around:bigint>>")("html").alias("held")
+    each = stored(pages.select("host", "page", found), "page-containers")
+    each = each.select("host", "page", F.explode("held").alias("held")).select("host", "page", "held.*")
+    templates = stored(site_templates(each, **options), "site-templates")
+    own = each.join(templates, ["host", "digest"], "left_semi")
+    return own.groupBy("host", "page").agg(F.collect_set("digest").alias("templates"))
+
 
 def main_text(pages: DataFrame, **options) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` (code points) of every page.
 
-    Each page is joined with those of its own containers that are template. Null and empty
-    pages have an empty text; pages without a host form a site of their own; repeated rows
-    each get their text.
+    Null and empty pages have an empty text; pages without a host form a site of their own;
+    repeated rows each get their text.
     """
-    outlines = page_outlines(pages)
-    templates = stored(site_templates(outlines, **options), "site-templates")
-    held = outlines.select("row", "host", F.explode("containers.digest").alias("digest"))
-    own = held.join(templates, ["host", "digest"], "left_semi").groupBy("row").agg(F.collect_set("digest").alias("templates"))
-    text = F.arrow_udf(_articles, "string")("text", "tops", "containers", "templates").alias("text")
-    found = outlines.join(own, "row", "left").select("page_id", "url", text)
+    rows = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"), F.xxhash64("html").alias("page"))
+    templates = stored(page_templates(rows, **options), "page-templates")
+    text = F.arrow_udf(_article, "string")("html", "templates").alias("text")
+    found = rows.join(templates, ["host", "page"], "left").select("page_id", "url", text)
     return found.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -68,6 +68,13 @@ def test_copied_articles_stay_whole_in_other_surroundings(spark):
         assert texts[30 + k] == prose(50 + k, 30)
 
 
+def test_templates_of_few_pages_on_a_large_host(spark):
+    notice = "<div><p>This part of the site is closed in winter.</p></div>"
+    rows = [page(k, f"{notice if k < 6 else ''}<p>{prose(k, 30)}</p>") for k in range(900)]
+    texts = {r.page_id: r.text for r in pages.main_text(build(spark, rows)).collect()}
+    assert all(texts[k] == prose(k, 30) for k in range(900))
+
+
 def test_hosts_paths_and_longest_rule(spark):
     cases = [
         ("HTTP://WWW.Example.COM/en/1?q#f", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
