@@ -28,16 +28,33 @@ def plain_letters(text: str) -> bytes:
     return " ".join(LETTERS.findall(text.lower())).encode()
 
 
-def sample_per_language(labelled: DataFrame, per_language: int) -> DataFrame:
+def pieces(text: Column, order: Column, max_bytes: Column, parts: int = 8) -> Column:
+    """The whole text, or about ``max_bytes`` bytes of a longer one: a piece of each of its
+    ``parts`` equal parts, from a place given by ``order``."""
+    length, size = F.length(text), F.octet_length(text)
+    part = F.floor(length / parts)
+    width = F.floor(length * (max_bytes / size) / parts)
+    starts = [1 + k * part + F.pmod(order, part - width + 1) for k in range(parts)]
+    cut = F.concat_ws(" ", *(F.substring(text, start.cast("int"), width.cast("int")) for start in starts))
+    return F.when(size <= max_bytes, text).otherwise(cut)
+
+
+def sample_per_language(
+    labelled: DataFrame, per_language: int, text_bytes: int = 1 << 13, language_bytes: int = 1 << 17
+) -> DataFrame:
     """At most ``per_language`` different texts of each language, chosen by a hash of the text.
 
     Copies count once everywhere. A first, hashed cut by each language's number of different
     texts leaves few for the exact ranking, so one very common language does not meet in a task.
+    Texts of more than ``text_bytes`` bytes give pieces of that size, or larger ones if the
+    language has too few texts to reach ``language_bytes``.
     """
     rows = labelled.select("lang", F.xxhash64("text").alias("order"), "text")
     kinds = rows.select("lang", "order").distinct().groupBy("lang").agg(F.count("*").alias("n"))
     share = F.pmod(F.col("order"), F.lit(1 << 20)) / float(1 << 20)
     near = rows.join(stored(kinds, "language-counts"), "lang").where(share * F.col("n") <= 3.0 * per_language)
+    max_bytes = F.greatest(F.lit(float(text_bytes)), language_bytes / F.col("n"))
+    near = near.select("lang", "order", pieces(F.col("text"), F.col("order"), max_bytes).alias("text"))
     near = near.groupBy("lang", "order").agg(F.min("text").alias("text"))
     ranked = near.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order")))
     return ranked.where(F.col("rank") <= per_language).select("lang", "order", "text")
@@ -48,12 +65,13 @@ def language_dictionaries(
 ) -> dict[str, bytes]:
     """Raw dictionary content per language from rows with ``text`` and ``lang``.
 
-    The model is fitted on a bounded sample: up to ``per_language`` whole texts of at most
-    ``text_bytes`` bytes per language, of which the first ``dictionary_bytes`` bytes are kept.
+    The model is fitted on a bounded sample: up to ``per_language`` texts per language, long
+    ones in pieces of ``text_bytes`` bytes, of which the first ``dictionary_bytes`` bytes are kept.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.octet_length("text").between(1, text_bytes))
+    usable = labelled.where(F.col("lang").isNotNull() & (F.octet_length("text") > 0))
     content: dict[str, bytes] = {}
-    for row in sorted(sample_per_language(usable, per_language).collect(), key=lambda r: (r.lang, r.order, r.text)):
+    sample = sample_per_language(usable, per_language, text_bytes, dictionary_bytes)
+    for row in sorted(sample.collect(), key=lambda r: (r.lang, r.order, r.text)):
         if len(content.get(row.lang, b"")) < dictionary_bytes:
             content[row.lang] = content.get(row.lang, b"") + plain_letters(row.text) + b"\n"
     return {lang: text[:dictionary_bytes] for lang, text in content.items()}

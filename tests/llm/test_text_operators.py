@@ -113,6 +113,19 @@ def test_copies_do_not_fill_the_sample(documents):
     assert [sum(r.lang == lang for r in found) for lang in ("aa", "bb")] == [20, 100]
 
 
+def test_languages_of_long_texts_only(documents):
+    vocabularies = {"aa": ["zorin", "velta", "mukko", "praden"], "bb": ["ouilla", "chéteau", "lègume", "naître"]}
+    rows = [(k, prose(k, [40, 4000][k % 2], vocabularies[lang]), lang) for k in range(40) for lang in [["aa", "bb"][k % 2]]]
+    # The language of a long text need not show at its start.
+    rows += [(100 + k, "12 34 " * 3000 + prose(k, 9000, ["тихий", "камень", "река"]), "cc") for k in range(9)]
+    df = documents(rows)
+    content = language.language_dictionaries(df.select("text", "lang"))
+    assert sorted(content) == ["aa", "bb", "cc"] and "камень".encode() in content["cc"]
+    assert max(map(len, content.values())) <= 1 << 17
+    wanted = {k: lang for k, _, lang in rows}
+    assert all(r.lang_pred == wanted[r.doc_id] for r in language.identify_languages(df).collect())
+
+
 def brute_best(scores, gap_cost):
     return max((sum(scores[a:b]) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)), default=0)
 
