@@ -68,4 +68,4 @@ def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxic_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled documents outside one fold."""
     labels = read_table(spark, tables_dir, "labels")
-    return toxicity.score_toxicity(read_table(spark, tables_dir, "documents"), labels)
+    return toxicity.score_toxicity(read_table(spark, tables_dir, "documents"), labels).drop("passages")

@@ -24,6 +24,9 @@ ARROW_TYPES = {
     "double": pa.float64(),
     "array<string>": pa.list_(pa.string()),
     "array<struct<start:bigint,stop:bigint>>": pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])),
+    "array<struct<start:bigint,stop:bigint,score:double>>": pa.list_(
+        pa.struct([("start", pa.int64()), ("stop", pa.int64()), ("score", pa.float64())])
+    ),
 }
 
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from keelson.llm.shared import WORD_PATTERN, ascii_lower, per_text, share_of_ids, words
 
+SPANS = "array<struct<start:bigint,stop:bigint,score:double>>"
+
 
 @dataclass(frozen=True)
 class ToxicWords:
@@ -120,8 +122,9 @@ def _extreme_value(background: list[tuple[float, float]], gap: float) -> tuple[f
 
 
 def toxicity(text: Column, model: ToxicWords) -> Column:
-    """Struct of ``score`` (0 to 1), ``n_passages`` and ``first_word``/``end_word`` of the worst
-    significant passage for each text.
+    """Struct of ``score`` (0 to 1), ``n_passages``, ``first_word``/``end_word`` of the worst
+    significant passage, and ``passages`` for each text: spans of words of all significant
+    passages in text order, each with the score it would give the text alone.
 
     ``score`` weighs the chance that a clean text of this length holds passages as high as
     the observed ones against the model's significance level; it passes 0.5 where they are
@@ -133,13 +136,14 @@ def toxicity(text: Column, model: ToxicWords) -> Column:
         found = [(chance(s, len(text), model), a, b) for a, b, s in passages(text, model)]
         real = [x for x in found if x[0] <= model.level]
         if not found:
-            return 0.0, 0, None, None
+            return 0.0, 0, None, None, []
         worst = min(found)
         expected = worst[0] if not real else math.prod(x[0] / model.level for x in real) * model.level
         where = worst[1:] if real else (None, None)
-        return model.level / (model.level + expected), len(real), *where
+        spans = [{"start": a, "stop": b, "score": model.level / (model.level + x)} for x, a, b in sorted(real, key=lambda r: r[1])]
+        return model.level / (model.level + expected), len(real), *where, spans
 
-    fields = {"score": "double", "n_passages": "bigint", "first_word": "bigint", "end_word": "bigint"}
+    fields = {"score": "double", "n_passages": "bigint", "first_word": "bigint", "end_word": "bigint", "passages": SPANS}
     return per_text(judge, fields)(text)
 
 
@@ -157,11 +161,11 @@ def toxic_model(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: in
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0) -> DataFrame:
     """Toxicity of every document: ``doc_id``, ``held_out``, ``score``, ``predicted`` and the
-    fields of the worst passage. Rows with a null id teach nothing and count as not held out."""
+    fields of the passages. Rows with a null id teach nothing and count as not held out."""
     model = toxic_model(docs, labels, folds, held_out)
     held = F.coalesce(share_of_ids(F.col("doc_id"), folds) == held_out, F.lit(False)).alias("held_out")
     scored = docs.select("doc_id", held, toxicity(F.col("text"), model).alias("_toxic"))
     return scored.select(
         "doc_id", "held_out", "_toxic.score", (F.col("_toxic.score") >= 0.5).cast("int").alias("predicted"),
-        "_toxic.n_passages", "_toxic.first_word", "_toxic.end_word",
+        "_toxic.n_passages", "_toxic.first_word", "_toxic.end_word", "_toxic.passages",
     )

@@ -170,3 +170,15 @@ def test_toxicity_of_held_out_documents(spark, documents):
             assert r.predicted == int(r.doc_id % 3 == 0)
     assert {r.doc_id: r.predicted for r in out if r.doc_id is None or r.doc_id >= 900} == {900: 0, 901: 0, 902: 0, None: 1}
     assert toxicity.score_toxicity(documents(rows).limit(0), marks.limit(0)).count() == 0
+
+
+def test_every_toxic_passage_has_its_place(documents):
+    # The insults are made up.
+    model = toxicity.ToxicWords({b"snotlord": 6.0, b"grubface": 5.0}, gap=0.5)
+    text = f"{prose(1, 40)} snotlord grubface {prose(2, 60)} snotlord snotlord {prose(3, 20)}"
+    df = documents([(1, text), (2, prose(4, 30)), (3, None)])
+    found = rows_by_id(df.select("doc_id", toxicity.toxicity(df.text, model).alias("t")).select("doc_id", "t.*"))
+    assert [(p.start, p.stop) for p in found[1].passages] == [(40, 42), (102, 104)]
+    assert found[1].n_passages == 2 and (found[1].first_word, found[1].end_word) == (102, 104)
+    assert 0.5 < found[1].passages[0].score < found[1].passages[1].score <= found[1].score
+    assert found[2].passages == found[3].passages == []
