@@ -28,8 +28,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove documents that share a passage with a benchmark item."""
-    for search in decontamination.item_blocks(read_table(spark, tables_dir, "benchmark")):
+    """Remove documents that share a passage of ten or more words with a benchmark item.
+
+    Shorter items, such as a one-word answer, also stand in clean documents.
+    """
+    for search in decontamination.item_blocks(read_table(spark, tables_dir, "benchmark"), min_item_words=10):
         docs = docs.where(F.size(search(F.col("text"))["hits"]) == 0)
     return docs
 

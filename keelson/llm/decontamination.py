@@ -122,16 +122,21 @@ def _extended(text: np.ndarray, item: np.ndarray, at: int, place: int) -> tuple[
     return at - left, at + right
 
 
-def item_blocks(benchmark: DataFrame, max_words: int = 5_000_000, **options) -> list[Callable[[Column], Column]]:
+def item_blocks(
+    benchmark: DataFrame, max_words: int = 5_000_000, min_item_words: int = 1, **options
+) -> list[Callable[[Column], Column]]:
     """One column function per block of benchmark items.
 
     The items are the queries of this search: they are read in blocks of about ``max_words``
-    words, and each block's index is broadcast. A usual benchmark fits one block. Each
-    function gives a struct of ``n_words``, ``hits`` (spans of hit words) and ``items``.
+    words, and each block's index is broadcast. A usual benchmark fits one block. Items of
+    fewer than ``min_item_words`` words are not searched for. Each function gives a struct of
+    ``n_words``, ``hits`` (spans of hit words) and ``items``.
     """
     spark = benchmark.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("name"), "text")
-    total = items.agg(F.sum(F.regexp_count(ascii_lower("text"), F.lit(WORD_PATTERN)))).first()[0] or 0
+    n_words = F.regexp_count(ascii_lower(F.col("text")), F.lit(WORD_PATTERN))
+    items = items.where(n_words >= min_item_words)
+    total = items.agg(F.sum(n_words)).first()[0] or 0
     blocks = -(-total // max_words) or 1
     made = []
     for block in range(blocks):

@@ -15,7 +15,8 @@ def test_stages_keep_clean_documents(spark, documents, tmp_path):
     df.write.parquet(f"{tmp_path}/documents.parquet")
     labels = [(k, 1, int(k >= 300)) for k, *_ in rows if k < 400]
     spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
-    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    # The short item stands in many clean documents.
+    spark.createDataFrame([(1, item), (2, "River")], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs, kept = df, {}
     for name, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, str(tmp_path)).cache()
