@@ -54,7 +54,8 @@ def line_quality(text: Column, min_words: int = 50, max_repeated: float = 0.5, m
     equal to an earlier one) and ``n_repeat_words`` describe the whole text. ``base_failed``
     marks texts of fewer than ``min_words`` words or with more than ``max_repeated`` of them
     in repeated windows. ``kept`` is false for those and for texts of which failing lines and
-    repeated lines hold more than ``max_lost`` of the words. A null text counts as empty.
+    repeated lines hold more than ``max_lost`` of the words. ``clean_text`` is the text without
+    failing and repeated lines. A null text counts as empty.
     """
 
     def judge(raw: bytes | None) -> tuple:
@@ -67,7 +68,9 @@ def line_quality(text: Column, min_words: int = 50, max_repeated: float = 0.5, m
         symbols = len(raw) - len(raw.translate(None, SYMBOLS))
         seen: set[bytes] = set()
         copies = lost = 0
+        left = []
         for line in raw.split(b"\n"):
+            before = lost
             if tokens := line.split():
                 if line in seen:
                     copies += 1
@@ -75,13 +78,16 @@ def line_quality(text: Column, min_words: int = 50, max_repeated: float = 0.5, m
                 elif line_fails(tokens):
                     lost += len(tokens)
                 seen.add(line)
+            if lost == before:
+                left.append(line)
         repeated = repeated_words(words)
         failed = n < min_words or repeated > max_repeated * n
-        return n, chars, symbols, copies, repeated, failed, not failed and lost <= max_lost * n
+        kept = not failed and lost <= max_lost * n
+        return n, chars, symbols, copies, repeated, failed, kept, b"\n".join(left).decode()
 
     fields = {
         "n_words": "bigint", "word_chars": "bigint", "n_symbols": "bigint", "n_dup_lines": "bigint",
-        "n_repeat_words": "bigint", "base_failed": "boolean", "kept": "boolean",
+        "n_repeat_words": "bigint", "base_failed": "boolean", "kept": "boolean", "clean_text": "string",
     }
     return per_text(judge, fields)(text)
 

@@ -62,7 +62,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line-by-line quality counts and verdict of every document."""
-    return quality.judge_lines(read_table(spark, tables_dir, "documents"))
+    return quality.judge_lines(read_table(spark, tables_dir, "documents")).drop("clean_text")
 
 
 def toxic_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -182,3 +182,11 @@ def test_every_toxic_passage_has_its_place(documents):
     assert found[1].n_passages == 2 and (found[1].first_word, found[1].end_word) == (102, 104)
     assert 0.5 < found[1].passages[0].score < found[1].passages[1].score <= found[1].score
     assert found[2].passages == found[3].passages == []
+
+
+def test_clean_text_has_no_failing_or_repeated_lines(documents):
+    line, other = f"{prose(1, 30)}.", f"{prose(2, 90)}é."
+    rows = [(1, f"Home | News | About\n{line}\n\n{other}\n{line}\nRead more"), (2, None), (3, "Menu")]
+    found = rows_by_id(quality.judge_lines(documents(rows)))
+    assert found[1].kept and not found[3].kept
+    assert [found[k].clean_text for k in (1, 2, 3)] == [f"{line}\n\n{other}", "", ""]
