@@ -5,8 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import decontamination, language, licenses, mixing, pages, quality, secrets, simhash, toxicity, urls
-from keelson.runtime import read_table
+from keelson.llm import (
+    alignment,
+    archives,
+    decontamination,
+    infilling,
+    language,
+    licenses,
+    mixing,
+    pages,
+    quality,
+    secrets,
+    simhash,
+    toxicity,
+    urls,
+)
+from keelson.runtime import read_table, scratch_path
 
 
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,3 +83,27 @@ def toxic_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled documents outside one fold."""
     labels = read_table(spark, tables_dir, "labels")
     return toxicity.score_toxicity(read_table(spark, tables_dir, "documents"), labels).drop("passages")
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    aligned = alignment.align_corpus(
+        read_table(spark, tables_dir, "documents"), keep=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    )
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, with digests of that text and of the one restored from it."""
+    rows = infilling.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    return rows.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of all web pages, read back from the archives written for them."""
+    folder = scratch_path(spark, "page-archives")
+    archives.write_archives(read_table(spark, tables_dir, "pages"), folder)
+    return archives.read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
