@@ -10,6 +10,7 @@ from keelson.operators import invoices as inv
 from keelson.runtime import scratch_path
 from keelson.schemas import POS_INVOICES
 from keelson.streaming import runner
+from keelson.streaming.offsets import NewRecordsSink
 
 FANOUT_OUTPUTS = ("shipments", "loyalty", "analytics")
 
@@ -22,9 +23,8 @@ def invoice_stream(spark: SparkSession, path: str, files_per_trigger=None) -> Da
 
 def fanout_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
     """One micro-batch (already one row per record) fanned out to three outputs. The batch
-    is persisted once and every
-    output is written to its own batch folder, so a replayed batch overwrites rather than
-    duplicates. Card, address line and contact are masked before the analytics write."""
+    is persisted once and every output is written to its own batch folder, so a replayed
+    batch overwrites rather than duplicates. Card, address line and contact are masked before the analytics write."""
     batch.persist()
     try:
         runner.write_batch(inv.shipments(batch, dedupe=False), f"{out_root}/shipments", batch_id)
@@ -39,8 +39,9 @@ def invoice_fanout(spark: SparkSession, invoices_path: str, work_dir: str | None
     """Run the fan-out over all available invoices; returns the masked analytics rows.
     The shipments and loyalty outputs lie beside it under the same work folder."""
     work = work_dir or scratch_path(spark, "invoice-fanout")
-    stream = invoice_stream(spark, invoices_path, files_per_trigger=files_per_trigger)
-    runner.run(stream, lambda b, i: fanout_batch(b, i, f"{work}/out"), f"{work}/checkpoint")
+    stream = runner.file_stream(spark, invoices_path, POS_INVOICES, files_per_trigger=files_per_trigger)
+    sink = NewRecordsSink(lambda b, i: fanout_batch(b, i, f"{work}/out"), f"{work}/seen")
+    runner.run(stream, sink, f"{work}/checkpoint")
     return runner.read_appended(spark, f"{work}/out/analytics")
 
 

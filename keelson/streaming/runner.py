@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 BATCH_COL = "batch_id"
@@ -74,12 +74,13 @@ def folder_sink(root: str, partition_by=None) -> FolderSink:
     return FolderSink(root, partition_by)
 
 
-def _exists(spark: SparkSession, root: str) -> bool:
+def has_rows(spark: SparkSession, root: str) -> bool:
+    """Whether any Parquet file lies under ``root``."""
     try:
         spark.read.parquet(root).schema
         return True
     except AnalysisException as e:
-        if e.getCondition() == "PATH_NOT_FOUND":
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return False
         raise
 
@@ -108,7 +109,7 @@ def run(
     if until_done:
         q.awaitTermination()
         spark = stream.sparkSession
-        if isinstance(on_batch, FolderSink) and not _exists(spark, on_batch.root):
+        if isinstance(on_batch, FolderSink) and not has_rows(spark, on_batch.root):
             on_batch(spark.createDataFrame([], stream.schema), -1)
     return q
 
@@ -122,6 +123,27 @@ def read_changelog_state(spark: SparkSession, root: str, key, schema: StructType
     return latest.select("_s.*")
 
 
+class CommittedSink:
+    """``foreachBatch`` sink whose batches appear to readers whole or not at all, however many
+    folders they fill: the batch's number is committed after all its rows are written."""
+
+    def __init__(self, root: str, partition_by=None):
+        self.root, self.partition_by = root, partition_by
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{self.root}/data", batch_id, self.partition_by)
+        write_batch(batch.sparkSession.range(1), f"{self.root}/commits", batch_id)
+
+
+def read_committed(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The committed rows of a :class:`CommittedSink` with the given columns; none before its first batch."""
+    if not has_rows(spark, f"{root}/commits"):
+        return spark.createDataFrame([], schema)
+    commits = spark.read.parquet(f"{root}/commits").select(BATCH_COL)
+    rows = spark.read.schema(StructType([*schema.fields, StructField(BATCH_COL, IntegerType())])).parquet(f"{root}/data")
+    return rows.join(commits, BATCH_COL, "left_semi").select(*schema.names)
+
+
 def read_appended(spark: SparkSession, root: str) -> DataFrame:
     """All rows of a per-batch folder sink, without the batch column."""
     df = spark.read.parquet(root)

@@ -10,6 +10,7 @@ from keelson.operators import topics as tp
 from keelson.runtime import scratch_path
 from keelson.schemas import TOPIC_RECORDS
 from keelson.streaming import runner
+from keelson.streaming.offsets import NewRecordsSink
 
 LANDED_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
@@ -18,78 +19,109 @@ def record_stream(spark: SparkSession, path: str, files_per_trigger=None) -> Dat
     return runner.file_stream(spark, path, TOPIC_RECORDS, files_per_trigger=files_per_trigger)
 
 
+def _published(stream: DataFrame, work: str, columns: list[str]) -> DataFrame:
+    """Publish each record of a topic stream once, all topics of a batch together, and read it back."""
+    rows = stream.select(*columns)
+    sink = NewRecordsSink(runner.CommittedSink(f"{work}/published", ["topic"]), f"{work}/seen", ["topic", "partition"])
+    runner.run(rows, sink, f"{work}/checkpoint")
+    return runner.read_committed(stream.sparkSession, f"{work}/published", rows.schema)
+
+
 def land_topic_records(
     spark: SparkSession, path: str, pattern: str = "payment_.*", out_dir: str | None = None, files_per_trigger=None
 ) -> DataFrame:
-    """Subscribe by topic pattern and land raw records in a folder sink partitioned by
-    topic. The file sink commits each batch in its log, so a restart neither loses nor
-    repeats records; readers read the sink root, which honours that log."""
-    out = out_dir or scratch_path(spark, "landed-topics")
+    """Subscribe by topic pattern and land raw records in folders by topic. A restart neither
+    loses nor repeats records, and readers see committed batches only."""
     s = tp.matching_topics(record_stream(spark, path, files_per_trigger=files_per_trigger), pattern)
-    s = s.dropDuplicates(list(tp.TOPIC_IDENTITY))
-    q = (
-        s.writeStream.format("parquet")
-        .partitionBy("topic")
-        .option("path", f"{out}/data")
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return spark.read.parquet(f"{out}/data").select(*LANDED_COLUMNS)
+    return _published(s, out_dir or scratch_path(spark, "landed-topics"), LANDED_COLUMNS)
+
+
+PAIR = ["request_partition", "request_offset", "confirmation_partition", "confirmation_offset"]
+PAYMENT_SIDE = "topic string, partition int, offset bigint, key string, created_time bigint, otp bigint, event_time timestamp, day date"
+
+
+class PaymentArchive(runner.FolderSink):
+    """Keeps payment records by day of their event time, for partners that come after the join
+    has forgotten them.
+
+    A record is late once its event time lies behind the newest of all earlier batches by more
+    than the join waits. The archive pairs late records itself, reading only the days around them.
+    """
+
+    def __init__(self, work: str, wait_minutes: int, within_minutes: int):
+        super().__init__(f"{work}/archive", ["day"])
+        self.work, self.wait, self.within = work, wait_minutes, within_minutes
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        super().__call__(batch.withColumn("day", F.to_date("event_time")), batch_id)
+        archive = spark.read.schema(f"{PAYMENT_SIDE}, {runner.BATCH_COL} int").parquet(self.root).where(F.col(runner.BATCH_COL) <= batch_id)
+        own = archive.where(F.col(runner.BATCH_COL) == batch_id)
+        before = None
+        if batch_id > 0:
+            before = spark.read.parquet(runner.batch_folder(f"{self.work}/newest", batch_id - 1)).first()["newest"]
+        newest = own.agg(F.greatest(F.max("event_time"), F.lit(before).cast("timestamp")).alias("newest"))
+        runner.write_batch(newest, f"{self.work}/newest", batch_id)
+        if before is None:
+            return
+        late = own.where(F.col("event_time") < F.lit(before) - F.expr(f"INTERVAL {self.wait} MINUTES"))
+        days = [F.to_date(F.col("event_time") + F.expr(f"INTERVAL {k * self.within} MINUTES")) for k in (-1, 0, 1)]
+        near = [row[0] for row in late.select(F.explode(F.array(*days))).distinct().collect()]
+        if near:
+            around = archive.where(F.col("day").isin(near)).join(late.select("key").distinct(), "key", "left_semi")
+            runner.write_batch(tp.payment_pairs(around, self.within * 60_000), f"{self.work}/pairs/found=late", batch_id)
 
 
 def payment_status_stream(
-    spark: SparkSession, path: str, within_minutes: int = 5, work_dir: str | None = None
+    spark: SparkSession, path: str, within_minutes: int = 5, work_dir: str | None = None, wait_minutes: int = 60
 ) -> DataFrame:
-    """Stream-stream join of requests and confirmations on the record key within +-5
-    minutes of event time. Both sides stay in the join state, so a partner counts however
-    late it arrives and whatever restarts lie between."""
+    """Requests joined with confirmations of the same key within +-5 minutes of event time.
+
+    Both sides of the join carry a watermark that trails the newest record by ``wait_minutes``,
+    so its state only holds recent records. Older partners are found in an archive on disk,
+    and a pair counts however late either record comes and whatever restarts lie between."""
     work = work_dir or scratch_path(spark, "payment-status")
-    s = runner.file_stream(spark, path, TOPIC_RECORDS)
-    decoded = tp.payment_event_time(tp.decode_payments(s, dedupe=False))
-    decoded = decoded.where(F.col("key").isNotNull() & F.col("created_time").isNotNull())
-    req = decoded.where(F.col("topic") == "payment_requests").select(
-        F.col("key").alias("req_key"),
-        F.col("event_time").alias("req_time"),
-        F.col("otp").alias("req_otp"),
-        F.col("partition").alias("request_partition"),
-        F.col("offset").alias("request_offset"),
-    )
-    conf = decoded.where(F.col("topic") == "payment_confirmations").select(
-        F.col("key").alias("conf_key"),
-        F.col("event_time").alias("conf_time"),
-        F.col("otp").alias("conf_otp"),
-        F.col("partition").alias("confirmation_partition"),
-        F.col("offset").alias("confirmation_offset"),
-    )
-    cond = (
-        (F.col("req_key") == F.col("conf_key"))
-        & (F.col("conf_time") >= F.col("req_time") - F.expr(f"INTERVAL {within_minutes} MINUTES"))
-        & (F.col("conf_time") <= F.col("req_time") + F.expr(f"INTERVAL {within_minutes} MINUTES"))
-    )
-    joined = req.join(conf, cond, "inner").select(
-        F.col("req_key").alias("transaction_id"),
-        tp.status_of("req_otp", "conf_otp"),
-        "request_partition",
-        "request_offset",
-        "confirmation_partition",
-        "confirmation_offset",
-    )
-    runner.run(joined, runner.folder_sink(f"{work}/pairs"), f"{work}/checkpoint", "append")
-    # Copies of a record pair up identically; a pair is identified by its two records.
-    ids = ["request_partition", "request_offset", "confirmation_partition", "confirmation_offset"]
-    return runner.read_appended(spark, f"{work}/pairs").dropDuplicates(ids)
+    decoded = tp.payment_event_time(tp.decode_payments(runner.file_stream(spark, path, TOPIC_RECORDS), dedupe=False))
+    usable = decoded.where(F.col("key").isNotNull() & F.col("event_time").isNotNull())
+    usable = usable.select("topic", "partition", "offset", "key", "created_time", "otp", "event_time")
+    runner.run(usable, PaymentArchive(work, wait_minutes, within_minutes), f"{work}/archive-checkpoint")
+    # The join reads whole archived batches, so it forgets nothing that the archive takes to be in time.
+    archived = runner.file_stream(spark, f"{work}/archive", PAYMENT_SIDE)
+
+    def side(topic: str, name: str) -> DataFrame:
+        rows = archived.where(F.col("topic") == topic).withWatermark("event_time", f"{wait_minutes} minutes")
+        return rows.select(
+            F.col("key").alias(f"{name}_key"), F.col("event_time").alias(f"{name}_time"), F.col("otp").alias(f"{name}_otp"),
+            F.col("partition").alias(f"{name}_partition"), F.col("offset").alias(f"{name}_offset"),
+        )
+
+    within = F.expr(f"INTERVAL {within_minutes} MINUTES")
+    near = F.col("confirmation_time").between(F.col("request_time") - within, F.col("request_time") + within)
+    same = F.col("request_key") == F.col("confirmation_key")
+    joined = side("payment_requests", "request").join(side("payment_confirmations", "confirmation"), same & near)
+    joined = joined.select(F.col("request_key").alias("transaction_id"), tp.status_of("request_otp", "confirmation_otp"), *PAIR)
+    runner.run(joined, runner.folder_sink(f"{work}/pairs/found=joined"), f"{work}/checkpoint", "append")
+    # Copies of a record pair up identically, and a late pair may have been found before.
+    return runner.read_appended(spark, f"{work}/pairs").drop("found").dropDuplicates(PAIR)
+
+
+ROUTED = "topic string, partition int, offset bigint, row_id string, column string, value string, target_table string"
 
 
 def route_to_tables(spark: SparkSession, path: str, routes: dict = tp.DEFAULT_ROUTES, work_dir: str | None = None) -> DataFrame:
-    """Route open-record cells to one output folder per target table; each batch rewrites
-    only its own folder, so a restart leaves no duplicates."""
+    """Route open-record cells to one folder per target table, ``tables/target_table=<name>``.
+    Inside it each batch has its own folder, which a repeated batch replaces."""
     work = work_dir or scratch_path(spark, "routed-cells")
-    s = record_stream(spark, path)
-    cells = tp.route_cells(tp.open_record_cells(s, tuple(routes)), routes)
-    runner.run(cells, runner.folder_sink(f"{work}/tables", ["target_table"]), f"{work}/checkpoint", "append")
-    out = runner.read_appended(spark, f"{work}/tables")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        cells = tp.route_cells(tp.open_record_cells(batch, tuple(routes)), routes).withColumn(runner.BATCH_COL, F.lit(batch_id))
+        writer = cells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("target_table", runner.BATCH_COL).parquet(f"{work}/tables")
+
+    s = record_stream(spark, path).where(F.col("topic").isin(*routes))
+    runner.run(s, NewRecordsSink(write, f"{work}/seen", ["topic", "partition"]), f"{work}/checkpoint")
+    tables = f"{work}/tables"
+    out = spark.read.schema(ROUTED).parquet(tables) if runner.has_rows(spark, tables) else spark.createDataFrame([], ROUTED)
     return out.select("target_table", "topic", "partition", "offset", "row_id", "column", "value")
 
 
@@ -97,19 +129,7 @@ PUBLISHED_COLUMNS = ["topic", "partition", "offset", "key", "transaction_id", "c
 
 
 def publish_payments_together(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
-    """Both decoded payment feeds go through one streaming file sink partitioned by topic:
-    each batch's rows of both feeds are committed by a single log entry, so a reader of
-    the sink root sees both feeds of a batch or neither."""
-    out = out_dir or scratch_path(spark, "published-payments")
-    s = record_stream(spark, path)
-    decoded = tp.decode_payments(s).select(*PUBLISHED_COLUMNS)
-    q = (
-        decoded.writeStream.format("parquet")
-        .partitionBy("topic")
-        .option("path", f"{out}/data")
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return spark.read.parquet(f"{out}/data").select(*PUBLISHED_COLUMNS)
+    """Publish both decoded payment feeds. One commit covers all rows of a batch, so a reader
+    sees both feeds of a batch or neither."""
+    decoded = tp.decode_payments(record_stream(spark, path), dedupe=False)
+    return _published(decoded, out_dir or scratch_path(spark, "published-payments"), PUBLISHED_COLUMNS)
