@@ -4,12 +4,13 @@ Signals are window columns over the bar series (computed on the whole history, s
 sees indicator values from before its start). Runs are joined to their trading days by
 expanding each run into its calendar range and equi-joining on (ticker, date): the work is
 bounded by the output, never by runs x bars of a ticker. Order settlement depends on every
-earlier order of its account, so it runs per account in ``applyInPandas``, many in parallel.
+earlier order of its account, so each account is folded order by order, many in parallel.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -251,92 +252,95 @@ SETTLED_SCHEMA = (
 SETTLED_COLUMNS = [c.split(" ")[0] for c in SETTLED_SCHEMA.split(", ")]
 
 
-def _num(x) -> float | None:
-    return None if x is None or (isinstance(x, float) and math.isnan(x)) else float(x)
+#: Turns of an account's day: it opens, closes become known, orders are settled.
+OPENS, CLOSES, ORDERS = range(3)
 
 
-def _settle_account(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Settle one account's orders in (date, seq) order. Sizes: quantity, value or percent
-    (none means 100%, more than one is refused). Buys that overdraw are refused unless
-    borrowing is allowed; sells beyond the holding are refused unless shorting is allowed;
-    flat closes the holding. Before each order every holding is valued at its latest close;
-    an account worth less than zero is then emptied when resetting is on, which gives a
-    ``reset`` row for each ticker it held. ``opening`` maps tickers to initial positions."""
-    pdf = pdf.sort_values(["date", "seq"], kind="mergesort")
-    first = pdf.iloc[0]
-    cash = float(first["cash"])
-    borrow, short, reset = bool(first["allow_borrow"]), bool(first["allow_short"]), bool(first["reset_negative"])
-    pos: dict[str, float] = dict(first["opening"] if first["opening"] is not None else {})
-    cols = {c: [] for c in SETTLED_COLUMNS}
-    rows = zip(
-        pdf["run_id"].tolist(), pdf["date"].tolist(), pdf["seq"].tolist(), pdf["side"].tolist(), pdf["ticker"].tolist(),
-        pdf["qty"].tolist(), pdf["value"].tolist(), pdf["percent"].tolist(), pdf["price"].tolist(),
-        pdf["marks"].tolist(),
-    )
+def _num(x) -> float | None:
+    return None if x is None or (isinstance(x, float) and math.isnan(x)) else float(x)
 
-    def note(*values):
-        for c, v in zip(SETTLED_COLUMNS, values):
-            cols[c].append(v)
 
-    for run_id, date, seq, side_raw, t, qty, value, percent, price, marks in rows:
-        qty, value, percent, price = _num(qty), _num(value), _num(percent), _num(price)
-        side = (side_raw or "").lower()
-        status, trade = "filled", None
-        if price is None:
-            status = "no_bar"
+class Account:
+    """Cash and positions of one account while its orders are settled in (date, seq) order.
+
+    Sizes: quantity, value or percent (none means 100%, more than one is refused). Buys that
+    overdraw are refused unless borrowing is allowed; sells beyond the holding are refused unless
+    shorting is allowed; flat closes the holding. Before each order every holding is valued at
+    its latest close; an account worth less than zero is then emptied when resetting is on, which
+    gives a ``reset`` row for each ticker it held."""
+
+    def __init__(self, run_id: int, cash: float, borrow: bool, short: bool, reset: bool, opening):
+        self.run_id, self.cash, self.borrow, self.short, self.reset = run_id, cash, borrow, short, reset
+        self.held: dict[str, float] = dict(opening if opening is not None else {})
+        self.closes: dict[str, float] = {}
+
+    def resets(self, date, seq) -> list[tuple]:
+        """Empty the account if it is worth less than zero."""
+        if not self.reset or self.cash + sum(q * self.closes.get(t, 0.0) for t, q in self.held.items()) >= 0:
+            return []
+        rows = [
+            (self.run_id, date, seq, None, t, "reset", None, None, self.closes.get(t), 0.0, 0.0) for t, q in self.held.items() if q
+        ]
+        self.cash, self.held = 0.0, {}
+        return rows
+
+    def trade(self, side: str, t: str, qty, value, percent, price: float) -> tuple[str, float | None]:
+        """Status of an order and the signed quantity that it trades."""
+        hold = self.held.get(t, 0.0)
+        sizes = [x for x in (qty, value, percent) if x is not None]
+        if len(sizes) > 1:
+            return "ambiguous_size", None
+        if side == "flat":
+            return ("filled", -hold) if hold else ("empty", None)
+        if side not in ("buy", "sell"):
+            return "unknown_side", None
+        if qty is not None:
+            q = qty
+        elif value is not None:
+            q = value / price if price else math.nan
+        elif side == "buy":
+            q = self.cash * (1.0 if percent is None else percent) / price if price else math.nan
         else:
-            closes = dict(marks if marks is not None else {})
-            worth = cash + sum(q * closes.get(k, 0.0) for k, q in pos.items())
-            if reset and worth < 0:
-                for held in [k for k, q in pos.items() if q]:
-                    note(run_id, date, seq, None, held, "reset", None, None, closes.get(held), 0.0, 0.0)
-                cash, pos = 0.0, {}
-            sizes = [x for x in (qty, value, percent) if x is not None]
-            hold = pos.get(t, 0.0)
-            if len(sizes) > 1:
-                status = "ambiguous_size"
-            elif side == "buy":
-                if qty is not None:
-                    q = qty
-                elif value is not None:
-                    q = value / price if price else math.nan
-                else:
-                    q = cash * (1.0 if percent is None else percent) / price if price else math.nan
-                if math.isnan(q) or q <= 0:
-                    status = "empty"
-                elif q * price > cash + abs(cash) * CASH_TOLERANCE and not borrow:
-                    status = "overdraw"
-                else:
-                    trade = ("buy", q)
-            elif side == "sell":
-                if percent is not None or not sizes:
-                    q = hold * (1.0 if percent is None else percent) if hold > 0 else 0.0
-                elif qty is not None:
-                    q = qty
-                else:
-                    q = value / price if price else math.nan
-                if math.isnan(q) or q <= 0:
-                    status = "empty"
-                elif q > hold + abs(hold) * CASH_TOLERANCE and not short:
-                    status = "oversell"
-                else:
-                    trade = ("sell", q)
-            elif side == "flat":
-                if hold > 0:
-                    trade = ("sell", hold)
-                elif hold < 0:
-                    trade = ("buy", -hold)
-                else:
-                    status = "empty"
+            q = hold * (1.0 if percent is None else percent) if hold > 0 else 0.0
+        if math.isnan(q) or q <= 0:
+            return "empty", None
+        if side == "buy":
+            over = q * price > self.cash + abs(self.cash) * CASH_TOLERANCE
+            return ("overdraw", None) if over and not self.borrow else ("filled", q)
+        over = q > hold + abs(hold) * CASH_TOLERANCE
+        return ("oversell", None) if over and not self.short else ("filled", -q)
+
+    def settle(self, date, seq, side, t, qty, value, percent, price) -> list[tuple]:
+        rows, status, signed = [], "no_bar", None
+        if price is not None:
+            rows = self.resets(date, seq)
+            status, signed = self.trade((side or "").lower(), t, qty, value, percent, price)
+        done = (None, None)
+        if signed is not None:
+            self.cash -= signed * price
+            self.held[t] = self.held.get(t, 0.0) + signed
+            done = ("buy" if signed > 0 else "sell", abs(signed))
+        return [*rows, (self.run_id, date, seq, side, t, status, *done, price, self.cash, self.held.get(t, 0.0))]
+
+
+def _settle_sorted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Settle accounts that follow each other, each in the order of its days and turns.
+
+    The account goes on from frame to frame, so memory holds one frame and one account's
+    holdings, however many orders the account has."""
+    account = None
+    for frame in frames:
+        rows = []
+        for e in frame.itertuples(index=False):
+            if e.turn == OPENS:
+                account = Account(e.run_id, float(e.cash), bool(e.allow_borrow), bool(e.allow_short), bool(e.reset_negative), e.opening)
+            elif account is None or e.run_id != account.run_id:
+                continue
+            elif e.turn == CLOSES:
+                account.closes[e.ticker] = e.price
             else:
-                status = "unknown_side"
-            if trade:
-                signed = trade[1] if trade[0] == "buy" else -trade[1]
-                cash -= signed * price
-                pos[t] = hold + signed
-        done = trade or (None, None)
-        note(run_id, date, seq, side_raw, t, status, *done, price, cash, pos.get(t, 0.0))
-    return pd.DataFrame(cols)
+                rows += account.settle(e.date, e.seq, e.side, e.ticker, _num(e.qty), _num(e.value), _num(e.percent), _num(e.price))
+        yield pd.DataFrame(rows, columns=SETTLED_COLUMNS)
 
 
 def held_tickers(orders: DataFrame, runs: DataFrame) -> DataFrame:
@@ -345,29 +349,31 @@ def held_tickers(orders: DataFrame, runs: DataFrame) -> DataFrame:
     return ordered.union(runs.select("run_id", F.explode(F.map_keys("opening")))).distinct()
 
 
-def order_day_marks(orders: DataFrame, bars: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per account and order day, the latest close of each ticker the account may hold."""
-    days = orders.select("run_id", "date").distinct().join(held_tickers(orders, runs), "run_id")
-    last_day = days.groupBy("ticker").agg(F.max("date").alias("last_day"))
-    closes = days.join(ind.daily_closes(bars, last_day), ["ticker", "date"])
-    return closes.groupBy("run_id", "date").agg(F.map_from_entries(F.collect_list(F.struct("ticker", "price"))).alias("marks"))
-
-
-def settle_orders(orders: DataFrame, bars: DataFrame, runs: DataFrame) -> DataFrame:
+def settle_orders(orders: DataFrame, bars: DataFrame, runs: DataFrame, closes: DataFrame | None = None) -> DataFrame:
     """Every order with its outcome, the trade it made (if any), and the account's cash and
     position in that ticker afterwards. Orders fill at the same day's close of their
     ticker; an order on a day without a bar is ignored. ``runs`` may have ``opening``, a map
-    of tickers to the positions an account starts with."""
-    closes = ind.series(bars).select("ticker", "date", F.col("close").alias("price"))
+    of tickers to the positions an account starts with. ``closes`` may give the latest closes
+    of every day (see :func:`indicators.daily_closes`) where they are at hand."""
     if "opening" not in runs.columns:
         runs = runs.withColumn("opening", F.lit(None).cast(OPENING))
-    accounts = runs.select("run_id", "cash", "allow_borrow", "allow_short", "reset_negative", "opening")
-    priced = orders.join(closes, ["ticker", "date"], "left").join(accounts, "run_id")
-    priced = priced.join(order_day_marks(orders, bars, runs), ["run_id", "date"], "left")
+    # Only accounts that may be reset are valued, at each of their order days.
+    valued = runs.where("reset_negative").select("run_id", "opening")
+    days = orders.select("run_id", "date").distinct().join(held_tickers(orders.join(valued, "run_id", "left_semi"), valued), "run_id")
+    if closes is None:
+        needed = days.select("ticker", "date").union(orders.select("ticker", "date"))
+        closes = ind.daily_closes(bars, needed.groupBy("ticker").agg(F.max("date").alias("last_day")))
+    marks = days.join(closes, ["ticker", "date"]).select("run_id", "date", "ticker", "price", F.lit(CLOSES).alias("turn"))
+    priced = orders.join(closes, ["ticker", "date"], "left").select(
+        *orders.columns, F.when(F.col("bar_date") == F.col("date"), F.col("price")).alias("price"), F.lit(ORDERS).alias("turn")
+    )
+    accounts = runs.select("run_id", "cash", "allow_borrow", "allow_short", "reset_negative", "opening", F.lit(OPENS).alias("turn"))
+    events = priced.unionByName(marks, allowMissingColumns=True).unionByName(accounts, allowMissingColumns=True)
     # Accounts are independent: spread them over every core rather than letting a small
     # shuffle collapse the Python step into one task.
-    spread = priced.repartition(priced.sparkSession.sparkContext.defaultParallelism, "run_id")
-    return spread.groupBy("run_id").applyInPandas(_settle_account, SETTLED_SCHEMA)
+    spread = events.repartition(events.sparkSession.sparkContext.defaultParallelism, "run_id")
+    ordered = spread.sortWithinPartitions("run_id", F.col("turn") != OPENS, "date", "turn", "seq", "ticker", "side")
+    return ordered.mapInPandas(_settle_sorted, SETTLED_SCHEMA)
 
 
 #: Place of a settled row in its account's history: an order's own row follows its resets.
@@ -404,7 +410,7 @@ def account_statements(orders: DataFrame, bars: DataFrame, runs: DataFrame, fold
 
     Orders are loaded one calendar year at a time. Each load starts from the balances saved by
     the one before, in ``folder``, and reads no older orders; settled orders and statements are
-    saved there too."""
+    saved there too. Bars are read once: their daily closes are saved by year."""
     spark = orders.sparkSession
     rules = runs.select("run_id", "allow_borrow", "allow_short", "reset_negative")
     opening = F.col("opening") if "opening" in runs.columns else F.lit(None)
@@ -415,10 +421,16 @@ def account_statements(orders: DataFrame, bars: DataFrame, runs: DataFrame, fold
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     year = F.year("date")
+    years = orders.where(year.isNotNull()).groupBy(year).agg(F.max("date")).collect()
+    last_day = bars.select("ticker").distinct().withColumn("last_day", F.lit(max((day for _, day in years), default=None)).cast("date"))
+    calendar = ind.daily_closes(bars, last_day)
+    calendar.repartition(year).withColumn("year", year).write.partitionBy("year").parquet(f"{folder}/closes")
+    closes = spark.read.schema("ticker string, date date, price double, bar_date date, year int").parquet(f"{folder}/closes")
     columns = "run_id long, asset string, opening double, closing double, trades long"
     saved(spark.createDataFrame([], columns), "statements/year=0")
-    for (number,) in sorted(orders.select(year).where(year.isNotNull()).distinct().collect()):
-        settled = saved(settle_orders(orders.where(year == number), bars, balances.join(rules, "run_id")), f"settled/year={number}")
+    for number, _ in sorted(years):
+        load = settle_orders(orders.where(year == number), bars, balances.join(rules, "run_id"), closes.where(F.col("year") == number).drop("year"))
+        settled = saved(load, f"settled/year={number}")
         rows, after = year_statements(settled, balances)
         saved(rows, f"statements/year={number}")
         balances = saved(after, f"balances/year={number}")

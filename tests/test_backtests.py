@@ -123,6 +123,18 @@ def test_settlement_rules(spark):
     assert (flat.trade_side, flat.trade_qty, flat.cash_after, flat.position_after) == ("sell", 5.0, 75.0, 0.0)
 
 
+def test_an_account_goes_on_from_frame_to_frame(spark, odd):
+    orders, bars, runs = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("trade_orders", "daily_bars", "backtest_runs"))
+    whole = bt.settle_orders(orders, bars, runs).toPandas()
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, 2)
+    try:
+        assert_same(bt.settle_orders(orders, bars, runs), whole)
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_mark_to_market_values_every_day(spark, odd):
     out = jobs.mark_to_market(spark, odd)
     runs = duck(odd, "SELECT run_id, abs(end_date - start_date) + 1 AS n FROM backtest_runs")
