@@ -88,20 +88,6 @@ def value_counts(current: DataFrame, col: str = "age", name: str = "people") ->
     return current.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(name))
 
 
-def throttled_updates(changes: DataFrame, every_seconds: int = 300, key: str = "emp_id") -> DataFrame:
-    """The newest record per key in each processing interval (epoch-aligned buckets of the
-    arrival time); keys without updates in an interval emit nothing."""
-    step = every_seconds * 1_000_000
-    recs = one_per_record(changes).withColumn(
-        "interval_start", F.timestamp_micros(F.floor(F.unix_micros("arrival_time") / F.lit(step)) * F.lit(step))
-    )
-    latest = latest_per_key(recs, [key, "interval_start"], list(ARRIVAL), ["value", "offset", "partition"])
-    return latest.select(
-        key, "interval_start", "offset", "partition", (F.col("value").isNull()).alias("deleted"),
-        *[F.col(f"value.{f}").alias(f) for f in VALUE_FIELDS],
-    )
-
-
 def department_flows(changes: DataFrame, key: str = "emp_id") -> DataFrame:
     """Per department, how many records moved an employee into it (from another
     department, from none, or as a new hire) and out of it (to another department or by a

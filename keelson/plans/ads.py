@@ -92,7 +92,7 @@ SELECT 'user_clicks', user_id, created_time, "partition", "offset", arrival_time
 
 def user_session_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks per user session with a five-minute inactivity gap."""
-    return sessions.landed_session_counts(spark, table_path(tables_dir, "user_clicks"))
+    return sessions.session_counts(spark, table_path(tables_dir, "user_clicks"))
 
 
 USER_SESSION_COUNTS_SQL = """
@@ -150,7 +150,7 @@ FROM m WHERE newest = 1
 
 def user_session_counts_stream(spark: SparkSession, tables_dir: str, late_after_ms: int = 60_000) -> DataFrame:
     """User sessions kept current as clicks stream in, with the clicks that came over a minute late."""
-    return sessions.landed_session_counts(spark, table_path(tables_dir, "user_clicks"), late_after_ms=late_after_ms)
+    return sessions.session_counts(spark, table_path(tables_dir, "user_clicks"), late_after_ms=late_after_ms)
 
 
 USER_SESSION_COUNTS_STREAM_SQL = """
@@ -165,3 +165,8 @@ SELECT user_id, make_timestamp(min(created_time) * 1000) AS session_start,
        count(*) FILTER (WHERE late) AS late_clicks
 FROM s GROUP BY user_id, session
 """
+
+
+def session_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log of session reports as clicks arrive, each with the number of reports it replaces."""
+    return sessions.session_updates(spark, table_path(tables_dir, "user_clicks"))

@@ -103,9 +103,9 @@ def query_department_state(spark: SparkSession, tables_dir: str, department: str
 QUERY_DEPARTMENT_STATE_SQL = DEPARTMENT_STATS_TABLE_SQL
 
 
-def throttle_employee_updates(spark: SparkSession, tables_dir: str, every_seconds: int = 300) -> DataFrame:
-    """The newest update per employee in each five-minute interval of arrival."""
-    return cl.throttled_updates(_changes(spark, tables_dir), every_seconds)
+def throttle_employee_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each employee's newest update at the end of every five-minute wait, from the live changelog."""
+    return es.throttled_updates(spark, table_path(tables_dir, "employee_changes"))
 
 
 def department_flows(spark: SparkSession, tables_dir: str) -> DataFrame:

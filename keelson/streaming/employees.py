@@ -14,9 +14,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keelson.operators import changelog as cl
+from keelson.operators.records import one_per_record
 from keelson.runtime import scratch_path
 from keelson.schemas import EMPLOYEE_CHANGES
 from keelson.streaming import runner
@@ -146,19 +148,68 @@ def query_department_state(spark: SparkSession, work_dir: str, department: str |
     return cl.finish_signed_stats(out)
 
 
-def throttle_updates_stream(spark: SparkSession, path: str, work: str, every: str = "5 minutes", once: bool = False):
-    """Newest update per employee per processing interval: a latest-per-key aggregate in
-    update mode whose changed keys are emitted once per trigger interval, one clock for all
-    keys. Returns the running query (``once`` drains the available input and stops)."""
-    s = change_stream(spark, path)
-    latest = s.groupBy("emp_id").agg(F.max_by(F.struct("value", "offset", "partition"), F.struct("offset", "partition")).alias("latest"))
-    writer = (
-        latest.writeStream.foreachBatch(runner.changelog_sink(f"{work}/updates"))
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .outputMode("update")
+HELD = "announced_at bigint, offset bigint, deleted boolean, name string, department string, salary int, age int"
+
+
+class HeldUpdates(StatefulProcessor):
+    """Holds each employee's newest update until the wait that the first one started is over."""
+
+    def __init__(self, wait_ms: int):
+        self.wait = wait_ms
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("held", HELD)
+
+    def close(self) -> None:
+        pass
+
+    @staticmethod
+    def _announced(key, updates: list[tuple]) -> pd.DataFrame:
+        columns = ["emp_id", *[c.split(" ")[0] for c in HELD.split(", ")]]
+        return pd.DataFrame([(key[0], *u) for u in updates], columns=columns).astype({"salary": "Int32", "age": "Int32"})
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        held = tuple(self.state.get()) if self.state.exists() else None
+        updates = pd.concat(rows).sort_values(["arrived", "offset", "partition"])
+        over = []
+        for arrived, offset, value in zip(updates["arrived"].tolist(), updates["offset"].tolist(), updates["value"].tolist(), strict=True):
+            if held and arrived >= held[0]:
+                over.append(held)
+                held = None
+            until = held[0] if held else arrived + self.wait
+            held = (until, offset, value is None, *(None if value is None else _field(value, f) for f in cl.VALUE_FIELDS))
+        self.state.update(held)
+        self.handle.registerTimer(held[0])
+        yield self._announced(key, over)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        held = tuple(self.state.get()) if self.state.exists() else None
+        # A later wait has a timer of its own.
+        if held and held[0] <= expiredTimerInfo.getExpiryTimeInMs():
+            self.state.clear()
+            yield self._announced(key, [held])
+
+
+def throttled_updates(
+    spark: SparkSession, path: str, work_dir: str | None = None, wait_minutes: int = 5, files_per_trigger=None
+) -> DataFrame:
+    """The newest update of each employee at the end of every wait. The clock is the arrival time.
+
+    Waits that are still open when the input ends are listed with the update they hold; the next
+    run goes on with them."""
+    work = work_dir or scratch_path(spark, "throttled-updates")
+    changes = one_per_record(change_stream(spark, path, files_per_trigger)).withWatermark("arrival_time", "1 minute")
+    updates = changes.select("emp_id", "arrival_time", F.unix_millis("arrival_time").alias("arrived"), "partition", "offset", "value")
+    found = updates.groupBy("emp_id").transformWithStateInPandas(
+        HeldUpdates(wait_minutes * 60_000), f"emp_id string, {HELD}", "Append", "EventTime"
     )
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=every)
-    return writer.start()
+    runner.run(found, runner.folder_sink(f"{work}/announced"), f"{work}/checkpoint")
+    operators = spark.read.format("state-metadata").load(f"{work}/checkpoint").where(F.col("operatorName").startswith("transformWithState"))
+    held = spark.read.format("statestore").option("operatorId", operators.first()["operatorId"]).option("stateVarName", "held")
+    still = held.load(f"{work}/checkpoint").select("key.emp_id", "value.*")
+    rows = runner.read_appended(spark, f"{work}/announced").unionByName(still)
+    return rows.withColumn("announced_at", F.timestamp_millis("announced_at"))
 
 
 def people_per_age_stream(spark: SparkSession, path: str, work_dir: str | None = None) -> DataFrame:

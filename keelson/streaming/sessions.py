@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor
 
 from keelson.functions.time import millis_to_ts
 from keelson.operators import ticks as tk
-from keelson.operators.ads import user_sessions
+from keelson.operators.ads import SESSION_GAP_MS
 from keelson.operators.records import one_per_record
 from keelson.runtime import scratch_path
 from keelson.schemas import TICKS, USER_CLICKS
@@ -33,16 +38,120 @@ def run_session_counts(spark: SparkSession, path: str, work: str, files_per_trig
     return runner.read_appended(spark, f"{work}/sessions")
 
 
-def landed_session_counts(
-    spark: SparkSession, path: str, work_dir: str | None = None, late_after_ms: int | None = None
+#: A user's sessions: first and last click time, clicks and late clicks of each, in order.
+SESSIONS = "starts array<bigint>, ends array<bigint>, clicks array<bigint>, late array<bigint>"
+
+
+class SessionBook:
+    """The sessions of one user, kept apart by more than ``gap_ms``."""
+
+    def __init__(self, gap_ms: int, saved=None):
+        self.gap = gap_ms
+        self.starts, self.ends, self.clicks, self.late = ([*column] for column in saved or ([], [], [], []))
+
+    def add(self, time: int, late: bool = False) -> tuple[int, list[int]]:
+        """Take in one click. Returns the place of its session and the starts of the sessions
+        that are now part of it: none, the one it joins, or the two that it links."""
+        first, stop = bisect_left(self.ends, time - self.gap), bisect_right(self.starts, time + self.gap)
+        replaced = self.starts[first:stop]
+        merged = (
+            min([time, *replaced]), max([time, *self.ends[first:stop]]),
+            sum(self.clicks[first:stop]) + 1, sum(self.late[first:stop]) + late,
+        )
+        for column, value in zip(self.columns(), merged, strict=True):
+            column[first:stop] = [value]
+        return first, replaced
+
+    def columns(self) -> tuple[list[int], ...]:
+        return self.starts, self.ends, self.clicks, self.late
+
+
+class SessionProcessor(StatefulProcessor):
+    """Keeps the sessions of each user. A batch reads its own clicks and the sessions of their users."""
+
+    def __init__(self, gap_ms: int):
+        self.gap = gap_ms
+
+    def init(self, handle) -> None:
+        self.state = handle.getValueState("sessions", SESSIONS)
+
+    def close(self) -> None:
+        pass
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        book = SessionBook(self.gap, self.state.get() if self.state.exists() else None)
+        yield from self.report(key[0], book, rows)
+        self.state.update(book.columns())
+
+
+class SessionChanges(SessionProcessor):
+    """Reports every session that a batch changed, and withdraws those that became part of others."""
+
+    SCHEMA = "user_id string, start bigint, end bigint, clicks bigint, late_clicks bigint"
+
+    def report(self, user: str, book: SessionBook, rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        touched = set()
+        for frame in rows:
+            for time, late in zip(frame["created_time"].tolist(), frame["late"].tolist(), strict=True):
+                place, replaced = book.add(time, late)
+                touched.update(replaced, [book.starts[place]])
+        found = []
+        for start in sorted(touched):
+            k = bisect_left(book.starts, start)
+            there = k < len(book.starts) and book.starts[k] == start
+            found.append((user, start, *((book.ends[k], book.clicks[k], book.late[k]) if there else (None, None, None))))
+        yield pd.DataFrame(found, columns=["user_id", "start", "end", "clicks", "late_clicks"]).astype({c: "Int64" for c in ("end", "clicks", "late_clicks")})
+
+
+class SessionReports(SessionProcessor):
+    """Reports for every click the session that holds it once it has arrived."""
+
+    SCHEMA = "partition int, offset bigint, user_id string, start bigint, end bigint, clicks bigint, replaced int"
+
+    def report(self, user: str, book: SessionBook, rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        clicks = pd.concat(rows).sort_values(["arrival_time", "offset", "partition"])
+        found = []
+        for partition, offset, time in zip(clicks["partition"].tolist(), clicks["offset"].tolist(), clicks["created_time"].tolist(), strict=True):
+            place, replaced = book.add(time)
+            found.append((partition, offset, user, book.starts[place], book.ends[place], book.clicks[place], len(replaced)))
+        yield pd.DataFrame(found, columns=[c.split(" ")[0] for c in self.SCHEMA.split(", ")])
+
+
+def _run_sessions(spark: SparkSession, path: str, work: str, processor: SessionProcessor, late_after_ms: int, files_per_trigger) -> None:
+    clicks = one_per_record(runner.file_stream(spark, path, USER_CLICKS, files_per_trigger=files_per_trigger))
+    late = F.unix_micros("arrival_time") > (F.col("created_time") + late_after_ms) * 1000
+    clicks = clicks.where(F.col("created_time").isNotNull()).select(
+        "user_id", "created_time", "arrival_time", "partition", "offset", late.alias("late")
+    )
+    found = clicks.groupBy("user_id").transformWithStateInPandas(processor, processor.SCHEMA, "Append", "None")
+    runner.run(found, runner.folder_sink(f"{work}/sessions"), f"{work}/checkpoint")
+
+
+def session_counts(
+    spark: SparkSession, path: str, work_dir: str | None = None, gap_ms: int = SESSION_GAP_MS, late_after_ms: int | None = None,
+    files_per_trigger=None,
 ) -> DataFrame:
-    """Sessions over every click so far. The stream lands each click record once, across
-    restarts; sessions are cut from all landed clicks, so a late click still counts and can
-    join two earlier sessions. ``late_after_ms`` adds how many clicks arrived that late."""
+    """Sessions over every click so far. The stream corrects sessions that a late click extends or
+    joins, so a run reads new clicks only. ``late_after_ms`` adds how many clicks arrived that late."""
     work = work_dir or scratch_path(spark, "click-sessions")
-    clicks = one_per_record(runner.file_stream(spark, path, USER_CLICKS))
-    runner.run(clicks, runner.folder_sink(f"{work}/clicks"), f"{work}/checkpoint")
-    return user_sessions(runner.read_appended(spark, f"{work}/clicks"), late_after_ms=late_after_ms)
+    _run_sessions(spark, path, work, SessionChanges(gap_ms), late_after_ms or 0, files_per_trigger)
+    current = runner.read_changelog_state(spark, f"{work}/sessions", ["user_id", "start"]).where(F.col("clicks").isNotNull())
+    late = [] if late_after_ms is None else ["late_clicks"]
+    return current.select("user_id", *_span(), "clicks", *late)
+
+
+def session_updates(
+    spark: SparkSession, path: str, work_dir: str | None = None, gap_ms: int = SESSION_GAP_MS, files_per_trigger=None
+) -> DataFrame:
+    """For every click the session that held it right after it arrived, and how many sessions
+    reported before are now part of that one. Rows minus ``replaced`` is the number of sessions."""
+    work = work_dir or scratch_path(spark, "session-updates")
+    _run_sessions(spark, path, work, SessionReports(gap_ms), 0, files_per_trigger)
+    return runner.read_appended(spark, f"{work}/sessions").select("partition", "offset", "user_id", *_span(), "clicks", "replaced")
+
+
+def _span() -> list[Column]:
+    return [millis_to_ts("start").alias("session_start"), millis_to_ts("end").alias("session_end")]
 
 
 class NewestTicksSink(runner.FolderSink):

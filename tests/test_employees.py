@@ -85,14 +85,36 @@ def test_department_totals_survive_null_salaries_over_batches(spark, tmp_dir):
     assert set(totals(es.query_department_state(spark, work, "mill"))) <= {"mill"}
 
 
-def test_throttle_keeps_newest_per_interval(spark, odd):
-    out = {(r.emp_id, r.interval_start): r.offset for r in jobs.throttle_employee_updates(spark, odd).collect()}
-    newest = {}
-    for r in spark.read.parquet(f"{odd}/employee_changes.parquet").collect():
-        for (who, start), offset in out.items():
-            if who == r.emp_id and start <= r.arrival_time < start + datetime.timedelta(minutes=5):
-                newest[who, start] = max(r.offset, newest.get((who, start), -1))
-    assert out and newest == out
+def announced(rows, wait=datetime.timedelta(minutes=5)):
+    """Waits of each employee, replayed update by update."""
+    open_waits, out = {}, set()
+    for r in sorted(rows, key=lambda r: (r.arrival_time, r.offset, r.partition)):
+        if r.emp_id in open_waits and r.arrival_time >= open_waits[r.emp_id][1]:
+            out.add(open_waits.pop(r.emp_id))
+        until = open_waits[r.emp_id][1] if r.emp_id in open_waits else r.arrival_time + wait
+        value = (None,) * 4 if r.value is None else tuple(r.value)
+        open_waits[r.emp_id] = (r.emp_id, until, r.offset, r.value is None, *value)
+    return out | {*open_waits.values()}
+
+
+def test_throttled_updates_match_a_replay_across_restarts(spark, odd, tmp_dir):
+    changes = spark.read.parquet(f"{odd}/employee_changes.parquet")
+    # Updates are moved close together, so that waits hold several of them.
+    start = datetime.datetime(2026, 3, 2)
+    changes = changes.withColumn("arrival_time", F.lit(start) + F.make_dt_interval(secs=(F.col("offset") * 0.07).cast("decimal(18,6)")))
+    rows = changes.dropDuplicates(["partition", "offset"]).collect()
+    assert len(announced(rows)) < len(rows)
+    middle = sorted(r.arrival_time for r in rows)[len(rows) // 2]
+    for k, part in enumerate([F.col("arrival_time") < middle, F.col("arrival_time") >= middle]):
+        changes.where(part).write.parquet(f"{tmp_dir}/src/b={k}")
+        found = es.throttled_updates(spark, f"{tmp_dir}/src", f"{tmp_dir}/work")
+        so_far = [r for r in rows if k or r.arrival_time < middle]
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(announced(so_far), key=str)
+
+
+def test_throttled_updates_of_the_whole_changelog(spark, odd):
+    rows = spark.read.parquet(f"{odd}/employee_changes.parquet").dropDuplicates(["partition", "offset"]).collect()
+    assert {tuple(r) for r in jobs.throttle_employee_updates(spark, odd).collect()} == announced(rows)
 
 
 def test_streaming_signed_rows_match_sql(spark, odd, tmp_dir):

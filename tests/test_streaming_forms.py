@@ -3,7 +3,6 @@ import pyspark.sql.functions as F
 from keelson.operators import ads
 from keelson.operators import ticks as tk
 from keelson.plans import invoices
-from keelson.streaming import employees as es
 from keelson.streaming import invoices as inv_stream
 from keelson.streaming import sessions
 from tests.oracle import assert_same
@@ -28,9 +27,3 @@ def test_stream_sessions_agree_on_closed_sessions(spark, sf001, tmp_dir):
     closed = batch.where(F.unix_millis("session_end") + 6 * 60_000 <= F.lit(latest) - 6 * 60_000)
     got_closed = got.join(closed.select("user_id", "session_start"), ["user_id", "session_start"], "left_semi")
     assert_same(got_closed, closed.toPandas())
-
-
-def test_throttled_stream_runs_once(spark, odd, tmp_dir):
-    q = es.throttle_updates_stream(spark, f"{odd}/employee_changes.parquet", f"{tmp_dir}/th", once=True)
-    q.awaitTermination()
-    assert spark.read.parquet(f"{tmp_dir}/th/updates").count() > 0
