@@ -13,8 +13,6 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.operators.records import consecutive_pairs
-
 TRADING_DAYS_PER_YEAR = 250
 
 
@@ -121,7 +119,8 @@ def drawdown(n: int, price: str = "close") -> Column:
 
 def max_drawdown(n: int, price: str = "close") -> Column:
     """Worst price / running peak - 1 inside the frame, the peak restarting at the frame's
-    first bar. The n frame prices are folded left to right inside the JVM."""
+    first bar. The n frame prices are folded left to right inside the JVM, which suits short
+    frames; :func:`with_max_drawdown` takes long ones."""
     prices = F.collect_list(_p(price)).over(frame(n))
     init = F.struct(F.lit(None).cast("double").alias("peak"), F.lit(0.0).alias("mdd"))
 
@@ -132,6 +131,70 @@ def max_drawdown(n: int, price: str = "close") -> Column:
     return F.when(full(n), F.aggregate(prices, init, step)["mdd"])
 
 
+def with_max_drawdown(bars: DataFrame, n: int, name: str, price: str = "close") -> DataFrame:
+    """``bars`` with the same value as :func:`max_drawdown`, at a cost that doesn't grow with ``n``.
+
+    A ticker's bars are cut into blocks of ``n``, so a frame is the end of one block and the
+    beginning of the next. The highest and lowest price and the worst fall of every beginning
+    and end are running values, and two neighbouring parts give those of the frame: the worst
+    fall lies within one of them or leads from the peak of the first to the low of the second."""
+    place = F.row_number().over(by_ticker()) - 1
+    placed = bars.withColumns({"_place": place, "_block": F.floor(place / n)})
+    block = Window.partitionBy("ticker", "_block")
+    begun = block.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    left = block.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, 0)
+    sides = placed.withColumns({
+        "_peak": F.max(price).over(begun), "_low": F.min(price).over(begun),
+        "_later_peak": F.max(price).over(left), "_later_low": F.min(price).over(left),
+    })
+    falls = sides.withColumns({
+        "_fall": F.min(F.try_divide(_p(price), F.col("_peak")) - 1).over(begun),
+        "_later_fall": F.min(F.try_divide(F.col("_later_low"), _p(price)) - 1).over(left),
+    })
+    first = F.lag(F.struct("_later_peak", "_later_fall"), n - 1).over(by_ticker())
+    merged = falls.withColumn("_first", first)
+    across = F.least(F.col("_first._later_fall"), F.try_divide(F.col("_low"), F.col("_first._later_peak")) - 1)
+    whole_block = F.col("_place") % n == n - 1
+    worst = F.least(F.lit(0.0), F.col("_fall"), F.when(~whole_block, across))
+    return merged.select(*bars.columns, F.when(F.col("_place") >= n - 1, worst).alias(name))
+
+
+def history_indicators(bars: DataFrame) -> DataFrame:
+    """Return, risk and price range of every ticker over its whole history up to each date.
+
+    Every column is a running value or follows from some, so a bar costs the same however long
+    the history is. The first bar has no return yet: it counts as zero, with no volatility."""
+    b = with_log_returns(series(bars).select("ticker", "date", "close"))
+    upto = frame(None)
+    change = F.col("close") - F.lag("close").over(by_ticker())
+    b = b.withColumns({
+        "bars": F.row_number().over(by_ticker()), "first": first_in_frame(None), "high": F.max("close").over(upto),
+        "low": F.min("close").over(upto), "mean": F.avg("close").over(upto), "change": change,
+    })
+    only = F.col("bars") == 1
+    ratio = F.try_divide(F.col("close"), F.col("first"))
+    alike = F.min("_lr").over(upto) == F.max("_lr").over(upto)
+    complete = (F.count("_lr").over(upto) == F.col("bars") - 1) & ~only
+    spread = F.lit(math.sqrt(TRADING_DAYS_PER_YEAR)) * F.stddev_pop("_lr").over(upto)
+    gain = F.avg(F.when(F.col("change") > 0, F.col("change"))).over(upto)
+    loss = F.avg(F.when(F.col("change") < 0, -F.col("change"))).over(upto)
+    out = b.select(
+        "ticker", "date", F.col("bars").cast("bigint").alias("bars"), F.when(only, 0.0).otherwise(ratio - 1).alias("ret"),
+        F.when(only, 0.0).otherwise(_safe_log(ratio)).alias("log_ret"), "mean", "high", "low",
+        F.when(complete, F.when(alike, 0.0).otherwise(spread)).alias("vol"),
+        F.when(only, 0.0).otherwise(F.least(F.lit(0.0), F.try_divide(F.col("low"), F.col("first")) - 1)).alias("dd"),
+        F.coalesce(F.least(F.lit(0.0), F.min(F.try_divide(F.col("close"), F.col("high")) - 1).over(upto)), F.lit(0.0)).alias("mdd"),
+        F.coalesce(100 - 100 / (1 + gain / loss), F.lit(50.0)).alias("rsi"),
+    )
+    # A return needs the first price, and so does the fall from it.
+    out = out.withColumn("dd", F.when(F.col("ret").isNotNull(), F.col("dd")))
+    yearly = F.pow(1 + F.col("ret"), F.lit(float(TRADING_DAYS_PER_YEAR)) / F.col("bars")) - 1
+    ratio = F.when(yearly == 0, 0.0).otherwise(F.try_divide(yearly, F.col("vol")))
+    return out.withColumn("sharpe", ratio).select(
+        "ticker", "date", "bars", "ret", "log_ret", "mean", "high", "low", "vol", "dd", "mdd", "sharpe", "rsi"
+    )
+
+
 def sharpe(ret: Column, vol: Column, n: int, periods: int = TRADING_DAYS_PER_YEAR) -> Column:
     """((1 + ret)^(periods/n) - 1) / vol; 0 when the numerator is 0; no risk-free rate."""
     num = F.pow(1 + ret, F.lit(periods / n)) - 1
@@ -280,34 +343,6 @@ def on_trading_days(df: DataFrame, bars: DataFrame) -> DataFrame:
     return df.join(bars.select("ticker", "date"), ["ticker", "date"], "left_semi")
 
 
-def pair_correlation(bars: DataFrame, n: int = 20) -> DataFrame:
-    """Rolling Pearson correlation of log returns for each ticker and the next ticker in
-    name order, over their common dates. Null while the frame is short, when a return is
-    undefined, or when either return series is constant within the frame."""
-    b = series(bars).select("ticker", "date", "close")
-    pairs = consecutive_pairs(b, "ticker", "ticker_a", "ticker_b")
-    a = b.select(F.col("ticker").alias("ticker_a"), "date", F.col("close").alias("pa"))
-    c = b.select(F.col("ticker").alias("ticker_b"), "date", F.col("close").alias("pb"))
-    common = pairs.join(a, "ticker_a").join(c, ["ticker_b", "date"])
-    w = Window.partitionBy("ticker_a", "ticker_b").orderBy("date")
-    common = common.withColumns(
-        {
-            "ra": _safe_log(F.try_divide(F.col("pa"), F.lag("pa").over(w))),
-            "rb": _safe_log(F.try_divide(F.col("pb"), F.lag("pb").over(w))),
-            "_k": F.row_number().over(w),
-        }
-    )
-    rf = w.rowsBetween(-(n - 2), 0)
-    both = F.col("ra").isNotNull() & F.col("rb").isNotNull()
-    cnt = F.count(F.when(both, 1)).over(rf)
-    varying = (F.max("ra").over(rf) > F.min("ra").over(rf)) & (F.max("rb").over(rf) > F.min("rb").over(rf))
-    corr = F.try_divide(
-        F.covar_pop("ra", "rb").over(rf), F.stddev_pop("ra").over(rf) * F.stddev_pop("rb").over(rf)
-    )
-    ok = (F.col("_k") >= n) & (cnt == n - 1) & varying
-    return common.select("ticker_a", "ticker_b", "date", F.when(ok, corr).alias("corr"))
-
-
 def bar_quality(bars: DataFrame) -> DataFrame:
     """Per ticker: landed rows, distinct bars, exact copies, bars with any missing vendor
     field, the longest run of consecutive bars with an unchanged close, and the first and

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators import invoices as inv
 from keelson.runtime import read_table, scratch_path, table_path
+from keelson.sources.ranges import balanced_ranges
 from keelson.streaming import invoices as inv_stream
 
 log = logging.getLogger(__name__)
@@ -387,3 +388,8 @@ SELECT "partition", "offset", invoice_number, customer_card_no, total_amount,
            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS total_loyalty_points
 FROM ({RECORDS_SQL}) WHERE upper(customer_type) = 'PRIME'
 """
+
+
+def balanced_read_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty ranges of invoice totals with nearly equal numbers of rows, for a parallel database read."""
+    return balanced_ranges(_invoices(spark, tables_dir), "total_amount", 20)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.operators import correlations
 from keelson.operators import indicators as ind
 from keelson.runtime import read_table
 
@@ -233,7 +234,7 @@ def indicator_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pair_correlation(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """Rolling correlation of log returns for neighbouring tickers."""
-    return ind.pair_correlation(read_table(spark, tables_dir, "daily_bars"), n)
+    return correlations.pair_correlation(read_table(spark, tables_dir, "daily_bars"), n)
 
 
 def adjust_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,3 +292,70 @@ r AS (SELECT ticker, count(*) AS rows FROM daily_bars GROUP BY ticker)
 SELECT p.ticker, r.rows, p.bars, r.rows - p.bars AS copies, p.incomplete_bars, l.longest_flat_run, p.first_date, p.last_date
 FROM p JOIN r USING (ticker) JOIN l USING (ticker)
 """
+
+
+def history_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Return, risk and price range of every ticker over its whole history up to each date."""
+    return ind.history_indicators(read_table(spark, tables_dir, "daily_bars"))
+
+
+HISTORY_INDICATORS_SQL = f"""
+WITH b AS (SELECT ticker, date, close, row_number() OVER w AS n, first_value(close) OVER w AS f, avg(close) OVER w AS mean,
+                  max(close) OVER w AS high, min(close) OVER w AS low, close - lag(close) OVER w AS d,
+                  CASE WHEN close / lag(close) OVER w > 0 THEN ln(close / lag(close) OVER w) END AS lr
+           FROM ({BARS_SQL}) WINDOW w AS {W}),
+c AS (SELECT *, close / f - 1 AS r, least(0, low / f - 1) AS dd, min(close / high - 1) OVER w AS mdd,
+             CASE WHEN n < 2 OR count(lr) OVER w < n - 1 THEN NULL WHEN min(lr) OVER w = max(lr) OVER w THEN 0
+                  ELSE sqrt(250) * stddev_pop(lr) OVER w END AS vol,
+             avg(CASE WHEN d > 0 THEN d END) OVER w / avg(CASE WHEN d < 0 THEN -d END) OVER w AS gl
+      FROM b WINDOW w AS {W})
+SELECT ticker, date, n AS bars, r AS ret, CASE WHEN close / f > 0 THEN ln(close / f) END AS log_ret, mean, high, low, vol, dd,
+       least(0, mdd) AS mdd, CASE WHEN pow(1 + r, 250.0 / n) - 1 = 0 THEN 0 WHEN vol <> 0 THEN (pow(1 + r, 250.0 / n) - 1) / vol END AS sharpe,
+       coalesce(100 - 100 / (1 + gl), 50) AS rsi
+FROM c
+"""
+
+
+def closest_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every ticker the five others whose daily returns move most closely with its own."""
+    return correlations.closest_peers(read_table(spark, tables_dir, "daily_bars"))
+
+
+def _closest_peers_sql(most=5, least_days=250):
+    return f"""
+WITH r AS (SELECT * FROM (SELECT ticker, date, CASE WHEN close > 0 AND lag(close) OVER {W} > 0 THEN ln(close / lag(close) OVER {W}) END AS r
+                          FROM ({BARS_SQL})) WHERE r IS NOT NULL),
+p AS (SELECT a.ticker, b.ticker AS peer, round(corr(a.r, b.r), 9) AS corr, count(*) AS days
+      FROM r a JOIN r b ON a.date = b.date AND a.ticker <> b.ticker GROUP BY ALL
+      HAVING count(*) >= {least_days} AND min(a.r) < max(a.r) AND min(b.r) < max(b.r))
+SELECT ticker, CAST(row_number() OVER w AS INTEGER) AS position, peer, corr, days FROM p
+WINDOW w AS (PARTITION BY ticker ORDER BY corr DESC, peer) QUALIFY row_number() OVER w <= {most}
+"""
+
+
+CLOSEST_PEERS_SQL = _closest_peers_sql()
+
+
+def traded_pair_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of the tickers that accounts trade together, in returns and in prices."""
+    return correlations.traded_pair_correlation(
+        read_table(spark, tables_dir, "trade_orders"), read_table(spark, tables_dir, "daily_bars")
+    )
+
+
+TRADED_PAIR_CORRELATION_SQL = f"""
+WITH t AS (SELECT DISTINCT run_id, ticker FROM trade_orders),
+p AS (SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS runs
+      FROM t a JOIN t b ON a.run_id = b.run_id AND a.ticker < b.ticker GROUP BY ALL),
+c AS (SELECT ticker_a, ticker_b, a.close AS pa, b.close AS pb, a.close / lag(a.close) OVER w AS ga, b.close / lag(b.close) OVER w AS gb,
+             row_number() OVER w AS k
+      FROM p JOIN ({BARS_SQL}) a ON a.ticker = ticker_a JOIN ({BARS_SQL}) b ON b.ticker = ticker_b AND a.date = b.date
+      WINDOW w AS (PARTITION BY ticker_a, ticker_b ORDER BY a.date)),
+s AS (SELECT *, CASE WHEN ga > 0 THEN ln(ga) END AS ra, CASE WHEN gb > 0 THEN ln(gb) END AS rb FROM c),
+g AS (SELECT ticker_a, ticker_b, count(*) AS days,
+             CASE WHEN count(*) FILTER (k > 1 AND (ra IS NULL OR rb IS NULL)) = 0 AND min(ra) < max(ra) AND min(rb) < max(rb)
+                  THEN corr(ra, rb) END AS return_corr,
+             CASE WHEN min(pa) < max(pa) AND min(pb) < max(pb) THEN corr(pa, pb) END AS price_corr
+      FROM s GROUP BY ALL)
+SELECT p.ticker_a, p.ticker_b, runs, coalesce(days, 0) AS days, return_corr, price_corr FROM p LEFT JOIN g USING (ticker_a, ticker_b)
+"""

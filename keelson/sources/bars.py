@@ -72,10 +72,11 @@ def partition_overwrite(df: DataFrame, path: str, by: list[str], flag: str = "lo
 
 
 def orc_export(df: DataFrame, path: str, sort_by: list[str], bloom: list[str]) -> None:
-    """Write ORC files sorted within each file, with bloom filters and dictionary encoding
-    for the named columns."""
+    """Write ORC files that each hold one range of ``sort_by``, with bloom filters and dictionary
+    encoding for the named columns. A read of one range opens the few files that hold it."""
     (
-        df.sortWithinPartitions(*sort_by)
+        df.repartitionByRange(*sort_by)
+        .sortWithinPartitions(*sort_by)
         .write.mode("overwrite")
         .option("orc.bloom.filter.columns", ",".join(bloom))
         .option("orc.bloom.filter.fpp", "0.05")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -50,14 +50,28 @@ def table_append(spark: SparkSession, df: DataFrame, name: str, fmt: str = "orc"
 
 def files_to_records(spark: SparkSession, path: str, key: str = "file") -> DataFrame:
     """Turn files into keyed records: one record per file keyed by its name, or one per line
-    keyed by the 0-based line number within its file (each file is read by one task)."""
-    whole = spark.read.text(path, wholetext=True).withColumn("file_name", F.col("_metadata.file_name"))
+    keyed by the 0-based line number within its file."""
     if key == "file":
-        return whole.select(F.col("file_name").alias("key"), F.col("value"))
-    parts = F.split("value", "\n", -1)
-    trimmed = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    lines = whole.select("file_name", F.posexplode(trimmed).alias("line_no", "value"))
-    return lines.select("file_name", F.col("line_no").cast("int").alias("key"), "value")
+        whole = spark.read.text(path, wholetext=True)
+        return whole.select(F.col("_metadata.file_name").alias("key"), F.col("value"))
+    return numbered_lines(spark, path)
+
+
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with its file's name and its 0-based number there (``key``).
+
+    Large files are read in pieces by many tasks. A line's number is its place in its piece plus
+    the lines of all earlier pieces, so only one row per piece is gathered and lines stay put."""
+    # The id rises by one from line to line within a piece.
+    piece = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start")]
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_name").alias("file_name"), *piece, F.monotonically_increasing_id().alias("id"), "value"
+    )
+    pieces = lines.groupBy("file", "start").agg(F.min("id").alias("first"), F.count("*").alias("lines"))
+    earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")
+    shifts = pieces.select("file", "start", shift.alias("shift"))
+    return lines.join(shifts, ["file", "start"]).select("file_name", (F.col("id") + F.col("shift")).cast("int").alias("key"), "value")
 
 
 def frame_ingest(spark: SparkSession, data, schema: str | None = None) -> DataFrame:

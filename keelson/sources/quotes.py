@@ -144,7 +144,7 @@ def scan_or_empty(spark: SparkSession, path: str, schema: str = QUOTES) -> DataF
 
 def quotes_scan(spark: SparkSession, paths: str) -> DataFrame:
     """Read end-of-day quote CSV files directly into typed, well-formed quote rows (file
-    name and 0-based line number kept). Each file is split into lines by one task."""
+    name and 0-based line number kept)."""
     lines = files_to_records(spark, paths, "line").select(
         "file_name", F.col("key").alias("line_no"), F.col("value").alias("line")
     )

@@ -125,18 +125,15 @@ def test_streaming_signed_rows_match_sql(spark, odd, tmp_dir):
     assert_same(runner.read_appended(spark, f"{work}/signed"), duck(odd, jobs.EMPLOYEE_SIGNED_CHANGES_SQL))
 
 
-def test_department_flows_count_moves_only(spark):
-    rows = [
-        ("1", ("a", "engineering", 5000, 30), 1),
-        ("2", ("b", "engineering", 5000, 31), 2),
-        ("3", ("c", "support", 6000, 32), 3),
-        ("2", ("b", "support", 5000, 31), 4),
-        ("1", ("a", "engineering", 6000, 30), 5),
-        ("3", None, 6),
-        ("3", None, 6),
-        ("3", ("c", "accounts", 6000, 32), 7),
-        ("4", ("d", None, 4000, 40), 8),
-        ("4", ("d", "engineering", 4000, 40), 9),
-    ]
-    got = {r.department: (r.arrivals, r.departures, r.net_change) for r in cl.department_flows(_changes(spark, rows)).collect()}
-    assert got == {"engineering": (3, 1, 2), "support": (2, 1, 1), "accounts": (1, 0, 1)}
+def test_department_flows_match_a_replay(spark):
+    rows = random_changes(7)
+    moves, now = [], {}
+    for who, value, _ in rows:
+        here, there = now.get(who), value and value[1]
+        if here != there:
+            moves.append((here, there))
+        now[who] = there
+    expected = {d: (sum(b == d for _, b in moves), sum(a == d for a, _ in moves)) for d in ("mill", "yard", "Dock")}
+    found = cl.department_flows(_changes(spark, rows + rows[::5])).collect()
+    assert {r.department: (r.arrivals, r.departures) for r in found} == expected
+    assert all(r.net_change == r.arrivals - r.departures for r in found)

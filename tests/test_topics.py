@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from keelson.operators import topics as tp
@@ -15,6 +17,7 @@ CASES = [
     ("land_topic_records", jobs.LAND_TOPIC_RECORDS_SQL),
     ("publish_payments_together", jobs.PUBLISH_PAYMENTS_TOGETHER_SQL),
     ("topic_hourly_volume", jobs.TOPIC_HOURLY_VOLUME_SQL),
+    ("payment_ledger", jobs.PAYMENT_LEDGER_SQL),
 ]
 
 
@@ -51,17 +54,18 @@ def test_payment_boundaries(spark):
     assert tagged["E"] is False
 
 
-def test_landing_resumes_without_duplicates(spark, odd, tmp_dir):
-    from pyspark.sql import functions as F
+def test_payments_that_cannot_be_posted_are_set_apart(spark, tmp_dir):
+    # Made-up payments; the second one names no target account.
+    def request(k, offset, **fields):
+        value = {"TransactionID": k, "CreatedTime": 1000 + offset, "SourceAccountID": "a", "Amount": 5, "OTP": 1, **fields}
+        return (k, json.dumps(value), "payment_requests", 0, offset, None)
 
-    full = spark.read.parquet(f"{odd}/topic_records.parquet")
-    src = f"{tmp_dir}/src"
-    full.where(F.col("offset") % 2 == 0).write.parquet(f"{src}/b=1")
-    out = f"{tmp_dir}/landed"
-    tps.land_topic_records(spark, src, out_dir=out)
-    full.where(F.col("offset") % 2 == 1).write.parquet(f"{src}/b=2")
-    got = tps.land_topic_records(spark, src, out_dir=out)
-    assert_same(got, duck(odd, jobs.LAND_TOPIC_RECORDS_SQL))
+    rows = [request("A", 2, TargetAccountID="b"), request("A", 1, TargetAccountID="b", Amount=7), request("B", 3)]
+    rows += [(k, json.dumps({"CreatedTime": 1500, "OTP": 1}), "payment_confirmations", 0, n, None) for n, k in enumerate("AAB")]
+    spark.createDataFrame(rows, ENV).write.parquet(f"{tmp_dir}/topic_records.parquet")
+    found = jobs.payment_ledger(spark, tmp_dir, f"{tmp_dir}/out").collect()
+    assert sorted((r.account_id, r.entry, r.amount, r.balance) for r in found) == [("a", "debit", -7.0, -7.0), ("b", "credit", 7.0, 7.0)]
+    assert [r.transaction_id for r in spark.read.parquet(f"{tmp_dir}/out/posted=false").collect()] == ["B"]
 
 
 def test_no_matching_records_gives_empty_result(spark, odd, tmp_dir):
