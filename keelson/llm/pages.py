@@ -28,7 +28,7 @@ INLINE = frozenset(
 )
 #: Elements whose text never belongs to an article.
 NO_TEXT = frozenset(
-    "head script style noscript template nav aside footer form button select textarea iframe object svg canvas "
+    "head script style noscript template nav aside footer button select textarea iframe object svg canvas "
     "audio video dialog menu map".split()
 )
 #: Start tags that end an open element of the given names.
@@ -53,6 +53,8 @@ LASTING = PROSE | INLINE | VOID | MAIN | {"#page", "html", "head", "body"}
 #: A line of this many words, or one that ends like a sentence, is running text; dates and bylines are not.
 LINE_WORDS = 8
 SENTENCE_END = re.compile(r"[.!?…。！？؟।][\"'”’»)]*$")
+#: Share of a page's running text that its site's templates hold at most.
+COPIED = 0.75
 #: Words in class names and ids of articles that are not the page's own.
 MINOR = frozenset("comment comments promo promoted related replies reply sponsored teaser".split())
 
@@ -64,6 +66,9 @@ class Element:
     hidden: bool = False
     children: list = field(default_factory=list)
     digest: int = 0
+    #: Words outside links and outside elements without text, and whether an article is in here.
+    words: int = 0
+    article: bool = False
 
 
 class PageTree(HTMLParser):
@@ -83,8 +88,18 @@ class PageTree(HTMLParser):
         element = self.stack.pop()
         hashed = xxhash.xxh64(element.tag.encode())
         for child in element.children:
-            hashed.update(b"<%d>" % child.digest if isinstance(child, Element) else " ".join(child.split()).encode("utf-8", "replace"))
+            if isinstance(child, Element):
+                hashed.update(b"<%d>" % child.digest)
+                element.words += child.words
+                element.article |= child.article
+            else:
+                found = child.split()
+                hashed.update(" ".join(found).encode("utf-8", "replace"))
+                element.words += len(found)
         element.digest = hashed.intdigest() - (1 << 63)
+        element.article |= element.tag in MAIN and not element.marks & MINOR
+        if element.tag == "a" or element.tag in NO_TEXT:
+            element.words, element.article = 0, False
 
     def _end_inside(self, names, scopes) -> None:
         for depth in range(len(self.stack) - 1, 0, -1):
@@ -128,13 +143,22 @@ class PageTree(HTMLParser):
         self.stack[-1].children.append(data)
 
 
-def furniture(element: Element, inside: bool) -> bool:
-    """Whether an element is no part of an article by its tag, class, id or role."""
-    if element.tag in NO_TEXT or element.hidden or (element.tag == "header" and not inside):
+def furniture(element: Element, inside: bool, page: Element) -> bool:
+    """Whether an element is no part of an article by its tag, class, id or role.
+
+    Layouts also carry names such as ``has-sidebar``, and some wrap a whole page in a form. So
+    what holds the page's article stays, or most of the page's words if it marks no article,
+    and so does inline text."""
+    if element.tag in NO_TEXT or element.hidden:
         return True
     if element.tag == "article":
         return bool(element.marks & MINOR)
-    return element.tag not in ("html", "body", "main") and bool(element.marks & FURNITURE)
+    if element.tag in INLINE or element.tag in ("html", "body", "main") or (element.article and not inside):
+        return False
+    if element.tag == "header" and not inside:
+        return True
+    named = element.tag == "form" or bool(element.marks & FURNITURE)
+    return named and (inside or page.article or 2 * element.words <= page.words)
 
 
 @dataclass
@@ -143,12 +167,14 @@ class Outline:
 
     A line break in ``text`` ends a block. ``tops`` holds (rank, start, stop) of articles and
     main parts; the lowest rank is the page's article. ``containers`` holds (digest, around,
-    start, stop) of the elements that may be template.
+    start, stop, spoken) of the elements that may be template. ``spoken`` counts the words of
+    running text, here and in each container.
     """
 
     text: str
     tops: list[tuple[int, int, int]]
-    containers: list[tuple[int, int, int, int]]
+    containers: list[tuple[int, int, int, int, int]]
+    spoken: int
 
 
 def outline(root: Element) -> Outline:
@@ -161,8 +187,9 @@ def outline(root: Element) -> Outline:
     parts: list[str] = []
     line: list[str] = []
     tops, held = [], []
-    # Length of the text, words, and the summed hashes of running text and of every line so far.
-    size = n_words = running = every = 0
+    # Length of the text, words, words of running text, and the summed hashes of running text and
+    # of every line so far.
+    size = n_words = spoken = running = every = 0
     todo: list[tuple] = [(root, "", False, None)]
     while todo:
         node, within, linked, begun = todo.pop()
@@ -184,7 +211,9 @@ def outline(root: Element) -> Outline:
                     hashed = xxhash.xxh64_intdigest(plain.encode("utf-8", "replace"))
                     n_words += len(found)
                     every += hashed
-                    running += hashed if len(found) >= LINE_WORDS or SENTENCE_END.search(plain) else 0
+                    if len(found) >= LINE_WORDS or SENTENCE_END.search(plain):
+                        running += hashed
+                        spoken += len(found)
                 line = []
             if begun is not None:
                 parts.append("\n")
@@ -193,27 +222,36 @@ def outline(root: Element) -> Outline:
                     if within != "article" and (node.tag == "article" or not within):
                         tops.append((2 if node.tag == "main" else 1 if within else 0, begun[0], size))
                 elif node.tag not in LASTING and size - begun[0] > 1:
-                    held.append((node.digest, *begun, size, n_words, running, every))
+                    held.append((node.digest, begun, (size, n_words, spoken, running, every)))
                 continue
-            todo.append((node, within, linked, (size, n_words, running, every)))
+            todo.append((node, within, linked, (size, n_words, spoken, running, every)))
         inner = within if within == "article" or node.tag not in MAIN else node.tag
         linked = linked or node.tag == "a"
-        todo += [(c, inner, linked, None) for c in reversed(node.children) if isinstance(c, str) or not furniture(c, bool(inner))]
+        todo += [(c, inner, linked, None) for c in reversed(node.children) if isinstance(c, str) or not furniture(c, bool(inner), root)]
     containers = []
-    for digest, start, words_before, running_before, every_before, stop, words_after, running_after, every_after in held:
-        if 2 * (words_after - words_before) <= n_words:
-            around = running - running_after + running_before if running else every - every_after + every_before
-            containers.append((digest, (around & (1 << 64) - 1) - (1 << 63), start, stop))
-    return Outline("".join(parts), tops, containers)
+    for digest, before, after in held:
+        length, held_words, held_spoken, held_running, held_every = (x - y for x, y in zip(after, before, strict=True))
+        if 2 * held_words <= n_words:
+            around = running - held_running if running else every - held_every
+            containers.append((digest, (around & (1 << 64) - 1) - (1 << 63), before[0], before[0] + length, held_spoken))
+    return Outline("".join(parts), tops, containers, spoken)
 
 
 def article_text(page: Outline, templates: Collection[int] = ()) -> str:
     """Text of the article: one line per block, white space inside a block as one space.
 
-    If the page marks an article (or else a main part), only that counts.
+    If the page marks an article (or else a main part), only that counts. Templates that hold
+    nearly all of the running text are the parts of an article that other pages copy; then only
+    templates without running text are cut.
     """
+    found = sorted((start, -stop, spoken) for digest, _, start, stop, spoken in page.containers if digest in templates)
+    told = reached = 0
+    for start, stop, spoken in found:
+        if start >= reached:
+            told, reached = told + spoken, -stop
+    copied = told > COPIED * page.spoken
     cuts: list[tuple[int, int]] = []
-    for start, stop in sorted((a, b) for digest, _, a, b in page.containers if digest in templates):
+    for start, stop in [(start, -stop) for start, stop, spoken in found if not (copied and spoken)]:
         if not cuts or start >= cuts[-1][1]:
             cuts.append((start, stop))
         elif stop > cuts[-1][1]:

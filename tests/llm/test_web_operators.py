@@ -27,6 +27,54 @@ def test_blocks_references_and_broken_markup():
     assert pages.block_text(pages.PageTree("<div>" * 50_000 + "deep" + "</div>" * 9).root) == "deep"
 
 
+def test_layout_names_do_not_empty_pages():
+    words, more = prose(1, 40), prose(2, 25)
+    bodies = [
+        f'<div class="layout has-sidebar"><article><p>{words}</p></article><div class="sidebar">{more}</div></div>',
+        f'<div id="no-comments"><main><p>{words}</p></main></div>',
+        f'<div class="page has-sidebar"><div><p>{words}</p></div><div class="sidebar"><p>{more}</p></div></div>',
+        f'<form action="/"><input><div class="ad">Buy</div><p>{words}</p></form>',
+        f'<form action="/"><article><p>{words}</p></article></form><form>Search {more}</form>',
+        f'<header class="banner"><h1>Site</h1><article><p>{words}</p></article></header>',
+    ]
+    for body in bodies[:5]:
+        assert pages.block_text(pages.PageTree(f"<body>{body}</body>").root) == words
+    assert words in pages.block_text(pages.PageTree(bodies[5]).root)
+    inline = '<article><p>They sent a <span class="notice">notice</span> about <a class="related">it</a>.</p></article>'
+    assert pages.block_text(pages.PageTree(inline).root) == "They sent a notice about it."
+
+
+def test_copied_sections_stay_beside_different_teasers(spark):
+    parts = "".join(f"<section><p>{prose(k, 30)}.</p></section>" for k in range(4))
+    menu = "<div><span>All stones</span> <a href='/'>Start</a></div>"
+    rows = [page(k, f"{menu}{parts}<p>{prose(100 + k, 12)}.</p>") for k in range(6)]
+    texts = {r.page_id: r.text for r in pages.main_text(build(spark, rows)).collect()}
+    for k in range(6):
+        assert texts[k] == "\n".join([*(f"{prose(n, 30)}." for n in range(4)), f"{prose(100 + k, 12)}."])
+
+
+def plain_templates(found, least=5):
+    """Containers of each host that stand around enough different texts, by plain counting."""
+    around = {}
+    for host, outline in found:
+        for digest, rest, *_ in outline.containers:
+            around.setdefault((host, digest), set()).add(rest)
+    return {key for key, texts in around.items() if len(texts) >= least}
+
+
+def test_template_counts_match_brute_force(spark):
+    rows = []
+    for k in range(60):
+        box = [f"<div><b>Box {k % 7}</b> of stones</div>", f"<section><p>{prose(k % 9, 12)}.</p></section>"]
+        rows.append(page(k, f"{box[k % 2]}<p>{prose(200 + k, 40)}.</p><div>end {k % 3}</div>", f"h{k % 2}.example"))
+    trees = [(k % 2, pages.outline(pages.PageTree(html).root)) for k, _, html in rows]
+    templates = plain_templates(trees)
+    assert templates
+    texts = {r.page_id: r.text for r in pages.main_text(build(spark, rows + rows[:9])).collect()}
+    for k, (host, outline) in enumerate(trees):
+        assert texts[k] == pages.article_text(outline, {d for h, d in templates if h == host})
+
+
 def test_recurring_containers_are_deleted_and_quotes_stay(spark):
     # No tag or class name gives the template away.
     top = "<div class='x1'><span>Welcome</span> <a href='/'>to the site</a></div>"
