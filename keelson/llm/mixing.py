@@ -150,11 +150,13 @@ class SourceMix:
         return self._ranked(rows, self.plan).withColumn("copies", F.col("whole") + extra)
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs`` that the mix takes, with all their columns and ``mix_copies``."""
+        """The rows of ``docs`` that the mix takes, with all their columns and ``mix_copies``, which
+        replaces a column of that name."""
         packed = docs.select(F.struct("*").alias("row"), *self._facts(docs))
         packed = packed.withColumn("key", source_key(F.col("source")))
         chosen = self._counted(packed).where(F.col("copies") > 0)
-        return chosen.select("row.*", F.col("copies").alias("mix_copies"))
+        kept = [F.col("row")[c].alias(c) for c in docs.columns if c != "mix_copies"]
+        return chosen.select(*kept, F.col("copies").alias("mix_copies"))
 
 
 def mix_sources(docs: DataFrame, seed: int = 42, **targets) -> DataFrame:

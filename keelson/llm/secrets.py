@@ -7,11 +7,16 @@ SQL functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.shared import stored
 
+#: A private key with its header lines, up to its end mark if it has one.
+KEY_BLOCK = (
+    r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY(?: BLOCK)?-----(?:\s*[A-Z][A-Za-z-]+: (?:[^\n]*\n|\S+)){0,9}"
+    r"[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{0,30}PRIVATE KEY(?: BLOCK)?-----)?"
+)
 #: Kind, pattern, group that holds the secret value, and its least length. The kinds up to
 #: ``hex`` are the base kinds.
 KINDS = [
@@ -20,7 +25,7 @@ KINDS = [
     ("hex", r"[0-9a-f]{32,}", 0, 32),
     ("platform", r"(?:gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35})", 0, 1),
     ("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", 0, 1),
-    ("pem", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[A-Za-z0-9+/=\s]*", 0, 1),
+    ("pem", KEY_BLOCK, 0, 1),
 ]
 BASE = ("assign", "access", "hex")
 #: One cheap test that every text with a candidate passes.
@@ -28,66 +33,57 @@ LIKELY = (
     r"(?:[pP][aA][sS][sS][wW]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY]|AKIA"
     r"|[0-9a-f]{32}|gh[pousr]_|xox[abprs]-|AIza|eyJ|-----BEGIN )"
 )
-SPAN = "struct<start:int,rank:int,stop:int,kind:string,value:bigint>"
-
+#: All kinds in one pattern whose second group is the value of an assignment.
+ANY = "|".join(
+    f"(?:{pattern[:-2]}{{{least},}}))" if group else f"(?:{pattern})" for _, pattern, group, least in KINDS
+)
 
-def _matches(text: Column, rank: int) -> Column:
-    """Spans of one kind, leftmost first and without overlap.
 
-    Splitting a text at its matches leaves the gaps between them, so running lengths of gaps
-    and matches give each place in code points.
-    """
-    kind, pattern, group, least = KINDS[rank]
+def _parts(text: Column, pattern: str, group: int) -> Column:
+    """A text cut at the matches of a pattern: ``gap`` in front of each match, the ``whole`` match and
+    its ``value``. The last part has no match."""
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
-    gaps = F.split(text, pattern)
-    start = F.from_json(F.lit('{"at":0,"spans":[]}'), f"at int, spans array<{SPAN}>")
-
-    def add(state: Column, x: Column) -> Column:
-        begin = state["at"] + F.length(x["gap"])
-        stop = begin + F.length(x["whole"])
-        span = F.struct(
-            begin.alias("start"), F.lit(rank).alias("rank"), stop.alias("stop"), F.lit(kind).alias("kind"),
-            F.xxhash64(x["value"]).alias("value"),
-        )
-        more = F.when(F.length(x["value"]) >= least, F.array(span)).otherwise(F.lit(None).cast(f"array<{SPAN}>"))
-        return F.struct(stop.alias("at"), F.concat(state["spans"], F.coalesce(more, F.array().cast(f"array<{SPAN}>"))).alias("spans"))
-
-    parts = F.arrays_zip(gaps.alias("gap"), whole.alias("whole"), value.alias("value"))
-    return F.aggregate(F.filter(parts, lambda x: x["whole"].isNotNull()), start, add, lambda s: s["spans"])
+    return F.arrays_zip(F.split(text, pattern).alias("gap"), whole.alias("whole"), value.alias("value"))
 
 
 def may_hold_secrets(text: Column) -> Column:
     return F.coalesce(text.rlike(LIKELY), F.lit(False))
 
 
-def secret_spans(text: Column) -> Column:
-    """All candidate spans of a text, ordered by start and kind; empty for null."""
-    none = F.array().cast(f"array<{SPAN}>")
-    found = F.array_sort(F.concat(*[_matches(text, k) for k in range(len(KINDS))]))
-    return F.when(may_hold_secrets(text), found).otherwise(none)
+def _measured(text: Column, rank: int) -> Column:
+    """Lengths and hashed value of the parts of one kind; a value that is too short has none."""
+    _, pattern, group, least = KINDS[rank]
+    matched = F.filter(_parts(text, pattern, group), lambda x: x["whole"].isNotNull())
+    return F.transform(matched, lambda x: F.struct(
+        F.length(x["gap"]).alias("gap"), F.length(x["whole"]).alias("whole"),
+        F.when(F.length(x["value"]) >= least, F.xxhash64(x["value"])).alias("value"),
+    ))
+
 
+def secret_spans(texts: DataFrame) -> DataFrame:
+    """``row_id``, ``rank`` (of the kind), ``start``, ``stop`` and ``value`` (hashed) of all candidates in the
+    rows' ``parts``: for each kind its matches, leftmost first and without overlap.
 
-def ownership(found: DataFrame, owner: str, repository: str) -> DataFrame:
-    """Distinct owners and repositories of every candidate value, over all rows of ``found``.
+    Running lengths of gaps and matches give each place in code points. They are summed over
+    rows, not inside an array, so a text with very many matches costs little more than its length."""
+    kinds = texts.select("row_id", F.posexplode("parts").alias("rank", "found"))
+    each = kinds.select("row_id", "rank", F.posexplode("found").alias("k", "part")).select("row_id", "rank", "k", "part.*")
+    stop = F.sum(F.col("gap") + F.col("whole")).over(Window.partitionBy("row_id", "rank").orderBy("k"))
+    placed = each.withColumn("stop", stop).where(F.col("value").isNotNull())
+    return placed.select("row_id", "rank", (F.col("stop") - F.col("whole")).alias("start"), "stop", "value")
+
+
+def shared_values(found: DataFrame, min_owners: int, min_repositories: int) -> DataFrame:
+    """The values of ``found`` (``value``, ``owner``, ``repo``) that many owners and repositories hold.
 
     Copies within a repository are removed first, so a value copied into a third of all rows
     is spread over its repositories before it is counted.
     """
-    each = found.select(F.explode("spans.value").alias("value"), F.col(owner).alias("owner"), F.col(repository).alias("repo"))
-    places = each.distinct().groupBy("value", "owner").agg(F.count("*").alias("repos"))
-    return places.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repos").alias("repositories"))
-
-
-def judged_spans(found: DataFrame, owner: str, repository: str, min_owners: int, min_repositories: int) -> DataFrame:
-    """``found`` (with ``row_id`` and ``spans``) and ``shared``: the values that are widely copied,
-    among those of the row."""
-    counts = ownership(found, owner, repository)
+    places = found.select("value", "owner", "repo").distinct().groupBy("value", "owner").agg(F.count("*").alias("repos"))
+    counts = places.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repos").alias("repositories"))
     wide = counts.where((F.col("owners") >= min_owners) & (F.col("repositories") >= min_repositories))
-    wide = stored(wide.select("value"), "shared-secrets")
-    held = found.select("row_id", F.explode(F.array_distinct("spans.value")).alias("value")).join(wide, "value")
-    shared = held.groupBy("row_id").agg(F.collect_list("value").alias("shared"))
-    return found.join(shared, "row_id", "left").withColumn("shared", F.coalesce("shared", F.array().cast("array<bigint>")))
+    return stored(wide.select("value", F.lit(True).alias("shared")), "shared-secrets")
 
 
 def _listed(spans: Column) -> Column:
@@ -107,13 +103,20 @@ def scan_secrets(docs: DataFrame, min_owners: int = 5, min_repositories: int = 5
     and a document a repository. Null and empty texts have no candidates. Repeated rows are
     listed alike and count once as a repository.
     """
-    found = docs.select("doc_id", "source", secret_spans(F.col("text")).alias("spans"))
-    found = stored(found.withColumn("row_id", F.monotonically_increasing_id()), "secret-candidates")
-    some = judged_spans(found.where(F.size("spans") > 0), "source", "doc_id", min_owners, min_repositories)
-    rows = some.unionByName(found.where(F.size("spans") == 0).withColumn("shared", F.array().cast("array<bigint>")))
+    parts = F.when(may_hold_secrets(F.col("text")), F.array(*[_measured(F.col("text"), k) for k in range(len(KINDS))]))
+    rows = docs.select("doc_id", F.col("source").alias("owner"), parts.alias("parts"))
+    rows = stored(rows.withColumn("row_id", F.monotonically_increasing_id()), "secret-candidates")
+    spans = stored(secret_spans(rows.where(F.col("parts").isNotNull())), "secret-spans")
+    held = spans.join(rows.select("row_id", "owner", F.col("doc_id").alias("repo")), "row_id")
+    judged = spans.join(shared_values(held, min_owners, min_repositories), "value", "left")
+    kind = F.get(F.array(*[F.lit(kind) for kind, *_ in KINDS]), F.col("rank")).alias("kind")
+    listed = F.sort_array(F.collect_list(F.struct("start", "rank", "stop", kind, F.coalesce("shared", F.lit(False)).alias("shared"))))
+    found = rows.select("doc_id", "row_id").join(judged.groupBy("row_id").agg(listed.alias("spans")), "row_id", "left")
+    none = F.array().cast(found.schema["spans"].dataType)
+    found = found.select("doc_id", F.coalesce("spans", none).alias("spans"))
     base = F.filter("spans", lambda x: x["kind"].isin(*BASE))
-    shared = F.size(F.filter("spans", lambda x: F.array_contains("shared", x["value"]))).cast("bigint")
-    return rows.select(
+    shared = F.size(F.filter("spans", lambda x: x["shared"])).cast("bigint")
+    return found.select(
         "doc_id", *[_count_of(kind).alias(f"n_{kind}") for kind in BASE], F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"),
         (F.size("spans") - shared).alias("n_live"), shared.alias("n_shared"),
     )
@@ -124,33 +127,31 @@ def mask_secrets(
 ) -> DataFrame:
     """``docs`` with every live-looking secret in ``text`` replaced by ``mask``.
 
-    Widely copied values stay, as do all other columns and all texts without a candidate,
-    which are passed on without a shuffle. ``n_chars``, if there, follows the new text.
+    Widely copied values stay, as do all other columns and all texts without a candidate.
+    ``n_chars``, if there, follows the new text. Texts are tested and cut at their candidates once;
+    only the parts of texts that have any are joined with the shared values.
     """
-    likely = may_hold_secrets(F.col("text"))
-    packed = docs.where(likely).select(
-        F.struct("*").alias("row"), F.col("doc_id").alias("repo"), F.col("source").alias("owner"),
-        secret_spans(F.col("text")).alias("spans"),
+    text = F.col("row.text")
+    parts = F.when(may_hold_secrets(text), _parts(text, ANY, 2))
+    rows = docs.select(F.struct("*").alias("row")).select("row", parts.alias("parts"))
+    rows = stored(rows.withColumn("row_id", F.monotonically_increasing_id()), "secret-texts")
+    likely = rows.where(F.size("parts") > 1)
+    each = likely.select(
+        "row_id", F.col("row.source").alias("owner"), F.col("row.doc_id").alias("repo"), F.posexplode("parts").alias("k", "part")
     )
-    packed = stored(packed.withColumn("row_id", F.monotonically_increasing_id()), "secret-texts")
-    judged = judged_spans(packed, "owner", "repo", min_owners, min_repositories)
-    live = F.filter("spans", lambda x: ~F.array_contains("shared", x["value"]))
-    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
-
-    def cut(state: Column, x: Column) -> Column:
-        text = F.col("row.text")
-        gap = F.substring(text, state["at"] + 1, F.greatest(x["start"] - state["at"], F.lit(0)))
-        new = F.when(x["start"] >= state["at"], F.concat(state["done"], gap, F.lit(mask))).otherwise(state["done"])
-        return F.struct(new.alias("done"), F.greatest(state["at"], x["stop"]).alias("at"))
-
-    def rest(state: Column) -> Column:
-        return F.concat(state["done"], F.substring(F.col("row.text"), state["at"] + 1, F.length("row.text")))
-
-    cleaned = judged.withColumn("clean", F.aggregate(live, start, cut, rest))
+    value = F.xxhash64(F.when(F.col("part.value") != "", F.col("part.value")).otherwise(F.col("part.whole")))
+    each = each.withColumn("value", F.when(F.col("part.whole").isNotNull(), value))
+    shared = shared_values(each.where(F.col("value").isNotNull()), min_owners, min_repositories)
+    judged = each.select("row_id", "k", "part", "value").join(shared, "value", "left")
+    secret = F.when(F.col("value").isNull(), "").when(F.col("shared"), F.col("part.whole")).otherwise(mask)
+    ordered = F.sort_array(F.collect_list(F.struct("k", F.concat(F.coalesce("part.gap", F.lit("")), secret).alias("text"))))
+    clean = judged.groupBy("row_id").agg(F.array_join(F.transform(ordered, lambda x: x["text"]), "").alias("clean"))
+    cleaned = likely.select("row_id", "row").join(clean, "row_id")
     columns = [
         F.col("clean").alias(c) if c == "text"
         else F.length("clean").cast(docs.schema[c].dataType).alias(c) if c == "n_chars"
         else F.col("row")[c].alias(c)
         for c in docs.columns
     ]
-    return docs.where(~likely).unionByName(cleaned.select(*columns))
+    untouched = rows.where(F.coalesce(F.size("parts"), F.lit(0)) <= 1)
+    return untouched.select("row.*").unionByName(cleaned.select(*columns))
