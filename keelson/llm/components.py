@@ -23,7 +23,7 @@ def connected(edges: DataFrame, a: str, b: str) -> DataFrame:
     Self-loops, repeated and reversed edges are allowed; edges with a null end are ignored.
     """
     low, high = F.least(a, b), F.greatest(a, b)
-    pairs = edges.where(F.col(a) < F.col(b)).union(edges.where(F.col(a) > F.col(b)))
+    pairs = edges.where(F.col(a) != F.col(b))
     links = stored(pairs.select(high.alias("node"), low.alias("other")).distinct(), "components")
     before = None
     while True:

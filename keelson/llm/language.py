@@ -25,7 +25,9 @@ SHORT, SHORT_LEVEL, LEVEL = 256, 19, 3
 
 def plain_letters(text: str) -> bytes:
     """Lower-case words of letters only, so that case, numbers and symbols say nothing."""
-    return " ".join(LETTERS.findall(text.lower())).encode()
+    found = LETTERS.findall(text.lower())
+    # Numerals such as fractions also count as word characters.
+    return " ".join(w for x in found for w in ([x] if x.isalpha() else "".join(c if c.isalpha() else " " for c in x).split())).encode()
 
 
 def pieces(text: Column, order: Column, max_bytes: Column, parts: int = 8) -> Column:

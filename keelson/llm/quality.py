@@ -11,27 +11,46 @@ from pyspark.sql import Column, DataFrame
 from keelson.llm.shared import per_text
 
 SYMBOLS = b"#*$%&|<>"
-#: Wording of page furniture; a short line that holds one of these is no prose.
+#: Wording of page furniture in English, German, French and Spanish. A short line that holds one
+#: of these is no prose, and neither is a longer one that holds two different ones.
 BOILERPLATE = re.compile(
-    rb"(?i)cookie policy|privacy policy|terms of (use|service)|all rights reserved|enable javascript"
-    rb"|lorem ipsum|sign (in|up)|log ?in|subscribe|read more|click here|share (this|on)"
+    "cookie policy|privacy policy|terms of (?:use|service)|all rights reserved|enable javascript|lorem ipsum|sign (?:in|up)|log ?in"
+    "|subscribe|newsletter|read more|click here|share (?:this|on)|by continuing|(?:this|our) (?:web ?)?site|(?:uses?|accept) cookies|you agree"
+    "|datenschutz|alle rechte vorbehalten|nutzungsbedingungen|cookies verwende|verwende[tn]? cookies|weiterlesen|impressum"
+    "|politique de confidentialité|tous droits réservés|conditions d.utilisation|utilise des cookies|lire la suite|en poursuivant"
+    "|política de (?:privacidad|cookies)|todos los derechos reservados|condiciones de uso|(?:usa|utiliza) cookies|leer más|al continuar"
+    .encode(), re.IGNORECASE,
 )
+#: Scripts that write words without blanks, and how many of their characters count as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
+WORD_LENGTH = 4
 SEPARATORS = {b"|", b">", b"\xc2\xbb", b"\xe2\x80\xba", b"/", b"\xe2\x80\xa2", b"\xc2\xb7"}
 CLOSING = tuple(x.encode() for x in (".", "!", "?", ":", ";", "…", '"', "'", "”", "»", ")", "。", "！", "？"))
 
 
-def line_fails(words: list[bytes], max_symbols: float = 0.1, max_separators: float = 0.2, short: int = 8) -> bool:
+def line_fails(words: list[bytes], max_symbols: float = 0.1, max_separators: float = 0.2, short: int = 8, notice: int = 60) -> bool:
     """Whether a line with these words is navigation, boilerplate, symbol noise or a fragment.
 
     Separators between words mark menus, symbols inside them mark noise. A line of fewer than
-    ``short`` words fails without closing punctuation, or if it holds boilerplate wording.
+    ``short`` words fails without closing punctuation, or if it holds boilerplate wording; a line
+    of up to ``notice`` words fails if it holds two kinds of such wording. Scripts without blanks
+    count a few characters as a word.
     """
     if sum(w in SEPARATORS for w in words) > max_separators * len(words):
         return True
     line = b" ".join(words)
     if len(line) - len(line.translate(None, SYMBOLS)) > max_symbols * len(line):
         return True
-    return len(words) < short and (not line.endswith(CLOSING) or BOILERPLATE.search(line) is not None)
+    if len(words) > notice:
+        return False
+    wording = {x.lower() for x in BOILERPLATE.findall(line)}
+    if len(words) >= short:
+        return len(wording) > 1
+    if wording:
+        return True
+    if not line.endswith(CLOSING):
+        return line.isascii() or len(UNSPACED.findall(line.decode("utf-8", "replace"))) < short * WORD_LENGTH
+    return False
 
 
 def repeated_words(words: list[bytes], width: int = 3) -> int:

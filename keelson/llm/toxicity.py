@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.shared import WORD_PATTERN, ascii_lower, per_text, share_of_ids, words
+from keelson.llm.shared import WORD_PATTERN, ascii_lower, per_text, share_of_ids, stored, words
 
 SPANS = "array<struct<start:bigint,stop:bigint,score:double>>"
 
@@ -85,7 +85,8 @@ def fit_toxic_words(labelled: DataFrame, prior_share: float = 0.1, z: float = 3.
     counts = each.groupBy("word").agg(
         F.sum(F.col("toxic").cast("double")).alias("t"), F.sum(1.0 - F.col("toxic")).alias("c")
     )
-    totals = each.agg(F.sum(F.col("toxic").cast("double")), F.sum(1.0 - F.col("toxic"))).first()
+    counts = stored(counts, "toxic-word-counts")
+    totals = counts.agg(F.sum("t"), F.sum("c")).first()
     toxic_words, clean_words = (totals[0] or 0.0), (totals[1] or 0.0)
     if not toxic_words or not clean_words:
         return ToxicWords(gap=gap)

@@ -83,13 +83,27 @@ def test_line_quality_counts(documents):
     assert [found[k].kept for k in range(7)] == [True, False, False, False, False, False, False]
 
 
+def test_notices_fail_and_unspaced_prose_passes():
+    failing = [
+        "By continuing to use this site you agree to our cookie policy and to the way we share data with partners.",
+        "Alle Rechte vorbehalten, siehe auch unsere Hinweise zum Datenschutz und die weiteren Seiten dieses Hauses.",
+        "Read more", "Home | News | Sport | Login", "Startseite",
+    ]
+    passing = [
+        "ในวันนั้นฝนตกหนักมากและถนนทุกสายในเมืองก็เต็มไปด้วยน้ำจนรถแล่นไม่ได้",
+        "那天下着大雨城里的每条街道都积满了水所以汽车都开不动了人们只好走路回家去看看家里的情况",
+        "The council published a new privacy policy after the long debate in spring.", "It rained.",
+    ]
+    assert [quality.line_fails(x.encode().split()) for x in failing + passing] == [True] * 5 + [False] * 4
+
+
 def test_language_of_held_out_documents(documents):
     vocabularies = {
         "aa": ["zorin", "velta", "mukko", "praden", "tirsk"],
         "bb": ["ouilla", "chéteau", "lègume", "naître", "roseau"],
     }
     rows = [(k, prose(k, 60, vocabularies[lang]), lang) for k in range(80) for lang in [["aa", "bb"][k % 2]]]
-    odd = [(900, None, "aa"), (901, "", "bb"), (902, "12 34 !", "aa"), (None, "velta mukko", None), (903, "zorin " * 50_000)]
+    odd = [(900, None, "aa"), (901, "", "bb"), (902, "12 34 ½ ² ¾ ① !", "aa"), (None, "velta mukko", None), (903, "zorin " * 50_000)]
     df = documents(rows + odd + rows[:2])
     out = language.identify_languages(df).collect()
     assert len(out) == df.count()
