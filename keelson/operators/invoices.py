@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from keelson.functions.text import equals_ignore_case, java_string_hash, like_flag, scrub
 from keelson.functions.time import MS_PER_DAY, millis_to_iso_utc, millis_to_ts, millis_to_utc_date, ts_to_utc_date
 from keelson.operators.records import fill_forward, one_per_record, running_total
+from keelson.runtime import checkpoint_root
 
 HOME_DELIVERY = "HOME-DELIVERY"
 PRIME = "PRIME"
@@ -429,6 +430,9 @@ def items_bought_together(invoices: DataFrame) -> DataFrame:
     codes = F.filter(F.transform("line_items", lambda x: x["item_code"]), lambda code: code.isNotNull())
     slim = invoices.select("invoice_number", "offset", "partition", F.array_sort(F.array_distinct(codes)).alias("items"))
     baskets = first_per_invoice(slim, ["items"]).where(F.size("items") > 0).select("items")
+    # Three counts read the baskets; they are built once.
+    checkpoint_root(invoices.sparkSession)
+    baskets = baskets.checkpoint(eager=True)
     each = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
     placed = baskets.select("items", F.posexplode("items").alias("at", "item_a"))
     later = F.slice("items", F.col("at") + 2, F.size("items"))
