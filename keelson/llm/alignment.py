@@ -8,9 +8,12 @@ group are linked, and Spark counts for each pair of ids how many documents link
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,6 +29,10 @@ BATCH_BYTES = 1 << 20
 #: A group with more links than this merges equal ids before they are paired.
 FOLD = 1024
 LINK = "struct<a:int,b:int,n:int>"
+#: The words that byte-level vocabularies split texts into before they merge bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The quick encoder runs out of stack on longer runs of white space.
+LONG_BLANK = re.compile(r"\s{5000}")
 SIZES = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -52,9 +59,27 @@ class ByteLevelTokens:
         for piece, number in self.model.get_vocab().items():
             pieces[number] = bytes(alphabet[c] for c in piece)
         self.pieces = pieces
+        self.quick = self._quick()
+
+    def _quick(self):
+        """An encoder that gives the same ids in a fraction of the time, if ids rise with the order of merges."""
+        import tiktoken
+
+        spec = json.loads(self.model.to_str())
+        vocabulary = spec["model"]["vocab"]
+        merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in spec["model"]["merges"]]
+        if spec["pre_tokenizer"].get("type") != "ByteLevel" or not spec["pre_tokenizer"].get("use_regex", True) or merged != sorted(merged):
+            return None
+        special = {t["id"] for t in spec["added_tokens"]}
+        ranks = {piece: k for k, piece in enumerate(self.pieces) if k not in special}
+        return tiktoken.Encoding("words", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.model.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
+        return [
+            self.quick.encode_ordinary(f" {t}") if self.quick and not LONG_BLANK.search(t)
+            else self.model.encode(f" {t}", add_special_tokens=False).ids
+            for t in texts
+        ]
 
 
 class PieceTokens:
@@ -86,7 +111,7 @@ class Side:
     def __init__(self, tokens, texts: list[str]):
         found = tokens.encode(texts)
         self.counts = np.fromiter(map(len, found), np.int64, len(found))
-        self.ids = np.fromiter((t for ids in found for t in ids), np.int64, self.counts.sum())
+        self.ids = np.fromiter(chain.from_iterable(found), np.int64, self.counts.sum())
         self.pieces = pa.array(tokens.pieces, pa.binary())
 
     def joined(self) -> list[bytes]:

@@ -95,6 +95,13 @@ def test_alignment_matches_plain_version(documents, frequent):
         assert r.count_sum == sum(n * docs[pair] for pair, n in found.items())
 
 
+def test_both_encoders_agree():
+    tokens = alignment.tokens_of(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    texts = [t for t in TEXTS if t] + ["don't  stop ...\n\n 12 345", " " * 300_000 + "x"]
+    assert tokens.quick
+    assert tokens.encode(texts) == [e.ids for e in tokens.model.encode_batch([f" {t}" for t in texts], add_special_tokens=False)]
+
+
 def test_alignment_of_no_documents(documents):
     assert alignment.align_corpus(documents([(1, "x")]).where("doc_id > 1")).count() == 0
 
