@@ -1,5 +1,5 @@
 """Physical-plan checks: no cartesian products or nested-loop joins, Python workers only in
-the per-account and stateful steps, and no scan reading columns a job never uses."""
+the per-account, stateful and matrix steps, and no scan reading columns a job never uses."""
 
 import inspect
 import re
@@ -23,7 +23,11 @@ SIDE_EFFECTS = {
     "topics.route_to_tables", "topics.land_topic_records", "topics.publish_payments_together",
     "topics.decode_payments", "documents.stream_word_count", "backtests.mark_to_market", "invoices.assign_card_partitions",
 }
-PYTHON_ALLOWED = {"backtests.settle_orders", "backtests.evaluate_strategies", "backtests.signal_long_short"}
+PYTHON_ALLOWED = {
+    "backtests.settle_orders", "backtests.evaluate_strategies", "backtests.signal_long_short",
+    # Compares blocks of tickers by matrix products; a join would carry every pair on every day.
+    "markets.closest_peers",
+}
 
 
 def plan_of(df):
