@@ -393,3 +393,23 @@ FROM ({RECORDS_SQL}) WHERE upper(customer_type) = 'PRIME'
 def balanced_read_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty ranges of invoice totals with nearly equal numbers of rows, for a parallel database read."""
     return balanced_ranges(_invoices(spark, tables_dir), "total_amount", 20)
+
+
+def card_item_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten items that go best with what each loyalty card has bought, without those it has."""
+    return inv.card_recommendations(_invoices(spark, tables_dir))
+
+
+CARD_ITEM_RECOMMENDATIONS_SQL = f"""
+WITH b AS (SELECT DISTINCT customer_card_no, item.item_code AS item_code
+           FROM (SELECT customer_card_no, unnest(line_items) AS item FROM ({FIRST_PER_INVOICE_SQL}))
+           WHERE customer_card_no IS NOT NULL AND item.item_code IS NOT NULL),
+n AS (SELECT item_code, count(*) AS n FROM b GROUP BY item_code),
+s AS (SELECT a.item_code, c.item_code AS other, count(*) / sqrt(any_value(x.n) * any_value(y.n)) AS similarity
+      FROM b a JOIN b c ON a.customer_card_no = c.customer_card_no AND a.item_code <> c.item_code
+      JOIN n x ON x.item_code = a.item_code JOIN n y ON y.item_code = c.item_code GROUP BY ALL),
+r AS (SELECT customer_card_no, other AS item_code, round(sum(similarity), 9) AS score FROM b JOIN s USING (item_code) GROUP BY ALL)
+SELECT customer_card_no, CAST(row_number() OVER w AS INTEGER) AS position, item_code, score
+FROM r ANTI JOIN b USING (customer_card_no, item_code)
+WINDOW w AS (PARTITION BY customer_card_no ORDER BY score DESC, item_code) QUALIFY row_number() OVER w <= 10
+"""

@@ -102,9 +102,17 @@ def test_approximate_reports_within_bounds(spark, sf001):
             assert any(abs(rk - target) <= 0.01 * n + 1 for rk in ranks)
 
 
-def test_final_window_counts_run(spark, sf001):
-    rows = jobs.final_store_window_counts(spark, sf001).collect()
-    assert rows and all(r.invoice_count > 0 for r in rows)
+def test_closed_windows_hold_all_their_invoices(spark, sf001):
+    found = jobs.final_store_window_counts(spark, sf001)
+    newest = spark.read.parquet(f"{sf001}/pos_invoices.parquet").agg(F.max("created_time")).first()[0]
+    # A window closes once the newest invoice is a minute past its end.
+    closed = f"SELECT * FROM ({jobs.STORE_WINDOW_COUNTS_SQL}) WHERE epoch_ms(window_end) <= {newest - 60_000}"
+    assert_same(found, duck(sf001, closed))
+
+
+def test_recommendations_match_sql(spark, sf001, odd):
+    for d in (sf001, odd):
+        assert_same(jobs.card_item_recommendations(spark, d), duck(d, jobs.CARD_ITEM_RECOMMENDATIONS_SQL))
 
 
 def test_fanout_side_outputs_and_restart(spark, odd, tmp_dir):
@@ -112,10 +120,10 @@ def test_fanout_side_outputs_and_restart(spark, odd, tmp_dir):
 
     full = spark.read.parquet(f"{odd}/pos_invoices.parquet")
     src = f"{tmp_dir}/src"
-    full.where(F.col("offset") % 2 == 0).write.parquet(f"{src}/b=1")
+    full.where(F.pmod(F.xxhash64("offset"), F.lit(2)) == 0).write.parquet(f"{src}/b=1")
     work = f"{tmp_dir}/fan"
     inv_stream.invoice_fanout(spark, src, work)
-    full.where(F.col("offset") % 2 == 1).write.parquet(f"{src}/b=2")
+    full.where(F.pmod(F.xxhash64("offset"), F.lit(2)) == 1).write.parquet(f"{src}/b=2")
     analytics = inv_stream.invoice_fanout(spark, src, work)
     assert_same(analytics, duck(odd, jobs.INVOICE_FANOUT_SQL))
     ship = spark.read.parquet(f"{work}/out/shipments").drop("batch_id")
