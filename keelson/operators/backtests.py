@@ -517,3 +517,41 @@ def draw_runs(
         F.lit(True).alias("allow_short"),
         F.lit(True).alias("reset_negative"),
     )
+
+
+def crossover_walk_forward(bars: DataFrame, fast=range(5, 21), slow=range(25, 201, 25), default=(FAST, SLOW)) -> DataFrame:
+    """The crossover pair with the best return of each year, tested on the year after it.
+
+    A pair holds the ticker on the day after its fast average was above its slow one. All pairs
+    share one pass over a ticker's moving sums; each bar then gives one factor per pair, which is
+    multiplied up per year before anything is shuffled by pair."""
+    b = ind.series(bars).select("ticker", "date", "close")
+    w = ind.by_ticker()
+    sums = b.withColumns({f"_s{n}": ind.moving_sum(n) for n in (*fast, *slow)} | {"_n": ind.bar_number()})
+
+    def held(f: int, s: int):
+        above = (F.col("_n") >= max(f, s)) & (F.lit(s) * F.col(f"_s{f}") > F.lit(f) * F.col(f"_s{s}"))
+        return F.struct(F.lit(f).alias("fast"), F.lit(s).alias("slow"), above.cast("int").alias("held"))
+
+    pairs = [(f, s) for f in fast for s in slow]
+    nothing = F.array(*[F.struct(F.lit(f).alias("fast"), F.lit(s).alias("slow"), F.lit(0).alias("held")) for f, s in pairs])
+    placed = sums.select("ticker", "date", "close", F.array(*[held(f, s) for f, s in pairs]).alias("positions"))
+    change = F.coalesce(F.try_divide(F.col("close"), F.lag("close").over(w)) - 1, F.lit(0.0))
+    days = placed.select(
+        "ticker", F.year("date").alias("year"), change.alias("change"), F.coalesce(F.lag("positions").over(w), nothing).alias("before")
+    )
+    factors = days.select("ticker", "year", "change", F.inline("before"))
+    years = factors.groupBy("ticker", "year", "fast", "slow").agg((F.product(1 + F.col("held") * F.col("change")) - 1).alias("ret"))
+    pair = F.struct("fast", "slow")
+    each = years.groupBy("ticker", "year").agg(
+        F.max("ret").alias("best"), F.collect_list(F.struct("fast", "slow", "ret")).alias("tried"),
+        F.max(F.when(pair == F.struct(F.lit(default[0]).alias("fast"), F.lit(default[1]).alias("slow")), F.col("ret"))).alias("default_return"),
+    )
+    good = F.filter("tried", lambda x: x["ret"] >= F.col("best") - 1e-9)
+    tuned = each.select("ticker", (F.col("year") + 1).alias("year"), F.array_min(good).alias("tuned"))
+    tested = each.join(tuned, ["ticker", "year"])
+    same = F.filter("tried", lambda x: (x["fast"] == F.col("tuned.fast")) & (x["slow"] == F.col("tuned.slow")))
+    return tested.select(
+        "ticker", "year", "tuned.fast", "tuned.slow", F.col("tuned.ret").alias("tuned_return"),
+        F.get(same, 0)["ret"].alias("next_return"), "default_return",
+    )

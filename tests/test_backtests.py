@@ -235,3 +235,30 @@ def test_drawn_runs_are_reproducible_and_valid(spark, odd):
         assert lo <= r.start_date <= r.end_date <= hi
     curves = bt.evaluate_strategies(bt.draw_runs(bars, 10, seed=3, strategy="buy_and_hold"), bars)
     assert curves.select("run_id").distinct().count() == 10
+
+
+def test_walk_forward_matches_plain_loops(spark, odd):
+    closes = duck(odd, f"SELECT ticker, date, close FROM ({BARS_SQL}) ORDER BY ticker, date")
+    some = sorted(set(closes["ticker"]))[:4]
+    expected = {}
+    for ticker in some:
+        mine = closes[closes["ticker"] == ticker]
+        p, years = mine["close"].tolist(), [d.year for d in mine["date"]]
+        returns = {}
+        for f in range(5, 21):
+            for s in range(25, 201, 25):
+                for k, year in enumerate(years):
+                    # The position was taken on the bar before.
+                    held = k >= s and s * sum(p[k - f : k]) > f * sum(p[k - s : k])
+                    factor = 1 + held * (p[k] / p[k - 1] - 1) if k and p[k - 1] else 1
+                    returns.setdefault(year, {}).setdefault((f, s), 1.0)
+                    returns[year][f, s] *= factor
+        for year in returns:
+            if year - 1 in returns:
+                past = returns[year - 1]
+                best = min(pair for pair, r in past.items() if r >= max(past.values()) - 1e-9)
+                expected[ticker, year] = (*best, past[best] - 1, returns[year][best] - 1, returns[year][10, 25] - 1)
+    found = {(r.ticker, r.year): tuple(r)[2:] for r in jobs.crossover_walk_forward(spark, odd).collect() if r.ticker in some}
+    assert found.keys() == expected.keys() and found
+    for key, row in found.items():
+        assert row == pytest.approx(expected[key], abs=1e-9)
