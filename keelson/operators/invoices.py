@@ -443,30 +443,3 @@ def items_bought_together(invoices: DataFrame) -> DataFrame:
     counted = counted.join(each.select(F.col("item").alias("item_b"), F.col("n").alias("baskets_b")), "item_b")
     lift = F.col("baskets") * total / (F.col("baskets_a") * F.col("baskets_b"))
     return counted.select("item_a", "item_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift"))
-
-
-def card_recommendations(invoices: DataFrame, most: int = 10) -> DataFrame:
-    """For every card the ``most`` items it has not bought that go best with those it has.
-
-    Two items are as similar as the cards that bought both are many, relative to those that
-    bought either. Repeats and quantities don't matter, so a card counts each item once and
-    brings at most the catalogue's pairs."""
-    codes = F.filter(F.transform("line_items", lambda x: x["item_code"]), lambda code: code.isNotNull())
-    slim = invoices.select("invoice_number", "offset", "partition", "customer_card_no", codes.alias("items"))
-    first = first_per_invoice(slim, ["customer_card_no", "items"]).where(F.col("customer_card_no").isNotNull())
-    checkpoint_root(invoices.sparkSession)
-    bought = first.select("customer_card_no", F.explode("items").alias("item_code")).distinct().checkpoint(eager=True)
-    cards = bought.groupBy("item_code").agg(F.count("*").alias("n"))
-    other = bought.withColumnRenamed("item_code", "other")
-    together = bought.join(other, "customer_card_no").where(F.col("item_code") != F.col("other"))
-    together = together.groupBy("item_code", "other").agg(F.count("*").alias("both"))
-    other_cards = cards.select(F.col("item_code").alias("other"), F.col("n").alias("other_n"))
-    alike = together.join(cards, "item_code").join(other_cards, "other").select(
-        "item_code", "other", (F.col("both") / F.sqrt(F.col("n") * F.col("other_n"))).alias("similarity")
-    )
-    scores = bought.join(alike, "item_code").groupBy("customer_card_no", F.col("other").alias("item_code"))
-    scores = scores.agg(F.round(F.sum("similarity"), 9).alias("score")).where(F.col("score") > 0)
-    fresh = scores.join(bought, ["customer_card_no", "item_code"], "left_anti")
-    position = F.row_number().over(Window.partitionBy("customer_card_no").orderBy(F.desc("score"), "item_code"))
-    ranked = fresh.withColumn("position", position).where(F.col("position") <= most)
-    return ranked.select("customer_card_no", "position", "item_code", "score")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators import invoices as inv
+from keelson.operators.recommendations import card_recommendations
 from keelson.runtime import read_table, scratch_path, table_path
 from keelson.sources.ranges import balanced_ranges
 from keelson.streaming import invoices as inv_stream
@@ -397,7 +397,7 @@ def balanced_read_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def card_item_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten items that go best with what each loyalty card has bought, without those it has."""
-    return inv.card_recommendations(_invoices(spark, tables_dir))
+    return card_recommendations(_invoices(spark, tables_dir))
 
 
 CARD_ITEM_RECOMMENDATIONS_SQL = f"""

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelson.operators import invoices as inv
+from keelson.operators.recommendations import card_recommendations
 from keelson.plans import invoices as jobs
 from tests.oracle import assert_same, duck
 
@@ -115,6 +116,13 @@ def test_recommendations_match_sql(spark, sf001, odd):
         assert_same(jobs.card_item_recommendations(spark, d), duck(d, jobs.CARD_ITEM_RECOMMENDATIONS_SQL))
 
 
+def test_recommendations_do_not_depend_on_the_blocks(spark, odd):
+    invoices = spark.read.parquet(f"{odd}/pos_invoices.parquet")
+    found = card_recommendations(invoices, cards_a_block=20, items_a_block=300)
+    assert_same(found, duck(odd, jobs.CARD_ITEM_RECOMMENDATIONS_SQL))
+    assert card_recommendations(invoices.limit(0)).count() == 0
+
+
 def test_fanout_side_outputs_and_restart(spark, odd, tmp_dir):
     from keelson.streaming import invoices as inv_stream
 

@@ -27,6 +27,8 @@ PYTHON_ALLOWED = {
     "backtests.settle_orders", "backtests.evaluate_strategies", "backtests.signal_long_short",
     # Compares blocks of tickers by matrix products; a join would carry every pair on every day.
     "markets.closest_peers",
+    # Scores blocks of cards and items; a join would carry every card, item and similar item.
+    "invoices.card_item_recommendations",
 }
 
 
