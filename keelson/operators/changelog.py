@@ -7,6 +7,8 @@ Arrival order is (offset, partition), highest last.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,11 +35,11 @@ def filter_current(current: DataFrame, contains: str, key: str = "emp_id") -> Da
     return current.where(F.col(key).contains(contains))
 
 
-def with_previous_state(changes: DataFrame, key: str = "emp_id", offset_stride: int = 1 << 20) -> DataFrame:
-    """One row per record (key, offset, partition, value) with ``_prev.v``: the key's state
+def with_previous_state(changes: DataFrame, key: str = "emp_id", offset_stride: int = 1 << 20, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per record (key, offset, partition, value and the columns to ``keep``) with ``_prev.v``: the key's state
     just before the record (null when none or deleted). The backward scan is bucketed by
     offset, so a key updated very often is spread over many tasks."""
-    recs = one_per_record(changes).select(key, "offset", "partition", "value")
+    recs = one_per_record(changes).select(key, "offset", "partition", "value", *keep)
     recs = recs.withColumn("_wrapped", F.struct(F.col("value").alias("v")))
     return fill_forward(
         recs, [key], list(ARRIVAL), F.floor(F.col("offset") / F.lit(offset_stride)), "_wrapped", "_prev", include_current=False
@@ -48,7 +50,32 @@ def signed_changes(changes: DataFrame, key: str = "emp_id", offset_stride: int =
     """The table's change stream: per record, a -1 row with the key's previous state (if
     any) and a +1 row with the new value (if not a delete). The previous state is found by
     a bucketed backward scan, so a key updated very often is not one task."""
-    prev = with_previous_state(changes, key, offset_stride)
+    return signed_rows(with_previous_state(changes, key, offset_stride), key)
+
+
+def signed_changes_since(current: DataFrame | None, changes: DataFrame, key: str = "emp_id") -> tuple[DataFrame, DataFrame]:
+    """The signed rows of new records against the saved newest record of each key (``key``,
+    ``offset``, ``partition``, ``value``), and the newest records to save in turn.
+
+    Copies and records older than their key's saved one change nothing. Only keys with new
+    records are looked up."""
+    fields = [key, *ARRIVAL, "value"]
+    new = one_per_record(changes).select(*fields, F.lit(False).alias("saved"))
+    if current is not None:
+        same = F.col(key).eqNullSafe(F.col("_key"))
+        known = current.join(new.select(F.col(key).alias("_key")).distinct(), same, "left_semi").select(*fields, F.lit(True).alias("saved"))
+        place = known.select(F.col(key).alias("_key"), F.struct(*ARRIVAL).alias("_place"))
+        later = F.col("_place").isNull() | (F.struct(*ARRIVAL) > F.col("_place"))
+        new = new.join(place, same, "left").where(later).drop("_key", "_place")
+        records = new.unionByName(known)
+    else:
+        records = new
+    signed = signed_rows(with_previous_state(records, key, keep=["saved"]).where(~F.col("saved")), key)
+    return signed, latest_per_key(new, [key], list(ARRIVAL), [*ARRIVAL, "value"])
+
+
+def signed_rows(prev: DataFrame, key: str = "emp_id") -> DataFrame:
+    """The -1 and +1 rows of records that carry their key's previous state."""
     old = prev.where(F.col("_prev.v").isNotNull()).select(key, "offset", F.lit(-1).alias("sign"), F.col("_prev.v").alias("s"))
     new = prev.where(F.col("value").isNotNull()).select(key, "offset", F.lit(1).alias("sign"), F.col("value").alias("s"))
     return old.unionByName(new).select(key, "offset", "sign", *[F.col(f"s.{f}").alias(f) for f in VALUE_FIELDS])

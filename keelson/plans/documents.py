@@ -27,7 +27,7 @@ def stream_word_count(spark: SparkSession, tables_dir: str, work_dir: str | None
     work = work_dir or scratch_path(spark, "stream-word-count")
     docs = runner.file_stream(spark, table_path(tables_dir, "documents"), DOCUMENTS)
     counts = text.lower_word_count(docs)
-    runner.run(counts, runner.changelog_sink(f"{work}/changelog"), f"{work}/checkpoint", "update")
+    runner.run(counts, runner.changelog_sink(f"{work}/changelog", "word"), f"{work}/checkpoint", "update")
     return runner.read_changelog_state(spark, f"{work}/changelog", "word")
 
 

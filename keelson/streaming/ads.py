@@ -35,7 +35,7 @@ def campaign_performance_stream(
     work = work_dir or scratch_path(spark, "campaign-performance")
     stream = ad_event_stream(spark, events_path, files_per_trigger=files_per_trigger)
     counts = ads.campaign_counts(stream)
-    runner.run(counts, runner.changelog_sink(f"{work}/changelog"), f"{work}/checkpoint", "update")
+    runner.run(counts, runner.changelog_sink(f"{work}/changelog", "campaigner"), f"{work}/checkpoint", "update")
     state = runner.read_changelog_state(spark, f"{work}/changelog", "campaigner")
     return ads.campaign_performance_from_counts(state)
 

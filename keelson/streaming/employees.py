@@ -1,21 +1,19 @@
 """Streaming employee changelog jobs.
 
 The current table is a latest-per-key aggregate; department totals over current rows are
-kept from a signed change stream (old state retracted, new state added), produced by a
-stateful function per employee and summed by a second query whose committed state can be
-read back for lookups.
+kept from a signed change stream (old state retracted, new state added), found from each
+batch and the saved newest records, and summed by a second query whose committed state can
+be read back for lookups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keelson.operators import changelog as cl
 from keelson.operators.records import one_per_record
@@ -24,7 +22,6 @@ from keelson.schemas import EMPLOYEE_CHANGES
 from keelson.streaming import runner
 
 SIGNED_SCHEMA = "emp_id string, offset long, sign int, name string, department string, salary int, age int"
-STATE_SCHEMA = "offset long, partition int, live boolean, name string, department string, salary int, age int"
 
 
 def change_stream(spark: SparkSession, path: str, files_per_trigger=None) -> DataFrame:
@@ -39,7 +36,7 @@ def current_employees_stream(spark: SparkSession, path: str, work_dir: str | Non
     latest = s.groupBy("emp_id").agg(
         F.max_by(F.struct("value", "offset"), F.struct("offset", "partition")).alias("latest")
     )
-    runner.run(latest, runner.changelog_sink(f"{work}/changelog"), f"{work}/checkpoint", "update")
+    runner.run(latest, runner.changelog_sink(f"{work}/changelog", "emp_id"), f"{work}/checkpoint", "update")
     state = runner.read_changelog_state(spark, f"{work}/changelog", "emp_id")
     live = state.where(F.col("latest.value").isNotNull())
     return live.select("emp_id", *[F.col(f"latest.value.{f}").alias(f) for f in cl.VALUE_FIELDS], F.col("latest.offset").alias("offset"))
@@ -50,7 +47,7 @@ def department_stats_stream(spark: SparkSession, path: str, work_dir: str | None
     work = work_dir or scratch_path(spark, "department-stats-stream")
     s = change_stream(spark, path)
     stats = cl.stream_group_stats(s).drop("avg_salary")
-    runner.run(stats, runner.changelog_sink(f"{work}/changelog"), f"{work}/checkpoint", "update")
+    runner.run(stats, runner.changelog_sink(f"{work}/changelog", "department"), f"{work}/checkpoint", "update")
     state = runner.read_changelog_state(spark, f"{work}/changelog", "department")
     return state.withColumn("avg_salary", F.col("total_salary") / F.col("employee_count"))
 
@@ -64,59 +61,25 @@ def _field(value, name):
     return found
 
 
-def _signed_rows(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per employee: walk new records in arrival order and emit (-1, old) and (+1, new)
-    rows. Records at or before the remembered position (copies, stale arrivals) change
-    nothing. Works on NumPy columns; one output frame per employee and batch."""
-    frames = list(chunks)
-    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    offsets = pdf["offset"].to_numpy()
-    parts = pdf["partition"].to_numpy()
-    values = pdf["value"].to_numpy()
-    if state.exists:
-        pos_off, pos_part, live, *fields = state.get
-        fields = [_field(dict(zip(cl.VALUE_FIELDS, fields)), name) for name in cl.VALUE_FIELDS]
-        pos = (pos_off, pos_part)
-        cur = tuple(fields) if live else None
-    else:
-        pos, cur = None, None
-    cols = {c: [] for c in ("offset", "sign", *cl.VALUE_FIELDS)}
-
-    def emit(offset, sign, fields):
-        cols["offset"].append(offset)
-        cols["sign"].append(sign)
-        for name, v in zip(cl.VALUE_FIELDS, fields):
-            cols[name].append(v)
-
-    for i in np.lexsort((parts, offsets)):
-        here = (int(offsets[i]), int(parts[i]))
-        if pos is not None and here <= pos:
-            continue
-        value = values[i]
-        new = None
-        if value is not None and not (isinstance(value, float) and pd.isna(value)):
-            new = tuple(_field(value, f) for f in cl.VALUE_FIELDS)
-        if cur is not None:
-            emit(here[0], -1, cur)
-        if new is not None:
-            emit(here[0], 1, new)
-        pos, cur = here, new
-    if pos is not None:
-        state.update((pos[0], pos[1], cur is not None, *(cur or (None,) * len(cl.VALUE_FIELDS))))
-    if cols["offset"]:
-        frame = pd.DataFrame({"emp_id": key[0], **cols})
-        for c in ("salary", "age"):
-            frame[c] = pd.array(cols[c], dtype="Int32")
-        yield frame
+class SignedChangesSink(runner.FolderSink):
+    """Writes the signed rows of every batch, found from its records and the saved newest record
+    of the employees in it."""
+
+    def __init__(self, work: str):
+        super().__init__(f"{work}/signed")
+        self.current = runner.KeyedTable(f"{work}/current", "emp_id")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        signed, newest = cl.signed_changes_since(self.current.read(batch.sparkSession, before=batch_id), batch)
+        super().__call__(signed, batch_id)
+        self.current.write(newest, batch_id)
+        batch.unpersist()
 
 
 def signed_change_stream(spark: SparkSession, path: str, work: str, files_per_trigger=None):
     """Query one: the employee table's signed change stream, appended to a folder sink."""
-    s = change_stream(spark, path, files_per_trigger)
-    signed = s.groupBy("emp_id").applyInPandasWithState(
-        _signed_rows, SIGNED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return runner.run(signed, runner.folder_sink(f"{work}/signed"), f"{work}/signed-checkpoint", "append")
+    return runner.run(change_stream(spark, path, files_per_trigger), SignedChangesSink(work), f"{work}/signed-checkpoint")
 
 
 def department_totals_from_signed(spark: SparkSession, work_dir: str) -> None:
@@ -124,7 +87,7 @@ def department_totals_from_signed(spark: SparkSession, work_dir: str) -> None:
     running aggregate and its changelog the published values."""
     signed = spark.readStream.schema(SIGNED_SCHEMA + f", {runner.BATCH_COL} long").parquet(f"{work_dir}/signed")
     sums = cl.signed_group_stats(signed)
-    runner.run(sums, runner.changelog_sink(f"{work_dir}/totals"), f"{work_dir}/totals-checkpoint", "update")
+    runner.run(sums, runner.changelog_sink(f"{work_dir}/totals", "department"), f"{work_dir}/totals-checkpoint", "update")
 
 
 def department_stats_table_stream(spark: SparkSession, path: str, work_dir: str | None = None) -> DataFrame:
@@ -219,6 +182,6 @@ def people_per_age_stream(spark: SparkSession, path: str, work_dir: str | None =
     signed_change_stream(spark, path, work)
     signed = spark.readStream.schema(SIGNED_SCHEMA + f", {runner.BATCH_COL} long").parquet(f"{work}/signed")
     counts = signed.where(F.col("age").isNotNull()).groupBy("age").agg(F.sum("sign").cast("bigint").alias("people"))
-    runner.run(counts, runner.changelog_sink(f"{work}/ages"), f"{work}/ages-checkpoint", "update")
+    runner.run(counts, runner.changelog_sink(f"{work}/ages", "age"), f"{work}/ages-checkpoint", "update")
     state = runner.read_changelog_state(spark, f"{work}/ages", "age")
     return state.where(F.col("people") > 0)

@@ -50,8 +50,9 @@ def store_window_counts_stream(spark: SparkSession, invoices_path: str, work_dir
     no window is ever closed."""
     work = work_dir or scratch_path(spark, "store-windows")
     counts = inv.store_window_counts(runner.file_stream(spark, invoices_path, POS_INVOICES))
-    runner.run(counts, runner.changelog_sink(f"{work}/changelog"), f"{work}/checkpoint", "update")
-    return runner.read_changelog_state(spark, f"{work}/changelog", ["store_id", "window_start", "window_end"])
+    key = ["store_id", "window_start", "window_end"]
+    runner.run(counts, runner.changelog_sink(f"{work}/changelog", key), f"{work}/checkpoint", "update")
+    return runner.read_changelog_state(spark, f"{work}/changelog", key)
 
 
 def final_store_window_counts(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,11 +66,6 @@ class FolderSink:
         write_batch(batch, self.root, batch_id, self.partition_by)
 
 
-def changelog_sink(root: str) -> FolderSink:
-    """Sink for update-mode aggregates: each batch's changed keys go to their own folder."""
-    return FolderSink(root)
-
-
 def folder_sink(root: str, partition_by=None) -> FolderSink:
     return FolderSink(root, partition_by)
 
@@ -114,13 +110,68 @@ def run(
     return q
 
 
-def read_changelog_state(spark: SparkSession, root: str, key, schema: StructType | None = None) -> DataFrame:
-    """Final state of a keyed changelog: the newest batch's row per key."""
-    df = spark.read.schema(schema).parquet(root) if schema else spark.read.parquet(root)
-    cols = [c for c in df.columns if c != BATCH_COL]
-    keys = [key] if isinstance(key, str) else list(key)
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(BATCH_COL)).alias("_s"))
-    return latest.select("_s.*")
+class KeyedTable:
+    """The newest row of every key, stored as the changed rows of each batch.
+
+    Every ``merge_every`` batches, all rows so far are merged into one folder and later changes go
+    to a folder of their own, so reading the table opens the last merge and the few batches after
+    it. A merge counts once its marker is written. A replayed batch writes the same folders again."""
+
+    def __init__(self, root: str, key: str | list[str], merge_every: int = 16):
+        self.root, self.merge_every = root, merge_every
+        self.keys = [key] if isinstance(key, str) else list(key)
+
+    def _merge_before(self, batch_id: int) -> int:
+        return max(batch_id, 0) // self.merge_every * self.merge_every
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's changed rows, one for each key."""
+        merge = self._merge_before(batch_id)
+        if batch_id == merge > 0:
+            write_batch(self.read(rows.sparkSession, before=batch_id), f"{self.root}/merged", merge)
+            write_batch(rows.sparkSession.range(1), f"{self.root}/merges", merge)
+        write_batch(rows, f"{self.root}/changes/since={merge}", batch_id)
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """The table as it is now, or as it was ``before`` a batch; None if nothing was written yet."""
+        if before is not None:
+            merge = self._merge_before(before - 1)
+        elif has_rows(spark, f"{self.root}/merges"):
+            merge = spark.read.parquet(f"{self.root}/merges").agg(F.max(BATCH_COL)).first()[0]
+        else:
+            merge = 0
+        parts = []
+        if merge:
+            merged = spark.read.parquet(batch_folder(f"{self.root}/merged", merge))
+            parts.append(merged.withColumn(BATCH_COL, F.lit(-1)))
+        if has_rows(spark, f"{self.root}/changes/since={merge}"):
+            changes = spark.read.parquet(f"{self.root}/changes/since={merge}")
+            parts.append(changes if before is None else changes.where(F.col(BATCH_COL) < before))
+        if not parts:
+            return None
+        rows = reduce(DataFrame.unionByName, parts)
+        newest = F.max_by(F.struct(*[c for c in rows.columns if c != BATCH_COL]), BATCH_COL)
+        return rows.groupBy(*self.keys).agg(newest.alias("_row")).select("_row.*")
+
+
+class ChangelogSink(FolderSink):
+    """``foreachBatch`` sink for streams that give each changed key's new row once per batch."""
+
+    def __init__(self, root: str, key: str | list[str], merge_every: int = 16):
+        super().__init__(f"{root}/changes")
+        self.table = KeyedTable(root, key, merge_every)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.write(batch, batch_id)
+
+
+def changelog_sink(root: str, key: str | list[str]) -> ChangelogSink:
+    return ChangelogSink(root, key)
+
+
+def read_changelog_state(spark: SparkSession, root: str, key: str | list[str]) -> DataFrame:
+    """The newest row per key of a :class:`ChangelogSink` that has been run."""
+    return KeyedTable(root, key).read(spark)
 
 
 class CommittedSink:

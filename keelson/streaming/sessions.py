@@ -117,14 +117,14 @@ class SessionReports(SessionProcessor):
         yield pd.DataFrame(found, columns=[c.split(" ")[0] for c in self.SCHEMA.split(", ")])
 
 
-def _run_sessions(spark: SparkSession, path: str, work: str, processor: SessionProcessor, late_after_ms: int, files_per_trigger) -> None:
+def _run_sessions(spark: SparkSession, path: str, work: str, processor: SessionProcessor, late_after_ms: int, files_per_trigger, sink) -> None:
     clicks = one_per_record(runner.file_stream(spark, path, USER_CLICKS, files_per_trigger=files_per_trigger))
     late = F.unix_micros("arrival_time") > (F.col("created_time") + late_after_ms) * 1000
     clicks = clicks.where(F.col("created_time").isNotNull()).select(
         "user_id", "created_time", "arrival_time", "partition", "offset", late.alias("late")
     )
     found = clicks.groupBy("user_id").transformWithStateInPandas(processor, processor.SCHEMA, "Append", "None")
-    runner.run(found, runner.folder_sink(f"{work}/sessions"), f"{work}/checkpoint")
+    runner.run(found, sink, f"{work}/checkpoint")
 
 
 def session_counts(
@@ -134,8 +134,10 @@ def session_counts(
     """Sessions over every click so far. The stream corrects sessions that a late click extends or
     joins, so a run reads new clicks only. ``late_after_ms`` adds how many clicks arrived that late."""
     work = work_dir or scratch_path(spark, "click-sessions")
-    _run_sessions(spark, path, work, SessionChanges(gap_ms), late_after_ms or 0, files_per_trigger)
-    current = runner.read_changelog_state(spark, f"{work}/sessions", ["user_id", "start"]).where(F.col("clicks").isNotNull())
+    key = ["user_id", "start"]
+    sink = runner.changelog_sink(f"{work}/sessions", key)
+    _run_sessions(spark, path, work, SessionChanges(gap_ms), late_after_ms or 0, files_per_trigger, sink)
+    current = runner.read_changelog_state(spark, f"{work}/sessions", key).where(F.col("clicks").isNotNull())
     late = [] if late_after_ms is None else ["late_clicks"]
     return current.select("user_id", *_span(), "clicks", *late)
 
@@ -146,7 +148,7 @@ def session_updates(
     """For every click the session that held it right after it arrived, and how many sessions
     reported before are now part of that one. Rows minus ``replaced`` is the number of sessions."""
     work = work_dir or scratch_path(spark, "session-updates")
-    _run_sessions(spark, path, work, SessionReports(gap_ms), 0, files_per_trigger)
+    _run_sessions(spark, path, work, SessionReports(gap_ms), 0, files_per_trigger, runner.folder_sink(f"{work}/sessions"))
     return runner.read_appended(spark, f"{work}/sessions").select("partition", "offset", "user_id", *_span(), "clicks", "replaced")
 
 
