@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,3 +68,9 @@ def dense_rank_desc(df: DataFrame, group: str, value: str, out: str = "rank") ->
 def left_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
     """Fact-to-dimension left join; facts without a dimension row are kept."""
     return fact.join(dim, fact[fact_key] == dim[dim_key], "left")
+
+
+def sort_rows(df: DataFrame, keys: Sequence[str], ascending: Sequence[bool] | None = None) -> DataFrame:
+    """Global sort (range-partitioned) on one or more columns in either direction."""
+    asc = list(ascending) if ascending else [True] * len(keys)
+    return df.orderBy(*[F.col(k).asc() if a else F.col(k).desc() for k, a in zip(keys, asc, strict=True)])

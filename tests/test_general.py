@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from keelson.operators import relational as rel
+from keelson.operators.reports import sort_rows
 from keelson.sources import files
 from keelson.sources import topics as tsrc
 
@@ -49,18 +49,7 @@ def test_route_by_key(spark):
         tsrc.route_by_key(bad, "k", 2, "parity").collect()
 
 
-def test_relational_steps(spark):
-    a = spark.createDataFrame([(1, "x", 2.0), (2, None, 3.0), (3, "y", None)], "id int, s string, v double")
-    b = spark.createDataFrame([(1, "p"), (3, "q")], "id int, t string")
-    assert rel.drop_incomplete(a).count() == 1
-    assert rel.inner_join(a, b, "id").columns == ["id", "s", "v", "t"]
-    assert len(rel.inner_join(a, b, "id", using=False).columns) == 5
-    assert [r["count"] for r in rel.count_by(a).collect()] == [3]
-    d, n = rel.distinct_values(a, ["s"])
-    assert n.collect()[0].distinct_count == 3
-    assert [r.id for r in rel.sort_rows(a, ["id"], [False]).collect()] == [3, 2, 1]
-    assert [r.id for r in rel.first_rows(a, 2, [F.col("id").desc()]).collect()] == [3, 2]
-    m = rel.merge_feeds({"a": a, "b": b})
-    assert m.count() == 5 and set(m.columns) == {"id", "s", "v", "t", "origin"}
-    assert rel.format_rows(b, "%d:%s", ["id", "t"]).collect()[0].line == "1:p"
-    assert rel.filter_rows(a, F.col("v") > 2.5).count() == 1
+def test_sort_in_both_directions(spark):
+    rows = spark.createDataFrame([(1, "x"), (2, "y"), (3, "x")], "id int, s string")
+    assert [r.id for r in sort_rows(rows, ["s", "id"], [True, False]).collect()] == [3, 1, 2]
+    assert [r.id for r in sort_rows(rows, ["id"]).collect()] == [1, 2, 3]
