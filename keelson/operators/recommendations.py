@@ -30,6 +30,10 @@ def card_items(invoices: DataFrame) -> DataFrame:
 def similar_items(bought: DataFrame, items: DataFrame) -> DataFrame:
     """Every two items (``item``, ``other``) that some card bought, both ways round. Their similarity
     is the number of cards with both over the geometric mean of the cards with either."""
+    # A few rows become very many pairs, so they are spread before they are joined.
+    spark = bought.sparkSession
+    spread = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    bought = bought.repartition(spread, "customer_card_no")
     other = bought.select("customer_card_no", F.col("item").alias("other"))
     pairs = bought.join(other, "customer_card_no").where(F.col("item") < F.col("other"))
     pairs = pairs.groupBy("item", "other").agg(F.count("*").alias("both"))
