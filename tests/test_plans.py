@@ -66,3 +66,16 @@ def test_filters_reach_the_scan(spark, sf0001):
     pushed = [line for line in text.splitlines() if line.startswith("PushedFilters")]
     assert pushed and "ticker" in pushed[0] and "GreaterThanOrEqual(date" in pushed[0] and "LessThanOrEqual(date" in pushed[0]
     assert "ReadSchema: struct<ticker:string,date:date,close:double,volume:double>" in text
+
+
+def broadcast_calendars(plan):
+    """Broadcast joins on a day: their small side may be a few runs laid out over years."""
+    return re.findall(r"BroadcastHashJoin \[(?:ticker|run_id)#\d+L?, date#\d+\]", plan)
+
+
+RUN_JOBS = ["buy_and_hold"]
+
+
+@pytest.mark.parametrize("name", RUN_JOBS)
+def test_run_calendars_are_not_broadcast(spark, sf0001, name):
+    assert not broadcast_calendars(plan_of(getattr(backtests, name)(spark, sf0001)))
