@@ -79,3 +79,10 @@ RUN_JOBS = ["buy_and_hold"]
 @pytest.mark.parametrize("name", RUN_JOBS)
 def test_run_calendars_are_not_broadcast(spark, sf0001, name):
     assert not broadcast_calendars(plan_of(getattr(backtests, name)(spark, sf0001)))
+
+
+def test_exported_equity_does_not_broadcast_run_calendars(spark, sf0001, tmp_dir, monkeypatch):
+    plans, append = [], loads.bs.csv_append
+    monkeypatch.setattr(loads.bs, "csv_append", lambda df, *args: (plans.append(plan_of(df)), append(df, *args)))
+    loads.equity_csv_append(spark, sf0001, out_dir=f"{tmp_dir}/equity")
+    assert plans and not broadcast_calendars(plans[0])
