@@ -73,7 +73,7 @@ def broadcast_calendars(plan):
     return re.findall(r"BroadcastHashJoin \[(?:ticker|run_id)#\d+L?, date#\d+\]", plan)
 
 
-RUN_JOBS = ["buy_and_hold"]
+RUN_JOBS = ["buy_and_hold", "evaluate_strategies"]
 
 
 @pytest.mark.parametrize("name", RUN_JOBS)
