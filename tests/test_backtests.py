@@ -262,3 +262,15 @@ def test_walk_forward_matches_plain_loops(spark, odd):
     assert found.keys() == expected.keys() and found
     for key, row in found.items():
         assert row == pytest.approx(expected[key], abs=1e-9)
+
+
+def test_calendar_curve_fills_days_and_keeps_repeated_rows(spark):
+    rows = [(1, "2020-01-02", 10.0), (1, "2020-01-05", 12.0), (1, "2020-01-05", 12.0), (2, "2020-01-02", 5.0), (2, "2020-01-04", None)]
+    curves = spark.createDataFrame(rows, "run_id long, date string, equity double").withColumn("date", F.to_date("date"))
+    curve = bt.calendar_curve(curves)
+    found = sorted((r.run_id, r.date.day, r._nulls, r.equity) for r in curve.collect())
+    assert found == [
+        (1, 2, 0, 10.0), (1, 3, 0, 10.0), (1, 4, 0, 10.0), (1, 5, 0, 12.0), (1, 5, 0, 12.0),
+        (2, 2, 1, 5.0), (2, 3, 1, 5.0), (2, 4, 1, 5.0),
+    ]
+    assert "Join" not in curve._jdf.queryExecution().executedPlan().toString()
