@@ -73,7 +73,7 @@ def broadcast_calendars(plan):
     return re.findall(r"BroadcastHashJoin \[(?:ticker|run_id)#\d+L?, date#\d+\]", plan)
 
 
-RUN_JOBS = ["buy_and_hold", "evaluate_strategies", "resolve_run_dates", "performance_summary"]
+RUN_JOBS = ["buy_and_hold", "evaluate_strategies", "resolve_run_dates", "strategy_scorecard", "performance_summary"]
 
 
 @pytest.mark.parametrize("name", RUN_JOBS)
