@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
@@ -52,15 +51,6 @@ def department_stats_stream(spark: SparkSession, path: str, work_dir: str | None
     return state.withColumn("avg_salary", F.col("total_salary") / F.col("employee_count"))
 
 
-def _field(value, name):
-    """One field of an employee's state. A null among whole numbers turns a pandas column into
-    floats, so numbers are made whole again before they reach the saved state."""
-    found = value[name] if isinstance(value, dict) else getattr(value, name)
-    if name in ("salary", "age"):
-        return None if pd.isna(found) else int(found)
-    return found
-
-
 class SignedChangesSink(runner.FolderSink):
     """Writes the signed rows of every batch, found from its records and the saved newest record
     of the employees in it."""
@@ -112,6 +102,7 @@ def query_department_state(spark: SparkSession, work_dir: str, department: str |
 
 
 HELD = "announced_at bigint, offset bigint, deleted boolean, name string, department string, salary int, age int"
+HELD_FIELDS = [c.split(" ")[0] for c in HELD.split(", ")]
 
 
 class HeldUpdates(StatefulProcessor):
@@ -128,30 +119,27 @@ class HeldUpdates(StatefulProcessor):
         pass
 
     @staticmethod
-    def _announced(key, updates: list[tuple]) -> pd.DataFrame:
-        columns = ["emp_id", *[c.split(" ")[0] for c in HELD.split(", ")]]
-        return pd.DataFrame([(key[0], *u) for u in updates], columns=columns).astype({"salary": "Int32", "age": "Int32"})
+    def _announced(key, update: tuple) -> Row:
+        return Row(emp_id=key[0], **dict(zip(HELD_FIELDS, update, strict=True)))
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        held = tuple(self.state.get()) if self.state.exists() else None
-        updates = pd.concat(rows).sort_values(["arrived", "offset", "partition"])
-        over = []
-        for arrived, offset, value in zip(updates["arrived"].tolist(), updates["offset"].tolist(), updates["value"].tolist(), strict=True):
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        held = saved = tuple(self.state.get()) if self.state.exists() else None
+        for arrived, offset, _, value in sorted(((r.arrived, r.offset, r.partition, r.value) for r in rows), key=lambda u: u[:3]):
             if held and arrived >= held[0]:
-                over.append(held)
+                yield self._announced(key, held)
                 held = None
             until = held[0] if held else arrived + self.wait
-            held = (until, offset, value is None, *(None if value is None else _field(value, f) for f in cl.VALUE_FIELDS))
+            held = (until, offset, value is None, *(None if value is None else value[f] for f in cl.VALUE_FIELDS))
         self.state.update(held)
-        self.handle.registerTimer(held[0])
-        yield self._announced(key, over)
+        if not saved or saved[0] != held[0]:
+            self.handle.registerTimer(held[0])
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         held = tuple(self.state.get()) if self.state.exists() else None
         # A later wait has a timer of its own.
         if held and held[0] <= expiredTimerInfo.getExpiryTimeInMs():
             self.state.clear()
-            yield self._announced(key, [held])
+            yield self._announced(key, held)
 
 
 def throttled_updates(
@@ -164,7 +152,7 @@ def throttled_updates(
     work = work_dir or scratch_path(spark, "throttled-updates")
     changes = one_per_record(change_stream(spark, path, files_per_trigger)).withWatermark("arrival_time", "1 minute")
     updates = changes.select("emp_id", "arrival_time", F.unix_millis("arrival_time").alias("arrived"), "partition", "offset", "value")
-    found = updates.groupBy("emp_id").transformWithStateInPandas(
+    found = updates.groupBy("emp_id").transformWithState(
         HeldUpdates(wait_minutes * 60_000), f"emp_id string, {HELD}", "Append", "EventTime"
     )
     runner.run(found, runner.folder_sink(f"{work}/announced"), f"{work}/checkpoint")

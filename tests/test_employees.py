@@ -1,7 +1,9 @@
 import datetime
 import random
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from keelson.operators import changelog as cl
@@ -112,6 +114,19 @@ def test_throttled_updates_match_a_replay_across_restarts(spark, odd, tmp_dir):
         assert sorted(map(tuple, found.collect()), key=str) == sorted(announced(so_far), key=str)
 
 
+def test_an_update_in_a_running_wait_sets_no_other_timer():
+    saved, timers = [(300_000, 1, True, None, None, None, None)], []
+    updates = es.HeldUpdates(300_000)
+    updates.state = SimpleNamespace(exists=lambda: True, get=lambda: saved[-1], update=saved.append)
+    updates.handle = SimpleNamespace(registerTimer=timers.append)
+    row = Row(arrived=299_999, offset=2, partition=0, value=None)
+    assert list(updates.handleInputRows(("E-1",), iter([row]), None)) == []
+    assert saved[-1][:2] == (300_000, 2) and timers == []
+    found = list(updates.handleInputRows(("E-1",), iter([Row(arrived=300_000, offset=3, partition=0, value=None)]), None))
+    assert [(r.emp_id, r.announced_at, r.offset) for r in found] == [("E-1", 300_000, 2)]
+    assert saved[-1][:2] == (600_000, 3) and timers == [600_000]
+
+
 def test_throttled_updates_of_the_whole_changelog(spark, odd):
     rows = spark.read.parquet(f"{odd}/employee_changes.parquet").dropDuplicates(["partition", "offset"]).collect()
     assert {tuple(r) for r in jobs.throttle_employee_updates(spark, odd).collect()} == announced(rows)
