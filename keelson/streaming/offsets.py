@@ -23,12 +23,30 @@ def merged_ranges(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``ranges`` (keys, ``first``, ``last``) with overlapping and adjoining ones made into one."""
     order = Window.partitionBy(*keys).orderBy("first", "last")
     reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    begins = F.coalesce(F.col("first") > reached + 1, F.lit(True)).cast("int")
-    # The running sum needs its own step: window functions don't nest.
-    marked = ranges.withColumn("_begins", begins)
-    number = F.sum("_begins").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    joined = marked.withColumn("_number", number).groupBy(*keys, "_number")
-    return joined.agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("_number")
+    end = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    begins = F.coalesce(F.col("first") > F.col("_reached") + 1, F.lit(True))
+    starts = ranges.withColumns({"_reached": reached, "_end": end}).where(begins)
+    # A merged range ends where the ranges before the next start had reached.
+    last = F.coalesce(F.lead("_reached").over(Window.partitionBy(*keys).orderBy("first")), F.col("_end"))
+    return starts.select(*keys, "first", last.alias("last"))
+
+
+def cut_at_blocks(ranges: DataFrame) -> DataFrame:
+    """``ranges`` cut so that each lies in one ``_block`` of offsets."""
+    blocks = F.sequence(F.floor(F.col("first") / STRIDE), F.floor(F.col("last") / STRIDE))
+    begin = F.col("_block") * STRIDE
+    pieces = ranges.withColumn("_block", F.explode(blocks))
+    return pieces.withColumns({"first": F.greatest("first", begin), "last": F.least("last", begin + (STRIDE - 1))})
+
+
+def merged_by_block(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The result of :func:`merged_ranges` without all ranges of a key in one task.
+
+    Ranges are merged block by block. Only those that reach an end of their block, two a block at
+    most, can continue in the next one and are merged across blocks."""
+    pieces = merged_ranges(cut_at_blocks(ranges), [*keys, "_block"])
+    inside = (F.pmod("first", F.lit(STRIDE)) != 0) & (F.pmod("last", F.lit(STRIDE)) != STRIDE - 1)
+    return merged_ranges(pieces.withColumn("_block", F.when(inside, F.col("_block"))), [*keys, "_block"]).drop("_block")
 
 
 class SeenOffsets:
@@ -62,11 +80,9 @@ class SeenOffsets:
 
     def remember(self, batch: DataFrame, batch_id: int) -> None:
         """Save the ranges read up to and including this batch."""
-        read = batch.select(*self.source, F.col("offset").alias("first"), F.col("offset").alias("last")).distinct()
-        # Offsets are merged block by block first, so that a partition's records never meet in one task.
-        blocks = merged_ranges(read.withColumn("_block", F.floor(F.col("first") / STRIDE)), [*self.source, "_block"]).drop("_block")
-        ranges = merged_ranges(self.before(batch, batch_id).unionByName(blocks), self.source)
-        runner.write_batch(ranges.coalesce(1), self.root, batch_id)
+        read = batch.select(*self.source, F.col("offset").alias("first"), F.col("offset").alias("last"))
+        ranges = merged_by_block(self.before(batch, batch_id).unionByName(read), self.source)
+        runner.write_batch(ranges, self.root, batch_id)
 
 
 class NewRecordsSink:

@@ -6,7 +6,7 @@ from keelson.operators import topics as tp
 from keelson.plans import topics as jobs
 from keelson.streaming import runner
 from keelson.streaming import topics as tps
-from keelson.streaming.offsets import SeenOffsets, merged_ranges
+from keelson.streaming.offsets import STRIDE, SeenOffsets, merged_by_block, merged_ranges
 from tests.oracle import assert_same, duck
 
 
@@ -50,6 +50,25 @@ def test_offsets_are_kept_as_ranges(spark, tmp_dir):
     assert sorted(tuple(r)[1:] for r in ranges.collect()) == [(0, 41), (50, 50), (60, 61), (wide - 5, wide + 5)]
 
 
+def test_ranges_merge_across_many_blocks(spark):
+    ranges = [(0, 5, 3 * STRIDE - 1), (0, 3 * STRIDE, 3 * STRIDE + 9), (0, STRIDE + 1, STRIDE + 2), (0, 5 * STRIDE - 1, 5 * STRIDE - 1), (1, 3, 3), (1, -1, 0)]
+    found = merged_by_block(spark.createDataFrame(ranges, "partition int, first long, last long"), ["partition"])
+    assert sorted(map(tuple, found.collect())) == [(0, 5, 3 * STRIDE + 9), (0, 5 * STRIDE - 1, 5 * STRIDE - 1), (1, -1, 0), (1, 3, 3)]
+
+
+def test_no_task_gets_all_offsets_when_each_has_a_gap(spark, tmp_dir):
+    batch = spark.range(2000).select(F.lit(0).alias("partition"), (F.col("id") * (STRIDE // 50)).alias("offset"))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        SeenOffsets(f"{tmp_dir}/seen").remember(batch, 0)
+    finally:
+        spark.conf.unset(setting)
+    by_task = spark.read.parquet(f"{tmp_dir}/seen").groupBy(F.input_file_name()).count()
+    sizes = [r["count"] for r in by_task.collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 1000, sizes
+
+
 def test_each_table_has_its_own_folder(spark, odd, tmp_dir):
     cells = tps.route_to_tables(spark, f"{odd}/topic_records.parquet", work_dir=tmp_dir)
     for table in ("employee", "customers", "signups"):
