@@ -23,16 +23,19 @@ def invoice_stream(spark: SparkSession, path: str, files_per_trigger=None) -> Da
 
 def fanout_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
     """One micro-batch (already one row per record) fanned out to three outputs. The batch
-    is persisted once and every output is written to its own batch folder, so a replayed
-    batch overwrites rather than duplicates. Card, address line and contact are masked before the analytics write."""
-    batch.persist()
+    is persisted once, unless the caller has done so, and every output is written to its own
+    batch folder, so a replayed batch overwrites rather than duplicates. Card, address line and contact are masked before the analytics write."""
+    cached_here = not batch.is_cached
+    if cached_here:
+        batch.persist()
     try:
         runner.write_batch(inv.shipments(batch, dedupe=False), f"{out_root}/shipments", batch_id)
         runner.write_batch(inv.loyalty_notifications(batch, dedupe=False), f"{out_root}/loyalty", batch_id)
         flat = inv.flatten_invoices(inv.mask_invoices(batch, dedupe=False), with_position=False, dedupe=False)
         runner.write_batch(flat, f"{out_root}/analytics", batch_id)
     finally:
-        batch.unpersist()
+        if cached_here:
+            batch.unpersist()
 
 
 def invoice_fanout(spark: SparkSession, invoices_path: str, work_dir: str | None = None, files_per_trigger=None) -> DataFrame:

@@ -70,13 +70,16 @@ class SeenOffsets:
 
     def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """One row for each record of the batch that no earlier batch has read."""
+        records = batch.dropDuplicates(self.identity)
+        if batch_id == 0:
+            return records
         ids = batch.select(*self.identity).distinct().withColumn("_until", F.lit(None).cast("long")).withColumn("_new", F.lit(True))
         known = self.before(batch, batch_id).select(*self.source, F.col("first").alias("offset"), F.col("last").alias("_until"), F.lit(False).alias("_new"))
         block = F.floor(F.col("offset") / STRIDE)
         # The nearest range that starts at or before an offset tells whether the offset was read.
         both = fill_forward(ids.union(known), self.source, ["offset", "_new"], block, "_until", "_reached")
         copies = both.where(F.col("_new") & (F.col("offset") <= F.col("_reached"))).select(*self.identity)
-        return batch.dropDuplicates(self.identity).join(copies, self.identity, "left_anti")
+        return records.join(copies, self.identity, "left_anti")
 
     def remember(self, batch: DataFrame, batch_id: int) -> None:
         """Save the ranges read up to and including this batch."""
@@ -86,15 +89,21 @@ class SeenOffsets:
 
 
 class NewRecordsSink:
-    """``foreachBatch`` sink that hands each record to ``write(batch, batch_id)`` once."""
+    """``foreachBatch`` sink that hands each record to ``write(batch, batch_id)`` once.
+
+    The offsets are saved before the records are written: that reads the batch in one pass and
+    leaves it cached for the steps after it. A batch that is run again replaces its offsets."""
 
     def __init__(self, write, root: str, source: Sequence[str] = ("partition",)):
         self.write, self.seen = write, SeenOffsets(root, source)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        first = batch_id == 0
+        if first:
+            batch = self.seen.unseen(batch, batch_id)
         batch.persist()
         try:
-            self.write(self.seen.unseen(batch, batch_id), batch_id)
             self.seen.remember(batch, batch_id)
+            self.write(batch if first else self.seen.unseen(batch, batch_id), batch_id)
         finally:
             batch.unpersist()

@@ -1,12 +1,13 @@
 """What streams keep between runs: join state, archived payments and ranges of read offsets."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from keelson.operators import topics as tp
 from keelson.plans import topics as jobs
 from keelson.streaming import runner
 from keelson.streaming import topics as tps
-from keelson.streaming.offsets import STRIDE, SeenOffsets, merged_by_block, merged_ranges
+from keelson.streaming.offsets import STRIDE, NewRecordsSink, SeenOffsets, merged_by_block, merged_ranges
 from tests.oracle import assert_same, duck
 
 
@@ -50,6 +51,31 @@ def test_offsets_are_kept_as_ranges(spark, tmp_dir):
     assert sorted(tuple(r)[1:] for r in ranges.collect()) == [(0, 41), (50, 50), (60, 61), (wide - 5, wide + 5)]
 
 
+def test_first_batch_is_not_compared_with_earlier_ones(spark, tmp_dir):
+    batch = spark.createDataFrame([(0, 1, "a"), (0, 1, "a"), (0, None, None), (1, 1, "b")], "partition int, offset long, text string")
+    new = SeenOffsets(f"{tmp_dir}/seen").unseen(batch, 0)
+    plan = new._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Window" not in plan, plan
+    assert sorted(map(tuple, new.collect()), key=str) == [(0, 1, "a"), (0, None, None), (1, 1, "b")]
+
+
+def test_a_batch_that_failed_while_writing_is_handed_over_again(spark, tmp_dir):
+    written, failing = {}, {0, 1}
+
+    def write(batch, batch_id):
+        if batch_id in failing:
+            failing.remove(batch_id)
+            raise OSError("made up for the test")
+        written[batch_id] = sorted(r.offset for r in batch.collect())
+
+    for batch_id, offsets in enumerate([[1, 2, 2, 4], [2, 3, 3, 4, 5]]):
+        batch = spark.createDataFrame([(0, o) for o in offsets], "partition int, offset long")
+        with pytest.raises(OSError):
+            NewRecordsSink(write, f"{tmp_dir}/seen")(batch, batch_id)
+        NewRecordsSink(write, f"{tmp_dir}/seen")(batch, batch_id)
+    assert written == {0: [1, 2, 4], 1: [3, 5]}
+
+
 def test_ranges_merge_across_many_blocks(spark):
     ranges = [(0, 5, 3 * STRIDE - 1), (0, 3 * STRIDE, 3 * STRIDE + 9), (0, STRIDE + 1, STRIDE + 2), (0, 5 * STRIDE - 1, 5 * STRIDE - 1), (1, 3, 3), (1, -1, 0)]
     found = merged_by_block(spark.createDataFrame(ranges, "partition int, first long, last long"), ["partition"])
