Count item pairs by parts of cards and items (card_item_recommendations)

Symptom: card_item_recommendations shuffled 414 MB for 0.05 GB of invoices, more than half of it while counting which items are bought by the same card.
Evidence: Cards were dealt to 12 tasks and joined with themselves. Each task then sent on its own count of nearly all 2 million item pairs: 23.9 million rows, 218 MB. With more tasks there would be more copies.
Fix: Cards and items are both cut into parts, and a task counts the pairs that begin with one part of the items in the baskets of one part of the cards. Pairs come straight from each card's item list instead of a self-join.
Effect: at 1 GB of input CPU 1305 -> 721 s, shuffle 5.41 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 271 -> 168 MB; at 6 GB of input CPU 4918 -> 2495 s, shuffle 13.11 -> 10.03 GB, spill 1.38 -> 1.39 GB, read 1.07 -> 1.07 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 2189 -> 2189 MB; with hot keys, at 1 GB of input CPU 1156 -> 621 s, shuffle 5.06 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 271 -> 187 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,16 +28,31 @@ def card_items(invoices: DataFrame) -> DataFrame:
     return first.select("customer_card_no", F.explode("items").alias("item_code")).distinct()
 
 
+def pairs_bought(bought: DataFrame) -> DataFrame:
+    """Every two items (``item`` < ``other``) that some card bought, and by how many cards (``both``).
+
+    Cards and items are both cut into parts, and a task counts the pairs that begin with one part
+    of the items in the baskets of one part of the cards. Were only the cards dealt out, every task
+    would send on its own count of nearly every pair."""
+    spark = bought.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    card_parts = math.isqrt(tasks)
+    item_parts = -(-tasks // card_parts)
+    baskets = bought.groupBy("customer_card_no").agg(F.sort_array(F.collect_list("item")).alias("basket"))
+    card_part = F.pmod(F.xxhash64("customer_card_no"), F.lit(card_parts))
+    own_parts = F.array_distinct(F.transform("basket", lambda item: item % item_parts))
+    dealt = baskets.select("basket", card_part.alias("card_part"), F.explode(own_parts).alias("item_part"))
+    task = F.col("card_part") * item_parts + F.col("item_part")
+    dealt = dealt.repartitionById(card_parts * item_parts, task.cast("int"))
+    begun = dealt.select("basket", "item_part", F.posexplode("basket").alias("at", "item")).where(F.col("item") % item_parts == F.col("item_part"))
+    later = F.slice("basket", F.col("at") + 2, F.size("basket"))
+    return begun.select("item", F.explode(later).alias("other")).groupBy("item", "other").agg(F.count("*").alias("both"))
+
+
 def similar_items(bought: DataFrame, items: DataFrame) -> DataFrame:
     """Every two items (``item``, ``other``) that some card bought, both ways round. Their similarity
     is the number of cards with both over the geometric mean of the cards with either."""
-    # A few rows become very many pairs, so they are spread before they are joined.
-    spark = bought.sparkSession
-    spread = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    bought = bought.repartition(spread, "customer_card_no")
-    other = bought.select("customer_card_no", F.col("item").alias("other"))
-    pairs = bought.join(other, "customer_card_no").where(F.col("item") < F.col("other"))
-    pairs = pairs.groupBy("item", "other").agg(F.count("*").alias("both"))
+    pairs = pairs_bought(bought)
     pairs = pairs.join(items.select("item", "cards"), "item")
     pairs = pairs.join(items.select(F.col("item").alias("other"), F.col("cards").alias("other_cards")), "other")
     ways = F.array(F.struct("item", "other"), F.struct(F.col("other").alias("item"), F.col("item").alias("other")))

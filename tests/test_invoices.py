@@ -1,10 +1,12 @@
 import json
+from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from keelson.operators import invoices as inv
-from keelson.operators.recommendations import card_recommendations
+from keelson.operators.recommendations import card_recommendations, pairs_bought
 from keelson.plans import invoices as jobs
 from tests.oracle import assert_same, duck
 
@@ -123,6 +125,15 @@ def test_recommendations_do_not_depend_on_the_blocks(spark, odd):
     assert card_recommendations(invoices.limit(0)).count() == 0
 
 
+def test_item_pairs_are_counted_without_joining_cards(spark, sf0001):
+    baskets = {"a": [*range(30)], "b": [3, 7], "c": [7], "d": [0, 3, 29]}
+    bought = spark.createDataFrame([(c, i) for c, items in baskets.items() for i in items], "customer_card_no string, item long")
+    expected = Counter(pair for items in baskets.values() for pair in combinations(items, 2))
+    assert {(r.item, r.other): r.both for r in pairs_bought(bought).collect()} == expected
+    plan = jobs.card_item_recommendations(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Join [customer_card_no" not in plan
+
+
 def test_fanout_side_outputs_and_restart(spark, odd, tmp_dir):
     from keelson.streaming import invoices as inv_stream
 
