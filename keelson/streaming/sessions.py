Hand session clicks to Python as plain rows (session_updates)

Symptom: session_updates spent most of its time in Python, at about 0.2 ms of CPU for every click.
Evidence: 53.7 of 60.7 CPU seconds were Python's. Each of 9,939 users had data frames of its own joined, sorted and built anew, mostly for a few dozen clicks. Leaner data frames only brought that stage from 105 to 89 task seconds; plain rows took 46.
Fix: Clicks and reports are plain rows, hold only the columns that are used, and the saved sessions are fetched in one call instead of two. user_session_counts shares this code. Spark refuses to resume session checkpoints written before this change, so a running job needs a new work folder.
Effect: at 1 GB of input CPU 1072 -> 576 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 3790 -> 1457 s, shuffle 0.98 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 33 -> 54 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 992 -> 749 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 12 -> 24 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -5,8 +5,7 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
@@ -67,7 +66,11 @@ class SessionBook:
 
 
 class SessionProcessor(StatefulProcessor):
-    """Keeps the sessions of each user. A batch reads its own clicks and the sessions of their users."""
+    """Keeps the sessions of each user. A batch reads its own clicks and the sessions of their users.
+
+    Most users have few clicks in a batch, so clicks and reports are plain rows: setting up a data
+    frame for each user would cost far more than the work on it. ``READS`` names the columns that a
+    row has after its user."""
 
     def __init__(self, gap_ms: int):
         self.gap = gap_ms
@@ -78,8 +81,8 @@ class SessionProcessor(StatefulProcessor):
     def close(self) -> None:
         pass
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        book = SessionBook(self.gap, self.state.get() if self.state.exists() else None)
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        book = SessionBook(self.gap, self.state.get())
         yield from self.report(key[0], book, rows)
         self.state.update(book.columns())
 
@@ -87,43 +90,46 @@ class SessionProcessor(StatefulProcessor):
 class SessionChanges(SessionProcessor):
     """Reports every session that a batch changed, and withdraws those that became part of others."""
 
+    READS = ["created_time", "late"]
     SCHEMA = "user_id string, start bigint, end bigint, clicks bigint, late_clicks bigint"
 
-    def report(self, user: str, book: SessionBook, rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def report(self, user: str, book: SessionBook, rows: Iterator[Row]) -> Iterator[Row]:
         touched = set()
-        for frame in rows:
-            for time, late in zip(frame["created_time"].tolist(), frame["late"].tolist(), strict=True):
-                place, replaced = book.add(time, late)
-                touched.update(replaced, [book.starts[place]])
-        found = []
+        for _, time, late in rows:
+            place, replaced = book.add(time, late)
+            touched.update(replaced, [book.starts[place]])
         for start in sorted(touched):
             k = bisect_left(book.starts, start)
             there = k < len(book.starts) and book.starts[k] == start
-            found.append((user, start, *((book.ends[k], book.clicks[k], book.late[k]) if there else (None, None, None))))
-        yield pd.DataFrame(found, columns=["user_id", "start", "end", "clicks", "late_clicks"]).astype({c: "Int64" for c in ("end", "clicks", "late_clicks")})
+            end, clicks, late_clicks = (book.ends[k], book.clicks[k], book.late[k]) if there else (None, None, None)
+            yield Row(user_id=user, start=start, end=end, clicks=clicks, late_clicks=late_clicks)
 
 
 class SessionReports(SessionProcessor):
     """Reports for every click the session that holds it once it has arrived."""
 
+    READS = ["arrival_time", "offset", "partition", "created_time"]
     SCHEMA = "partition int, offset bigint, user_id string, start bigint, end bigint, clicks bigint, replaced int"
 
-    def report(self, user: str, book: SessionBook, rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        clicks = pd.concat(rows).sort_values(["arrival_time", "offset", "partition"])
-        found = []
-        for partition, offset, time in zip(clicks["partition"].tolist(), clicks["offset"].tolist(), clicks["created_time"].tolist(), strict=True):
+    def report(self, user: str, book: SessionBook, rows: Iterator[Row]) -> Iterator[Row]:
+        clicks = [(arrived, offset, partition, time) for _, arrived, offset, partition, time in rows]
+        clicks.sort(key=lambda click: [(value is None, value) for value in click[:3]], reverse=True)
+        # Taken from the end, a click no longer needs memory once it is reported.
+        while clicks:
+            _, offset, partition, time = clicks.pop()
             place, replaced = book.add(time)
-            found.append((partition, offset, user, book.starts[place], book.ends[place], book.clicks[place], len(replaced)))
-        yield pd.DataFrame(found, columns=[c.split(" ")[0] for c in self.SCHEMA.split(", ")])
+            yield Row(
+                partition=partition, offset=offset, user_id=user, start=book.starts[place], end=book.ends[place],
+                clicks=book.clicks[place], replaced=len(replaced),
+            )
 
 
 def _run_sessions(spark: SparkSession, path: str, work: str, processor: SessionProcessor, late_after_ms: int, files_per_trigger, sink) -> None:
     clicks = one_per_record(runner.file_stream(spark, path, USER_CLICKS, files_per_trigger=files_per_trigger))
-    late = F.unix_micros("arrival_time") > (F.col("created_time") + late_after_ms) * 1000
-    clicks = clicks.where(F.col("created_time").isNotNull()).select(
-        "user_id", "created_time", "arrival_time", "partition", "offset", late.alias("late")
-    )
-    found = clicks.groupBy("user_id").transformWithStateInPandas(processor, processor.SCHEMA, "Append", "None")
+    clicks = clicks.where(F.col("created_time").isNotNull()).withColumn("arrival_time", F.unix_micros("arrival_time"))
+    late = F.col("arrival_time") > (F.col("created_time") + late_after_ms) * 1000
+    clicks = clicks.withColumn("late", late).select("user_id", *processor.READS)
+    found = clicks.groupBy("user_id").transformWithState(processor, processor.SCHEMA, "Append", "None")
     runner.run(found, sink, f"{work}/checkpoint")
 
 

@@ -44,3 +44,11 @@ def test_a_click_can_link_two_sessions():
     book = sessions.SessionBook(5)
     assert [len(book.add(t)[1]) for t in (10, 20, 40, 15, 40, 46)] == [0, 0, 0, 2, 1, 0]
     assert book.columns() == ([10, 40, 46], [20, 40, 46], [3, 2, 1], [0, 0, 0])
+
+
+def test_reports_take_plain_rows_in_order_of_arrival():
+    clicks = [("u", 5, 1, 0, 400_000), ("u", None, 3, 0, 250_000), ("u", 3, 2, 0, 0), ("u", 3, 1, 0, 900_000), ("u", 3, 2, 1, 0)]
+    found = sessions.SessionReports(300_000).report("u", sessions.SessionBook(300_000), iter(clicks))
+    assert [(r.offset, r.partition, r.start, r.end, r.clicks, r.replaced) for r in found] == [
+        (1, 0, 900_000, 900_000, 1, 0), (2, 0, 0, 0, 1, 0), (2, 1, 0, 0, 2, 1), (1, 0, 400_000, 400_000, 1, 0), (3, 0, 0, 400_000, 4, 2),
+    ]
